@@ -17,8 +17,12 @@ WEEK = timedelta(weeks=1)
 # The fleet's civil time zone, used for "today" and for times that people read.
 LOCAL_ZONE = "Europe/Berlin"
 
-# ISO 8601 in four groups: date, hour and minute, seconds, offset.
-_ISO_8601 = r"^(?!0000)(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_FAR_PAST_MICROS = 2**61
+
+# The parts of ISO 8601 text. Year 0 is left out, as Python cannot hold it.
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
+_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -64,8 +68,10 @@ def half_open(column: str, start: datetime | None, end: datetime | None) -> Colu
 
 def period_no(ts: Column | str, length: timedelta, origin: datetime = EPOCH) -> Column:
     """How many whole periods lie between ``origin`` and ``ts``; negative before the origin."""
-    offset, size = F.unix_micros(ts) - epoch_micros(origin), F.lit(length // MICROSECOND)
-    return F.call_function("div", offset - F.pmod(offset, size), size)
+    size = length // MICROSECOND
+    # Integer division cuts toward zero. Counting from far in the past keeps it a floor.
+    earlier = _FAR_PAST_MICROS // size
+    return F.call_function("div", F.unix_micros(ts) + (earlier * size - epoch_micros(origin)), F.lit(size)) - earlier
 
 
 def period_start(ts: Column | str, length: timedelta) -> Column:
@@ -82,12 +88,17 @@ def utc_hour(ts: Column | str) -> Column:
     return F.pmod(period_no(ts, HOUR), F.lit(24)).cast("int")
 
 
+def wall_clock(ts: Column | str, zone: str) -> Column | str:
+    """The instant at which the UTC clock shows what the clock of ``zone`` shows at ``ts``."""
+    return ts if zone == "UTC" else F.from_utc_timestamp(ts, zone)
+
+
 def local_day(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    return utc_day(F.from_utc_timestamp(ts, zone))
+    return utc_day(wall_clock(ts, zone))
 
 
 def local_hour(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    return utc_hour(F.from_utc_timestamp(ts, zone))
+    return utc_hour(wall_clock(ts, zone))
 
 
 def at_utc_hour(day: Column | str, hour: int = 0) -> Column:
@@ -97,7 +108,7 @@ def at_utc_hour(day: Column | str, hour: int = 0) -> Column:
 
 def local_label(ts: Column | str, zone: str = LOCAL_ZONE, seconds: bool = False) -> Column:
     """Day, month and wall-clock time, like ``04.04. 23:05`` or ``04.04. 23:05:09``."""
-    wall = F.from_utc_timestamp(ts, zone)
+    wall = wall_clock(ts, zone)
     day = utc_day(wall)
     units = (MINUTE, SECOND) if seconds else (MINUTE,)
     rest = [F.pmod(period_no(wall, unit), F.lit(60)) for unit in units]
@@ -107,23 +118,25 @@ def local_label(ts: Column | str, zone: str = LOCAL_ZONE, seconds: bool = False)
 
 def parse_iso_instant(text: Column) -> Column:
     """The instant that ISO 8601 text names, taken as UTC if it has no offset; null for other text."""
+    any_form = rf"^({_DATE})(?:[T ](\d\d:\d\d)({_SECONDS})?({_OFFSET})?)?\z"
 
     def part(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_8601, group), F.lit("")), F.lit(default))
+        return F.regexp_replace(F.regexp_extract(text, any_form, group), "^$", default)
 
-    complete = F.concat(part(1, "invalid"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return complete.try_cast("timestamp")
+    is_complete = text.rlike(rf"^{_DATE}T\d\d:\d\d{_SECONDS}(?:{_OFFSET})\z")
+    completed = F.concat(part(1, "invalid"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    return F.when(is_complete, text).otherwise(completed).try_cast("timestamp")
 
 
 def parse_utc_seconds(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` as a UTC instant; null for other text."""
-    well_formed = text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
+    well_formed = text.rlike(rf"^{_DATE} \d\d:\d\d:\d\d\z")
     return F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_date(text: Column) -> Column:
     """``yyyy-MM-dd`` as a date; null for other text and for days that do not exist."""
-    return F.when(text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
 
 
 def parse_compact_date(text: Column) -> Column:

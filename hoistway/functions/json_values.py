@@ -1,7 +1,7 @@
 """Strictly typed access to JSON, parsed once into Spark's variant type.
 
-``from_json`` loses a whole list to one stray element and turns any value into text on request.
-Here a value of the wrong type becomes null and leaves its neighbours alone.
+Parsing straight into structs would lose a whole list to one stray element, and turn any value into text
+where text is declared. Here a value of the wrong type becomes null and leaves its neighbours alone.
 """
 
 from collections.abc import Iterable
@@ -10,17 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
+# A field type beside Spark's own: text, or an integer taken as its digits.
+IDENTIFIER = "identifier"
 
-# The kinds of JSON value that may fill a column of each type.
-_KINDS_BY_TYPE = {
-    "string": ("STRING",),
-    "boolean": ("BOOLEAN",),
-    "smallint": ("BIGINT",),
-    "int": ("BIGINT",),
-    "bigint": ("BIGINT",),
-    "double": NUMBER_KINDS,
-}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 class Field(NamedTuple):
@@ -29,14 +22,13 @@ class Field(NamedTuple):
     column: str
     path: str
     data_type: str
-    kinds: tuple[str, ...] | None = None
 
 
 def parse(text: Column | str) -> Column:
     """The JSON value of ``text``; null if it is cut off or no JSON."""
     # Spark's parser stops after the first value. Enclosing the text makes it notice trailing junk too.
     enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].value", "variant")
+    return member(F.get(F.from_json(enclosed, "array<variant>", _STANDARD_JSON), 0), "value")
 
 
 def member(node: Column | str, path: str) -> Column:
@@ -54,24 +46,34 @@ def elements(node: Column | str) -> Column:
     return F.try_variant_get(node, "$", "array<variant>")
 
 
+def element_texts(text: Column | str) -> Column:
+    """The elements of a JSON list as texts, which unlike parsed objects keep their keys in written order."""
+    lists = F.from_json(F.concat(F.lit("["), text, F.lit(", []]")), "array<array<string>>", _STANDARD_JSON)
+    # Exactly the list itself and the empty one after it, unless junk follows the list.
+    return F.get(F.get(F.filter(F.array(lists), lambda found: F.size(found) == 2), 0), 0)
+
+
 def entries(node: Column | str) -> Column:
     """A JSON object as a map of values, in key order; null for anything else."""
     return F.try_variant_get(node, "$", "map<string,variant>")
 
 
-def kind(node: Column) -> Column:
-    """``STRING``, ``BOOLEAN`` or one of ``NUMBER_KINDS`` for a scalar, and other text for the rest."""
-    return F.substring_index(F.schema_of_variant(node), "(", 1)
-
-
-def typed(node: Column, data_type: str, kinds: tuple[str, ...] | None = None) -> Column:
-    """The value as ``data_type``; null if it is of another kind or does not fit."""
-    return F.when(kind(node).isin(*(kinds or _KINDS_BY_TYPE[data_type])), node.try_cast(data_type))
+def typed(node: Column, data_type: str) -> Column:
+    """The value as text, a truth value or a number; null if it is of another kind or does not fit."""
+    if data_type == "string":
+        return F.when(F.schema_of_variant(node) == "STRING", node.try_cast("string"))
+    if data_type == IDENTIFIER:
+        return F.when(F.schema_of_variant(node).rlike(r"^(STRING|BIGINT|DECIMAL.*,0\))$"), node.try_cast("string"))
+    # As JSON text a string keeps its quotes, so no cast can mistake it for a number.
+    literal = F.to_json(node)
+    if data_type == "boolean":
+        return F.when(literal.isin("true", "false"), literal == "true")
+    return literal.try_cast(data_type)
 
 
 def decode(node: Column | str, schema: Iterable[Field]) -> list[Column]:
     """One typed column per declared field."""
-    return [typed(member(node, f.path), f.data_type, f.kinds).alias(f.column) for f in schema]
+    return [typed(member(node, field.path), field.data_type).alias(field.column) for field in schema]
 
 
 def text_at(json_text: Column | str, path: str) -> Column:

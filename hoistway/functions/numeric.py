@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*\z"
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?\s*\z"
 
-# A sum of doubles depends on the order of its terms. Digits beyond this one are that noise, not data.
-NOISE_DIGITS = 10
+# A sum of doubles depends on the order of its terms. A difference this small is that noise, not data.
+NOISE = 1e-11
 
 
 def round_mean(mean: Column, digits: int) -> Column:
-    """Round a mean or sum of doubles half up, the same way however the rows were partitioned."""
-    return F.round(F.round(mean, NOISE_DIGITS), digits)
+    """Round a mean or sum of doubles half away from zero, the same way however the rows were partitioned."""
+    # Adding 0.0 turns a negative zero into zero.
+    rounded = F.rint((mean + F.signum(mean) * NOISE) * 10**digits) / 10**digits + 0.0
+    return F.when(F.abs(mean) < 10_000, rounded).otherwise(F.round(mean, digits))
 
 
 def mean_below(mean: Column, threshold: float) -> Column:
     """Whether a mean of doubles lies below ``threshold`` by more than summation noise."""
-    return mean < threshold - 10.0**-NOISE_DIGITS
+    return mean < threshold - NOISE
 
 
 def mean_parts(value: Column, name: str) -> list[Column]:

@@ -1,8 +1,10 @@
 """Finding single floor events, and bringing event rows into the current layout."""
 
+import json
 import operator
 from collections.abc import Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,6 @@ RAW, VALID, SUSPECT, INVALID = 0, 1, 2, 3
 # What a column holds in events that were recorded without it.
 COLUMN_DEFAULTS = {"sensor_id": (None, "bigint"), "attrs": ("{}", "string"), "quality_flag": (RAW, "smallint")}
 
-_ATTRIBUTE_TYPES = {str: "string", bool: "boolean", int: "double", float: "double"}
-
 
 def api_events(events: DataFrame, lifts: DataFrame) -> DataFrame:
     live = events.where(F.col("event_source") == "api").select("elevator_id", "ts", "floor_no", "event_source")
@@ -36,13 +36,8 @@ def with_attributes(events: DataFrame, pairs: Mapping[str, str | float | bool])
     """The events whose JSON ``attrs`` hold every top-level field and value of ``pairs``, each as a column."""
     if not pairs:
         raise ValueError("Name at least one attribute to search for")
-    attributes = json_values.entries(json_values.parse("attrs"))
-    matches = (
-        json_values.typed(F.try_element_at(attributes, F.lit(name)), _ATTRIBUTE_TYPES[type(value)]) == value
-        for name, value in pairs.items()
-    )
     # Most events have no attributes. Parquet can skip those before any JSON is parsed.
-    found = events.where(reduce(operator.and_, matches, F.col("attrs") != "{}"))
+    found = events.where(reduce(operator.and_, starmap(_has_attribute, pairs.items()), F.col("attrs") != "{}"))
     return found.select("elevator_id", "ts", "floor_no", *(F.lit(v).alias(name) for name, v in pairs.items()))
 
 
@@ -80,3 +75,14 @@ def link_csv_sensors(events: DataFrame, sensors: DataFrame) -> DataFrame:
         .withColumns({"sensor_id": F.coalesce("sensor_id", found), "backfilled": found.isNotNull()})
         .drop("csv_sensor_id")
     )
+
+
+def _has_attribute(name: str, value: str | float | bool) -> Column:
+    attrs = F.col("attrs")
+    found = F.try_element_at(json_values.entries(json_values.parse(attrs)), F.lit(name))
+    if not isinstance(value, str | bool):
+        return json_values.typed(found, "double") == value
+    # Unless something is escaped, the value must appear as it is. That is far cheaper to test than to parse.
+    literal = json.dumps(value, ensure_ascii=False)
+    may_match = attrs.contains(literal) | attrs.contains("\\")
+    return may_match & (F.to_json(found) == F.to_json(F.parse_json(F.lit(literal))))

@@ -51,11 +51,12 @@ def latency_histogram(
         within = (F.count_if(F.col("duration_s") <= float(bound)) for bound in bounds)
         return F.map_from_arrays(F.lit(list(bounds)), F.array(*within))
 
+    counts = F.when(F.col("feed") == FLOOR_FEED, buckets(floor_bounds)).otherwise(buckets(other_bounds))
     histograms = (
         _timed(polls, "source_name", "feed")
         .groupBy("source_name", "feed")
         .agg(
-            F.when(F.col("feed") == FLOOR_FEED, buckets(floor_bounds)).otherwise(buckets(other_bounds)).alias("buckets"),
+            counts.alias("buckets"),
             F.count("*").alias("poll_count"),
             F.sum("duration_s").alias("duration_sum"),
         )
@@ -125,17 +126,21 @@ def _run_fragments(polls: DataFrame, threshold: int, slice_length: timedelta) ->
     ).withColumn("slice", clock.period_no("fetched_at", slice_length))
     in_order = Window.partitionBy("source_name", "poller", "slice").orderBy("fetched_at", "poll_id")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    placed = attempts.withColumn("place", F.row_number().over(in_order)).withColumns(
-        {
-            "run": F.count_if(~failed).over(earlier),
-            "run_start": F.coalesce(F.max(F.when(~failed, F.col("place"))).over(earlier), F.lit(0)),
-        }
+    # A success matters only as the end of a run: after a failure, or first in its slice.
+    placed = (
+        attempts.withColumns(
+            {
+                "run": F.count_if(~failed).over(earlier),
+                "after_failure": F.lag("failed", 1, True).over(in_order),
+                "is_early": F.count_if(failed).over(in_order.rowsBetween(-threshold, -1)) < threshold,
+            }
+        )
+        .where(failed | F.col("after_failure"))
     )
-    is_early = failed & (F.col("place") - F.col("run_start") <= threshold)
     return placed.groupBy("source_name", "poller", "slice", "run").agg(
         F.count_if(failed).alias("failures"),
         F.min(F.when(failed, F.struct(at, "poll_id"))).alias("first"),
-        F.sort_array(F.collect_list(F.when(is_early, at))).alias("first_times"),
+        F.sort_array(F.collect_list(F.when(failed & F.col("is_early"), at))).alias("first_times"),
         F.max(F.when(failed, at)).alias("last_failure_at"),
         F.max(F.when(~failed, at)).alias("recovered_at"),
     )

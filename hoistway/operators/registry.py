@@ -100,12 +100,13 @@ def repair(lifts: DataFrame, correct_names: DataFrame, first_id: int) -> DataFra
     ``kept``. Each of the ``correct_names`` that no kept lift has is ``inserted``.
     """
     is_broken = F.col("elevator_name").contains("?")
-    missing = correct_names.select("elevator_name").distinct().join(lifts.where(~is_broken), "elevator_name", "left_anti")
+    listed = correct_names.select("elevator_name").distinct()
+    missing = listed.join(lifts.where(~is_broken), "elevator_name", "left_anti")
     inserted = number_rows(missing, ["elevator_name"], "elevator_id", first_id).withColumns(
         {"max_floor": F.lit(DEFAULT_MAX_FLOOR), "meta": F.lit("{}"), "outcome": F.lit("inserted")}
     )
-    judged = lifts.withColumn("outcome", F.when(is_broken, "deleted").otherwise("kept"))
-    return judged.unionByName(inserted, allowMissingColumns=True)
+    stored = lifts.withColumn("outcome", F.when(is_broken, "deleted").otherwise("kept"))
+    return stored.unionByName(inserted, allowMissingColumns=True)
 
 
 def repair_report(repaired: DataFrame, sensors: DataFrame) -> DataFrame:

@@ -93,8 +93,9 @@ def trip_deviation(
     first and last of these days are incomplete, days without events do not count, and it is at least 1.
     """
     counts = _weekday_counts(events, ticks, zone)
-    total = F.greatest(F.aggregate("same_weekday", F.lit(0).cast("bigint"), lambda a, b: a + b), F.lit(1))
-    days = F.greatest(F.size(F.array_remove("same_weekday", 0)), F.lit(1))
+    same_weekday = [F.col(f"week_{weeks}") for weeks in range(BASELINE_WEEKS + 1)]
+    total = F.greatest(sum(same_weekday), F.lit(1))
+    days = F.greatest(sum((count > 0).cast("int") for count in same_weekday), F.lit(1))
     deviations = counts.select(
         "tick",
         "trips_today",
@@ -177,7 +178,7 @@ def window_totals(
 def with_states(evaluations: DataFrame, ticks: Ticks, hold: timedelta, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``state`` and ``previous_state`` to rows of ``tick`` and ``breached``. A missing tick is not breached.
 
-    A state depends only on the last few ticks. Time is therefore cut into blocks that are judged in
+    A state depends only on the last few ticks. Time is therefore cut into blocks that are handled in
     parallel, and the ticks at the end of a block are lent to the next one.
     """
     waiting = ticks.covering(hold)
@@ -202,7 +203,7 @@ def with_states(evaluations: DataFrame, ticks: Ticks, hold: timedelta, keys: Seq
 
 
 def _weekday_counts(events: DataFrame, ticks: Ticks, zone: str) -> DataFrame:
-    """Per tick, ``trips_today`` and the array ``same_weekday`` of the baseline days' counts.
+    """Per tick, ``trips_today`` and the counts ``week_0`` to ``week_4`` of the baseline days.
 
     Events are counted in cells that no tick and no midnight cuts. Each cell is credited to one tick of every
     day that it matters to, and sums within those days carry it to the other ticks.
@@ -210,23 +211,28 @@ def _weekday_counts(events: DataFrame, ticks: Ticks, zone: str) -> DataFrame:
     edges = (ticks.every, clock.as_utc(ticks.start) - clock.EPOCH, 15 * clock.MINUTE)
     cell_length = math.gcd(*(edge // clock.MICROSECOND for edge in edges)) * clock.MICROSECOND
     cells = events.groupBy(clock.period_start("ts", cell_length).alias("ts")).agg(F.count("*").alias("trips"))
+    parts = {"trips_today": 0, **{f"week_{weeks}": weeks for weeks in range(BASELINE_WEEKS + 1)}}
+    weeks, then = F.col("weeks"), F.col("then")
+    # Today's cells count from the next tick on, the oldest day's until the last tick that still sees them,
+    # and those of the days between for the whole day, so from its first tick.
+    tick_no = (
+        F.when(weeks == 0, ticks.number(then) + 1)
+        .when(weeks == BASELINE_WEEKS, ticks.number(then))
+        .otherwise(ticks.number(clock.period_start(then, clock.DAY), ticks.every - clock.MICROSECOND))
+    )
+
+    def day_of(ts: Column) -> Column:
+        return clock.utc_day(F.when(F.col("part") == "trips_today", F.from_utc_timestamp(ts, zone)).otherwise(ts))
 
-    def credit(part: str, tick_no: Column, weeks_later: int = 0, day_zone: str = "UTC") -> Column:
-        day_meant = F.date_add(clock.local_day("ts", day_zone), 7 * weeks_later)
-        on_that_day = clock.local_day(ticks.time(tick_no), day_zone) == day_meant
-        return F.when(on_that_day, F.struct(F.lit(part).alias("part"), tick_no.alias("tick_no")))
-
-    midnight, whole_day = clock.period_start("ts", clock.DAY), clock.DAY - clock.MICROSECOND
-    full_days = {f"week_{weeks}": weeks for weeks in range(1, BASELINE_WEEKS)}
-    credits = F.array(
-        credit("local_today", ticks.number("ts") + 1, day_zone=zone),
-        credit("today", ticks.number("ts") + 1),
-        *(credit(part, ticks.number(midnight, w * clock.WEEK + whole_day), w) for part, w in full_days.items()),
-        credit("oldest", ticks.number("ts", BASELINE_WEEKS * clock.WEEK), BASELINE_WEEKS),
+    weeks_by_part = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
+    credits = (
+        cells.select("*", F.explode(weeks_by_part).alias("part", "weeks"))
+        .withColumn("then", F.timestamp_micros(F.unix_micros("ts") + weeks * (clock.WEEK // clock.MICROSECOND)))
+        .withColumn("tick_no", tick_no)
+        .withColumn("trips", F.when(day_of(ticks.time(F.col("tick_no"))) == day_of(then), F.col("trips")))
     )
-    parts = ["local_today", "today", *full_days, "oldest"]
     per_tick = (
-        _with_every_tick(cells.select(F.inline(F.array_compact(credits)), "trips"), ticks)
+        _with_every_tick(credits.select("tick_no", "part", "trips"), ticks)
         .groupBy("tick_no")
         .agg(*(F.sum(F.when(F.col("part") == part, F.col("trips")).otherwise(0)).alias(part) for part in parts))
         .withColumn("tick", ticks.time(F.col("tick_no")))
@@ -234,13 +240,15 @@ def _weekday_counts(events: DataFrame, ticks: Ticks, zone: str) -> DataFrame:
     )
     so_far = Window.partitionBy("utc_day").orderBy("tick_no")
     all_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_weekday = F.array(
-        F.sum("today").over(so_far),
-        *(F.sum(part).over(all_day) for part in full_days),
-        F.sum("oldest").over(all_day) - F.sum("oldest").over(so_far) + F.col("oldest"),
+    _, today, *full_days, oldest = parts
+    counts = per_tick.withColumns(
+        {
+            "trips_today": F.sum("trips_today").over(Window.partitionBy("local_day").orderBy("tick_no")),
+            today: F.sum(today).over(so_far),
+            **{part: F.sum(part).over(all_day) for part in full_days},
+            oldest: F.sum(oldest).over(all_day) - F.sum(oldest).over(so_far) + F.col(oldest),
+        }
     )
-    trips_today = F.sum("local_today").over(Window.partitionBy("local_day").orderBy("tick_no"))
-    counts = per_tick.withColumns({"same_weekday": same_weekday, "trips_today": trips_today})
     return counts.where(_is_evaluated(ticks))
 
 

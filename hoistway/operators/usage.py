@@ -1,4 +1,7 @@
-"""Usage patterns. A trip is one floor reading, whatever its source or flag; hours and days are UTC."""
+"""Usage patterns. A trip is one floor reading, whatever its source or flag.
+
+Hours and days are those of UTC unless a ``zone`` is given.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +10,13 @@ from hoistway.functions import clock
 from hoistway.operators.joins import with_lift
 
 
-def daily_counts(events: DataFrame) -> DataFrame:
+def daily_counts(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """``(elevator_id, day, trips)`` for days with events: the base of weather, anomaly and forecast work."""
-    return _count(events, "trips", clock.utc_day("ts").alias("day"))
+    return _count(events, "trips", clock.local_day("ts", zone).alias("day"))
 
 
-def daily_trips(events: DataFrame, lifts: DataFrame) -> DataFrame:
-    return with_lift(daily_counts(events), lifts)
+def daily_trips(events: DataFrame, lifts: DataFrame, zone: str = "UTC") -> DataFrame:
+    return with_lift(daily_counts(events, zone), lifts)
 
 
 def trips_per_hour(events: DataFrame, lifts: DataFrame) -> DataFrame:
@@ -28,14 +31,14 @@ def events_by_source(events: DataFrame, lifts: DataFrame) -> DataFrame:
     return with_lift(_count(events, "event_count", "event_source"), lifts)
 
 
-def floor_by_hour(events: DataFrame, lifts: DataFrame) -> DataFrame:
-    return with_lift(_floor_demand(events), lifts)
+def floor_by_hour(events: DataFrame, lifts: DataFrame, zone: str = "UTC") -> DataFrame:
+    return with_lift(_floor_demand(events, zone), lifts)
 
 
-def hourly_pattern(events: DataFrame, lifts: DataFrame) -> DataFrame:
+def hourly_pattern(events: DataFrame, lifts: DataFrame, zone: str = "UTC") -> DataFrame:
     """Trips per hour of the day, averaged over the days on which the lift ran in that hour."""
     pattern = (
-        _hourly_counts(events)
+        _hourly_counts(events, zone)
         .groupBy("elevator_id", clock.utc_hour("hour_start").alias("hour_of_day"))
         .agg(
             F.sum("trip_count").alias("total_events"),
@@ -45,20 +48,20 @@ def hourly_pattern(events: DataFrame, lifts: DataFrame) -> DataFrame:
     return with_lift(pattern, lifts)
 
 
-def weekday_pattern(events: DataFrame, lifts: DataFrame) -> DataFrame:
+def weekday_pattern(events: DataFrame, lifts: DataFrame, zone: str = "UTC") -> DataFrame:
     """Trips per weekday (0 is Sunday), averaged over the days on which the lift ran."""
     pattern = (
-        daily_counts(events)
+        daily_counts(events, zone)
         .groupBy("elevator_id", (F.dayofweek("day") - 1).alias("day_of_week"))
         .agg(F.sum("trips").alias("total_events"), F.round(F.avg("trips"), 2).alias("avg_trips_per_day"))
     )
     return with_lift(pattern, lifts)
 
 
-def recommended_floor(events: DataFrame, lifts: DataFrame) -> DataFrame:
+def recommended_floor(events: DataFrame, lifts: DataFrame, zone: str = "UTC") -> DataFrame:
     """The most frequent floor per lift and hour of the day, the lowest on a tie, and its share in percent."""
     best = (
-        _floor_demand(events)
+        _floor_demand(events, zone)
         .groupBy("elevator_id", "hour_of_day")
         .agg(
             F.min_by("floor_no", F.struct(-F.col("occurrences"), "floor_no")).alias("recommended_floor"),
@@ -80,12 +83,13 @@ def current_floor(events: DataFrame, lifts: DataFrame) -> DataFrame:
     return with_lift(last_known_floor(events), lifts, "site")
 
 
-def _hourly_counts(events: DataFrame) -> DataFrame:
-    return _count(events, "trip_count", clock.period_start("ts", clock.HOUR).alias("hour_start"))
+def _hourly_counts(events: DataFrame, zone: str = "UTC") -> DataFrame:
+    hour = clock.period_start(clock.wall_clock("ts", zone), clock.HOUR)
+    return _count(events, "trip_count", hour.alias("hour_start"))
 
 
-def _floor_demand(events: DataFrame) -> DataFrame:
-    return _count(events, "occurrences", clock.utc_hour("ts").alias("hour_of_day"), "floor_no")
+def _floor_demand(events: DataFrame, zone: str) -> DataFrame:
+    return _count(events, "occurrences", clock.local_hour("ts", zone).alias("hour_of_day"), "floor_no")
 
 
 def _count(events: DataFrame, name: str, *groups: Column | str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Weather per station and day, and how lift use follows it. Each lift has the weather of its own station."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from hoistway.functions import clock
 from hoistway.functions.labels import band_no
 from hoistway.functions.numeric import correlation, round_mean
-from hoistway.operators import keyed
 from hoistway.operators.joins import with_lift
 
 MEASURES = ("temperature_min", "temperature_max", "temperature_avg", "precipitation", "wind_speed", "sunshine_min")
@@ -85,8 +84,10 @@ def normal_days(observations: DataFrame, first_day: date, last_day: date) -> Dat
 
 def blend(observations: DataFrame, hourly: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """One series per station up to ``last_day``: known days, and from ``first_day`` normals for the others."""
-    days = known_days(observations, hourly, last_day).unionByName(normal_days(observations, first_day, last_day))
-    return _rounded(keyed.first_per_key(days, STATION_DAY, [F.col("origin") == "climate"]))
+    since = clock.between("ts", datetime.combine(first_day, time.min), None)
+    covered = known_days(observations.where(since), hourly.where(since), last_day)
+    normals = normal_days(observations, first_day, last_day).join(covered, STATION_DAY, "left_anti")
+    return _rounded(known_days(observations, hourly, last_day)).unionByName(normals)
 
 
 def overlay(daily_figures: DataFrame, observations: DataFrame) -> DataFrame:
@@ -96,10 +97,12 @@ def overlay(daily_figures: DataFrame, observations: DataFrame) -> DataFrame:
 
 def trips_with_weather(daily: DataFrame, lifts: DataFrame, observations: DataFrame) -> DataFrame:
     """Daily trips with all measures of the station's last observation of that day, or nulls."""
-    dated = observations.select("station_id", clock.utc_day("ts").alias("day"), "ts", *MEASURES)
+    last = observations.groupBy("station_id", clock.utc_day("ts").alias("day")).agg(
+        *(F.max_by(measure, "ts").alias(measure) for measure in MEASURES)
+    )
     return (
         with_lift(daily, lifts, "station_id")
-        .join(keyed.last_per_key(dated, STATION_DAY, ["ts"]), STATION_DAY, "left")
+        .join(last, STATION_DAY, "left")
         .select("elevator_id", "elevator_name", "day", F.col("trips").alias("trip_count"), *MEASURES)
     )
 

@@ -105,6 +105,19 @@ FROM {_TICKS} LEFT JOIN today USING (tick) LEFT JOIN norms USING (tick)
 
 ALERT_TRIP_DEVIATION = _states(_TRIP_DEVIATIONS, "round(deviation_pct, 10) > 50", 2, "info")
 
+LOG_RULE_STATES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS rule_name, tick, {reading}::DOUBLE AS reading, state, severity
+    FROM ({states}) WHERE tick >= {NOW} - INTERVAL 24 HOURS
+    """
+    for name, reading, states in (
+        ("no_data", "event_count", ALERT_NO_DATA),
+        ("trip_deviation", "deviation_pct", ALERT_TRIP_DEVIATION),
+        ("error_rate", "error_count", ALERT_ERROR_RATE),
+        ("low_availability", "mean_pct", ALERT_LOW_AVAILABILITY),
+    )
+)
+
 ERROR_WINDOWS = f"""
 SELECT elevator_id, tick, count(*) AS error_count
 FROM (SELECT elevator_id, {TICKS_WITHIN_HOUR} AS tick FROM elevator_errors WHERE event_type = 'ERROR')
@@ -113,7 +126,8 @@ GROUP BY ALL
 
 LIFT_ERROR_ALERT_EPISODES = f"""
 WITH starts AS (
-    SELECT *, lag(tick) OVER (PARTITION BY elevator_id ORDER BY tick) IS DISTINCT FROM tick - INTERVAL 10 MINUTES AS opens
+    SELECT *, lag(tick) OVER (PARTITION BY elevator_id ORDER BY tick)
+              IS DISTINCT FROM tick - INTERVAL 10 MINUTES AS opens
     FROM ({ERROR_WINDOWS}) WHERE error_count > 5
 )
 SELECT elevator_id, min(tick) AS pending_at, list(tick ORDER BY tick)[2] AS fired_at,

@@ -15,7 +15,10 @@ WITH files AS (
 ), fields AS (
     SELECT file_name, line_no, nullif(trim(string_split(line, ';')[time_at]), '') AS time_text,
            nullif(trim(string_split(line, ';')[floor_at]), '') AS floor_text
-    FROM (SELECT file_name, time_at, floor_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM headed)
+    FROM (
+        SELECT file_name, time_at, floor_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+        FROM headed
+    )
     WHERE line_no > 1
 ), parsed AS (
     SELECT *, timezone('UTC', try_strptime(time_text, '%Y-%m-%d %H:%M:%S')) AS ts,

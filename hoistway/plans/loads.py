@@ -3,24 +3,27 @@
 Every load can be repeated: a record that is already stored is not added again.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.operators import constraints, dead_letters, keyed, weather
 from hoistway.operators.keyed import new, old
 from hoistway.plans.defaults import AS_OF
-from hoistway.session import cached, in_parallel
+from hoistway.session import in_parallel
 from hoistway.sources import controller_feeds, floor_feed, weather_feed
 from hoistway.sources.dataset import Dataset
 from hoistway.storage import tables
-from hoistway.storage.folders import stage
+from hoistway.storage.folders import stage, staged
 from hoistway.storage.store import Store
 from hoistway.storage.tables import DEAD_LETTERS, EVENTS, HOURLY_STATS, LIFTS, POLLS, Table
 
+log = logging.getLogger(__name__)
+
 # The table of each controller feed. The two statistics feeds fill one struct each of the same row.
 FEED_TABLES = {"availability": tables.AVAILABILITY, "faults": tables.FAULTS, "doors": tables.DOOR_STATS}
 STATISTICS_FEEDS = {"counts": tables.COUNT_MEASURES, "durations": tables.DURATION_MEASURES}
@@ -70,7 +73,9 @@ def replay_dead_letters(
     # Events first: after a stop in between, the letters are still open and the next replay finishes the work.
     store.insert_absent(EVENTS, floor_feed.to_events(resolved))
     store.upsert(DEAD_LETTERS, retried)
-    return dead_letters.with_payload_fields(store.read(DEAD_LETTERS)).select(
+    queue = store.read(DEAD_LETTERS)
+    log.info("%d dead letters are still open", retried.where(F.col("resolved_at").isNull()).count())
+    return dead_letters.with_payload_fields(queue).select(
         "poll_id", "list_index", "attempted_at", "elevator_name", "floor_no", "retry_count", "resolved_at"
     )
 
@@ -82,7 +87,7 @@ def dead_letter_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_floor_polls(store: Store, polls: DataFrame) -> None:
     """Store floor polls as events, unknown lifts as dead letters and impossible floors as rejected readings."""
-    with cached(floor_feed.classify(floor_feed.decode(polls), store.read(LIFTS))) as records:
+    with staged(floor_feed.classify(floor_feed.decode(polls), store.read(LIFTS))) as records:
         accepted, unknown, impossible = (
             records.where(F.col("outcome") == outcome)
             for outcome in (floor_feed.ACCEPTED, floor_feed.UNKNOWN_LIFT, floor_feed.OUT_OF_RANGE)
@@ -90,23 +95,23 @@ def store_floor_polls(store: Store, polls: DataFrame) -> None:
         in_parallel(
             store.spark,
             lambda: _store_floor_events(store, floor_feed.to_events(accepted)),
-            lambda: store.insert_absent(DEAD_LETTERS, dead_letters.from_records(unknown)),
-            lambda: _reject(store, tables.REJECTED_FLOORS, impossible),
+            lambda: _set_aside(store, DEAD_LETTERS, dead_letters.from_records(unknown)),
+            lambda: _set_aside(store, tables.REJECTED_FLOORS, impossible),
         )
 
 
 def store_controller_polls(store: Store, polls: DataFrame) -> None:
     """Route polls of all five controller feeds into their tables. No table's write depends on another's."""
-    known = controller_feeds.attach_lifts(polls, store.read(LIFTS))
+    with staged(controller_feeds.attach_lifts(polls, store.read(LIFTS)), partition_by="feed") as known:
 
-    def store_feed(feed: str):
-        return lambda: store.insert_absent(FEED_TABLES[feed], controller_feeds.first_records(known, feed))
+        def store_feed(feed: str) -> None:
+            store.insert_absent(FEED_TABLES[feed], controller_feeds.first_records(known, feed))
 
-    in_parallel(
-        store.spark,
-        *map(store_feed, FEED_TABLES),
-        lambda: _fill_statistics(store, _statistics_rows(known, list(STATISTICS_FEEDS))),
-    )
+        in_parallel(
+            store.spark,
+            *(partial(store_feed, feed) for feed in FEED_TABLES),
+            lambda: _fill_statistics(store, _statistics_rows(known, list(STATISTICS_FEEDS))),
+        )
 
 
 def store_weather_polls(store: Store, polls: DataFrame) -> None:
@@ -116,7 +121,7 @@ def store_weather_polls(store: Store, polls: DataFrame) -> None:
     in_parallel(
         store.spark,
         lambda: _keep_newest(store, tables.DAILY_WEATHER, days.where(is_plausible), [*weather.MEASURES, "icon"]),
-        lambda: _reject(store, tables.REJECTED_WEATHER_DAYS, days.where(~is_plausible)),
+        lambda: _set_aside(store, tables.REJECTED_WEATHER_DAYS, days.where(~is_plausible)),
         lambda: store_hourly_weather_polls(store, polls),
     )
 
@@ -132,7 +137,7 @@ def _load_feed(store: Store, feed: str) -> DataFrame:
 
 def _load_statistics(store: Store, feed: str) -> DataFrame:
     polls = controller_feeds.attach_lifts(store.read(POLLS), store.read(LIFTS))
-    with cached(_statistics_rows(polls, [feed])) as rows:
+    with staged(_statistics_rows(polls, [feed])) as rows:
         added = stage(store.absent(HOURLY_STATS, rows, among=F.col(feed).isNotNull()))
     _fill_statistics(store, added)
     return added.select("elevator_id", "ts", f"{feed}.*")
@@ -167,8 +172,8 @@ def _store_floor_events(store: Store, events: DataFrame) -> None:
     events that have been corrected since are never replaced.
     """
     outranks = (new("poll_id") < old("poll_id")) & (old("quality_flag") == new("quality_flag"))
-    with cached(EVENTS.conform(events)) as batch:
-        stored = store.read_chunks(EVENTS, store.chunks_of(EVENTS, batch))
+    with staged(EVENTS.conform(events)) as batch:
+        stored = store.read_around(EVENTS, batch)
         overtaking = batch.alias("new").join(stored.alias("old"), list(EVENTS.key)).where(outranks)
         if overtaking.isEmpty():
             store.append(EVENTS, keyed.absent(batch, stored, EVENTS.key))
@@ -183,5 +188,11 @@ def _keep_newest(store: Store, table: Table, forecasts: DataFrame, measures: Seq
     store.upsert(table, newest, keyed.replacing([*measures, *table.lineage]), when=is_newer)
 
 
-def _reject(store: Store, table: Table, records: DataFrame) -> None:
-    store.insert_absent(table, table.conform(records).distinct())
+def _set_aside(store: Store, table: Table, records: DataFrame) -> None:
+    """Count a batch's unusable records, and store each once. Most batches have none and write nothing."""
+    with staged(table.conform(records).distinct()) as batch:
+        if count := batch.count():
+            log.warning("%d records set aside in %s", count, table.name)
+            store.append(table, store.absent(table, batch) if store.has(table) else batch)
+        else:
+            store.create(table)

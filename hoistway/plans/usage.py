@@ -14,10 +14,10 @@ from hoistway.sources.dataset import EVERYTHING, Dataset, Scope
 UPWARD = MappingProxyType({"direction": "up"})
 
 
-def recommended_floor(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def recommended_floor(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, zone: str = "UTC") -> DataFrame:
     """Where each lift should wait at each hour: the floor it is at most often, and how sure that is."""
     data = Dataset(spark, data_dir, scope)
-    return usage.recommended_floor(data.events, data.lifts)
+    return usage.recommended_floor(data.events, data.lifts, zone)
 
 
 def current_floor(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -32,10 +32,10 @@ def trips_per_hour(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
     return usage.trips_per_hour(data.events, data.lifts)
 
 
-def daily_trips(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def daily_trips(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, zone: str = "UTC") -> DataFrame:
     """Each lift's trips on every day that has any."""
     data = Dataset(spark, data_dir, scope)
-    return usage.daily_trips(data.events, data.lifts)
+    return usage.daily_trips(data.events, data.lifts, zone)
 
 
 def floor_frequency(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -44,22 +44,22 @@ def floor_frequency(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHIN
     return usage.floor_frequency(data.events, data.lifts)
 
 
-def hourly_pattern(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def hourly_pattern(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, zone: str = "UTC") -> DataFrame:
     """Each lift's usual number of trips at each hour of the day."""
     data = Dataset(spark, data_dir, scope)
-    return usage.hourly_pattern(data.events, data.lifts)
+    return usage.hourly_pattern(data.events, data.lifts, zone)
 
 
-def weekday_pattern(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def weekday_pattern(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, zone: str = "UTC") -> DataFrame:
     """Each lift's usual number of trips on each weekday."""
     data = Dataset(spark, data_dir, scope)
-    return usage.weekday_pattern(data.events, data.lifts)
+    return usage.weekday_pattern(data.events, data.lifts, zone)
 
 
-def floor_by_hour(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def floor_by_hour(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, zone: str = "UTC") -> DataFrame:
     """Which floors each lift serves at each hour of the day."""
     data = Dataset(spark, data_dir, scope)
-    return usage.floor_by_hour(data.events, data.lifts)
+    return usage.floor_by_hour(data.events, data.lifts, zone)
 
 
 def events_by_source(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:

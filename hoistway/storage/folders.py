@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +30,8 @@ class WorkFolder:
         self.path = f"{shared_folder(spark).rstrip('/')}/hoistway/{purpose}-{uuid.uuid4().hex}"
 
     def remove(self, *names: str) -> None:
-        """Delete the subfolder at ``names``, which this run has written."""
-        if not names or any(name in ("", ".", "..") or "/" in name for name in names):
+        """Delete the folder, or its subfolder at ``names``."""
+        if any(name in ("", ".", "..") or "/" in name for name in names):
             raise ValueError(f"Not a subfolder of the work folder: {names}")
         file_system, target = _locate(self._spark, "/".join([self.path, *names]))
         file_system.delete(target, True)
@@ -41,9 +43,17 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage: the result survives lost executors and later changes to its inputs, and Spark
     knows its true size when it decides whether to broadcast it.
     """
-    path = WorkFolder(rows.sparkSession, "stage").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, WorkFolder(rows.sparkSession, "stage").path)
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like ``stage``, for rows that are needed only within the block."""
+    folder = WorkFolder(rows.sparkSession, "stage")
+    try:
+        yield _write_and_read(rows, folder.path, partition_by)
+    finally:
+        folder.remove()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -51,6 +61,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, target = _locate(spark, path)
+    return file_system.isFile(target)
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, target = _locate(spark, pattern)
@@ -63,6 +78,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(target)
 
 
+def measure(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files under ``path``, and their size in bytes."""
+    file_system, target = _locate(spark, path)
+    summary = file_system.getContentSummary(target)
+    return summary.getFileCount(), summary.getLength()
+
+
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -26,6 +26,11 @@ def is_stored(spark: SparkSession, folder: str, table: Table) -> bool:
     return folders.exists(spark, f"{table.path(folder)}/{COMPLETE}")
 
 
+def is_snapshot(spark: SparkSession, folder: str, table: Table) -> bool:
+    """Whether the table in ``folder`` is a plain Parquet file, or a folder of such files."""
+    return folders.is_file(spark, table.path(folder)) or bool(folders.find(spark, f"{table.path(folder)}/*.parquet"))
+
+
 def kept_from(spark: SparkSession, folder: str, table: Table) -> date:
     """The first day that retention has not expired."""
     return max(_days_after(spark, f"{table.path(folder)}/{KEPT_FROM}"), default=date.min)
@@ -72,7 +77,7 @@ def read_chunks(spark: SparkSession, folder: str, table: Table, wanted: Collecti
         return _read_stored_chunks(spark, folder, table, set(wanted) & set(chunks(spark, folder, table)))
     first, last = (datetime.combine(day, time.min, UTC) for day in (min(wanted), max(wanted)))
     end = last + table.chunk_length if max(wanted) < date.max - table.chunk_length else None
-    return read(spark, folder, table, first, end).where(table.chunk().isin(*wanted))
+    return read(spark, folder, table, first, end).where(table.in_chunks(wanted))
 
 
 def _read_stored_chunks(spark: SparkSession, folder: str, table: Table, present: Collection[date]) -> DataFrame:

@@ -6,12 +6,16 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoistway.functions import clock
 from hoistway.operators import keyed
-from hoistway.session import cached
 from hoistway.storage import folders, layout
 from hoistway.storage.layout import CHUNK
 from hoistway.storage.tables import Table
 
+# Below this many bytes per core, a table's files are too few to keep the cluster busy.
+_SMALL_TABLE_BYTES_PER_CORE = 2 * 2**20
+_SMALL_FILE_BYTES = 4 * 2**20
+
 
 class Store:
     """The tables under ``root``, or under a new work folder if no root is given.
@@ -22,6 +26,7 @@ class Store:
     Writes touch only the chunks that their rows fall in, through Spark's ordinary append and dynamic
     partition overwrite. Plain Parquet has no transactions: a table must have one writer at a time, and a
     write is not atomic across chunks. Every job is therefore built so that running it again repairs a stop.
+    The exception is an application that dies just as Spark swaps a rewritten chunk's folder into place.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, snapshot: str | None = None):
@@ -51,6 +56,13 @@ class Store:
         """The chunks that ``rows`` fall in. Their number depends on the time span, not on the row count."""
         return sorted(row[0] for row in rows.select(table.chunk()).distinct().collect())
 
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with ``rows``: those of their chunks and their span of time."""
+        micros = F.unix_micros(table.instant())
+        chunks, *span = rows.agg(F.collect_set(table.chunk()), F.min(micros), F.max(micros)).first()
+        stored = self.read_chunks(table, chunks)
+        return stored.where(table.during(*(clock.EPOCH + at * clock.MICROSECOND for at in span))) if chunks else stored
+
     def chunk_sizes(self, table: Table) -> DataFrame:
         """``(chunk, row_count)`` of the unexpired chunks. For a stored table only file footers are read."""
         if self.holds(table):
@@ -70,57 +82,48 @@ class Store:
     def create(self, table: Table) -> None:
         """Bring the table into the store unless it is there: copied from the snapshot, or else empty."""
         if not self.holds(table):
-            self.overwrite(table, self.read(table))
+            self._write(table, "overwrite", self._adopted(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of every chunk they fall in, or a versioned table's new version."""
-        path = table.path(self.root)
-        if self._in_snapshot(table) and table.path(self.snapshot) == path and not self.holds(table):
-            raise ValueError(f"{path} is a snapshot and cannot be written to; give the store its own folder")
-        if table.versioned:
-            attempts = len(folders.find(self.spark, f"{path}/{layout.VERSION}=*"))
-            version = f"{path}/{layout.VERSION}={attempts + 1:08d}"
-            table.conform(rows).write.parquet(version)
-            folders.touch(self.spark, f"{version}/{layout.COMPLETE}")
-        else:
-            self._write_chunks(table, rows, "overwrite")
-        folders.touch(self.spark, f"{path}/{layout.COMPLETE}")
+        self._write(table, "overwrite", self._gathered(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         if self.holds(table):
-            self._write_chunks(table, rows, "append")
+            self._write(table, "append", self._gathered(table, rows))
         else:
-            self.overwrite(table, self.read(table).unionByName(table.conform(rows)))
+            self._write(table, "overwrite", self._adopted(table, beside=rows))
 
     def rewrite(self, table: Table, chunks: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of ``chunks`` by ``change`` of them, which must not leave a chunk empty."""
+        """Replace the rows of ``chunks`` by ``change`` of them, which must not empty a chunk."""
         if not chunks:
             self.create(table)
-            return
-        rows = table.conform(change(self.read_chunks(table, chunks)))
-        if not self.holds(table):
-            rows = rows.unionByName(self.read(table).where(~table.chunk().isin(*chunks)))
-        self.overwrite(table, rows)
+        elif self.holds(table):
+            self.overwrite(table, change(self.read_chunks(table, chunks)))
+        else:
+            changed = change(self.read_chunks(table, chunks))
+            self._write(table, "overwrite", self._adopted(table, beside=changed, without=chunks))
 
     def absent(self, table: Table, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """The rows whose key no stored row has, or none ``among`` those that meet a condition.
 
-        ``rows`` are read more than once, so cache or stage them.
+        ``rows`` are read more than once, so they should be staged.
         """
-        if not self.has(table):
-            return rows
-        stored = self.read_chunks(table, self.chunks_of(table, rows))
+        stored = self.read_around(table, rows)
         rivals = stored if among is None else stored.where(among)
         return keyed.absent(self._unexpired(table, rows, table.chunk()), rivals, table.key)
 
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. ``rows`` must not repeat a key."""
-        with cached(table.conform(rows)) as batch:
+        if not self.has(table):
+            self.overwrite(table, rows)
+            return
+        with folders.staged(table.conform(rows)) as batch:
             self.append(table, self.absent(table, batch))
 
     def insert_absent_returning(self, table: Table, rows: DataFrame) -> DataFrame:
         """Like ``insert_absent``, and return the rows that were added."""
-        with cached(table.conform(rows)) as batch:
+        with folders.staged(table.conform(rows)) as batch:
             added = folders.stage(self.absent(table, batch))
         self.append(table, added)
         return added
@@ -131,14 +134,27 @@ class Store:
         rows: DataFrame,
         update: Mapping[str, Column] | None = None,
         when: Column | None = None,
-    ) -> None:
-        """Merge ``rows`` into the table by its key, as ``keyed.upsert`` describes."""
+    ) -> list[date]:
+        """Merge ``rows`` into the table by its key, as ``keyed.upsert`` describes; return the chunks they fell in."""
         if not self.has(table):
             self.overwrite(table, rows)
-            return
-        with cached(table.conform(rows)) as batch:
+            return layout.chunks(self.spark, self.root, table)
+        with folders.staged(table.conform(rows)) as batch:
             chunks = self.chunks_of(table, batch)
             self.rewrite(table, chunks, lambda stored: keyed.upsert(stored, batch, table.key, update, when))
+        return chunks
+
+    def compact(self, table: Table, max_files: int) -> list[date]:
+        """Rewrite the chunks that appends have left with over ``max_files`` small files, and return them."""
+
+        def is_fragmented(chunk: date) -> bool:
+            files, size = folders.measure(self.spark, f"{table.path(self.root)}/{CHUNK}={chunk}")
+            return files > max(max_files, size // _SMALL_FILE_BYTES)
+
+        horizon = layout.kept_from(self.spark, self.root, table)
+        chunks = [day for day in layout.chunks(self.spark, self.root, table) if day >= horizon and is_fragmented(day)]
+        self.rewrite(table, chunks, lambda rows: rows)
+        return chunks
 
     def expire(self, table: Table, keep_from: date) -> list[str]:
         """Take the chunks before ``keep_from`` out of the table, and return the folders left to reclaim.
@@ -155,15 +171,37 @@ class Store:
             self._work_folder.remove(path.rpartition("/")[2], name)
         return []
 
-    def _write_chunks(self, table: Table, rows: DataFrame, mode: str) -> None:
-        # Rebalancing splits a large chunk over many tasks and packs small ones together.
-        (
-            self._unexpired(table, table.conform(rows).withColumn(CHUNK, table.chunk()), F.col(CHUNK))
-            .hint("rebalance", CHUNK)
-            .sortWithinPartitions(CHUNK, *table.key)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(table.path(self.root), mode=mode, partitionBy=CHUNK)
-        )
+    def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows brought together by chunk. Rebalancing splits a large chunk and packs small ones together."""
+        if not table.writes_span_chunks:
+            return table.conform(rows)
+        return table.conform(rows).withColumn(CHUNK, table.chunk()).hint("rebalance", CHUNK).drop(CHUNK)
+
+    def _adopted(self, table: Table, beside: DataFrame | None = None, without: Collection[date] = ()) -> DataFrame:
+        """The snapshot's rows outside the chunks ``without``, together with the rows ``beside``, ready to write.
+
+        A large snapshot is copied split by split, which spares a shuffle of the whole table.
+        """
+        kept = self.read(table).where(~table.in_chunks(without)) if without else self.read(table)
+        added = self._empty(table) if beside is None else table.conform(beside)
+        _, size = folders.measure(self.spark, table.path(self.snapshot)) if self._in_snapshot(table) else (0, 0)
+        if size < _SMALL_TABLE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism:
+            return self._gathered(table, kept.unionByName(added))
+        return kept.unionByName(self._gathered(table, added))
+
+    def _write(self, table: Table, mode: str, rows: DataFrame) -> None:
+        path = table.path(self.root)
+        if layout.is_snapshot(self.spark, self.root, table):
+            raise ValueError(f"{path} is a snapshot and cannot be written to; give the store its own folder")
+        if table.versioned:
+            attempts = len(folders.find(self.spark, f"{path}/{layout.VERSION}=*"))
+            version = f"{path}/{layout.VERSION}={attempts + 1:08d}"
+            rows.write.parquet(version)
+            folders.touch(self.spark, f"{version}/{layout.COMPLETE}")
+        else:
+            chunked = self._unexpired(table, rows.withColumn(CHUNK, table.chunk()), F.col(CHUNK))
+            chunked.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode=mode, partitionBy=CHUNK)
+        folders.touch(self.spark, f"{path}/{layout.COMPLETE}")
 
     def _unexpired(self, table: Table, rows: DataFrame, chunk: Column) -> DataFrame:
         horizon = layout.kept_from(self.spark, self.root, table)

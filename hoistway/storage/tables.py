@@ -1,6 +1,6 @@
 """Every table's declared columns, key and layout. Nothing is inferred from files."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from hoistway.functions import clock
 
+# The time column of the tables that get one chunk per run.
+GENERATION = "forecast_date"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -32,6 +35,11 @@ class Table:
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.lineage}
 
+    @property
+    def writes_span_chunks(self) -> bool:
+        """Whether a write can touch several chunks. Otherwise its rows need not be brought together first."""
+        return self.time not in (None, GENERATION)
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.stored_columns.items())
@@ -61,6 +69,11 @@ class Table:
             return F.lit(clock.EPOCH.date())
         return clock.utc_day(clock.period_start(self.instant(), self.chunk_length))
 
+    def in_chunks(self, chunks: Collection[date]) -> Column:
+        """Whether a row lies in one of the chunks that start on these days."""
+        days = ", ".join(str((chunk - clock.EPOCH.date()).days) for chunk in sorted(chunks))
+        return F.array_contains(F.expr(f"CAST(array({days}) AS array<int>)"), F.unix_date(self.chunk()))
+
     def chunk_of(self, moment: datetime) -> date:
         """The first day of the chunk that holds ``moment``."""
         return clock.round_down(moment, self.chunk_length).date()
@@ -398,7 +411,7 @@ FORECAST_MODELS = Table(
         "error": "string",
     },
     key=("elevator_id", "forecast_date"),
-    time="forecast_date",
+    time=GENERATION,
     chunk_length=clock.DAY,
 )
 FORECASTS = Table(
@@ -414,7 +427,7 @@ FORECASTS = Table(
         "yhat_upper": "double",
     },
     key=("elevator_id", "ts", "model", "forecast_date"),
-    time="forecast_date",
+    time=GENERATION,
     chunk_length=clock.DAY,
 )
 FORECAST_RUNS = Table(
@@ -438,7 +451,7 @@ FORECAST_RUNS = Table(
         "error": "string",
     },
     key=("elevator_id", "forecast_date"),
-    time="forecast_date",
+    time=GENERATION,
     chunk_length=clock.DAY,
 )
 

@@ -92,17 +92,20 @@ def stream_availability_alerts(
 
     def apply_batch(snapshots: DataFrame, batch_id: int) -> None:
         windows = rules.availability_windows(snapshots, keys=["elevator_id"])
-        touched = runner.accumulate(store, AVAILABILITY_WINDOWS, windows, batch_id, runner.summed("readings", "pct_sum"))
+        touched = runner.accumulate(
+            store, AVAILABILITY_WINDOWS, windows, batch_id, runner.summed("readings", "pct_sum")
+        )
         affected = {chunk + later * length for chunk in touched for later in spill}
         context = {chunk - earlier * length for chunk in affected for earlier in spill}
         changes = rules.availability_changes(store.read_chunks(AVAILABILITY_WINDOWS, context), threshold, hold)
-        standing = changes.where(AVAILABILITY_ALERTS.chunk().isin(*affected)).withColumn("withdrawn", F.lit(False))
+        standing = changes.where(AVAILABILITY_ALERTS.in_chunks(affected)).withColumn("withdrawn", F.lit(False))
         store.rewrite(
             AVAILABILITY_ALERTS,
             affected,
             lambda log: keyed.upsert(log.withColumn("withdrawn", F.lit(True)), standing, AVAILABILITY_ALERTS.key),
         )
 
-    snapshots = runner.landed(spark, data_dir, tables.AVAILABILITY, cadence).select("elevator_id", "ts", "availability_pct")
+    landed = runner.landed(spark, data_dir, tables.AVAILABILITY, cadence)
+    snapshots = landed.select("elevator_id", "ts", "availability_pct")
     runner.start("availability_alerts", snapshots, store, apply_batch, cadence).awaitTermination()
     return store.read(AVAILABILITY_ALERTS, end=as_of).where(~F.col("withdrawn")).drop("withdrawn")

@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoistway.operators import keyed
 from hoistway.operators.keyed import new, old
-from hoistway.session import cached
 from hoistway.storage.store import Store
 from hoistway.storage.tables import Table
 
@@ -25,6 +23,9 @@ class Cadence:
     every: timedelta | None = None
     max_files: int = 10_000
 
+    def trigger(self) -> dict[str, object]:
+        return {"processingTime": f"{self.every.total_seconds()} seconds"} if self.every else {"availableNow": True}
+
 
 CATCH_UP = Cadence()
 
@@ -48,12 +49,11 @@ def start(
 
     After a stop Spark hands the unfinished batch over again, so ``apply_batch`` must be repeatable.
     """
-    trigger = {"processingTime": f"{cadence.every.total_seconds()} seconds"} if cadence.every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_batch)
         .outputMode("update")
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**trigger)
+        .trigger(**cadence.trigger())
         .start()
     )
 
@@ -66,11 +66,8 @@ def accumulate(
     The table itself is the state, so no watermark is needed and a row counts however late it is. Each row
     remembers the last batch it took in. A batch that is handed over again skips the rows it already reached.
     """
-    with cached(table.conform(increments.withColumn("batch_id", F.lit(batch_id)))) as batch:
-        chunks = store.chunks_of(table, batch)
-        update, is_unseen = {**combined, "batch_id": new("batch_id")}, old("batch_id") < new("batch_id")
-        store.rewrite(table, chunks, lambda stored: keyed.upsert(stored, batch, table.key, update, is_unseen))
-    return chunks
+    update, is_unseen = {**combined, "batch_id": new("batch_id")}, old("batch_id") < new("batch_id")
+    return store.upsert(table, increments.withColumn("batch_id", F.lit(batch_id)), update, is_unseen)
 
 
 def summed(*columns: str) -> dict[str, Column]:

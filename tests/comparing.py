@@ -54,7 +54,9 @@ def _normalised(rows: DataFrame | pa.Table) -> pa.Table:
         if pa.types.is_timestamp(column.type) and column.type.tz:
             column = column.cast(pa.timestamp("us", "UTC"))
         elif name in JSON_COLUMNS:
-            column = pa.array([json.dumps(json.loads(text), sort_keys=True) for text in column.to_pylist()], pa.string())
+            column = pa.array(
+                [json.dumps(json.loads(text), sort_keys=True) for text in column.to_pylist()], pa.string()
+            )
         elif pa.types.is_nested(column.type):
             column = pa.array(map(repr, column.to_pylist()), pa.string())
         columns[name] = column
