@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # A field type beside Spark's own: text, or an integer taken as its digits.
 IDENTIFIER = "identifier"
 
+LIST = "array<variant>"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -24,38 +26,35 @@ class Field(NamedTuple):
     data_type: str
 
 
-def parse(text: Column | str) -> Column:
-    """The JSON value of ``text``; null if it is cut off or no JSON."""
+def parse(text: Column | str, data_type: str = "variant") -> Column:
+    """The JSON value of ``text``; null if it is cut off, no JSON, or not of the ``data_type`` asked for."""
     # Spark's parser stops after the first value. Enclosing the text makes it notice trailing junk too.
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return member(F.get(F.from_json(enclosed, "array<variant>", _STANDARD_JSON), 0), "value")
+    enclosed = F.concat(F.lit('[{"enclosed_text":'), text, F.lit("}]"))
+    parsed = F.from_json(enclosed, f"array<struct<enclosed_text: {data_type}>>", _STANDARD_JSON)
+    return F.get(parsed, 0)["enclosed_text"]
 
 
 def member(node: Column | str, path: str) -> Column:
     """The value at a fixed dot path; null if it is absent."""
-    return F.try_variant_get(node, f"$.{path}", "variant")
-
-
-def member_at(node: Column, path: Column) -> Column:
-    """The value at a dot path that differs from row to row; any text is a valid path."""
-    return F.aggregate(F.split(path, r"\."), node, lambda parent, key: F.try_element_at(entries(parent), key))
+    return _at(node, path, "variant")
 
 
-def elements(node: Column | str) -> Column:
-    """A JSON list as an array of values; null for anything else."""
-    return F.try_variant_get(node, "$", "array<variant>")
+def elements(node: Column | str, path: str = "") -> Column:
+    """The JSON list at ``path`` as an array of values; null for anything else."""
+    return _at(node, path, LIST)
 
 
-def element_texts(text: Column | str) -> Column:
-    """The elements of a JSON list as texts, which unlike parsed objects keep their keys in written order."""
-    lists = F.from_json(F.concat(F.lit("["), text, F.lit(", []]")), "array<array<string>>", _STANDARD_JSON)
-    # Exactly the list itself and the empty one after it, unless junk follows the list.
-    return F.get(F.get(F.filter(F.array(lists), lambda found: F.size(found) == 2), 0), 0)
+def entries(node: Column | str, path: str = "") -> Column:
+    """The JSON object at ``path`` as a map of values, in key order; null for anything else."""
+    return _at(node, path, "map<string, variant>")
 
 
-def entries(node: Column | str) -> Column:
-    """A JSON object as a map of values, in key order; null for anything else."""
-    return F.try_variant_get(node, "$", "map<string,variant>")
+def member_at(node: Column, path: Column) -> Column:
+    """The value at a dot path that differs from row to row; any text is a valid path."""
+    # Spark's own paths are faster, but one that it cannot read would fail the job.
+    stepwise = F.aggregate(F.split(path, r"\."), node, lambda parent, key: F.try_element_at(entries(parent), key))
+    direct = F.try_variant_get(node, F.concat(F.lit("$."), path), "variant")
+    return F.when(path.rlike(r"^\w+(\.\w+)*+\z"), direct).otherwise(stepwise)
 
 
 def typed(node: Column, data_type: str) -> Column:
@@ -79,3 +78,7 @@ def decode(node: Column | str, schema: Iterable[Field]) -> list[Column]:
 def text_at(json_text: Column | str, path: str) -> Column:
     """The string at ``path`` of a JSON text; null if it is absent, no string or unreadable."""
     return typed(member(parse(json_text), path), "string")
+
+
+def _at(node: Column | str, path: str, data_type: str) -> Column:
+    return F.try_variant_get(node, f"$.{path}" if path else "$", data_type)

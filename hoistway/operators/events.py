@@ -79,7 +79,7 @@ def link_csv_sensors(events: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def _has_attribute(name: str, value: str | float | bool) -> Column:
     attrs = F.col("attrs")
-    found = F.try_element_at(json_values.entries(json_values.parse(attrs)), F.lit(name))
+    found = F.try_variant_get(json_values.parse(attrs), f'$["{name}"]', "variant")
     if not isinstance(value, str | bool):
         return json_values.typed(found, "double") == value
     # Unless something is escaped, the value must appear as it is. That is far cheaper to test than to parse.

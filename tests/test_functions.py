@@ -88,6 +88,14 @@ def test_only_whole_standard_json_is_read(evaluate):
     assert set(evaluate(lambda text: F.isnull(json_values.parse(text)), texts).values()) == {True}
 
 
+@pytest.mark.parametrize("data_type", ["variant", json_values.LIST, "array<string>"])
+def test_no_cut_off_body_is_read_in_part(evaluate, data_type):
+    body = '[{"a": [1, {"b": "x}]"}], "c": {"d": null}}, 2.5, [], {}]'
+    prefixes = [text[:end] for text in (body, body[1 : body.index(", 2.5")]) for end in range(len(text))]
+    is_read = evaluate(lambda text: F.isnotnull(json_values.parse(text, data_type)), [*prefixes, body])
+    assert [text for text in is_read if is_read[text]] == [body]
+
+
 def test_a_path_may_hold_any_text(evaluate):
     body = json_values.parse(F.lit('{"a b": {"c\\"?": 4}, "n": 1}'))
     expected = {'a b.c"?': 4, "n": 1, "n.deeper": None, "": None, "..": None, "N": None}
