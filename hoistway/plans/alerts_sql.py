@@ -43,7 +43,9 @@ def _states(values: str, breach: str, pending_ticks: int, severity: str) -> str:
 def _windows(figures: str, facts: str, hours: int) -> str:
     return f"""
     SELECT tick, {figures}
-    FROM {_TICKS} LEFT JOIN {facts} ON ts >= tick - INTERVAL {hours} HOURS AND ts < tick
+    FROM {_TICKS} LEFT JOIN (
+        SELECT *, {NEXT_TICK} + to_minutes(unnest(range(0, {hours * 60}, 10))) AS tick FROM {facts}
+    ) USING (tick)
     GROUP BY tick
     """
 

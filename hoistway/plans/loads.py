@@ -137,7 +137,7 @@ def _load_feed(store: Store, feed: str) -> DataFrame:
 
 def _load_statistics(store: Store, feed: str) -> DataFrame:
     polls = controller_feeds.attach_lifts(store.read(POLLS), store.read(LIFTS))
-    with staged(_statistics_rows(polls, [feed])) as rows:
+    with store.incoming(HOURLY_STATS, _statistics_rows(polls, [feed])) as rows:
         added = stage(store.absent(HOURLY_STATS, rows, among=F.col(feed).isNotNull()))
     _fill_statistics(store, added)
     return added.select("elevator_id", "ts", f"{feed}.*")
@@ -172,7 +172,7 @@ def _store_floor_events(store: Store, events: DataFrame) -> None:
     events that have been corrected since are never replaced.
     """
     outranks = (new("poll_id") < old("poll_id")) & (old("quality_flag") == new("quality_flag"))
-    with staged(EVENTS.conform(events)) as batch:
+    with store.incoming(EVENTS, events) as batch:
         stored = store.read_around(EVENTS, batch)
         overtaking = batch.alias("new").join(stored.alias("old"), list(EVENTS.key)).where(outranks)
         if overtaking.isEmpty():
@@ -190,9 +190,7 @@ def _keep_newest(store: Store, table: Table, forecasts: DataFrame, measures: Seq
 
 def _set_aside(store: Store, table: Table, records: DataFrame) -> None:
     """Count a batch's unusable records, and store each once. Most batches have none and write nothing."""
-    with staged(table.conform(records).distinct()) as batch:
+    with store.incoming(table, table.conform(records).distinct()) as batch:
         if count := batch.count():
             log.warning("%d records set aside in %s", count, table.name)
-            store.append(table, store.absent(table, batch) if store.has(table) else batch)
-        else:
-            store.create(table)
+            store.append(table, store.absent(table, batch))

@@ -1,13 +1,16 @@
 """A folder of time-partitioned Parquet tables, with the repeatable writes that the jobs need."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.functions import clock
 from hoistway.operators import keyed
+from hoistway.session import in_parallel
 from hoistway.storage import folders, layout
 from hoistway.storage.layout import CHUNK
 from hoistway.storage.tables import Table
@@ -80,29 +83,41 @@ class Store:
         return (layout.read_paths(self.spark, table, set(paths)).agg(F.max(*table.key)).first()[0] or 0) + 1
 
     def create(self, table: Table) -> None:
-        """Bring the table into the store unless it is there: copied from the snapshot, or else empty."""
-        if not self.holds(table):
-            self._write(table, "overwrite", self._adopted(table))
+        """Bring the table into the store unless it is there: copied from the snapshot, or else empty.
+
+        A large snapshot is copied split by split, which spares a shuffle of the whole table.
+        """
+        if self.holds(table):
+            return
+        _, size = folders.measure(self.spark, table.path(self.snapshot)) if self._in_snapshot(table) else (0, 0)
+        is_large = size >= _SMALL_TABLE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        self._write(table, self.read(table), "overwrite", gather=not is_large)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of every chunk they fall in, or a versioned table's new version."""
-        self._write(table, "overwrite", self._gathered(table, rows))
+        self._write(table, rows, "overwrite")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        if self.holds(table):
-            self._write(table, "append", self._gathered(table, rows))
-        else:
-            self._write(table, "overwrite", self._adopted(table, beside=rows))
+        self.create(table)
+        self._write(table, rows, "append")
 
     def rewrite(self, table: Table, chunks: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of ``chunks`` by ``change`` of them, which must not empty a chunk."""
-        if not chunks:
-            self.create(table)
-        elif self.holds(table):
+        """Replace the rows of ``chunks`` by ``change`` of them.
+
+        ``change`` must not empty a chunk, and must let rows of other chunks pass, because a table that is
+        still in the snapshot goes through it whole on its way in.
+        """
+        if not self.holds(table):
+            self.overwrite(table, change(self.read(table)))
+        elif chunks:
             self.overwrite(table, change(self.read_chunks(table, chunks)))
-        else:
-            changed = change(self.read_chunks(table, chunks))
-            self._write(table, "overwrite", self._adopted(table, beside=changed, without=chunks))
+
+    @contextmanager
+    def incoming(self, table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+        """Stage a batch for the block, so that it is computed once. Meanwhile the table is created if need be."""
+        with ExitStack() as cleanup:
+            stage_batch = partial(cleanup.enter_context, folders.staged(table.conform(rows)))
+            yield in_parallel(self.spark, stage_batch, partial(self.create, table))[0]
 
     def absent(self, table: Table, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """The rows whose key no stored row has, or none ``among`` those that meet a condition.
@@ -118,12 +133,12 @@ class Store:
         if not self.has(table):
             self.overwrite(table, rows)
             return
-        with folders.staged(table.conform(rows)) as batch:
+        with self.incoming(table, rows) as batch:
             self.append(table, self.absent(table, batch))
 
     def insert_absent_returning(self, table: Table, rows: DataFrame) -> DataFrame:
         """Like ``insert_absent``, and return the rows that were added."""
-        with folders.staged(table.conform(rows)) as batch:
+        with self.incoming(table, rows) as batch:
             added = folders.stage(self.absent(table, batch))
         self.append(table, added)
         return added
@@ -139,7 +154,7 @@ class Store:
         if not self.has(table):
             self.overwrite(table, rows)
             return layout.chunks(self.spark, self.root, table)
-        with folders.staged(table.conform(rows)) as batch:
+        with self.incoming(table, rows) as batch:
             chunks = self.chunks_of(table, batch)
             self.rewrite(table, chunks, lambda stored: keyed.upsert(stored, batch, table.key, update, when))
         return chunks
@@ -171,26 +186,8 @@ class Store:
             self._work_folder.remove(path.rpartition("/")[2], name)
         return []
 
-    def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows brought together by chunk. Rebalancing splits a large chunk and packs small ones together."""
-        if not table.writes_span_chunks:
-            return table.conform(rows)
-        return table.conform(rows).withColumn(CHUNK, table.chunk()).hint("rebalance", CHUNK).drop(CHUNK)
-
-    def _adopted(self, table: Table, beside: DataFrame | None = None, without: Collection[date] = ()) -> DataFrame:
-        """The snapshot's rows outside the chunks ``without``, together with the rows ``beside``, ready to write.
-
-        A large snapshot is copied split by split, which spares a shuffle of the whole table.
-        """
-        kept = self.read(table).where(~table.in_chunks(without)) if without else self.read(table)
-        added = self._empty(table) if beside is None else table.conform(beside)
-        _, size = folders.measure(self.spark, table.path(self.snapshot)) if self._in_snapshot(table) else (0, 0)
-        if size < _SMALL_TABLE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism:
-            return self._gathered(table, kept.unionByName(added))
-        return kept.unionByName(self._gathered(table, added))
-
-    def _write(self, table: Table, mode: str, rows: DataFrame) -> None:
-        path = table.path(self.root)
+    def _write(self, table: Table, rows: DataFrame, mode: str, gather: bool = True) -> None:
+        path, rows = table.path(self.root), table.conform(rows)
         if layout.is_snapshot(self.spark, self.root, table):
             raise ValueError(f"{path} is a snapshot and cannot be written to; give the store its own folder")
         if table.versioned:
@@ -200,6 +197,9 @@ class Store:
             folders.touch(self.spark, f"{version}/{layout.COMPLETE}")
         else:
             chunked = self._unexpired(table, rows.withColumn(CHUNK, table.chunk()), F.col(CHUNK))
+            if gather and table.writes_span_chunks:
+                # Rebalancing splits a large chunk over many tasks and packs small ones together.
+                chunked = chunked.hint("rebalance", CHUNK)
             chunked.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode=mode, partitionBy=CHUNK)
         folders.touch(self.spark, f"{path}/{layout.COMPLETE}")
 

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,13 +18,27 @@ def _statement(name: str) -> str | None:
 STATED = [name for name in JOBS if _statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_fleet, name):
-    expected = run_sql(awkward_fleet.folder, _statement(name))
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, awkward_fleet.folder), expected)
+@pytest.fixture(scope="module")
+def folders(awkward_fleet, sample_fleet):
+    return {"awkward": awkward_fleet.folder, "sample": sample_fleet}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected tests' Spark results, as futures. Small jobs mostly wait, so they run side by side."""
 
+    def run(name, fleet):
+        return JOBS[name](spark, folders[fleet]).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["fleet"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("fleet", ["awkward", "sample"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_fleet(spark, sample_fleet, name):
-    assert_same(JOBS[name](spark, sample_fleet), run_sql(sample_fleet, _statement(name)))
+def test_the_result_equals_the_statement(results, folders, name, fleet):
+    expected = run_sql(folders[fleet], _statement(name))
+    assert expected.num_rows > 0
+    assert_same(results.pop((name, fleet)).result(), expected)
