@@ -1,6 +1,6 @@
 """Time arithmetic on epoch offsets, which gives the same answer in every session time zone."""
 
-from datetime import UTC, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -50,6 +50,10 @@ def epoch_micros(moment: datetime) -> int:
     return (as_utc(moment) - EPOCH) // MICROSECOND
 
 
+def day_no(day: date) -> int:
+    return (day - EPOCH.date()).days
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(epoch_micros(moment)))

@@ -1,6 +1,7 @@
 """Batch loads of landed polls, and the replay of dead letters. The streaming services reuse these steps.
 
-Every load can be repeated: a record that is already stored is not added again.
+Every load can be repeated: a record that is already stored is not added again. A load reads all landed
+polls, or only those fetched ``since`` a given time.
 """
 
 import logging
@@ -29,36 +30,48 @@ FEED_TABLES = {"availability": tables.AVAILABILITY, "faults": tables.FAULTS, "do
 STATISTICS_FEEDS = {"counts": tables.COUNT_MEASURES, "durations": tables.DURATION_MEASURES}
 
 
-def load_availability_polls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_availability_polls(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
     """Store one availability snapshot for each status poll that was not loaded before, and return them."""
-    added = _load_feed(Store(spark, store_dir, data_dir), "availability")
+    added = _load_feed(Store(spark, store_dir, data_dir), "availability", since)
     return added.select("poll_id", *tables.AVAILABILITY.columns)
 
 
-def load_fault_polls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_fault_polls(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
     """Store each controller message of the fault polls once, and return those that were new."""
-    return _load_feed(Store(spark, store_dir, data_dir), "faults").drop("poll_id")
+    return _load_feed(Store(spark, store_dir, data_dir), "faults", since).drop("poll_id")
 
 
-def load_door_polls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_door_polls(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
     """Store each door and period of the door polls once, and return those that were new."""
-    return _load_feed(Store(spark, store_dir, data_dir), "doors").drop("poll_id")
+    return _load_feed(Store(spark, store_dir, data_dir), "doors", since).drop("poll_id")
 
 
-def load_count_polls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_count_polls(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
     """Store the counters of each hour that has none yet, and return them."""
-    return _load_statistics(Store(spark, store_dir, data_dir), "counts")
+    return _load_statistics(Store(spark, store_dir, data_dir), "counts", since)
 
 
-def load_duration_polls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_duration_polls(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
     """Store the time budget of each hour that has none yet, and return it."""
-    return _load_statistics(Store(spark, store_dir, data_dir), "durations")
+    return _load_statistics(Store(spark, store_dir, data_dir), "durations", since)
 
 
-def ingest_weather_polls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def ingest_weather_polls(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
     """Merge the weather polls into the daily and hourly tables, and return the daily one."""
     store = Store(spark, store_dir, data_dir)
-    store_weather_polls(store, store.read(POLLS))
+    store_weather_polls(store, store.read(POLLS, since))
     return store.read(tables.DAILY_WEATHER).drop(*tables.DAILY_WEATHER.lineage)
 
 
@@ -73,9 +86,8 @@ def replay_dead_letters(
     # Events first: after a stop in between, the letters are still open and the next replay finishes the work.
     store.insert_absent(EVENTS, floor_feed.to_events(resolved))
     store.upsert(DEAD_LETTERS, retried)
-    queue = store.read(DEAD_LETTERS)
     log.info("%d dead letters are still open", retried.where(F.col("resolved_at").isNull()).count())
-    return dead_letters.with_payload_fields(queue).select(
+    return dead_letters.with_payload_fields(store.read(DEAD_LETTERS)).select(
         "poll_id", "list_index", "attempted_at", "elevator_name", "floor_no", "retry_count", "resolved_at"
     )
 
@@ -130,13 +142,13 @@ def store_hourly_weather_polls(store: Store, polls: DataFrame) -> None:
     _keep_newest(store, tables.HOURLY_WEATHER, weather_feed.decode_hours(polls), ["temperature", "precipitation"])
 
 
-def _load_feed(store: Store, feed: str) -> DataFrame:
-    polls = controller_feeds.attach_lifts(store.read(POLLS), store.read(LIFTS))
+def _load_feed(store: Store, feed: str, since: datetime | None) -> DataFrame:
+    polls = controller_feeds.attach_lifts(store.read(POLLS, since), store.read(LIFTS))
     return store.insert_absent_returning(FEED_TABLES[feed], controller_feeds.first_records(polls, feed))
 
 
-def _load_statistics(store: Store, feed: str) -> DataFrame:
-    polls = controller_feeds.attach_lifts(store.read(POLLS), store.read(LIFTS))
+def _load_statistics(store: Store, feed: str, since: datetime | None) -> DataFrame:
+    polls = controller_feeds.attach_lifts(store.read(POLLS, since), store.read(LIFTS))
     with store.incoming(HOURLY_STATS, _statistics_rows(polls, [feed])) as rows:
         added = stage(store.absent(HOURLY_STATS, rows, among=F.col(feed).isNotNull()))
     _fill_statistics(store, added)

@@ -8,7 +8,7 @@
 """
 
 from collections.abc import Collection
-from datetime import UTC, date, datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,16 +68,17 @@ def read(
         last = table.chunk_of(end) if end else date.max
         wanted = [chunk for chunk in chunks(spark, folder, table) if first <= chunk <= last]
         rows = _read_stored_chunks(spark, folder, table, wanted)
-    return rows.where(table.during(start, end)) if start or end else rows
+    return rows.where(table.during(start, end)) if table.time and (start or end) else rows
 
 
 def read_chunks(spark: SparkSession, folder: str, table: Table, wanted: Collection[date]) -> DataFrame:
     """All rows of the chunks that start on the ``wanted`` days."""
     if is_stored(spark, folder, table) or not wanted:
         return _read_stored_chunks(spark, folder, table, set(wanted) & set(chunks(spark, folder, table)))
-    first, last = (datetime.combine(day, time.min, UTC) for day in (min(wanted), max(wanted)))
-    end = last + table.chunk_length if max(wanted) < date.max - table.chunk_length else None
-    return read(spark, folder, table, first, end).where(table.in_chunks(wanted))
+    # A snapshot has no chunk folders, but a plain time range still lets Parquet skip row groups.
+    edges = (min(wanted), table.chunk_of(max(wanted), later=1))
+    start, end = (datetime.combine(day, time.min) if date.min < day < date.max else None for day in edges)
+    return read(spark, folder, table, start, end).where(table.in_chunks(wanted))
 
 
 def _read_stored_chunks(spark: SparkSession, folder: str, table: Table, present: Collection[date]) -> DataFrame:

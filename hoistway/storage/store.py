@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoistway.functions import clock
 from hoistway.operators import keyed
 from hoistway.session import in_parallel
 from hoistway.storage import folders, layout
@@ -29,7 +28,7 @@ class Store:
     Writes touch only the chunks that their rows fall in, through Spark's ordinary append and dynamic
     partition overwrite. Plain Parquet has no transactions: a table must have one writer at a time, and a
     write is not atomic across chunks. Every job is therefore built so that running it again repairs a stop.
-    The exception is an application that dies just as Spark swaps a rewritten chunk's folder into place.
+    The exception is a stop just as Spark swaps a rewritten chunk's folder into place, which can lose it.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, snapshot: str | None = None):
@@ -63,8 +62,8 @@ class Store:
         """The stored rows that could share a key with ``rows``: those of their chunks and their span of time."""
         micros = F.unix_micros(table.instant())
         chunks, *span = rows.agg(F.collect_set(table.chunk()), F.min(micros), F.max(micros)).first()
-        stored = self.read_chunks(table, chunks)
-        return stored.where(table.during(*(clock.EPOCH + at * clock.MICROSECOND for at in span))) if chunks else stored
+        in_span = table.instant().between(*(F.timestamp_micros(F.lit(edge or 0)) for edge in span))
+        return self.read_chunks(table, chunks).where(in_span)
 
     def chunk_sizes(self, table: Table) -> DataFrame:
         """``(chunk, row_count)`` of the unexpired chunks. For a stored table only file footers are read."""

@@ -64,19 +64,23 @@ class Table:
         return clock.at_utc_hour(self.time) if self.columns[self.time] == "date" else F.col(self.time)
 
     def chunk(self) -> Column:
-        """The first day of a row's chunk."""
+        """The first day of a row's chunk, kept within the years 1 to 9999 even for an absurd time."""
         if self.time is None:
             return F.lit(clock.EPOCH.date())
-        return clock.utc_day(clock.period_start(self.instant(), self.chunk_length))
+        day_no = clock.period_no(self.instant(), self.chunk_length) * self.chunk_length.days
+        first, last = (F.lit(clock.day_no(limit)) for limit in (date.min, date.max))
+        return F.date_from_unix_date(F.least(F.greatest(day_no, first), last).cast("int"))
 
     def in_chunks(self, chunks: Collection[date]) -> Column:
         """Whether a row lies in one of the chunks that start on these days."""
-        days = ", ".join(str((chunk - clock.EPOCH.date()).days) for chunk in sorted(chunks))
+        days = ", ".join(str(clock.day_no(chunk)) for chunk in sorted(chunks))
         return F.array_contains(F.expr(f"CAST(array({days}) AS array<int>)"), F.unix_date(self.chunk()))
 
-    def chunk_of(self, moment: datetime) -> date:
-        """The first day of the chunk that holds ``moment``."""
-        return clock.round_down(moment, self.chunk_length).date()
+    def chunk_of(self, moment: date | datetime, later: int = 0) -> date:
+        """The first day of the chunk that holds ``moment``, or of the chunk so many chunks ``later``."""
+        day = clock.as_utc(moment).date() if isinstance(moment, datetime) else moment
+        day_no = (clock.day_no(day) // self.chunk_length.days + later) * self.chunk_length.days
+        return clock.EPOCH.date() + min(max(day_no, clock.day_no(date.min)), clock.day_no(date.max)) * clock.DAY
 
     def during(self, start: datetime | None, end: datetime | None) -> Column:
         """Whether a row's time lies in the range, both ends included. A date counts if the range touches it."""

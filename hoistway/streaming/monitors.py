@@ -86,17 +86,16 @@ def stream_availability_alerts(
     entry that later snapshots disprove is kept and marked ``withdrawn``.
     """
     store = Store(spark, store_dir)
-    length = AVAILABILITY_ALERTS.chunk_length
     # A state depends on the few ticks before it, which may lie in earlier chunks.
-    spill = range(math.ceil((hold + 2 * rules.TICK_INTERVAL) / length) + 1)
+    spill = range(math.ceil((hold + 2 * rules.TICK_INTERVAL) / AVAILABILITY_ALERTS.chunk_length) + 1)
 
     def apply_batch(snapshots: DataFrame, batch_id: int) -> None:
         windows = rules.availability_windows(snapshots, keys=["elevator_id"])
         touched = runner.accumulate(
             store, AVAILABILITY_WINDOWS, windows, batch_id, runner.summed("readings", "pct_sum")
         )
-        affected = {chunk + later * length for chunk in touched for later in spill}
-        context = {chunk - earlier * length for chunk in affected for earlier in spill}
+        affected = {AVAILABILITY_ALERTS.chunk_of(chunk, later) for chunk in touched for later in spill}
+        context = {AVAILABILITY_WINDOWS.chunk_of(chunk, -earlier) for chunk in affected for earlier in spill}
         changes = rules.availability_changes(store.read_chunks(AVAILABILITY_WINDOWS, context), threshold, hold)
         standing = changes.where(AVAILABILITY_ALERTS.in_chunks(affected)).withColumn("withdrawn", F.lit(False))
         store.rewrite(

@@ -44,6 +44,20 @@ def test_a_fault_code_makes_an_error(spark, snapshot):
     ]
 
 
+def test_times_at_the_ends_of_the_calendar_stop_nothing(spark, snapshot, store_dir):
+    snapshot.add(LIFTS, lift(1))
+    dates = ["0001-01-01T00:00:00+05:00", SEVEN, "9999-12-31T23:59:59-05:00"]
+    snapshot.add(POLLS, poll(1, "faults", [{"date": date} for date in dates]))
+    assert [loads.load_fault_polls(spark, snapshot.folder, store_dir).count() for _ in range(2)] == [3, 0]
+    assert Dataset(spark, store_dir).faults.count() == 3
+
+
+def test_a_load_can_skip_older_polls(spark, snapshot):
+    snapshot.add(LIFTS, lift(1))
+    snapshot.add(POLLS, poll(1, "availability", {}, AS_OF - MINUTE), poll(2, "availability", {}, AS_OF))
+    assert rows_of(loads.load_availability_polls(spark, snapshot.folder, since=AS_OF), "poll_id") == [2]
+
+
 def test_statistics_fill_their_own_half_of_an_hour(spark, snapshot, store_dir):
     snapshot.add(LIFTS, lift(1))
     eight = "2025-04-04T20:00:00Z"
