@@ -13,13 +13,14 @@ import pandas as pd
 
 from hoistway.catalog import JOBS
 from hoistway.session import build_session
+from hoistway.storage.layout import MissingTable
 
 
-def _moment(text: str) -> datetime:
+def moment(text: str) -> datetime:
     return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
 
 
-def _duration(text: str) -> timedelta:
+def duration(text: str) -> timedelta:
     return pd.Timedelta(text).to_pytimedelta()
 
 
@@ -28,20 +29,27 @@ _OPTION_BY_TYPE = {
     int: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
-    datetime: {"type": _moment, "metavar": "TIME"},
-    timedelta: {"type": _duration, "metavar": "DURATION"},
+    datetime: {"type": moment, "metavar": "TIME"},
+    timedelta: {"type": duration, "metavar": "DURATION"},
     Sequence[str]: {"nargs": "+"},
     tuple[float, float]: {"type": float, "nargs": 2},
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hoistway").setLevel(logging.INFO)
     job = JOBS[options["job"]]
-    settings = {setting.name: _value(setting.name, setting.default, options) for setting in _settings(job)}
-    result = job(build_session(), options["data_dir"], **settings)
+    try:
+        settings = {setting.name: _value(setting.name, setting.default, options) for setting in _settings(job)}
+    except ValueError as error:
+        parser.error(str(error))
+    try:
+        result = job(build_session(), options["data_dir"], **settings)
+    except MissingTable as error:
+        parser.error(str(error))
     if options["output"]:
         result.write.parquet(options["output"])
     else:

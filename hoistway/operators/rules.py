@@ -28,6 +28,9 @@ BASELINE_WEEKS, MAX_DEVIATION_PCT, DEVIATION_HOLD = 4, 50.0, 15 * clock.MINUTE
 
 _TICKS_PER_BLOCK = 1024
 
+# The counts behind the trip deviation, and how many weeks before the tick their events lie.
+_PARTS = {"trips_today": 0, **{f"week_{weeks}": weeks for weeks in range(BASELINE_WEEKS + 1)}}
+
 
 @dataclass(frozen=True)
 class Ticks:
@@ -205,13 +208,35 @@ def with_states(evaluations: DataFrame, ticks: Ticks, hold: timedelta, keys: Seq
 def _weekday_counts(events: DataFrame, ticks: Ticks, zone: str) -> DataFrame:
     """Per tick, ``trips_today`` and the counts ``week_0`` to ``week_4`` of the baseline days.
 
-    Events are counted in cells that no tick and no midnight cuts. Each cell is credited to one tick of every
-    day that it matters to, and sums within those days carry it to the other ticks.
+    An event is credited to one tick of every day that it matters to. Sums within that day carry it to the
+    other ticks, so no event is ever paired with all the ticks that see it.
     """
+    per_tick = (
+        _with_every_tick(_credits(events, ticks, zone), ticks)
+        .groupBy("tick_no")
+        .agg(*(F.sum(F.when(F.col("part") == part, F.col("trips")).otherwise(0)).alias(part) for part in _PARTS))
+        .withColumn("tick", ticks.time(F.col("tick_no")))
+        .withColumns({"utc_day": clock.utc_day("tick"), "local_day": clock.local_day("tick", zone)})
+    )
+    so_far = Window.partitionBy("utc_day").orderBy("tick_no")
+    all_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    _, today, *full_days, oldest = _PARTS
+    counts = per_tick.withColumns(
+        {
+            "trips_today": F.sum("trips_today").over(Window.partitionBy("local_day").orderBy("tick_no")),
+            today: F.sum(today).over(so_far),
+            **{part: F.sum(part).over(all_day) for part in full_days},
+            oldest: F.sum(oldest).over(all_day) - F.sum(oldest).over(so_far) + F.col(oldest),
+        }
+    )
+    return counts.where(_is_evaluated(ticks))
+
+
+def _credits(events: DataFrame, ticks: Ticks, zone: str) -> DataFrame:
+    """``(tick_no, part, trips)`` for cells of time that are so short that no tick and no midnight cuts them."""
     edges = (ticks.every, clock.as_utc(ticks.start) - clock.EPOCH, 15 * clock.MINUTE)
     cell_length = math.gcd(*(edge // clock.MICROSECOND for edge in edges)) * clock.MICROSECOND
     cells = events.groupBy(clock.period_start("ts", cell_length).alias("ts")).agg(F.count("*").alias("trips"))
-    parts = {"trips_today": 0, **{f"week_{weeks}": weeks for weeks in range(BASELINE_WEEKS + 1)}}
     weeks, then = F.col("weeks"), F.col("then")
     # Today's cells count from the next tick on, the oldest day's until the last tick that still sees them,
     # and those of the days between for the whole day, so from its first tick.
@@ -224,32 +249,14 @@ def _weekday_counts(events: DataFrame, ticks: Ticks, zone: str) -> DataFrame:
     def day_of(ts: Column) -> Column:
         return clock.utc_day(F.when(F.col("part") == "trips_today", F.from_utc_timestamp(ts, zone)).otherwise(ts))
 
-    weeks_by_part = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
-    credits = (
+    weeks_by_part = F.map_from_arrays(F.lit(list(_PARTS)), F.lit(list(_PARTS.values())))
+    return (
         cells.select("*", F.explode(weeks_by_part).alias("part", "weeks"))
         .withColumn("then", F.timestamp_micros(F.unix_micros("ts") + weeks * (clock.WEEK // clock.MICROSECOND)))
         .withColumn("tick_no", tick_no)
         .withColumn("trips", F.when(day_of(ticks.time(F.col("tick_no"))) == day_of(then), F.col("trips")))
+        .select("tick_no", "part", "trips")
     )
-    per_tick = (
-        _with_every_tick(credits.select("tick_no", "part", "trips"), ticks)
-        .groupBy("tick_no")
-        .agg(*(F.sum(F.when(F.col("part") == part, F.col("trips")).otherwise(0)).alias(part) for part in parts))
-        .withColumn("tick", ticks.time(F.col("tick_no")))
-        .withColumns({"utc_day": clock.utc_day("tick"), "local_day": clock.local_day("tick", zone)})
-    )
-    so_far = Window.partitionBy("utc_day").orderBy("tick_no")
-    all_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    _, today, *full_days, oldest = parts
-    counts = per_tick.withColumns(
-        {
-            "trips_today": F.sum("trips_today").over(Window.partitionBy("local_day").orderBy("tick_no")),
-            today: F.sum(today).over(so_far),
-            **{part: F.sum(part).over(all_day) for part in full_days},
-            oldest: F.sum(oldest).over(all_day) - F.sum(oldest).over(so_far) + F.col(oldest),
-        }
-    )
-    return counts.where(_is_evaluated(ticks))
 
 
 def _fleet_rule(values: DataFrame, breached: Column, ticks: Ticks, hold: timedelta, severity: str) -> DataFrame:

@@ -62,8 +62,7 @@ class Dataset:
     scope: Scope = EVERYTHING
 
     def read(self, table: Table) -> DataFrame:
-        bounds = (self.scope.start, self.scope.end) if table.time else ()
-        rows = layout.read(self.spark, self.folder, table, *bounds).drop(*table.lineage)
+        rows = layout.read(self.spark, self.folder, table, self.scope.start, self.scope.end).drop(*table.lineage)
         if "elevator_name" in table.columns:
             return self.scope.select_lifts(rows)
         if self.scope.lifts is not None and "elevator_id" in table.columns:

@@ -91,5 +91,6 @@ def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None)
 
 
 def _locate(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # One lookup by full name. Dot by dot, each package name would first be searched for in every jar.
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -21,6 +21,10 @@ COMPLETE = "_COMPLETE"
 KEPT_FROM = "_KEPT_FROM_"
 
 
+class MissingTable(FileNotFoundError):
+    """A folder lacks a table that a report needs."""
+
+
 def is_stored(spark: SparkSession, folder: str, table: Table) -> bool:
     """Whether the store has written the table in ``folder``, as opposed to a snapshot or nothing."""
     return folders.exists(spark, f"{table.path(folder)}/{COMPLETE}")
@@ -52,7 +56,7 @@ def read_paths(spark: SparkSession, table: Table, paths: Collection[str]) -> Dat
     if not paths:
         nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.stored_columns.items())
         return spark.range(1).selectExpr(*nulls).limit(0)
-    return spark.read.schema(table.schema).parquet(*paths).selectExpr(*table.stored_columns)
+    return spark.read.schema(table.schema).parquet(*paths)
 
 
 def read(
@@ -60,6 +64,8 @@ def read(
 ) -> DataFrame:
     """The table's rows from ``start`` to ``end``, both included. Other chunks are not even listed."""
     if not is_stored(spark, folder, table):
+        if not folders.exists(spark, table.path(folder)):
+            raise MissingTable(f"{folder} has no table {table.name}")
         rows = read_paths(spark, table, [table.path(folder)])
     elif table.versioned:
         rows = read_paths(spark, table, versions(spark, folder, table)[-1:])

@@ -1,5 +1,6 @@
 """A folder of time-partitioned Parquet tables, with the repeatable writes that the jobs need."""
 
+import logging
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
@@ -14,10 +15,14 @@ from hoistway.storage import folders, layout
 from hoistway.storage.layout import CHUNK
 from hoistway.storage.tables import Table
 
-# Below this many bytes per core, a table's files are too few to keep the cluster busy.
-_SMALL_TABLE_BYTES_PER_CORE = 2 * 2**20
+log = logging.getLogger(__name__)
+
+_SMALL_TABLE_BYTES = 16 * 2**20
 _SMALL_FILE_BYTES = 4 * 2**20
 
+# Reading times hardly repeat, so a dictionary of them would only slow the write.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "dynamic", "parquet.enable.dictionary#ts": "false"}
+
 
 class Store:
     """The tables under ``root``, or under a new work folder if no root is given.
@@ -84,13 +89,16 @@ class Store:
     def create(self, table: Table) -> None:
         """Bring the table into the store unless it is there: copied from the snapshot, or else empty.
 
-        A large snapshot is copied split by split, which spares a shuffle of the whole table.
+        A snapshot is copied split by split, without a shuffle, unless it is so small that one task would
+        have to write all of its chunks.
         """
         if self.holds(table):
             return
         _, size = folders.measure(self.spark, table.path(self.snapshot)) if self._in_snapshot(table) else (0, 0)
-        is_large = size >= _SMALL_TABLE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        self._write(table, self.read(table), "overwrite", gather=not is_large)
+        rows = self.read(table)
+        if table.writes_span_chunks and size < _SMALL_TABLE_BYTES:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, table.chunk())
+        self._write(table, rows, "overwrite", gather=False)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of every chunk they fall in, or a versioned table's new version."""
@@ -199,8 +207,9 @@ class Store:
             if gather and table.writes_span_chunks:
                 # Rebalancing splits a large chunk over many tasks and packs small ones together.
                 chunked = chunked.hint("rebalance", CHUNK)
-            chunked.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode=mode, partitionBy=CHUNK)
+            chunked.write.options(**_WRITE_OPTIONS).parquet(path, mode=mode, partitionBy=CHUNK)
         folders.touch(self.spark, f"{path}/{layout.COMPLETE}")
+        log.info("Wrote %s", path)
 
     def _unexpired(self, table: Table, rows: DataFrame, chunk: Column) -> DataFrame:
         horizon = layout.kept_from(self.spark, self.root, table)

@@ -43,12 +43,13 @@ def stream_last_known_floor(
 ) -> DataFrame:
     """Keep and return every lift's newest floor. A lift that falls silent keeps its last one."""
     store = Store(spark, store_dir)
-    changed = usage.last_known_floor(runner.landed(spark, data_dir, tables.EVENTS, cadence))
 
-    def apply_batch(lifts: DataFrame, _: int) -> None:
-        store.upsert(tables.LAST_KNOWN_FLOOR, lifts)
+    def apply_batch(events: DataFrame, _: int) -> None:
+        is_newer = new("last_seen") > old("last_seen")
+        store.upsert(tables.LAST_KNOWN_FLOOR, usage.last_known_floor(events), when=is_newer)
 
-    runner.start("last_known_floor", changed, store, apply_batch, cadence).awaitTermination()
+    events = runner.landed(spark, data_dir, tables.EVENTS, cadence).select("elevator_id", "ts", "floor_no")
+    runner.start("last_known_floor", events, store, apply_batch, cadence).awaitTermination()
     return store.read(tables.LAST_KNOWN_FLOOR)
 
 

@@ -20,7 +20,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -66,6 +66,17 @@ def test_the_command_line_passes_settings_on(spark, snapshot, tmp_path, monkeypa
     assert pq.read_table(output)["current_floor"].to_pylist() == [2]
 
 
+def test_the_command_line_names_what_is_wrong(spark, snapshot, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    for arguments, complaint in [
+        (["latest_alerts", snapshot.folder], "has no table alert_log"),
+        (["forecast_fleet", snapshot.folder, "--min-days", "3"], "min_days must exceed 14"),
+    ]:
+        with pytest.raises(SystemExit, match="2"):
+            cli.main(arguments)
+        assert complaint in capsys.readouterr().err
+
+
 def test_every_job_explains_itself_on_the_command_line(capsys):
     for arguments in ([], *([name] for name in catalog.JOBS)):
         with pytest.raises(SystemExit, match="0"):

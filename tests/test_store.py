@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hoistway.operators import keyed
@@ -61,10 +62,23 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, readings, store_dir):
     assert rows_of(store.read(READINGS)) == [("x", JANUARY, 1, 1)]
 
 
+def test_tasks_that_die_halfway_leave_no_rows_behind(spark, store_dir):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    timeless = Table("numbers", {"id": "bigint"}, key=("id",), time=None)
+    store = Store(spark, store_dir)
+    for write, first in ((store.overwrite, 0), (store.append, 50_000)):
+        write(timeless, spark.range(first, first + 50_000, numPartitions=2).mapInArrow(dying_once, timeless.schema))
+    assert rows_of(store.read(timeless), "id") == list(range(100_000))
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_a_table_moves_in_from_the_snapshot_with_its_first_write(spark, snapshot, store_dir, monkeypatch, is_large):
     if is_large:
-        monkeypatch.setattr(store_module, "_SMALL_TABLE_BYTES_PER_CORE", 0)
+        monkeypatch.setattr(store_module, "_SMALL_TABLE_BYTES", 0)
     snapshot.add(EVENTS, event(1, JANUARY, 1), event(1, MARCH, 2), event(1, "1969-12-31", 3))
     store = Store(spark, store_dir, snapshot.folder)
     assert store.has(EVENTS) and not store.holds(EVENTS)
