@@ -39,17 +39,16 @@ def check_events(events: DataFrame, lifts: DataFrame, sensors: DataFrame) -> Dat
     Foreign keys are checked on the distinct pairs of lift and sensor. Only the pairs that fail are joined
     back, and as those are usually few the events need no shuffle, however large the registry is.
     """
+    pair = F.struct("elevator_id", "sensor_id")
     pairs = events.select("elevator_id", "sensor_id").distinct()
     looked_up = _mark_known(_mark_known(pairs, lifts, "elevator_id", "has_lift"), sensors, "sensor_id", "has_sensor")
     dangling = stage(
         looked_up.select(
-            F.col("elevator_id").alias("pair_lift"),
-            F.col("sensor_id").alias("pair_sensor"),
+            pair.alias("pair"),
             F.isnull("has_lift").alias("unknown_lift"),
             (F.isnotnull("sensor_id") & F.isnull("has_sensor")).alias("unknown_sensor"),
         ).where("unknown_lift OR unknown_sensor")
     )
-    same_pair = (F.col("elevator_id") == F.col("pair_lift")) & F.col("sensor_id").eqNullSafe(F.col("pair_sensor"))
     failures = {
         "floor_range": ~floor_in_range(),
         "flag_range": ~F.col("quality_flag").between(RAW, INVALID),
@@ -57,7 +56,7 @@ def check_events(events: DataFrame, lifts: DataFrame, sensors: DataFrame) -> Dat
         "lift_known": F.col("unknown_lift"),
         "sensor_known": F.col("unknown_sensor"),
     }
-    return events.join(dangling, same_pair, "left").select(*events.columns, _broken_rules(failures))
+    return events.join(dangling, pair == F.col("pair"), "left").select(*events.columns, _broken_rules(failures))
 
 
 def check_sensors(sensors: DataFrame, lifts: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 """The batch loads of polls: what they write, and that writing twice changes nothing."""
 
+import json
+from random import Random
+
 import pytest
 
+from hoistway.functions import json_values
 from hoistway.functions.clock import DAY, MINUTE
 from hoistway.plans import loads, registry
 from hoistway.plans.defaults import AS_OF
+from hoistway.sources import controller_feeds, floor_feed, weather_feed
 from hoistway.sources.dataset import Dataset
 from hoistway.storage import tables
 from hoistway.storage.tables import DAILY_WEATHER, DEAD_LETTERS, EVENTS, HOURLY_STATS, IMPORT_FILES, LIFTS, POLLS
@@ -119,3 +124,31 @@ def test_dead_letters_become_events_once_their_lift_is_registered(spark, snapsho
     assert rows_of(stored.events, "elevator_id", "floor_no", "event_source") == [(1, 1, "csv"), (2, 3, "api")]
     backlog = loads.dead_letter_backlog(spark, store_dir)
     assert rows_of(backlog, "elevator_name", "open_letters") == [(long_name, 1), ("New", 1)]
+
+
+def test_damaged_bodies_stop_no_decoder_and_are_read_only_if_still_json(spark, awkward_fleet, snapshot):
+    # Deliberately corrupted bodies, made up for the test.
+    random = Random(11)
+    scraps = [*'{}[],:"\\ 0-.e', "", "null", "\\ud800", "\x00", "ü", "1e400", "9" * 50, "[" * 2000]
+
+    def damaged(body: str) -> str:
+        cut = random.randrange(len(body))
+        return body[:cut] + random.choice(scraps) + body[cut + random.choice([0, 1, 1, 7]) :]
+
+    def is_json(body: str) -> bool:
+        try:
+            json.loads(body)
+        except (ValueError, RecursionError):
+            return False
+        return True
+
+    originals = [row for row in awkward_fleet.rows[POLLS] if row["body"]] * 8
+    polls = [
+        {**row, "poll_id": no, "http_status": 200, "body": damaged(row["body"])} for no, row in enumerate(originals)
+    ]
+    snapshot.add(POLLS, *polls)
+    landed, readable = Dataset(spark, snapshot.folder).polls, {row["poll_id"] for row in polls if is_json(row["body"])}
+    assert set(rows_of(landed.where(json_values.parse("body").isNotNull()), "poll_id")) == readable
+    decoders = [floor_feed.decode, weather_feed.decode_days, weather_feed.decode_hours]
+    for decode in [*decoders, *(decode for decode, _ in controller_feeds.FEEDS.values())]:
+        assert set() < set(decode(landed).toArrow()["poll_id"].to_pylist()) <= readable

@@ -141,6 +141,15 @@ def test_work_space_lies_in_the_shared_folder_and_is_given_back(spark):
         folders.WorkFolder(spark, "stage").remove("..")
 
 
+def test_a_single_machine_may_go_without_a_shared_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[0] if chosen else None
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [folders.shared_folder(session)] == [folders.shared_folder(session)] == chosen
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
