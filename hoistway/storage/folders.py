@@ -22,11 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class WorkFolder:
-    """A new, uniquely named folder in the shared folder. Nothing outside such a folder is ever deleted."""
+    """A new, uniquely named folder, by default in the shared folder. Nothing outside such a folder is deleted."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self._spark = spark
-        self.path = f"{shared_folder(spark).rstrip('/')}/hoistway/{purpose}-{uuid.uuid4().hex}"
+        parent = parent or f"{shared_folder(spark).rstrip('/')}/hoistway"
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
     def remove(self, *names: str) -> None:
         """Delete the folder, or its subfolder at ``names``."""

@@ -4,7 +4,8 @@
 
 * ``chunk=<first day>/`` holds the rows of one time chunk, and ``version=<n>/`` one version of a registry;
 * ``_COMPLETE`` says that the table's first write has finished;
-* ``_KEPT_FROM_<day>`` says that the chunks before that day have expired.
+* ``_KEPT_FROM_<day>`` says that the chunks before that day have expired;
+* ``_rewrite-<id>/`` holds the new content of chunks while they are being replaced.
 """
 
 from collections.abc import Collection
@@ -19,6 +20,8 @@ CHUNK = "chunk"
 VERSION = "version"
 COMPLETE = "_COMPLETE"
 KEPT_FROM = "_KEPT_FROM_"
+REWRITE = "_rewrite"
+APPLIED = "_APPLIED"
 
 
 class MissingTable(FileNotFoundError):
@@ -51,6 +54,13 @@ def versions(spark: SparkSession, folder: str, table: Table) -> list[str]:
     return sorted(marker.removesuffix(f"/{COMPLETE}") for marker in markers)
 
 
+def unfinished_rewrites(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """The folders of new chunk contents that were staged completely, but that a stop kept from being applied."""
+    markers = folders.find(spark, f"{table.path(folder)}/{REWRITE}-*/{COMPLETE}")
+    staged = (marker.removesuffix(f"/{COMPLETE}") for marker in markers)
+    return [path for path in staged if not folders.exists(spark, f"{path}/{APPLIED}")]
+
+
 def read_paths(spark: SparkSession, table: Table, paths: Collection[str]) -> DataFrame:
     """The rows in ``paths`` under the table's declared schema; no paths give an empty table."""
     if not paths:

@@ -33,7 +33,6 @@ class Store:
     Writes touch only the chunks that their rows fall in, through Spark's ordinary append and dynamic
     partition overwrite. Plain Parquet has no transactions: a table must have one writer at a time, and a
     write is not atomic across chunks. Every job is therefore built so that running it again repairs a stop.
-    The exception is a stop just as Spark swaps a rewritten chunk's folder into place, which can lose it.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, snapshot: str | None = None):
@@ -87,12 +86,13 @@ class Store:
         return (layout.read_paths(self.spark, table, set(paths)).agg(F.max(*table.key)).first()[0] or 0) + 1
 
     def create(self, table: Table) -> None:
-        """Bring the table into the store unless it is there: copied from the snapshot, or else empty.
+        """Make the table ready for writes. If it is not in the store, it is copied from the snapshot or empty.
 
         A snapshot is copied split by split, without a shuffle, unless it is so small that one task would
         have to write all of its chunks.
         """
         if self.holds(table):
+            self.recover(table)
             return
         _, size = folders.measure(self.spark, table.path(self.snapshot)) if self._in_snapshot(table) else (0, 0)
         rows = self.read(table)
@@ -100,8 +100,14 @@ class Store:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, table.chunk())
         self._write(table, rows, "overwrite", gather=False)
 
+    def recover(self, table: Table) -> None:
+        """Finish a ``rewrite`` that was stopped. Only the table's writer may do this, and its writes do."""
+        for staged in layout.unfinished_rewrites(self.spark, self.root, table):
+            self._apply_rewrite(table, staged)
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of every chunk they fall in, or a versioned table's new version."""
+        self.recover(table)
         self._write(table, rows, "overwrite")
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -113,11 +119,20 @@ class Store:
 
         ``change`` must not empty a chunk, and must let rows of other chunks pass, because a table that is
         still in the snapshot goes through it whole on its way in.
+
+        Spark deletes a chunk before it moves the new one into place. The new rows are therefore staged
+        first, and after a stop in between, the table's next write finishes the work from them.
         """
         if not self.holds(table):
             self.overwrite(table, change(self.read(table)))
-        elif chunks:
-            self.overwrite(table, change(self.read_chunks(table, chunks)))
+            return
+        self.recover(table)
+        if not chunks:
+            return
+        staged = folders.WorkFolder(self.spark, layout.REWRITE, table.path(self.root))
+        self._write(table, change(self.read_chunks(table, chunks)), "append", path=staged.path)
+        self._apply_rewrite(table, staged.path)
+        staged.remove()
 
     @contextmanager
     def incoming(self, table: Table, rows: DataFrame) -> Iterator[DataFrame]:
@@ -193,8 +208,13 @@ class Store:
             self._work_folder.remove(path.rpartition("/")[2], name)
         return []
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, gather: bool = True) -> None:
-        path, rows = table.path(self.root), table.conform(rows)
+    def _apply_rewrite(self, table: Table, staged: str) -> None:
+        chunks = folders.find(self.spark, f"{staged}/{CHUNK}=*")
+        self._write(table, layout.read_paths(self.spark, table, chunks), "overwrite", gather=False)
+        folders.touch(self.spark, f"{staged}/{layout.APPLIED}")
+
+    def _write(self, table: Table, rows: DataFrame, mode: str, gather: bool = True, path: str | None = None) -> None:
+        path, rows = path or table.path(self.root), table.conform(rows)
         if layout.is_snapshot(self.spark, self.root, table):
             raise ValueError(f"{path} is a snapshot and cannot be written to; give the store its own folder")
         if table.versioned:

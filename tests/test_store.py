@@ -62,6 +62,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, readings, store_dir):
     assert rows_of(store.read(READINGS)) == [("x", JANUARY, 1, 1)]
 
 
+def test_a_chunk_that_a_stop_left_deleted_is_restored_by_the_next_write(spark, readings, store_dir, monkeypatch):
+    def stop_after_spark_deleted_the_old_chunk(*_):
+        for path in files_in(store, READINGS):
+            path.unlink()
+        raise RuntimeError("stopped on purpose")
+
+    store = Store(spark, store_dir)
+    store.overwrite(READINGS, readings(("x", JANUARY, 1, 1), ("y", JANUARY, 1, 1)))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(Store, "_apply_rewrite", stop_after_spark_deleted_the_old_chunk)
+        store.upsert(READINGS, readings(("x", JANUARY, 2, 2)))
+    for row in [("x", JANUARY, 3, 3), ("z", JANUARY, 4, 4)]:
+        store.upsert(READINGS, readings(row))
+    assert rows_of(store.read(READINGS), "id", "a") == [("x", 3), ("y", 1), ("z", 4)]
+
+
 def test_tasks_that_die_halfway_leave_no_rows_behind(spark, store_dir):
     def dying_once(batches):
         yield from batches
