@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hoistway.functions import json_values, labels
 from hoistway.functions.numeric import parse_number
+from hoistway.operators.filtering import having
 from hoistway.operators.ranking import number_rows
 
 CSV_SENSOR_TYPE = "csv_import"
@@ -47,16 +48,16 @@ def in_bounding_box(lifts: DataFrame, lat: tuple[float, float], lon: tuple[float
     """The lifts whose ``meta`` places them in the box, edges included. Coordinates may be numbers or text."""
 
     def coordinate(name: str) -> Column:
-        return parse_number(F.try_variant_get(json_values.parse("meta"), f"$.{name}", "string")).alias(name)
+        return parse_number(F.try_variant_get("meta", f"$.{name}", "string")).alias(name)
 
-    located = lifts.select(
+    located = having(lifts.withColumn("meta", json_values.parse("meta")), "meta").select(
         "elevator_id",
         "elevator_name",
-        json_values.text_at("meta", "building").alias("building"),
+        json_values.typed(json_values.member("meta", "building"), "string").alias("building"),
         coordinate("lat"),
         coordinate("lon"),
     )
-    return located.where(F.col("lat").between(*lat) & F.col("lon").between(*lon))
+    return having(located, "lat", "lon").where(F.col("lat").between(*lat) & F.col("lon").between(*lon))
 
 
 def backfill_metadata(lifts: DataFrame, rules: Sequence[tuple[str, Mapping[str, object]]]) -> DataFrame:

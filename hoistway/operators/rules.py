@@ -136,6 +136,27 @@ def error_episodes(faults: DataFrame, threshold: int = MAX_ERRORS, hold: timedel
     )
 
 
+def silence_episodes(
+    events: DataFrame, as_of: datetime, span: timedelta = NO_DATA_SPAN, hold: timedelta = HOLD
+) -> DataFrame:
+    """The no-data rule per lift: one row for each silence of at least ``span`` that a tick up to ``as_of`` saw.
+
+    ``resolved_at`` is null while the lift is still silent.
+    """
+    # The window holds at most one row per tick, however many events the lift has.
+    heard = events.groupBy("elevator_id", (ENDLESS.number("ts") + 1).alias("tick_no")).agg(F.max("ts").alias("ts"))
+    gaps = heard.withColumn("next_heard", F.lead("tick_no").over(Window.partitionBy("elevator_id").orderBy("tick_no")))
+    first_silent, now = ENDLESS.number("ts", span) + 1, ENDLESS.number(clock.instant(as_of))
+    firing, end = first_silent + ENDLESS.covering(hold), F.least("next_heard", now + 1)
+    return gaps.where(first_silent < end).select(
+        "elevator_id",
+        F.col("ts").alias("last_seen"),
+        ENDLESS.time(first_silent).alias("pending_at"),
+        F.when(firing < end, ENDLESS.time(firing)).alias("fired_at"),
+        F.when(end <= now, ENDLESS.time(end)).alias("resolved_at"),
+    )
+
+
 def availability_changes(
     windows: DataFrame, threshold: float = MIN_AVAILABILITY_PCT, hold: timedelta = HOLD
 ) -> DataFrame:

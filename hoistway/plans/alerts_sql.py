@@ -137,3 +137,14 @@ SELECT elevator_id, min(tick) AS pending_at, list(tick ORDER BY tick)[2] AS fire
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY elevator_id ORDER BY tick) AS episode FROM starts)
 GROUP BY elevator_id, episode
 """
+
+LIFT_SILENCE_EPISODES = f"""
+WITH gaps AS (
+    SELECT elevator_id, ts AS last_seen, {NEXT_TICK} + INTERVAL 24 HOURS AS pending_at,
+           lead({NEXT_TICK}, 1, {NOW} + INTERVAL 10 MINUTES) OVER (PARTITION BY elevator_id ORDER BY ts) AS heard_at
+    FROM elevator_events WHERE ts < {NOW}
+)
+SELECT elevator_id, last_seen, pending_at, nullif(pending_at + INTERVAL 10 MINUTES, heard_at) AS fired_at,
+       if(heard_at <= {NOW}, heard_at, NULL) AS resolved_at
+FROM gaps WHERE pending_at < heard_at
+"""

@@ -6,6 +6,7 @@ polls, or only those fetched ``since`` a given time.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -46,10 +47,18 @@ def load_fault_polls(
 
 
 def load_door_polls(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, since: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    since: datetime | None = None,
+    per_floor: bool = False,
 ) -> DataFrame:
-    """Store each door and period of the door polls once, and return those that were new."""
-    return _load_feed(Store(spark, store_dir, data_dir), "doors", since).drop("poll_id")
+    """Store each door and period of the door polls once, and return those that were new.
+
+    Of several floors in one period only the first is kept, unless ``per_floor`` makes the floor part of the key.
+    """
+    further_key = ["floor_no"] if per_floor else []
+    return _load_feed(Store(spark, store_dir, data_dir), "doors", since, *further_key).drop("poll_id")
 
 
 def load_count_polls(
@@ -142,9 +151,10 @@ def store_hourly_weather_polls(store: Store, polls: DataFrame) -> None:
     _keep_newest(store, tables.HOURLY_WEATHER, weather_feed.decode_hours(polls), ["temperature", "precipitation"])
 
 
-def _load_feed(store: Store, feed: str, since: datetime | None) -> DataFrame:
+def _load_feed(store: Store, feed: str, since: datetime | None, *further_key: str) -> DataFrame:
     polls = controller_feeds.attach_lifts(store.read(POLLS, since), store.read(LIFTS))
-    return store.insert_absent_returning(FEED_TABLES[feed], controller_feeds.first_records(polls, feed))
+    table = replace(FEED_TABLES[feed], key=FEED_TABLES[feed].key + further_key)
+    return store.insert_absent_returning(table, controller_feeds.first_records(polls, feed, *further_key))
 
 
 def _load_statistics(store: Store, feed: str, since: datetime | None) -> DataFrame:

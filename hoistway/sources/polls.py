@@ -15,14 +15,3 @@ def succeeded() -> Column:
 def answered(polls: DataFrame, *feeds: str) -> DataFrame:
     """The successful polls of the named feeds."""
     return polls.where(F.col("feed").isin(*feeds) & succeeded())
-
-
-def having(records: DataFrame, *columns: str) -> DataFrame:
-    """The records in which the decoded ``columns`` are not null.
-
-    Spark would push a plain filter below the decoding, and so decode everything twice. It cannot push one
-    past the generator that the columns are routed through here.
-    """
-    rest = [column for column in records.columns if column not in columns]
-    routed = records.select(*rest, F.inline(F.array(F.struct(*columns))))
-    return routed.dropna(subset=columns).select(*records.columns)

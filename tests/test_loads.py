@@ -57,6 +57,13 @@ def test_times_at_the_ends_of_the_calendar_stop_nothing(spark, snapshot, store_d
     assert Dataset(spark, store_dir).faults.count() == 3
 
 
+def test_floors_that_share_a_period_can_be_kept_apart(spark, snapshot, store_dir):
+    snapshot.add(LIFTS, lift(1))
+    snapshot.add(POLLS, poll(1, "doors", [{"timestamp": SEVEN, "floor": f, "doorsPeriods": {"A": {}}} for f in (2, 1)]))
+    assert rows_of(loads.load_door_polls(spark, snapshot.folder, store_dir), "floor_no") == [2]
+    assert rows_of(loads.load_door_polls(spark, snapshot.folder, store_dir, per_floor=True), "floor_no") == [1]
+
+
 def test_a_load_can_skip_older_polls(spark, snapshot):
     snapshot.add(LIFTS, lift(1))
     snapshot.add(POLLS, poll(1, "availability", {}, AS_OF - MINUTE), poll(2, "availability", {}, AS_OF))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoistway import catalog
 from hoistway.operators import events, maintenance
-from hoistway.plans import alerts, dashboards, feed_health, usage, weather
+from hoistway.plans import alerts, dashboards, feed_health, registry, usage, weather
 
 REPORTS = [
     name
@@ -48,7 +48,9 @@ def test_scans_read_only_the_columns_and_times_they_need(spark, awkward_fleet, p
     assert "counts:struct<total_distance_mm:bigint>" in plan and plan.count("GreaterThanOrEqual(ts,") == 2
 
 
-@pytest.mark.parametrize("report", [feed_health.floor_poll_report, usage.events_with_attributes])
+@pytest.mark.parametrize(
+    "report", [feed_health.floor_poll_report, usage.events_with_attributes, registry.lifts_in_bbox]
+)
 def test_json_is_parsed_once(spark, awkward_fleet, plan_of, report):
     operators = [line for line in plan_of(report(spark, awkward_fleet.folder)).splitlines() if "FileScan" not in line]
     assert "".join(operators).count("from_json(") == 1

@@ -6,8 +6,9 @@ import pytest
 from hoistway import catalog, cli
 from hoistway.forecasting.boosting import Boosting
 from hoistway.forecasting.features import ForecastSettings
-from hoistway.plans import imports, rollups, services, usage
+from hoistway.plans import rollups, services, usage
 from hoistway.plans.imports_sql import IMPORT_FLOOR_CSV
+from hoistway.sources import floor_csv
 from hoistway.sources.dataset import Dataset
 from hoistway.storage import tables
 from hoistway.streaming.ingest_sql import INGEST_FLOOR_POLLS
@@ -30,7 +31,7 @@ def test_a_stopped_run_resumes_without_repeating_finished_steps(spark, awkward_f
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
         patch.setattr(rollups, "catch_up", stop)
         services.run_all_services(spark, awkward_fleet.folder, store_dir, settings=settings)
-    monkeypatch.setattr(imports, "import_floor_csv", stop)
+    monkeypatch.setattr(floor_csv, "tally", stop)
     inventory = services.run_all_services(spark, awkward_fleet.folder, store_dir, settings=settings)
 
     counts = dict(rows_of(inventory, "table_name", "row_count"))
