@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hoistway.functions import json_values
 from hoistway.operators import registry
+from hoistway.operators.filtering import having
 from hoistway.operators.joins import look_up, with_lift
 from hoistway.operators.ranking import top
 
@@ -36,8 +37,9 @@ def with_attributes(events: DataFrame, pairs: Mapping[str, str | float | bool])
     """The events whose JSON ``attrs`` hold every top-level field and value of ``pairs``, each as a column."""
     if not pairs:
         raise ValueError("Name at least one attribute to search for")
-    # Most events have no attributes. Parquet can skip those before any JSON is parsed.
-    found = events.where(reduce(operator.and_, starmap(_has_attribute, pairs.items()), F.col("attrs") != "{}"))
+    # A search of the raw text rules out most events, so that only the rest is parsed.
+    candidates = having(events.where(reduce(operator.and_, map(_may_hold, pairs.values()))), "attrs")
+    found = candidates.where(reduce(operator.and_, starmap(_holds, pairs.items())))
     return found.select("elevator_id", "ts", "floor_no", *(F.lit(v).alias(name) for name, v in pairs.items()))
 
 
@@ -77,12 +79,16 @@ def link_csv_sensors(events: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def _has_attribute(name: str, value: str | float | bool) -> Column:
+def _may_hold(value: str | float | bool) -> Column:
     attrs = F.col("attrs")
-    found = F.try_variant_get(json_values.parse(attrs), f'$["{name}"]', "variant")
+    if not isinstance(value, str | bool):
+        return attrs != "{}"
+    # Unless something is escaped, the value must appear as it is.
+    return (attrs != "{}") & (attrs.contains(json.dumps(value, ensure_ascii=False)) | attrs.contains("\\"))
+
+
+def _holds(name: str, value: str | float | bool) -> Column:
+    found = F.try_variant_get(json_values.parse("attrs"), f'$["{name}"]', "variant")
     if not isinstance(value, str | bool):
         return json_values.typed(found, "double") == value
-    # Unless something is escaped, the value must appear as it is. That is far cheaper to test than to parse.
-    literal = json.dumps(value, ensure_ascii=False)
-    may_match = attrs.contains(literal) | attrs.contains("\\")
-    return may_match & (F.to_json(found) == F.to_json(F.parse_json(F.lit(literal))))
+    return F.to_json(found) == F.to_json(F.parse_json(F.lit(json.dumps(value))))

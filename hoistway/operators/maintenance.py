@@ -30,7 +30,7 @@ def tiles(availability: DataFrame, stats: DataFrame, lifts: DataFrame, total: bo
         .groupBy("elevator_id")
         .agg(*mean_parts(pct, "pct"), F.min(pct).alias("least"), F.max(F.struct("ts", pct)).alias("newest"))
     )
-    distances = stats.groupBy("elevator_id").agg(F.sum("counts.total_distance_mm").alias("mm"))
+    distances = stats.groupBy("elevator_id").agg(F.sum(_summable("counts.total_distance_mm")).alias("mm"))
     mean = round_mean(mean_of_parts("pct"), 1)
     return (
         for_every_lift(readings, lifts)
@@ -120,7 +120,7 @@ def series_summary(points: DataFrame) -> DataFrame:
 def drives_daily(stats: DataFrame, lifts: DataFrame, per_station: bool = False) -> DataFrame:
     """Summed motor starts and mean idle time per UTC day, over all of ``lifts`` or per weather station."""
     sums = stats.groupBy("elevator_id", clock.utc_day("ts").alias("day")).agg(
-        F.sum(_motor_starts()).alias("motor_starts"), *mean_parts(F.col("durations.idle_ms"), "idle")
+        F.sum(_motor_starts()).alias("motor_starts"), *mean_parts(_summable("durations.idle_ms"), "idle")
     )
     return across_lifts(sums, lifts, "day", per_station=per_station).agg(
         F.sum("motor_starts").alias("motor_starts"), mean_of_parts("idle").alias("idle_ms")
@@ -170,3 +170,8 @@ def daily_scorecard(
 def _motor_starts() -> Column:
     """Starts in both directions; null unless both are known."""
     return F.col("counts.motor_start_up").cast("bigint") + F.col("counts.motor_start_down")
+
+
+def _summable(counter: str) -> Column:
+    """A 64-bit counter as a double, so that one absurd reading cannot overflow a sum and fail the report."""
+    return F.col(counter).cast("double")

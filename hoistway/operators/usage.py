@@ -20,7 +20,7 @@ def daily_trips(events: DataFrame, lifts: DataFrame, zone: str = "UTC") -> DataF
 
 
 def trips_per_hour(events: DataFrame, lifts: DataFrame) -> DataFrame:
-    return with_lift(_hourly_counts(events), lifts)
+    return with_lift(_count(events, "trip_count", clock.period_start("ts", clock.HOUR).alias("hour_start")), lifts)
 
 
 def floor_frequency(events: DataFrame, lifts: DataFrame) -> DataFrame:
@@ -37,12 +37,16 @@ def floor_by_hour(events: DataFrame, lifts: DataFrame, zone: str = "UTC") -> Dat
 
 def hourly_pattern(events: DataFrame, lifts: DataFrame, zone: str = "UTC") -> DataFrame:
     """Trips per hour of the day, averaged over the days on which the lift ran in that hour."""
+    # The days are marked in 64-bit masks, so the shuffle carries one row per 64 days instead of one per day.
+    day_no = clock.period_no(clock.wall_clock("ts", zone), clock.DAY)
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day_no.bitwiseAND(63).cast("int"))
     pattern = (
-        _hourly_counts(events, zone)
-        .groupBy("elevator_id", clock.utc_hour("hour_start").alias("hour_of_day"))
+        events.groupBy("elevator_id", clock.local_hour("ts", zone).alias("hour_of_day"), F.shiftright(day_no, 6))
+        .agg(F.count("*").alias("trips"), F.bit_count(F.bit_or(day_bit)).alias("days"))
+        .groupBy("elevator_id", "hour_of_day")
         .agg(
-            F.sum("trip_count").alias("total_events"),
-            F.round(F.avg("trip_count"), 2).alias("avg_trips_per_hour"),
+            F.sum("trips").alias("total_events"),
+            F.round(F.sum("trips") / F.sum("days"), 2).alias("avg_trips_per_hour"),
         )
     )
     return with_lift(pattern, lifts)
@@ -83,11 +87,6 @@ def current_floor(events: DataFrame, lifts: DataFrame) -> DataFrame:
     return with_lift(last_known_floor(events), lifts, "site")
 
 
-def _hourly_counts(events: DataFrame, zone: str = "UTC") -> DataFrame:
-    hour = clock.period_start(clock.wall_clock("ts", zone), clock.HOUR)
-    return _count(events, "trip_count", hour.alias("hour_start"))
-
-
 def _floor_demand(events: DataFrame, zone: str) -> DataFrame:
     return _count(events, "occurrences", clock.local_hour("ts", zone).alias("hour_of_day"), "floor_no")
 

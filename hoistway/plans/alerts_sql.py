@@ -7,7 +7,7 @@ _TICKS = f"""
 """
 
 # The first tick after a row, and the six ticks whose last hour holds it.
-NEXT_TICK = "to_timestamp((epoch_us(ts) // 600000000 + 1) * 600)"
+NEXT_TICK = f"timezone('UTC', time_bucket(INTERVAL 10 MINUTES, {utc()}) + INTERVAL 10 MINUTES)"
 TICKS_WITHIN_HOUR = f"{NEXT_TICK} + unnest(range(6)) * INTERVAL 10 MINUTES"
 
 
