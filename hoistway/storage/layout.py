@@ -25,7 +25,7 @@ APPLIED = "_APPLIED"
 
 
 class MissingTable(FileNotFoundError):
-    """A folder lacks a table that a report needs."""
+    """A folder lacks a table that a report or job needs."""
 
 
 def is_stored(spark: SparkSession, folder: str, table: Table) -> bool:

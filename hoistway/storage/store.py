@@ -36,6 +36,8 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, snapshot: str | None = None):
+        if snapshot is not None and not folders.exists(spark, snapshot):
+            raise layout.MissingTable(f"There is no folder of tables at {snapshot}")
         self.spark = spark
         self.snapshot = snapshot
         self._work_folder = None if root else folders.WorkFolder(spark, "store")

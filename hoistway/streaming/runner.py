@@ -32,10 +32,9 @@ CATCH_UP = Cadence()
 
 def landed(spark: SparkSession, data_dir: str, table: Table, cadence: Cadence = CATCH_UP) -> DataFrame:
     """The files of a table as a stream. Each file is read once, so they must only ever be added to."""
-    # The stream source refuses the plain path of a single file, but takes a pattern for a file or a folder.
-    pattern = f"{data_dir.rstrip('/')}/{{{table.name}}}.parquet"
+    # By default the source would skip a file that is a week older than the newest one.
     options = {"maxFilesPerTrigger": cadence.max_files, "maxFileAge": "36500d", "recursiveFileLookup": True}
-    return spark.readStream.schema(table.schema).options(**options).parquet(pattern).drop(*table.lineage)
+    return spark.readStream.schema(table.schema).options(**options).parquet(table.path(data_dir)).drop(*table.lineage)
 
 
 def start(

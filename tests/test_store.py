@@ -10,7 +10,8 @@ from hoistway.operators import keyed
 from hoistway.operators.keyed import new, old
 from hoistway.operators.ranking import number_rows
 from hoistway.sources.dataset import Dataset, Scope
-from hoistway.storage import folders, store as store_module
+from hoistway.storage import folders
+from hoistway.storage import store as store_module
 from hoistway.storage.store import Store
 from hoistway.storage.tables import EVENTS, LIFTS, Table
 from tests.building import at, event, lift, rows_of
@@ -110,6 +111,11 @@ def test_a_snapshot_is_never_written_to(spark, snapshot):
         Store(spark, snapshot.folder).create(EVENTS)
 
 
+def test_a_mistyped_folder_is_not_taken_for_empty_tables(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        Store(spark, snapshot=str(tmp_path / "mistyped"))
+
+
 def test_a_range_read_opens_only_its_chunks(spark, readings, store_dir):
     Store(spark, store_dir).overwrite(READINGS, readings(*(("x", ts, 1, 1) for ts in (JANUARY, FEBRUARY, MARCH))))
     rows = Dataset(spark, store_dir, Scope(start=FEBRUARY, end=FEBRUARY)).read(READINGS)
