@@ -108,7 +108,7 @@ def dead_letter_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_floor_polls(store: Store, polls: DataFrame) -> None:
     """Store floor polls as events, unknown lifts as dead letters and impossible floors as rejected readings."""
-    with staged(floor_feed.classify(floor_feed.decode(polls), store.read(LIFTS))) as records:
+    with store.incoming(EVENTS, floor_feed.classify(floor_feed.decode(polls), store.read(LIFTS))) as records:
         accepted, unknown, impossible = (
             records.where(F.col("outcome") == outcome)
             for outcome in (floor_feed.ACCEPTED, floor_feed.UNKNOWN_LIFT, floor_feed.OUT_OF_RANGE)
@@ -194,7 +194,7 @@ def _store_floor_events(store: Store, events: DataFrame) -> None:
     events that have been corrected since are never replaced.
     """
     outranks = (new("poll_id") < old("poll_id")) & (old("quality_flag") == new("quality_flag"))
-    with store.incoming(EVENTS, events) as batch:
+    with store.incoming(EVENTS, EVENTS.conform(events)) as batch:
         stored = store.read_around(EVENTS, batch)
         overtaking = batch.alias("new").join(stored.alias("old"), list(EVENTS.key)).where(outranks)
         if overtaking.isEmpty():

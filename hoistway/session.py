@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot lift's join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Telemetry compresses so well that the default minimum would pack seconds of work into a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One micro-batch of a service generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression doubles the time it takes to build a plan.

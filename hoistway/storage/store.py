@@ -138,9 +138,9 @@ class Store:
 
     @contextmanager
     def incoming(self, table: Table, rows: DataFrame) -> Iterator[DataFrame]:
-        """Stage a batch for the block, so that it is computed once. Meanwhile the table is created if need be."""
+        """Stage rows that are bound for ``table``, for the block. Meanwhile the table is made ready for them."""
         with ExitStack() as cleanup:
-            stage_batch = partial(cleanup.enter_context, folders.staged(table.conform(rows)))
+            stage_batch = partial(cleanup.enter_context, folders.staged(rows))
             yield in_parallel(self.spark, stage_batch, partial(self.create, table))[0]
 
     def absent(self, table: Table, rows: DataFrame, among: Column | None = None) -> DataFrame:
@@ -157,12 +157,12 @@ class Store:
         if not self.has(table):
             self.overwrite(table, rows)
             return
-        with self.incoming(table, rows) as batch:
+        with self.incoming(table, table.conform(rows)) as batch:
             self.append(table, self.absent(table, batch))
 
     def insert_absent_returning(self, table: Table, rows: DataFrame) -> DataFrame:
         """Like ``insert_absent``, and return the rows that were added."""
-        with self.incoming(table, rows) as batch:
+        with self.incoming(table, table.conform(rows)) as batch:
             added = folders.stage(self.absent(table, batch))
         self.append(table, added)
         return added
@@ -178,7 +178,7 @@ class Store:
         if not self.has(table):
             self.overwrite(table, rows)
             return layout.chunks(self.spark, self.root, table)
-        with self.incoming(table, rows) as batch:
+        with self.incoming(table, table.conform(rows)) as batch:
             chunks = self.chunks_of(table, batch)
             self.rewrite(table, chunks, lambda stored: keyed.upsert(stored, batch, table.key, update, when))
         return chunks

@@ -15,7 +15,6 @@ def spark():
         # A zone with daylight saving and a half-hour offset, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # Tests run many tiny jobs, which never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
         "spark.driver.memory": "4g",
