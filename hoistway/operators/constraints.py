@@ -53,9 +53,11 @@ def check_events(events: DataFrame, lifts: DataFrame, sensors: DataFrame) -> Dat
         "floor_range": ~floor_in_range(),
         "flag_range": ~F.col("quality_flag").between(RAW, INVALID),
         "source_valid": ~F.col("event_source").isin(*EVENT_SOURCES),
-        "lift_known": F.col("unknown_lift"),
-        "sensor_known": F.col("unknown_sensor"),
     }
+    # Spark drops a join with an empty side only after its shuffle, and then no longer splits a hot lift.
+    if dangling.isEmpty():
+        return events.select("*", _broken_rules(failures))
+    failures |= {"lift_known": F.col("unknown_lift"), "sensor_known": F.col("unknown_sensor")}
     return events.join(dangling, pair == F.col("pair"), "left").select(*events.columns, _broken_rules(failures))
 
 
