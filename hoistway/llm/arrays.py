@@ -100,6 +100,40 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(values)), len(values))
 
 
+def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A dense number for each key, and one position of each number."""
+    encoded = pc.dictionary_encode(keys)
+    numbers, positions = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    positions[numbers] = np.arange(len(keys))
+    return numbers, positions
+
+
+def combine_counts(
+    parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], names: list[str], limit: int = 1 << 19
+) -> Iterator[pa.RecordBatch]:
+    """Add up counts before a shuffle, holding about ``limit`` keys at a time.
+
+    Each part has keys, a matrix with a column that describes each key, and counts. The last two are returned.
+    """
+
+    def combined() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, described, counts = (np.concatenate(column, axis=-1) for column in zip(*held, strict=True))
+        numbers, at = factorize(keys)
+        return keys[at], described[:, at], np.bincount(numbers, counts).astype(np.int64)
+
+    held, fresh = [], 0
+    for part in parts:
+        held.append(part)
+        if (fresh := fresh + len(part[0])) > limit // 2:
+            held, fresh = [combined()], 0
+            if len(held[0][0]) > limit:
+                _, described, counts = held.pop()
+                yield pa.record_batch([*described, counts], names)
+    if held:
+        _, described, counts = combined()
+        yield pa.record_batch([*described, counts], names)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one scrambling of unsigned 64-bit numbers."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -1,13 +1,25 @@
 """DataFrame steps that the corpus operators share: unique ids, checked broadcasts and salted joins."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoistway.storage.folders import staged
+
 BROADCAST_BYTES = 64 << 20
 SALTS = 64
 
+type Keep = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def scratch() -> Iterator[Keep]:
+    """Gives a function that writes rows to the shared folder and reads them back. All are removed at the end."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(staged(rows))
+
 
 def utf8(column: str) -> Column:
     """A text as valid UTF-8. Null is empty, and a malformed byte becomes the replacement character."""
@@ -69,6 +81,18 @@ def with_totals(
     return salted.join(groups.withColumn("_salt", F.explode(used)), [*keys, "_salt"]).drop("_salt")
 
 
+def into_tiles(rows: DataFrame, group: str, block: Column, partners: Column) -> DataFrame:
+    """Send each row of a ``block`` of its group to meet the blocks numbered below ``partners``.
+
+    Each meeting of two blocks is a ``tile``, so a group of any size is compared in tasks of bounded size.
+    ``side`` is -1 for the lower block, 1 for the higher, and 0 where a block meets itself.
+    """
+    partner = F.col("_partner")
+    met = rows.withColumn("_partner", F.explode(F.sequence(F.lit(0), partners.cast("int") - 1)))
+    tile = F.xxhash64(group, F.least(block, partner).cast("int"), F.greatest(block, partner).cast("int"))
+    return met.withColumns({"tile": tile, "side": F.signum(block - partner).cast("int")}).drop("_partner")
+
+
 class PerWorker[T]:
     """An object that each Python worker builds once from broadcast arguments and keeps between its tasks."""
 

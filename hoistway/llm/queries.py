@@ -6,7 +6,18 @@ Where an operator's output is as large as the corpus, the report holds a digest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoistway.llm import packing, repeated_spans, sentence_pieces, token_store, url_filter
+from hoistway.llm import (
+    licences,
+    main_text,
+    minhash,
+    packing,
+    quality,
+    repeated_spans,
+    sentence_pieces,
+    similar_vectors,
+    token_store,
+    url_filter,
+)
 from hoistway.llm.tokenizing import vocabulary_file
 from hoistway.llm.url_filter import ALLOW, BLOCK
 from hoistway.storage.folders import WorkFolder
@@ -42,6 +53,32 @@ def sentence_piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: st
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and perplexity, and whether the quality rules keep it."""
+    return quality.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a labeller that is trained on a sample of them."""
+    pages = read_table(spark, data_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_labeller(pages))
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and how far they restrict it."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links within its label, its group, and whether it is the one that stays."""
+    return similar_vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)

@@ -1,0 +1,65 @@
+"""The symbols of a class-based language model: each frequent word is one, and each shape of rare word is one.
+
+With every word as its own symbol, a model that scores its own training text would only report which documents
+have copies. With shapes, it judges how frequent words, capitals and punctuation follow each other.
+"""
+
+import string
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hoistway.llm.arrays import Ragged, combine_counts, factorize, hash_ranges, slices
+from hoistway.llm.words import word_ranges
+from hoistway.storage.folders import staged
+
+# A word's shape is the kind of its first and of its last byte. Any byte not listed is of one more kind.
+_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".!?", ",;:", bytes(range(128, 256)).decode("latin-1"))
+_KIND_OF = np.array([next((n for n, kind in enumerate(_KINDS, 1) if chr(byte) in kind), 0) for byte in range(256)])
+SHAPES = (len(_KINDS) + 1) ** 2
+MIN_COUNT = 5
+_MIN_SHARE_OF_CORPUS = 1e-6
+_ALL_WORDS = 0
+
+
+def frequent_words(texts: DataFrame, min_share: float) -> np.ndarray:
+    """The sorted keys of the words that make up ``min_share`` of their ``language``, by exact counts of all ``text``.
+
+    A frequent word must also occur ``MIN_COUNT`` times and once in a million words of the whole corpus, so there
+    are at most a million, however many languages there are.
+    """
+
+    def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for batch in slices(batches, "text"):
+            keys, languages = _word_keys(batch)[0], batch["language"].to_numpy()
+            numbers, at = factorize(keys.values)
+            yield keys.values[at], np.stack([languages[keys.owners()[at]], keys.values[at]]), np.bincount(numbers)
+            yield languages, np.stack([languages, np.full_like(languages, _ALL_WORDS)]), keys.lengths
+
+    names = ["language", "key", "count"]
+    partial = texts.mapInArrow(lambda batches: combine_counts(per_slice(batches), names), "language long, key long, count long")
+    counts = partial.groupBy("language", "key").agg(F.sum("count").alias("count"))
+    with staged(counts.where(F.col("count") >= MIN_COUNT)) as counts:
+        totals = counts.where(F.col("key") == _ALL_WORDS).select("language", F.col("count").alias("total"))
+        least = (totals.agg(F.sum("total")).first()[0] or 0) * _MIN_SHARE_OF_CORPUS
+        common = counts.where((F.col("key") != _ALL_WORDS) & (F.col("count") >= least)).join(totals, "language")
+        return np.sort(common.where(F.col("count") >= F.col("total") * min_share).select("key").toArrow()["key"].to_numpy())
+
+
+def symbols(batch: pa.RecordBatch, vocabulary: np.ndarray) -> Ragged:
+    """The symbol of each word of each text: its shape, or from ``SHAPES`` on its place in the vocabulary."""
+    keys, shapes = _word_keys(batch)
+    places = np.searchsorted(vocabulary, keys.values)
+    known = np.append(vocabulary, _ALL_WORDS)[places] == keys.values
+    return Ragged(np.where(known, SHAPES + places, shapes), keys.offsets)
+
+
+def _word_keys(batch: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
+    texts = Ragged.of_bytes(batch["text"])
+    starts, stops = word_ranges(texts)
+    keys = Ragged(hash_ranges(texts.values, starts, stops - starts).view(np.int64), np.searchsorted(starts, texts.offsets))
+    keys.values ^= np.repeat(batch["language"].to_numpy(), keys.lengths)
+    return keys, _KIND_OF[texts.values[starts]] * (len(_KINDS) + 1) + _KIND_OF[texts.values[stops - 1]]

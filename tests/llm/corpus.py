@@ -56,3 +56,18 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Extra columns, named like an operator's results and working columns."""
     return rows.withColumns({name: F.lit("clash") for name in (*names, "count", "row", "_salt")})
+
+
+def smallest_reached(nodes, links) -> dict:
+    """The smallest node that each node reaches."""
+    parents = {node: node for node in nodes}
+
+    def root(node):
+        while parents[node] != node:
+            node = parents[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        parents[high] = low
+    return {node: root(node) for node in nodes}
