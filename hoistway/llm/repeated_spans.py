@@ -11,7 +11,8 @@ but those of the earliest document are repeats. The array is built in buckets, s
 4. The repeated spans go back to their documents and are cut out.
 
 A block sorts its own runs first and sends each distinct one once. A crowded bucket, such as that of a common
-footer, is dissolved: its suffixes are routed singly by their whole passage. The text is shuffled only once.
+footer, is dissolved: its suffixes are routed singly by their whole passage. Of documents with the same SHA-256
+digest, only the first takes part, as all suffixes of the others repeat. The text is shuffled only once.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from hoistway.llm import arrays
 from hoistway.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, run_offsets, run_starts
 from hoistway.llm.deep_shallow import rank_suffixes, suffix_keys
-from hoistway.llm.frames import identified, raw_bytes, salt, total_bytes
+from hoistway.llm.frames import identified, raw_bytes, salt, with_totals
+from hoistway.storage.folders import stage, staged
 
 _ALONE, _SHARED, _CROWDED = 0, 1, 2
 _SUFFIXES_PER_RUN = 32
@@ -87,24 +89,29 @@ def remove_repeats(
     if not 8 <= length <= 4096 or not 0 < crowded_runs < 0xFFFF:
         raise ValueError("length must lie between 8 and 4096, and crowded_runs between 1 and 65534")
     texts = identified(documents.select(F.col("doc_id").cast("long"), raw_bytes("text")))
-    block_count = total_bytes(texts, "text") // block_bytes + 1
+    copies, corpus_bytes = _later_copies(texts, length)
+    block_count = corpus_bytes // block_bytes + 1
     tally_count = block_count // _BLOCKS_PER_TALLY + 1
+    block_of = salt("doc_id", ways=block_count)
 
     def by_block(rows: DataFrame) -> GroupedData:
-        return rows.withColumn("block", salt("doc_id", ways=block_count)).groupBy("block")
+        return rows.withColumn("block", block_of).groupBy("block")
 
-    counts = by_block(texts).applyInArrow(
-        lambda block: _count_buckets(block, length, tally_count), "tally int, block int, buckets binary, counts binary"
+    counts = by_block(texts).cogroup(by_block(copies)).applyInArrow(
+        lambda block, settled: _count_buckets(_without(block, settled), length, tally_count),
+        "tally int, block int, buckets binary, counts binary",
     )
     states = counts.groupBy("tally").applyInArrow(
         lambda tally: _judge_buckets(tally, crowded_runs), "tally int, block int, states binary"
     )
-    runs = by_block(texts).cogroup(states.groupBy("block")).applyInArrow(
-        lambda block, answers: _send_runs(block, answers, length), f"bucket int, {_PLACES}, data binary"
+    notes = states.unionByName(copies.select("doc_id", block_of.alias("block")), allowMissingColumns=True)
+    runs = by_block(texts).cogroup(notes.groupBy("block")).applyInArrow(
+        lambda block, answers: _send_runs(_without(block, answers), answers, length),
+        f"bucket int, {_PLACES}, data binary",
     )
     in_buckets = runs.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
     found = in_buckets.mapInArrow(lambda batches: _sort_buckets(batches, length), _PLACES)
-    cut = by_block(texts).cogroup(by_block(found)).applyInArrow(
+    cut = by_block(texts).cogroup(by_block(found.union(copies))).applyInArrow(
         lambda block, places: _cut_spans(block, places, length),
         "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept_bytes binary, mended string",
     )
@@ -113,6 +120,21 @@ def remove_repeats(
     return cut.select("doc_id", "n_bytes", removed, "spans", "kept_bytes", text)
 
 
+def _later_copies(texts: DataFrame, length: int) -> tuple[DataFrame, int]:
+    """A finding for each document that equals an earlier one, and the size of the corpus."""
+    digests = texts.select("doc_id", F.octet_length("text").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    with staged(digests) as stored:
+        ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+        copies = with_totals(stored, ["digest"], "doc_id", *ends, having=F.expr("first < last"))
+        later = copies.where(f"doc_id > first AND size >= {length}")
+        findings = later.selectExpr("doc_id", "0 AS start", f"size - {length - 1} AS count", "0 AS lag")
+        return stage(findings), stored.agg(F.sum("size")).first()[0] or 0
+
+
+def _without(block: pa.Table, named: pa.Table) -> pa.Table:
+    return block.filter(pc.invert(pc.is_in(block["doc_id"], named["doc_id"])))
+
+
 def _find_runs(block: pa.Table, length: int) -> tuple[np.ndarray, _Runs]:
     """The bytes of a block and the runs of all its suffixes of at least ``length`` bytes, in bucket order."""
     texts = Ragged.of_bytes(block["text"])
@@ -166,7 +188,7 @@ def _count_buckets(block: pa.Table, length: int, tally_count: int) -> pa.Table:
     return pa.table(
         {
             "tally": tallies[offsets[:-1]],
-            "block": pa.repeat(block["block"][0], len(offsets) - 1),
+            "block": block["block"].take(np.zeros(len(offsets) - 1, np.int64)),
             "buckets": Ragged(buckets.astype(np.uint32), offsets).to_binary(),
             "counts": Ragged(counts.astype(np.uint16), offsets).to_binary(),
         }

@@ -79,4 +79,4 @@ def test_digests_of_the_sample_equal_brute_force(spark):
     digests = queries.repeated_span_digests(spark, sample_dir())
     assert sorted(digests.collect()) == expected
     final_plan = digests._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    assert final_plan.count("FileScan") == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", final_plan)) == 1
