@@ -59,6 +59,10 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
+def shifted(ts: Column | str, by: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(ts) + by // MICROSECOND)
+
+
 def between(column: str, start: datetime | None, end: datetime | None) -> Column:
     """``start <= column <= end``; a missing bound is open."""
     from_start = F.lit(True) if start is None else F.col(column) >= instant(start)
@@ -121,15 +125,16 @@ def local_label(ts: Column | str, zone: str = LOCAL_ZONE, seconds: bool = False)
 
 
 def parse_iso_instant(text: Column) -> Column:
-    """The instant that ISO 8601 text names, taken as UTC if it has no offset; null for other text."""
-    any_form = rf"^({_DATE})(?:[T ](\d\d:\d\d)({_SECONDS})?({_OFFSET})?)?\z"
-
-    def part(group: int, default: str) -> Column:
-        return F.regexp_replace(F.regexp_extract(text, any_form, group), "^$", default)
-
+    """The instant that an ISO 8601 calendar date and time names, as UTC if it has no offset; null for other text.
+
+    The extended and the basic format are read, with a full stop or a comma before the fraction.
+    """
+    time_of_day = r"(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    any_form = rf"^(?!0000)(\d{{4}})(-?)(\d\d)\2(\d\d)(?:[T ]{time_of_day}({_OFFSET})?)?\z"
+    spelt_out = F.when(text.rlike(any_form), F.regexp_replace(text, any_form, "$1-$3-$4T$5:$6:$7.$8$9"))
+    with_zeros = F.regexp_replace(spelt_out, r"(?<=[T:.])(?!\d)", "00")
     is_complete = text.rlike(rf"^{_DATE}T\d\d:\d\d{_SECONDS}(?:{_OFFSET})\z")
-    completed = F.concat(part(1, "invalid"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(is_complete, text).otherwise(completed).try_cast("timestamp")
+    return F.when(is_complete, text).otherwise(F.regexp_replace(with_zeros, r"\.\d+$", "$0Z")).try_cast("timestamp")
 
 
 def parse_utc_seconds(text: Column) -> Column:

@@ -7,7 +7,7 @@ where text is declared. Here a value of the wrong type becomes null and leaves i
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A field type beside Spark's own: text, or an integer taken as its digits.
@@ -16,6 +16,7 @@ IDENTIFIER = "identifier"
 LIST = "array<variant>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end of the enclosed text"
 
 
 class Field(NamedTuple):
@@ -26,12 +27,22 @@ class Field(NamedTuple):
     data_type: str
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key win. Spark offers this only as a setting of the whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(text: Column | str, data_type: str = "variant") -> Column:
     """The JSON value of ``text``; null if it is cut off, no JSON, or not of the ``data_type`` asked for."""
-    # Spark's parser stops after the first value. Enclosing the text makes it notice trailing junk too.
-    enclosed = F.concat(F.lit('[{"enclosed_text":'), text, F.lit("}]"))
-    parsed = F.from_json(enclosed, f"array<struct<enclosed_text: {data_type}>>", _STANDARD_JSON)
-    return F.get(parsed, 0)["enclosed_text"]
+    allow_repeated_keys(SparkSession.active())
+
+    def only_value(values: Column) -> Column:
+        is_whole = (F.size(values) == 2) & (F.get(F.get(values, 1).try_cast("array<string>"), 0) == _END_MARK)
+        return F.when(is_whole, F.get(values, 0))
+
+    # Spark's parser stops after the first value. In a list, a whole text is followed by the mark and nothing else.
+    enclosed = F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
+    return F.transform(F.array(F.from_json(enclosed, f"array<{data_type}>", _STANDARD_JSON)), only_value)[0]
 
 
 def member(node: Column | str, path: str) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoistway.functions import json_values
+
 FLOOR_FEED = "floor"
 WEATHER_FEED = "weather"
 
@@ -13,5 +15,7 @@ def succeeded() -> Column:
 
 
 def answered(polls: DataFrame, *feeds: str) -> DataFrame:
-    """The successful polls of the named feeds."""
+    """The successful polls of the named feeds, ready for decoding."""
+    # A micro-batch has a session of its own.
+    json_values.allow_repeated_keys(polls.sparkSession)
     return polls.where(F.col("feed").isin(*feeds) & succeeded())

@@ -26,6 +26,10 @@ def test_one_instant_has_many_iso_spellings(evaluate):
         "2025-04-04T17:30:00-0130",
         "2025-04-04T21:00+02",
         "2025-04-04 19:00:00",
+        "20250404T190000Z",
+        "20250404T2100+0200",
+        "2025-04-04T19:00:00,000Z",
+        "2025-04-04T19",
     ]
     assert set(evaluate(clock.parse_iso_instant, spellings).values()) == {at("2025-04-04 19:00")}
 
@@ -85,6 +89,7 @@ def test_json_values_of_the_wrong_type_are_null(evaluate, data_type, expected):
 def test_only_whole_standard_json_is_read(evaluate):
     # Deliberately corrupted bodies, made up for the test.
     texts = ['[{"a": 1}', '{"a": 1} trailing', '{"a": 1}{"a": 2}', "[1], [2]", "{'a': 1}", "<html>", ""]
+    texts += ['[{"a": 1}],"junk":1', "[1]}]", "[1]]", '[1],["x"]] tail', "[1],"]
     assert set(evaluate(lambda text: F.isnull(json_values.parse(text)), texts).values()) == {True}
 
 
