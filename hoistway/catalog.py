@@ -21,11 +21,11 @@ from hoistway.plans import (
 )
 from hoistway.sources.dataset import Dataset
 from hoistway.storage import folders, tables
-from hoistway.streaming import ingest, monitors
+from hoistway.streaming import ingest, live, monitors
 
 MODULES = (
     *(usage, weather, dashboards, feed_health, alerts, forecast),
-    *(imports, loads, ingest, monitors, registry, rollups, upkeep, services),
+    *(imports, loads, ingest, monitors, live, registry, rollups, upkeep, services),
 )
 
 # Every public function of those modules that takes (spark, data_dir).

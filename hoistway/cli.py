@@ -12,6 +12,7 @@ from types import UnionType
 import pandas as pd
 
 from hoistway.catalog import JOBS
+from hoistway.plans.defaults import AS_OF, LAST_POLL
 from hoistway.session import build_session
 from hoistway.storage.layout import MissingTable
 
@@ -32,6 +33,7 @@ _OPTION_BY_TYPE = {
     datetime: {"type": moment, "metavar": "TIME"},
     timedelta: {"type": duration, "metavar": "DURATION"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[datetime]: {"type": moment, "metavar": "TIME", "nargs": "+", "required": True},
     tuple[float, float]: {"type": float, "nargs": 2},
 }
 
@@ -82,7 +84,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: object,
         for field in dataclasses.fields(default):
             _add_option(command, field.name, field.type, getattr(default, field.name))
     elif plain in _OPTION_BY_TYPE:
-        flag = "--" + name.replace("_", "-")
+        flag, default = "--" + name.replace("_", "-"), "now" if default in (AS_OF, LAST_POLL) else default
         command.add_argument(flag, default=default, help="default: %(default)s", **_OPTION_BY_TYPE[plain])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hoistway.functions import json_values
 from hoistway.operators import registry
 from hoistway.operators.filtering import having
-from hoistway.operators.joins import look_up, with_lift
+from hoistway.operators.joins import look_up, spread_join, with_lift
 from hoistway.operators.ranking import top
 
 # The values of quality_flag.
@@ -24,7 +24,7 @@ COLUMN_DEFAULTS = {"sensor_id": (None, "bigint"), "attrs": ("{}", "string"), "qu
 
 def api_events(events: DataFrame, lifts: DataFrame) -> DataFrame:
     live = events.where(F.col("event_source") == "api").select("elevator_id", "ts", "floor_no", "event_source")
-    return with_lift(live, lifts, "site")
+    return with_lift(live, lifts, "site", spread_by="ts")
 
 
 def assessed(events: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def with_attributes(events: DataFrame, pairs: Mapping[str, str | float | bool])
 def newest_suspects(events: DataFrame, sensors: DataFrame, n: int) -> DataFrame:
     """The ``n`` newest suspect events that came through a file-import sensor."""
     importers = sensors.where(F.col("sensor_type") == registry.CSV_SENSOR_TYPE).select("sensor_id")
-    suspects = events.where(F.col("quality_flag") == SUSPECT).join(importers, "sensor_id", "left_semi")
+    suspects = spread_join(events.where(F.col("quality_flag") == SUSPECT), importers, "sensor_id", "ts", "left_semi")
     listed = suspects.select("elevator_id", "ts", "floor_no", "sensor_id", "quality_flag")
     return top(listed, [F.desc("ts"), "elevator_id"], n)
 

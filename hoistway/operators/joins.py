@@ -1,18 +1,40 @@
 """Joins to the registry.
 
 The registry grows with the fleet, so nothing here forces a broadcast. Spark broadcasts it while it stays
-under ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution splits the
-partition of a hot lift. Reports aggregate first, so that the join sees summaries and not fact rows.
+under ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles. Reports aggregate first, so that the
+join sees summaries and not fact rows. Where fact rows must be joined, a hot lift is split over tasks.
 """
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
+SALTS = 32
 
-def with_lift(rows: DataFrame, lifts: DataFrame, *attributes: str) -> DataFrame:
-    """The rows of registered lifts, led by the lift's id, name and any further ``attributes``."""
+
+def spread_join(facts: DataFrame, registry: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join fact rows to a registry table without sending all rows of a hot or null key to one task.
+
+    A registry that is too large for Spark to broadcast is repeated for each of ``SALTS`` salts, and each fact row
+    meets the copy that a hash of its ``spread_by`` picks. ``how`` is an inner, left or semi join.
+    """
+    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(str(registry._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+        return facts.join(registry, key, how)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = registry.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def with_lift(rows: DataFrame, lifts: DataFrame, *attributes: str, spread_by: str | None = None) -> DataFrame:
+    """The rows of registered lifts, led by the lift's id, name and any further ``attributes``.
+
+    Fact rows, unlike summaries, name a column to ``spread_by``.
+    """
     leading = ["elevator_id", "elevator_name", *attributes]
     rest = [column for column in rows.columns if column != "elevator_id"]
-    return rows.join(lifts.select(*leading), "elevator_id").select(*leading, *rest)
+    named = lifts.select(*leading)
+    joined = spread_join(rows, named, "elevator_id", spread_by) if spread_by else rows.join(named, "elevator_id")
+    return joined.select(*leading, *rest)
 
 
 def for_every_lift(summaries: DataFrame, lifts: DataFrame) -> DataFrame:

@@ -54,7 +54,33 @@ def upsert(
     Batch rows with a new key are inserted. A stored row with a partner gets the ``update`` expressions
     if ``when`` holds, and keeps its other columns. By default the partner replaces it.
     """
-    values = [column for column in stored.columns if column not in key]
+    return _paired(stored, batch, key, "full").select(*key, *_merged(stored.columns, key, update, when))
+
+
+def changes(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    update: Mapping[str, Column] | None = None,
+    when: Column | None = None,
+) -> DataFrame:
+    """Only the rows that ``upsert`` would insert or alter. Further columns of ``stored`` are null in inserted ones."""
+    partners = stored.join(batch.select(*key), list(key), "left_semi")
+    merged = _merged(batch.columns, key, update, when)
+    before = F.struct(*(old(column) for column in batch.columns if column not in key))
+    altered = _paired(partners, batch, key, "right").where(old("present").isNull() | (F.struct(*merged) != before))
+    return altered.select(*key, *merged, *(column for column in stored.columns if column not in batch.columns))
+
+
+def _paired(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    stored, batch = (side.withColumn("present", F.lit(True)) for side in (stored, batch))
+    return stored.alias("old").join(batch.alias("new"), list(key), how)
+
+
+def _merged(
+    columns: Sequence[str], key: Sequence[str], update: Mapping[str, Column] | None, when: Column | None
+) -> list[Column]:
+    values = [column for column in columns if column not in key]
     update = replacing(values) if update is None else update
     matched = new("present") if when is None else new("present") & when
 
@@ -62,8 +88,7 @@ def upsert(
         inserted = F.when(old("present").isNull(), new(column))
         return inserted.when(matched, update.get(column, old(column))).otherwise(old(column)).alias(column)
 
-    stored, batch = (side.withColumn("present", F.lit(True)) for side in (stored, batch))
-    return stored.alias("old").join(batch.alias("new"), list(key), "full").select(*key, *map(merged, values))
+    return list(map(merged, values))
 
 
 def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], choose: Callable) -> DataFrame:

@@ -54,8 +54,9 @@ def current_status(availability: DataFrame, lifts: DataFrame, zone: str = clock.
     """
     pct, category = F.col("availability_pct"), F.col("operating_category")
     online = F.coalesce("is_online", F.lit(False))
-    snapshots = availability.select("elevator_id", "ts", pct, category, "is_online")
-    preference = [-F.unix_micros("ts"), pct.isNull(), -pct, category.isNull(), category, ~online]
+    newest = availability.groupBy("elevator_id").agg(F.max("ts").alias("ts"))
+    snapshots = availability.select(*newest.columns, pct, category, "is_online").join(newest, newest.columns)
+    preference = [pct.isNull(), -pct, category.isNull(), category, ~online]
     status = keyed.first_per_key(snapshots, ["elevator_id"], preference).select(
         "elevator_id",
         "ts",
@@ -79,42 +80,29 @@ def availability_series(availability: DataFrame, lifts: DataFrame) -> DataFrame:
 
 def series(stats: DataFrame, lifts: DataFrame) -> DataFrame:
     """The hourly statistics in long form. A feed without a row for the hour contributes no metrics."""
-    charts = {
-        "counts": {
-            "motor_start_up": F.col("counts.motor_start_up"),
-            "motor_start_down": F.col("counts.motor_start_down"),
-            "car_calls": F.col("counts.car_calls"),
-            "landing_calls": F.col("counts.landing_calls"),
-            "distance_m": F.col("counts.total_distance_mm") / MM_PER_METRE,
-        },
-        "durations": {
-            "drive_ms": F.col("durations.drive_ms"),
-            "idle_ms": F.col("durations.idle_ms"),
-            "loading_ms": F.col("durations.loading_ms"),
-        },
-    }
     points = [
-        F.struct(F.lit(name).alias("metric"), value.cast("double").alias("reading"), F.isnotnull(feed).alias("present"))
-        for feed, metrics in charts.items()
-        for name, value in metrics.items()
+        F.struct(F.lit(name).alias("metric"), value.alias("reading"), F.isnotnull(feed).alias("present"))
+        for feed, name, value in _metrics()
     ]
-    long_form = with_lift(stats, lifts).select("elevator_id", "elevator_name", "ts", F.inline(F.array(*points)))
-    return long_form.where("present").drop("present")
+    named = with_lift(stats, lifts, spread_by="ts")
+    return named.select("elevator_id", "elevator_name", "ts", F.inline(F.array(*points))).where("present").drop("present")
 
 
-def series_summary(points: DataFrame) -> DataFrame:
+def series_summary(stats: DataFrame, lifts: DataFrame) -> DataFrame:
     """The legend of ``series``: sum, mean, minimum and newest of each lift's non-null readings per metric."""
-    return (
-        points.where(F.col("reading").isNotNull())
-        .groupBy("elevator_id", "elevator_name", "metric")
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("reading").alias("total"),
-            F.avg("reading").alias("mean"),
-            F.min("reading").alias("minimum"),
-            F.max_by("reading", "ts").alias("newest"),
+    legends = [
+        F.struct(
+            F.lit(name).alias("metric"),
+            F.count(value).alias("readings"),
+            F.sum(value).alias("total"),
+            F.avg(value).alias("mean"),
+            F.min(value).alias("minimum"),
+            F.max_by(value, F.when(value.isNotNull(), F.col("ts"))).alias("newest"),
         )
-    )
+        for _, name, value in _metrics()
+    ]
+    summaries = with_lift(stats.groupBy("elevator_id").agg(F.array(*legends).alias("legends")), lifts)
+    return summaries.select("elevator_id", "elevator_name", F.inline("legends")).where(F.col("readings") > 0)
 
 
 def drives_daily(stats: DataFrame, lifts: DataFrame, per_station: bool = False) -> DataFrame:
@@ -167,6 +155,16 @@ def daily_scorecard(
     return with_lift(days, lifts)
 
 
+def _metrics() -> list[tuple[str, str, Column]]:
+    """The feed, name and value of each charted metric."""
+    counts = ("motor_start_up", "motor_start_down", "car_calls", "landing_calls")
+    return [
+        *(("counts", name, _summable(f"counts.{name}")) for name in counts),
+        ("counts", "distance_m", F.col("counts.total_distance_mm") / MM_PER_METRE),
+        *(("durations", name, _summable(f"durations.{name}")) for name in ("drive_ms", "idle_ms", "loading_ms")),
+    ]
+
+
 def _motor_starts() -> Column:
     """Starts in both directions; null unless both are known."""
     return F.col("counts.motor_start_up").cast("bigint") + F.col("counts.motor_start_down")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hoistway.functions import json_values, labels
 from hoistway.functions.numeric import parse_number
 from hoistway.operators.filtering import having
+from hoistway.operators.joins import spread_join
 from hoistway.operators.ranking import number_rows
 
 CSV_SENSOR_TYPE = "csv_import"
@@ -39,9 +40,9 @@ def directory(lifts: DataFrame, sensors: DataFrame, label_rules: Sequence[tuple[
     )
 
 
-def resolve_lifts(records: DataFrame, lifts: DataFrame, how: str = "inner") -> DataFrame:
+def resolve_lifts(records: DataFrame, lifts: DataFrame, how: str = "inner", spread_by: str = "poll_id") -> DataFrame:
     """Add the ``elevator_id`` of each record's exact ``elevator_name``; ``left`` keeps unknown names."""
-    return records.join(lifts.select("elevator_name", "elevator_id"), "elevator_name", how)
+    return spread_join(records, lifts.select("elevator_name", "elevator_id"), "elevator_name", spread_by, how)
 
 
 def in_bounding_box(lifts: DataFrame, lat: tuple[float, float], lon: tuple[float, float]) -> DataFrame:
@@ -98,10 +99,10 @@ def repair(lifts: DataFrame, correct_names: DataFrame, first_id: int) -> DataFra
     """The registry with an ``outcome`` per lift, followed by the lifts to insert, numbered from ``first_id``.
 
     A name with ``?`` lost a character to a wrong encoding, so its lift is ``deleted``; the others are
-    ``kept``. Each of the ``correct_names`` that no kept lift has is ``inserted``.
+    ``kept``. Each of the ``correct_names`` that no kept lift has is ``inserted``, unless it is broken too.
     """
     is_broken = F.col("elevator_name").contains("?")
-    listed = correct_names.select("elevator_name").distinct()
+    listed = correct_names.where(~is_broken).select("elevator_name").distinct()
     missing = listed.join(lifts.where(~is_broken), "elevator_name", "left_anti")
     inserted = number_rows(missing, ["elevator_name"], "elevator_id", first_id).withColumns(
         {"max_floor": F.lit(DEFAULT_MAX_FLOOR), "meta": F.lit("{}"), "outcome": F.lit("inserted")}

@@ -89,23 +89,27 @@ def trip_deviation(
     threshold: float = MAX_DEVIATION_PCT,
     hold: timedelta = DEVIATION_HOLD,
     zone: str = clock.LOCAL_ZONE,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Fleet-wide: breached when the trips since local midnight stray over ``threshold`` percent from the norm.
+    """Breached when the trips since local midnight stray over ``threshold`` percent from the norm.
+
+    The rule is fleet-wide, or is evaluated for each group of ``keys`` that has events.
 
     The norm is the mean count of the UTC days with the tick's weekday in the four weeks before it. The
     first and last of these days are incomplete, days without events do not count, and it is at least 1.
     """
-    counts = _weekday_counts(events, ticks, zone)
+    counts = _weekday_counts(events, ticks, zone, keys)
     same_weekday = [F.col(f"week_{weeks}") for weeks in range(BASELINE_WEEKS + 1)]
     total = F.greatest(sum(same_weekday), F.lit(1))
     days = F.greatest(sum((count > 0).cast("int") for count in same_weekday), F.lit(1))
     deviations = counts.select(
+        *keys,
         "tick",
         "trips_today",
         (total / days).alias("baseline"),
         (100 * F.abs(F.col("trips_today") * days - total) / total).alias("deviation_pct"),
     )
-    return _fleet_rule(deviations, F.col("deviation_pct") > threshold, ticks, hold, "info")
+    return _fleet_rule(deviations, F.col("deviation_pct") > threshold, ticks, hold, "info", keys)
 
 
 def error_windows(faults: DataFrame, ticks: Ticks = ENDLESS, keys: Sequence[str] = ()) -> DataFrame:
@@ -137,16 +141,24 @@ def error_episodes(faults: DataFrame, threshold: int = MAX_ERRORS, hold: timedel
 
 
 def silence_episodes(
-    events: DataFrame, as_of: datetime, span: timedelta = NO_DATA_SPAN, hold: timedelta = HOLD
+    events: DataFrame,
+    lifts: DataFrame,
+    since: datetime,
+    as_of: datetime,
+    span: timedelta = NO_DATA_SPAN,
+    hold: timedelta = HOLD,
 ) -> DataFrame:
     """The no-data rule per lift: one row for each silence of at least ``span`` that a tick up to ``as_of`` saw.
 
-    ``resolved_at`` is null while the lift is still silent.
+    ``resolved_at`` is null while the lift is still silent. One of ``lifts`` that never sent an event has no
+    ``last_seen``, and counts as silent ``since`` the records began.
     """
     # The window holds at most one row per tick, however many events the lift has.
     heard = events.groupBy("elevator_id", (ENDLESS.number("ts") + 1).alias("tick_no")).agg(F.max("ts").alias("ts"))
     gaps = heard.withColumn("next_heard", F.lead("tick_no").over(Window.partitionBy("elevator_id").orderBy("tick_no")))
-    first_silent, now = ENDLESS.number("ts", span) + 1, ENDLESS.number(clock.instant(as_of))
+    gaps = gaps.join(lifts.select("elevator_id"), "elevator_id", "full")
+    first_silent = ENDLESS.number(F.coalesce("ts", clock.instant(since)), span) + 1
+    now = ENDLESS.number(clock.instant(as_of))
     firing, end = first_silent + ENDLESS.covering(hold), F.least("next_heard", now + 1)
     return gaps.where(first_silent < end).select(
         "elevator_id",
@@ -161,22 +173,19 @@ def availability_changes(
     windows: DataFrame, threshold: float = MIN_AVAILABILITY_PCT, hold: timedelta = HOLD
 ) -> DataFrame:
     """The low-availability rule on per-lift ``availability_windows``: the ticks at which a state changes."""
-    # An empty window after each breached one lets a lift that falls silent return to ok.
-    itself = F.struct("tick", "readings", "pct_sum")
-    after = F.struct(
-        ENDLESS.time(ENDLESS.number("tick") + 1).alias("tick"), F.lit(0).alias("readings"), F.lit(0).alias("pct_sum")
-    )
-    padded = F.when(mean_below(_mean_pct(), threshold), F.array(itself, after)).otherwise(F.array(itself))
-    evaluations = (
-        windows.select("elevator_id", F.inline(padded))
-        .groupBy("elevator_id", "tick")
-        .agg(F.sum("readings").alias("readings"), F.sum("pct_sum").alias("pct_sum"))
-        .select("elevator_id", "tick", _mean_pct().alias("mean_pct"))
-        .withColumn("breached", mean_below(F.col("mean_pct"), threshold))
-    )
-    states = with_states(evaluations, ENDLESS, hold, ["elevator_id"])
-    changes = states.where(F.col("state") != F.col("previous_state"))
-    return changes.select("elevator_id", "tick", "previous_state", "state", "mean_pct")
+    return _state_changes(windows, _mean_pct(), 100.0, mean_below(F.col("rule_value"), threshold), hold)
+
+
+def error_changes(windows: DataFrame, threshold: int = MAX_ERRORS, hold: timedelta = HOLD) -> DataFrame:
+    """The error-rate rule on per-lift ``error_windows``: the ticks at which a state changes."""
+    return _state_changes(windows, F.col("error_count").cast("double"), 0.0, F.col("rule_value") > threshold, hold)
+
+
+def ticks_around(ticks: DataFrame, before: int, after: int) -> DataFrame:
+    """Each ``(elevator_id, tick)`` that lies up to so many ticks before or after one of the given ones."""
+    number = ENDLESS.number("tick")
+    near = ticks.select("elevator_id", F.explode(F.sequence(number - before, number + after)).alias("tick_no"))
+    return near.distinct().select("elevator_id", ENDLESS.time(F.col("tick_no")).alias("tick"))
 
 
 def window_totals(
@@ -226,25 +235,40 @@ def with_states(evaluations: DataFrame, ticks: Ticks, hold: timedelta, keys: Seq
     )
 
 
-def _weekday_counts(events: DataFrame, ticks: Ticks, zone: str) -> DataFrame:
+def _state_changes(windows: DataFrame, value: Column, if_empty: float, breached: Column, hold: timedelta) -> DataFrame:
+    # An empty window after each breached one lets a lift that falls silent return to ok.
+    itself = F.struct("tick", "rule_value")
+    after = F.struct(clock.shifted("tick", ENDLESS.every).alias("tick"), F.lit(None).cast("double").alias("rule_value"))
+    evaluations = (
+        windows.withColumn("rule_value", value)
+        .select("elevator_id", F.inline(F.when(breached, F.array(itself, after)).otherwise(F.array(itself))))
+        .groupBy("elevator_id", "tick")
+        .agg(F.coalesce(F.max("rule_value"), F.lit(if_empty)).alias("rule_value"))
+    )
+    states = with_states(evaluations.withColumn("breached", breached), ENDLESS, hold, ["elevator_id"])
+    changes = states.where(F.col("state") != F.col("previous_state"))
+    return changes.select("elevator_id", "tick", "previous_state", "state", "rule_value")
+
+
+def _weekday_counts(events: DataFrame, ticks: Ticks, zone: str, keys: Sequence[str]) -> DataFrame:
     """Per tick, ``trips_today`` and the counts ``week_0`` to ``week_4`` of the baseline days.
 
     An event is credited to one tick of every day that it matters to. Sums within that day carry it to the
     other ticks, so no event is ever paired with all the ticks that see it.
     """
     per_tick = (
-        _with_every_tick(_credits(events, ticks, zone), ticks)
-        .groupBy("tick_no")
+        _with_every_tick(_credits(events, ticks, zone, keys), ticks, keys)
+        .groupBy(*keys, "tick_no")
         .agg(*(F.sum(F.when(F.col("part") == part, F.col("trips")).otherwise(0)).alias(part) for part in _PARTS))
         .withColumn("tick", ticks.time(F.col("tick_no")))
         .withColumns({"utc_day": clock.utc_day("tick"), "local_day": clock.local_day("tick", zone)})
     )
-    so_far = Window.partitionBy("utc_day").orderBy("tick_no")
+    so_far = Window.partitionBy(*keys, "utc_day").orderBy("tick_no")
     all_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     _, today, *full_days, oldest = _PARTS
     counts = per_tick.withColumns(
         {
-            "trips_today": F.sum("trips_today").over(Window.partitionBy("local_day").orderBy("tick_no")),
+            "trips_today": F.sum("trips_today").over(Window.partitionBy(*keys, "local_day").orderBy("tick_no")),
             today: F.sum(today).over(so_far),
             **{part: F.sum(part).over(all_day) for part in full_days},
             oldest: F.sum(oldest).over(all_day) - F.sum(oldest).over(so_far) + F.col(oldest),
@@ -253,11 +277,11 @@ def _weekday_counts(events: DataFrame, ticks: Ticks, zone: str) -> DataFrame:
     return counts.where(_is_evaluated(ticks))
 
 
-def _credits(events: DataFrame, ticks: Ticks, zone: str) -> DataFrame:
+def _credits(events: DataFrame, ticks: Ticks, zone: str, keys: Sequence[str]) -> DataFrame:
     """``(tick_no, part, trips)`` for cells of time that are so short that no tick and no midnight cuts them."""
     edges = (ticks.every, clock.as_utc(ticks.start) - clock.EPOCH, 15 * clock.MINUTE)
     cell_length = math.gcd(*(edge // clock.MICROSECOND for edge in edges)) * clock.MICROSECOND
-    cells = events.groupBy(clock.period_start("ts", cell_length).alias("ts")).agg(F.count("*").alias("trips"))
+    cells = events.groupBy(*keys, clock.period_start("ts", cell_length).alias("ts")).agg(F.count("*").alias("trips"))
     weeks, then = F.col("weeks"), F.col("then")
     # Today's cells count from the next tick on, the oldest day's until the last tick that still sees them,
     # and those of the days between for the whole day, so from its first tick.
@@ -276,18 +300,24 @@ def _credits(events: DataFrame, ticks: Ticks, zone: str) -> DataFrame:
         .withColumn("then", F.timestamp_micros(F.unix_micros("ts") + weeks * (clock.WEEK // clock.MICROSECOND)))
         .withColumn("tick_no", tick_no)
         .withColumn("trips", F.when(day_of(ticks.time(F.col("tick_no"))) == day_of(then), F.col("trips")))
-        .select("tick_no", "part", "trips")
+        .select(*keys, "tick_no", "part", "trips")
     )
 
 
-def _fleet_rule(values: DataFrame, breached: Column, ticks: Ticks, hold: timedelta, severity: str) -> DataFrame:
-    states = with_states(values.withColumn("breached", breached), ticks, hold)
+def _fleet_rule(
+    values: DataFrame, breached: Column, ticks: Ticks, hold: timedelta, severity: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    states = with_states(values.withColumn("breached", breached), ticks, hold, keys)
     return states.drop("previous_state").withColumn("severity", F.lit(severity))
 
 
-def _with_every_tick(shares: DataFrame, ticks: Ticks) -> DataFrame:
+def _with_every_tick(shares: DataFrame, ticks: Ticks, keys: Sequence[str] = ()) -> DataFrame:
     every_tick = shares.sparkSession.range(ticks.count()).toDF("tick_no")
-    return shares.unionByName(every_tick, allowMissingColumns=True).fillna(0)
+    if keys:
+        numbers = F.sequence(F.lit(0), F.lit(ticks.count() - 1))
+        every_tick = shares.select(*keys).distinct().withColumn("tick_no", F.explode(numbers))
+    measures = [column for column in shares.columns if column not in keys]
+    return shares.unionByName(every_tick, allowMissingColumns=True).fillna(0, measures)
 
 
 def _is_evaluated(ticks: Ticks) -> Column:

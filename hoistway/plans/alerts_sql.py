@@ -11,7 +11,7 @@ NEXT_TICK = f"timezone('UTC', time_bucket(INTERVAL 10 MINUTES, {utc()}) + INTERV
 TICKS_WITHIN_HOUR = f"{NEXT_TICK} + unnest(range(6)) * INTERVAL 10 MINUTES"
 
 
-def _scores(condition: str) -> str:
+def scores(condition: str) -> str:
     return f"""
     WITH days AS (
         SELECT elevator_id, elevator_name, {DAY} AS day, count(*) AS trips
@@ -50,7 +50,7 @@ def _windows(figures: str, facts: str, hours: int) -> str:
     """
 
 
-TRIP_SCORES_ALL_DAYS = f"SELECT * EXCLUDE (is_sound) FROM ({_scores('true')})"
+TRIP_SCORES_ALL_DAYS = f"SELECT * EXCLUDE (is_sound) FROM ({scores('true')})"
 
 TRIP_ANOMALIES = f"{TRIP_SCORES_ALL_DAYS} WHERE is_sound"
 
@@ -59,7 +59,7 @@ SELECT elevator_name, day AS check_day, {NOW} AS triggered_at,
        if(abs(z_score) >= 2, 'KRITISCH', 'WARNUNG') AS severity, z_score, trips, expected_trips AS expected,
        printf('%s made %d trips on %s where %.1f were expected (z-score %+.2f)',
               elevator_name, trips, day::VARCHAR, expected_trips, z_score) AS message
-FROM ({_scores(f"ts < {NOW}")}) WHERE is_sound AND anomaly_status <> 'Normal'
+FROM ({scores(f"ts < {NOW}")}) WHERE is_sound AND anomaly_status <> 'Normal'
 """
 
 ANOMALY_ALERT_RUN = f"SELECT * FROM ({_ALERTS}) WHERE check_day >= DATE '2025-04-03'"
@@ -143,6 +143,9 @@ WITH gaps AS (
     SELECT elevator_id, ts AS last_seen, {NEXT_TICK} + INTERVAL 24 HOURS AS pending_at,
            lead({NEXT_TICK}, 1, {NOW} + INTERVAL 10 MINUTES) OVER (PARTITION BY elevator_id ORDER BY ts) AS heard_at
     FROM elevator_events WHERE ts < {NOW}
+    UNION ALL
+    SELECT elevator_id, NULL, TIMESTAMPTZ '2024-02-27 00:10:00+00', {NOW} + INTERVAL 10 MINUTES
+    FROM elevators ANTI JOIN (FROM elevator_events WHERE ts < {NOW}) USING (elevator_id)
 )
 SELECT elevator_id, last_seen, pending_at, nullif(pending_at + INTERVAL 10 MINUTES, heard_at) AS fired_at,
        if(heard_at <= {NOW}, heard_at, NULL) AS resolved_at

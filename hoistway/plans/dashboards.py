@@ -4,9 +4,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoistway.functions import clock
+from hoistway.functions import clock, labels
 from hoistway.operators import doors, faults, maintenance
-from hoistway.plans.defaults import AS_OF
+from hoistway.plans.defaults import AS_OF, LABEL_RULES
 from hoistway.sources.dataset import EVERYTHING, Dataset, Scope
 
 MAINTENANCE_SPAN = 30 * clock.DAY
@@ -23,10 +23,12 @@ def door_dashboard_tiles(
     return doors.tiles(data.selected_doors, data.lifts, as_of, start, end, total)
 
 
-def door_time_series(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def door_time_series(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, short_labels: bool = False
+) -> DataFrame:
     """Each lift's mean opening and closing time at every reading; a rising line is a door that wears."""
     data = Dataset(spark, data_dir, scope)
-    return doors.time_series(data.selected_doors, data.lifts)
+    return _labelled(doors.time_series(data.selected_doors, data.lifts), short_labels)
 
 
 def door_activity_hourly(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -120,15 +122,18 @@ def availability_series(spark: SparkSession, data_dir: str, scope: Scope = EVERY
     return maintenance.availability_series(data.availability, data.lifts)
 
 
-def maintenance_series(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def maintenance_series(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, short_labels: bool = False
+) -> DataFrame:
     """Motor starts, calls, distance and time budget, as one row per lift, hour and metric."""
     data = Dataset(spark, data_dir, scope)
-    return maintenance.series(data.hourly_stats, data.lifts)
+    return _labelled(maintenance.series(data.hourly_stats, data.lifts), short_labels)
 
 
 def maintenance_series_summary(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The legends of the maintenance charts: total, mean, minimum and newest value per lift and metric."""
-    return maintenance.series_summary(maintenance_series(spark, data_dir, scope))
+    data = Dataset(spark, data_dir, scope)
+    return maintenance.series_summary(data.hourly_stats, data.lifts)
 
 
 def drives_daily(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -145,6 +150,12 @@ def lift_daily_scorecard(spark: SparkSession, data_dir: str, scope: Scope = EVER
     )
 
 
+def _labelled(series: DataFrame, short_labels: bool) -> DataFrame:
+    """A series, with the ``short_label`` that a chart's legend shows for each lift if that is wanted."""
+    label = labels.short_label(series["elevator_name"], LABEL_RULES)
+    return series.withColumn("short_label", label) if short_labels else series
+
+
 def _tile_data(
     spark: SparkSession, data_dir: str, scope: Scope, as_of: datetime, span: timedelta, recent_start: datetime
 ) -> tuple[Dataset, datetime, datetime]:

@@ -1,14 +1,19 @@
-"""The fleet's standing settings. Jobs never read the clock, so any run can be repeated exactly."""
+"""The fleet's standing settings."""
 
 from datetime import UTC, datetime
 
 from hoistway.operators.rules import Ticks
 
 # The start of the fleet's records, and the instant that jobs take as "now" unless given an ``as_of``.
+# The command line gives them the current time instead.
 RECORDS_START = datetime(2024, 2, 26, tzinfo=UTC)
 AS_OF = datetime(2025, 4, 4, 21, tzinfo=UTC)
 ALL_TICKS = Ticks(RECORDS_START, AS_OF)
 
+# The end of the polls that have landed by then, and the two daily runs around it.
+LAST_POLL = datetime(2025, 4, 5, 1, tzinfo=UTC)
+DAILY_RUNS = (datetime(2025, 4, 4, 7, tzinfo=UTC), datetime(2025, 4, 5, 7, tzinfo=UTC))
+
 # Rules on lift names; the first whose text a name contains applies.
 LABEL_RULES = (("Expresslift", "Express"), ("Lastenlift", "Cargo"), ("Foyer", "Lobby"))
 METADATA_RULES = (

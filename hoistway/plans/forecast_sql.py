@@ -1,6 +1,6 @@
 """The forecast's features and its baseline in DuckDB SQL."""
 
-from hoistway.plans.shared_sql import DAY, KNOWN_WEATHER, NOW, six_decimals
+from hoistway.plans.shared_sql import DAILY_TRIPS, DAY, KNOWN_WEATHER, NOW, six_decimals
 
 _SERIES = f"""
 SELECT * FROM (
@@ -60,3 +60,14 @@ SELECT elevator_id, days[-1] AS day, step, lag_7, lag_14, mean AS rolling_7_mean
        history[-1] AS yhat, greatest(history[-1] - spread, 0) AS yhat_lower, history[-1] + spread AS yhat_upper
 FROM steps WHERE step > 0
 """
+
+SCORE_STORED_FORECASTS = f"""
+SELECT model, (day - forecast_date)::INT AS lead_days, count(*) AS scored_rows,
+       count(DISTINCT elevator_name) AS lift_count,
+       avg(abs(trips - greatest(yhat, 0))) AS mae, sqrt(avg((trips - greatest(yhat, 0)) ** 2)) AS rmse,
+       100 * avg(abs(trips - greatest(yhat, 0)) / trips) AS mape,
+       100 * avg((trips BETWEEN greatest(yhat_lower, 0) AND greatest(yhat_upper, 0))::INT) AS coverage
+FROM (SELECT *, {DAY} AS day FROM elevator_forecast) JOIN ({DAILY_TRIPS}) USING (elevator_name, day)
+WHERE day < DATE '2025-04-04' AND day >= forecast_date
+GROUP BY ALL
+"""

@@ -5,7 +5,8 @@ polls, or only those fetched ``since`` a given time.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
@@ -30,6 +31,10 @@ log = logging.getLogger(__name__)
 FEED_TABLES = {"availability": tables.AVAILABILITY, "faults": tables.FAULTS, "doors": tables.DOOR_STATS}
 STATISTICS_FEEDS = {"counts": tables.COUNT_MEASURES, "durations": tables.DURATION_MEASURES}
 
+# Called once a batch is stored, with the rows that it offered to each table. Those that were there already are
+# among them, so a batch that is repeated after a stop tells its follower the same.
+Follower = Callable[[dict[Table, DataFrame]], None]
+
 
 def load_availability_polls(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, since: datetime | None = None
@@ -43,7 +48,7 @@ def load_fault_polls(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, since: datetime | None = None
 ) -> DataFrame:
     """Store each controller message of the fault polls once, and return those that were new."""
-    return _load_feed(Store(spark, store_dir, data_dir), "faults", since).drop("poll_id")
+    return _load_feed(Store(spark, store_dir, data_dir), "faults", since).drop(*tables.FAULTS.lineage)
 
 
 def load_door_polls(
@@ -58,7 +63,7 @@ def load_door_polls(
     Of several floors in one period only the first is kept, unless ``per_floor`` makes the floor part of the key.
     """
     further_key = ["floor_no"] if per_floor else []
-    return _load_feed(Store(spark, store_dir, data_dir), "doors", since, *further_key).drop("poll_id")
+    return _load_feed(Store(spark, store_dir, data_dir), "doors", since, *further_key).drop(*tables.DOOR_STATS.lineage)
 
 
 def load_count_polls(
@@ -90,12 +95,12 @@ def replay_dead_letters(
     """Retry the open dead letters against today's registry, store the resolved ones as events, return the queue."""
     store = Store(spark, store_dir, data_dir)
     open_letters = store.read(DEAD_LETTERS).where(F.col("resolved_at").isNull())
-    retried = stage(dead_letters.retry(open_letters, store.read(LIFTS), as_of))
-    resolved = retried.where(F.col("resolved_at").isNotNull()).withColumnRenamed("attempted_at", "fetched_at")
-    # Events first: after a stop in between, the letters are still open and the next replay finishes the work.
-    store.insert_absent(EVENTS, floor_feed.to_events(resolved))
-    store.upsert(DEAD_LETTERS, retried)
-    log.info("%d dead letters are still open", retried.where(F.col("resolved_at").isNull()).count())
+    with staged(dead_letters.retry(open_letters, store.read(LIFTS), as_of)) as retried:
+        resolved = retried.where(F.col("resolved_at").isNotNull()).withColumnRenamed("attempted_at", "fetched_at")
+        # Events first: after a stop in between, the letters are still open and the next replay finishes the work.
+        store.insert_absent(EVENTS, floor_feed.to_events(resolved))
+        store.upsert(DEAD_LETTERS, retried)
+        log.info("%d dead letters are still open", retried.where(F.col("resolved_at").isNull()).count())
     return dead_letters.with_payload_fields(store.read(DEAD_LETTERS)).select(
         "poll_id", "list_index", "attempted_at", "elevator_name", "floor_no", "retry_count", "resolved_at"
     )
@@ -106,7 +111,7 @@ def dead_letter_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters.backlog(Dataset(spark, data_dir).read(DEAD_LETTERS))
 
 
-def store_floor_polls(store: Store, polls: DataFrame) -> None:
+def store_floor_polls(store: Store, polls: DataFrame, service: str, then: Follower | None = None) -> None:
     """Store floor polls as events, unknown lifts as dead letters and impossible floors as rejected readings."""
     with store.incoming(EVENTS, floor_feed.classify(floor_feed.decode(polls), store.read(LIFTS))) as records:
         accepted, unknown, impossible = (
@@ -115,24 +120,37 @@ def store_floor_polls(store: Store, polls: DataFrame) -> None:
         )
         in_parallel(
             store.spark,
-            lambda: _store_floor_events(store, floor_feed.to_events(accepted)),
+            lambda: _store_floor_events(store, floor_feed.to_events(accepted).withColumn("service", F.lit(service))),
             lambda: _set_aside(store, DEAD_LETTERS, dead_letters.from_records(unknown)),
             lambda: _set_aside(store, tables.REJECTED_FLOORS, impossible),
         )
+        if then:
+            then({EVENTS: accepted.withColumnRenamed("fetched_at", "ts")})
 
 
-def store_controller_polls(store: Store, polls: DataFrame) -> None:
-    """Route polls of all five controller feeds into their tables. No table's write depends on another's."""
-    with staged(controller_feeds.attach_lifts(polls, store.read(LIFTS)), partition_by="feed") as known:
+def store_controller_polls(
+    store: Store,
+    polls: DataFrame,
+    service: str,
+    feeds: Collection[str] = tuple(controller_feeds.FEEDS),
+    then: Follower | None = None,
+) -> None:
+    """Route polls of the controller ``feeds`` into their tables. No table's write depends on another's."""
+    known, offered = controller_feeds.attach_lifts(polls, store.read(LIFTS)), {}
+    with ExitStack() as cleanup:
 
         def store_feed(feed: str) -> None:
-            store.insert_absent(FEED_TABLES[feed], controller_feeds.first_records(known, feed))
+            table = FEED_TABLES[feed]
+            records = controller_feeds.first_records(known, feed).withColumn("service", F.lit(service))
+            offered[table] = cleanup.enter_context(store.incoming(table, table.conform(records)))
+            store.append(table, store.absent(table, offered[table]))
 
-        in_parallel(
-            store.spark,
-            *(partial(store_feed, feed) for feed in FEED_TABLES),
-            lambda: _fill_statistics(store, _statistics_rows(known, list(STATISTICS_FEEDS))),
-        )
+        writes = [partial(store_feed, feed) for feed in feeds if feed in FEED_TABLES]
+        if statistics := [feed for feed in feeds if feed in STATISTICS_FEEDS]:
+            writes.append(lambda: _fill_statistics(store, _statistics_rows(known, statistics, service)))
+        in_parallel(store.spark, *writes)
+        if then:
+            then(offered)
 
 
 def store_weather_polls(store: Store, polls: DataFrame) -> None:
@@ -165,11 +183,14 @@ def _load_statistics(store: Store, feed: str, since: datetime | None) -> DataFra
     return added.select("elevator_id", "ts", f"{feed}.*")
 
 
-def _statistics_rows(polls_with_lifts: DataFrame, feeds: Sequence[str]) -> DataFrame:
+def _statistics_rows(polls_with_lifts: DataFrame, feeds: Sequence[str], service: str | None = None) -> DataFrame:
     """The first records of ``feeds`` in the shape of the statistics table; other feeds' structs are null."""
     per_feed = (
         controller_feeds.first_records(polls_with_lifts, feed).select(
-            *HOURLY_STATS.key, F.struct(*STATISTICS_FEEDS[feed]).alias(feed), F.col("poll_id").alias(f"{feed}_poll_id")
+            *HOURLY_STATS.key,
+            F.struct(*STATISTICS_FEEDS[feed]).alias(feed),
+            F.col("poll_id").alias(f"{feed}_poll_id"),
+            F.lit(service).alias(f"{feed}_service"),
         )
         for feed in feeds
     )
@@ -182,32 +203,27 @@ def _fill_statistics(store: Store, rows: DataFrame) -> None:
     update = {
         column: F.when(old(feed).isNull(), new(column)).otherwise(old(column))
         for feed in STATISTICS_FEEDS
-        for column in (feed, f"{feed}_poll_id")
+        for column in (feed, f"{feed}_poll_id", f"{feed}_service")
     }
-    store.upsert(HOURLY_STATS, rows, update)
+    store.revise(HOURLY_STATS, rows, update)
 
 
 def _store_floor_events(store: Store, events: DataFrame) -> None:
     """Append new events. A poll that lands after a higher one of the same instant takes that one's place.
 
-    That is rare, and the only case in which stored chunks are rewritten. Events from other sources and
-    events that have been corrected since are never replaced.
+    Events from other sources or services, and events that have been corrected since, are never replaced.
     """
-    outranks = (new("poll_id") < old("poll_id")) & (old("quality_flag") == new("quality_flag"))
-    with store.incoming(EVENTS, EVENTS.conform(events)) as batch:
-        stored = store.read_around(EVENTS, batch)
-        overtaking = batch.alias("new").join(stored.alias("old"), list(EVENTS.key)).where(outranks)
-        if overtaking.isEmpty():
-            store.append(EVENTS, keyed.absent(batch, stored, EVENTS.key))
-        else:
-            store.upsert(EVENTS, batch, when=outranks)
+    is_own = (old("service") == new("service")) & (old("quality_flag") == new("quality_flag"))
+    if store.era(EVENTS).number:
+        events = keyed.absent(events, store.read_expired(EVENTS, store.chunks_of(EVENTS, events)), EVENTS.key)
+    store.revise(EVENTS, events, when=is_own & (new("poll_id") < old("poll_id")))
 
 
 def _keep_newest(store: Store, table: Table, forecasts: DataFrame, measures: Sequence[str]) -> None:
     """Let the newest poll set ``measures``, also against polls that earlier runs have stored."""
     newest = keyed.last_per_key(forecasts, table.key, ["fetched_at", "poll_id", "list_index"])
     is_newer = F.struct(new("fetched_at"), new("poll_id")) > F.struct(old("fetched_at"), old("poll_id"))
-    store.upsert(table, newest, keyed.replacing([*measures, *table.lineage]), when=is_newer)
+    store.revise(table, newest, keyed.replacing([*measures, *table.lineage]), when=is_newer)
 
 
 def _set_aside(store: Store, table: Table, records: DataFrame) -> None:

@@ -133,7 +133,7 @@ _DURATION_MEASURES = _fields(
 
 LOAD_DURATION_POLLS = _statistics("durations", _DURATION_MEASURES)
 
-INGEST_WEATHER_POLLS = f"""
+DAYS_WITH_WINNING_POLL = f"""
 WITH items AS (
     SELECT *, unnest(json_extract(entry, '$.days[*]')) AS item,
            generate_subscripts(json_extract(entry, '$.days[*]'), 1) AS place
@@ -146,12 +146,14 @@ WITH items AS (
 ), winners AS (
     SELECT station_id, ts, low / 10 AS temperature_min, high / 10 AS temperature_max, mean AS temperature_avg,
            rain / 10 AS precipitation, {_fields("item", "DOUBLE", wind_speed="windSpeed")},
-           {_fields("item", "INT", sunshine_min="sunshine", icon="icon")}
+           {_fields("item", "INT", sunshine_min="sunshine", icon="icon")}, poll_id
     FROM days WHERE ts IS NOT NULL AND coalesce(mean BETWEEN -50 AND 60, true)
     QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY fetched_at DESC, poll_id DESC, place DESC) = 1
 )
-SELECT w.*, if(s.ts IS NULL, 'dwd_daily', s.weather_source) AS weather_source
+SELECT w.* EXCLUDE (poll_id), if(s.ts IS NULL, 'dwd_daily', s.weather_source) AS weather_source, poll_id
 FROM winners w LEFT JOIN weather_observations s ON s.station_id = w.station_id AND s.ts = w.ts
 UNION ALL
-SELECT * FROM weather_observations ANTI JOIN winners USING (station_id, ts)
+SELECT *, NULL FROM weather_observations ANTI JOIN winners USING (station_id, ts)
 """
+
+INGEST_WEATHER_POLLS = f"SELECT * EXCLUDE (poll_id) FROM ({DAYS_WITH_WINNING_POLL})"

@@ -57,7 +57,7 @@ UNION ALL
 SELECT listed, 'inserted', NULL,
        (SELECT coalesce(max(elevator_id), 0) FROM elevators) + row_number() OVER (ORDER BY listed), NULL, 10, 0
 FROM (
-    SELECT file_name[:-5] AS listed FROM import_files WHERE file_name LIKE '%.csv'
+    SELECT file_name[:-5] AS listed FROM import_files WHERE file_name LIKE '%.csv' AND NOT contains(file_name, '?')
     EXCEPT SELECT elevator_name FROM elevators WHERE NOT contains(elevator_name, '?')
 )
 """

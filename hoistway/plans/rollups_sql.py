@@ -3,11 +3,11 @@
 from hoistway.plans.shared_sql import WINNING_CORRECTIONS, truncated
 
 
-def rollup(unit: str, condition: str = "true") -> str:
-    """The rollup by hour or day of the events that meet ``condition``."""
+def rollup(unit: str, condition: str = "true", further: str = "") -> str:
+    """The rollup by hour or day of the events that meet ``condition``, with any ``further`` aggregates."""
     return f"""
     SELECT elevator_id, {truncated(unit)} AS bucket, avg(floor_no) AS avg_floor, min(floor_no) AS min_floor,
-           max(floor_no) AS max_floor, count(*) AS trip_count
+           max(floor_no) AS max_floor, count(*) AS trip_count, {further}
     FROM elevator_events WHERE {condition} GROUP BY ALL
     """
 

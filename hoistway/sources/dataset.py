@@ -49,6 +49,13 @@ class Scope:
     def select_lifts(self, lifts: DataFrame) -> DataFrame:
         return lifts if self.lifts is None else lifts.where(F.col("elevator_name").isin(*self.lifts))
 
+    def select_facts(self, facts: DataFrame, lifts: DataFrame) -> DataFrame:
+        """The rows of the selected lifts. There is at most one id for each name, and a list of ids reaches the scan."""
+        if self.lifts is None:
+            return facts
+        ids = [row.elevator_id for row in self.select_lifts(lifts).select("elevator_id").collect()]
+        return facts.where(F.col("elevator_id").isin(ids))
+
 
 EVERYTHING = Scope()
 
@@ -66,7 +73,7 @@ class Dataset:
         if "elevator_name" in table.columns:
             return self.scope.select_lifts(rows)
         if self.scope.lifts is not None and "elevator_id" in table.columns:
-            return rows.join(self.lifts, "elevator_id", "left_semi")
+            return self.scope.select_facts(rows, self.lifts)
         return rows
 
     @property

@@ -47,11 +47,11 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``stage``, for rows that are needed only within the block."""
     folder = WorkFolder(rows.sparkSession, "stage")
     try:
-        yield _write_and_read(rows, folder.path, partition_by)
+        yield _write_and_read(rows, folder.path)
     finally:
         folder.remove()
 
@@ -85,8 +85,8 @@ def measure(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=partition_by)
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

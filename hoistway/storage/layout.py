@@ -4,15 +4,20 @@
 
 * ``chunk=<first day>/`` holds the rows of one time chunk, and ``version=<n>/`` one version of a registry;
 * ``_COMPLETE`` says that the table's first write has finished;
-* ``_KEPT_FROM_<day>`` says that the chunks before that day have expired;
+* ``_KEPT_FROM_<day>.<era>`` says that the chunks before that day have expired. Rows that come for such a chunk
+  afterwards lie in ``chunk=<first day>.<era>/``, and are part of the table until retention starts the next era;
+* ``_REVISED`` in a chunk says that some of its rows replace others, until the chunk is next rewritten;
 * ``_rewrite-<id>/`` holds the new content of chunks while they are being replaced.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime, time
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hoistway.operators import keyed
 from hoistway.storage import folders
 from hoistway.storage.tables import Table
 
@@ -22,12 +27,30 @@ COMPLETE = "_COMPLETE"
 KEPT_FROM = "_KEPT_FROM_"
 REWRITE = "_rewrite"
 APPLIED = "_APPLIED"
+REVISED = "_REVISED"
+REVISION = "revision"
 
 
 class MissingTable(FileNotFoundError):
     """A folder lacks a table that a report or job needs."""
 
 
+class Era(NamedTuple):
+    """The time since retention last dropped rows of a table. ``number`` counts how often it has done so."""
+
+    number: int
+    kept_from: date
+
+    def folder(self, chunk: date) -> str:
+        return f"{CHUNK}={chunk}" + (f".{self.number}" if chunk < self.kept_from else "")
+
+    def partition(self, chunk: Column) -> Column:
+        """The value that makes Spark write a row to the ``folder`` of its chunk."""
+        if not self.number:
+            return chunk
+        return F.concat(chunk.cast("string"), F.when(chunk < self.kept_from, f".{self.number}").otherwise(""))
+
+
 def is_stored(spark: SparkSession, folder: str, table: Table) -> bool:
     """Whether the store has written the table in ``folder``, as opposed to a snapshot or nothing."""
     return folders.exists(spark, f"{table.path(folder)}/{COMPLETE}")
@@ -38,14 +61,30 @@ def is_snapshot(spark: SparkSession, folder: str, table: Table) -> bool:
     return folders.is_file(spark, table.path(folder)) or bool(folders.find(spark, f"{table.path(folder)}/*.parquet"))
 
 
-def kept_from(spark: SparkSession, folder: str, table: Table) -> date:
-    """The first day that retention has not expired."""
-    return max(_days_after(spark, f"{table.path(folder)}/{KEPT_FROM}"), default=date.min)
+def era(spark: SparkSession, folder: str, table: Table) -> Era:
+    markers = folders.find(spark, f"{table.path(folder)}/{KEPT_FROM}*")
+    return Era(len(markers), max((day_after(KEPT_FROM, marker) for marker in markers), default=date.min))
+
 
+def day_after(prefix: str, path: str) -> date:
+    return date.fromisoformat(path.rpartition(prefix)[2][:10])
 
-def chunks(spark: SparkSession, folder: str, table: Table) -> list[date]:
-    """The first days of a stored table's chunks, expired ones included."""
-    return sorted(_days_after(spark, f"{table.path(folder)}/{CHUNK}="))
+
+def chunk_folders(spark: SparkSession, path: str) -> dict[str, date]:
+    """The name and first day of every chunk folder in ``path``, expired ones included."""
+    return {found.rpartition("/")[2]: day_after("=", found) for found in folders.find(spark, f"{path}/{CHUNK}=*")}
+
+
+def chunks(spark: SparkSession, folder: str, table: Table) -> dict[date, str]:
+    """The first day and the path of each chunk of a stored table. A stopped rewrite is read as if it had finished."""
+    current = era(spark, folder, table)
+    paths = {
+        day: f"{parent}/{name}"
+        for parent in (table.path(folder), *unfinished_rewrites(spark, folder, table))
+        for name, day in chunk_folders(spark, parent).items()
+        if name == current.folder(day)
+    }
+    return dict(sorted(paths.items()))
 
 
 def versions(spark: SparkSession, folder: str, table: Table) -> list[str]:
@@ -82,26 +121,38 @@ def read(
     else:
         first = table.chunk_of(start) if start else date.min
         last = table.chunk_of(end) if end else date.max
-        wanted = [chunk for chunk in chunks(spark, folder, table) if first <= chunk <= last]
-        rows = _read_stored_chunks(spark, folder, table, wanted)
+        rows = _read_stored(spark, folder, table, lambda chunk: first <= chunk <= last).drop(REVISION)
     return rows.where(table.during(start, end)) if table.time and (start or end) else rows
 
 
 def read_chunks(spark: SparkSession, folder: str, table: Table, wanted: Collection[date]) -> DataFrame:
     """All rows of the chunks that start on the ``wanted`` days."""
     if is_stored(spark, folder, table) or not wanted:
-        return _read_stored_chunks(spark, folder, table, set(wanted) & set(chunks(spark, folder, table)))
+        return read_revisions(spark, folder, table, wanted).drop(REVISION)
     # A snapshot has no chunk folders, but a plain time range still lets Parquet skip row groups.
     edges = (min(wanted), table.chunk_of(max(wanted), later=1))
     start, end = (datetime.combine(day, time.min) if date.min < day < date.max else None for day in edges)
     return read(spark, folder, table, start, end).where(table.in_chunks(wanted))
 
 
-def _read_stored_chunks(spark: SparkSession, folder: str, table: Table, present: Collection[date]) -> DataFrame:
-    horizon = kept_from(spark, folder, table)
-    paths = [f"{table.path(folder)}/{CHUNK}={chunk}" for chunk in sorted(present) if chunk >= horizon]
-    return read_paths(spark, table, paths)
+def read_revisions(spark: SparkSession, folder: str, table: Table, wanted: Collection[date]) -> DataFrame:
+    """The current rows of some stored chunks, each with the number of times it was revised as ``REVISION``."""
+    return _read_stored(spark, folder, table, set(wanted).__contains__)
+
+
+def revised_chunks(spark: SparkSession, folder: str, table: Table) -> set[str]:
+    """The paths of the chunks that hold revisions, as ``chunks`` gives them."""
+    markers = folders.find(spark, f"{table.path(folder)}/{CHUNK}=*/{REVISED}")
+    return {f"{table.path(folder)}/{marker.split('/')[-2]}" for marker in markers}
 
 
-def _days_after(spark: SparkSession, prefix: str) -> list[date]:
-    return [date.fromisoformat(path[-10:]) for path in folders.find(spark, f"{prefix}????-??-??")]
+def _read_stored(spark: SparkSession, folder: str, table: Table, is_wanted: Callable[[date], bool]) -> DataFrame:
+    paths = {path for chunk, path in chunks(spark, folder, table).items() if is_wanted(chunk)}
+    revised = paths & revised_chunks(spark, folder, table)
+    plain = read_paths(spark, table, sorted(paths - revised)).withColumn(REVISION, F.lit(0))
+    if not revised:
+        return plain
+    rows = spark.read.schema(f"{table.schema}, {REVISION} int").parquet(*sorted(revised))
+    revisions = rows.where(F.col(REVISION) > 0)
+    unrevised = rows.join(revisions.select(*table.key), list(table.key), "left_anti").withColumn(REVISION, F.lit(0))
+    return plain.unionByName(unrevised).unionByName(keyed.last_per_key(revisions, table.key, [REVISION]))

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from hoistway.operators import keyed
 from hoistway.session import in_parallel
 from hoistway.storage import folders, layout
-from hoistway.storage.layout import CHUNK
+from hoistway.storage.layout import CHUNK, REVISION
 from hoistway.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
-_SMALL_TABLE_BYTES = 16 * 2**20
 _SMALL_FILE_BYTES = 4 * 2**20
 
 # Reading times hardly repeat, so a dictionary of them would only slow the write.
@@ -66,19 +65,28 @@ class Store:
 
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with ``rows``: those of their chunks and their span of time."""
-        micros = F.unix_micros(table.instant())
-        chunks, *span = rows.agg(F.collect_set(table.chunk()), F.min(micros), F.max(micros)).first()
-        in_span = table.instant().between(*(F.timestamp_micros(F.lit(edge or 0)) for edge in span))
+        chunks, in_span = _extent(table, rows)
         return self.read_chunks(table, chunks).where(in_span)
 
+    def era(self, table: Table) -> layout.Era:
+        return layout.era(self.spark, self._home(table) or self.root, table)
+
     def chunk_sizes(self, table: Table) -> DataFrame:
-        """``(chunk, row_count)`` of the unexpired chunks. For a stored table only file footers are read."""
-        if self.holds(table):
-            rows = self.spark.read.schema(f"{table.schema}, {CHUNK} date").parquet(table.path(self.root))
-            rows = self._unexpired(table, rows, F.col(CHUNK))
-        else:
-            rows = self.read(table).withColumn(CHUNK, table.chunk())
-        return rows.groupBy(CHUNK).agg(F.count("*").alias("row_count"))
+        """``(chunk, row_count)`` of a stored table. Of a chunk without revisions only file footers are read."""
+        paths, revised = layout.chunks(self.spark, self.root, table), layout.revised_chunks(self.spark, self.root, table)
+        rows = self.read_chunks(table, [day for day in paths if paths[day] in revised]).select(table.chunk().alias(CHUNK))
+        sizes = rows.groupBy(CHUNK).agg(F.count("*").alias("row_count"))
+        if not (plain := set(paths.values()) - revised):
+            return sizes
+        files = layout.read_paths(self.spark, table, plain).groupBy(F.col("_metadata.file_path").alias("path")).count()
+        return sizes.union(files.groupBy(_chunk_of_file()).agg(F.sum("count")))
+
+    def chunk_digests(self, table: Table) -> dict[date, int]:
+        """For each chunk of a stored table, a number that any write to it changes. No file is opened."""
+        paths = list(layout.chunks(self.spark, self.root, table).values())
+        files = self.spark.read.format("binaryFile").load(paths)
+        name = F.substring_index("path", "/", -1)
+        return dict(files.groupBy(_chunk_of_file()).agg(F.bit_xor(F.xxhash64(name))).collect())
 
     def next_id(self, table: Table) -> int:
         """One above every id that a versioned table ever held, so no new row inherits a deleted row's facts."""
@@ -88,19 +96,11 @@ class Store:
         return (layout.read_paths(self.spark, table, set(paths)).agg(F.max(*table.key)).first()[0] or 0) + 1
 
     def create(self, table: Table) -> None:
-        """Make the table ready for writes. If it is not in the store, it is copied from the snapshot or empty.
-
-        A snapshot is copied split by split, without a shuffle, unless it is so small that one task would
-        have to write all of its chunks.
-        """
+        """Make the table ready for writes. If it is not in the store, it is copied from the snapshot or empty."""
         if self.holds(table):
             self.recover(table)
-            return
-        _, size = folders.measure(self.spark, table.path(self.snapshot)) if self._in_snapshot(table) else (0, 0)
-        rows = self.read(table)
-        if table.writes_span_chunks and size < _SMALL_TABLE_BYTES:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, table.chunk())
-        self._write(table, rows, "overwrite", gather=False)
+        else:
+            self._write(table, self.read(table), "overwrite")
 
     def recover(self, table: Table) -> None:
         """Finish a ``rewrite`` that was stopped. Only the table's writer may do this, and its writes do."""
@@ -143,14 +143,22 @@ class Store:
             stage_batch = partial(cleanup.enter_context, folders.staged(rows))
             yield in_parallel(self.spark, stage_batch, partial(self.create, table))[0]
 
-    def absent(self, table: Table, rows: DataFrame, among: Column | None = None) -> DataFrame:
+    def absent(
+        self, table: Table, rows: DataFrame, among: Column | None = None, within: DataFrame | None = None
+    ) -> DataFrame:
         """The rows whose key no stored row has, or none ``among`` those that meet a condition.
 
-        ``rows`` are read more than once, so they should be staged.
+        Expired rows count as long as their files are there, so that loading old input again does not revive them.
+        ``rows`` are read for their span of time first, unless they lie ``within`` that of cheaper rows.
         """
-        stored = self.read_around(table, rows)
-        rivals = stored if among is None else stored.where(among)
-        return keyed.absent(self._unexpired(table, rows, table.chunk()), rivals, table.key)
+        chunks, in_span = _extent(table, rows if within is None else within)
+        stored = self.read_chunks(table, chunks).unionByName(self.read_expired(table, chunks)).where(in_span)
+        return keyed.absent(rows, stored if among is None else stored.where(among), table.key)
+
+    def read_expired(self, table: Table, chunks: Collection[date]) -> DataFrame:
+        """The rows that retention took out of these chunks and whose files have not been deleted yet."""
+        names = [name for name, day in self._expired_folders(table).items() if day in chunks]
+        return layout.read_paths(self.spark, table, [f"{table.path(self.root)}/{name}" for name in names])
 
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. ``rows`` must not repeat a key."""
@@ -168,55 +176,105 @@ class Store:
         return added
 
     def upsert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        update: Mapping[str, Column] | None = None,
-        when: Column | None = None,
-    ) -> list[date]:
-        """Merge ``rows`` into the table by its key, as ``keyed.upsert`` describes; return the chunks they fell in."""
-        if not self.has(table):
-            self.overwrite(table, rows)
-            return layout.chunks(self.spark, self.root, table)
-        with self.incoming(table, table.conform(rows)) as batch:
-            chunks = self.chunks_of(table, batch)
-            self.rewrite(table, chunks, lambda stored: keyed.upsert(stored, batch, table.key, update, when))
-        return chunks
+        self, table: Table, rows: DataFrame, update: Mapping[str, Column] | None = None, when: Column | None = None
+    ) -> None:
+        """Merge ``rows`` into the table by its key, as ``keyed.upsert`` describes.
+
+        Only chunks in which a stored row changes are rewritten. New rows of other chunks are appended.
+        """
+
+        def write(changes: DataFrame, altered: set[date], extended: set[date]) -> None:
+            replacing = changes.drop(REVISION).where(table.in_chunks(altered))
+            self.rewrite(table, altered, lambda stored: keyed.upsert(stored, replacing, table.key))
+            if extended - altered:
+                self._write(table, changes.where(~table.in_chunks(altered)), "append")
+
+        self._merge(table, rows, update, when, write)
+
+    def revise(
+        self, table: Table, rows: DataFrame, update: Mapping[str, Column] | None = None, when: Column | None = None
+    ) -> None:
+        """Like ``upsert``, for frequent small batches: it writes the rows that change and no others.
+
+        A changed row is appended with a higher revision number, and reads take each key's highest. The next
+        rewrite or ``compact`` of the chunk leaves only that one.
+        """
+
+        def write(changes: DataFrame, altered: set[date], _: set[date]) -> None:
+            paths = layout.chunks(self.spark, self.root, table)
+            for chunk in altered:
+                folders.touch(self.spark, f"{paths[chunk]}/{layout.REVISED}")
+            self._write(table, changes, "append", further=[REVISION])
+
+        self._merge(table, rows, update, when, write)
 
     def compact(self, table: Table, max_files: int) -> list[date]:
-        """Rewrite the chunks that appends have left with over ``max_files`` small files, and return them."""
+        """Rewrite the chunks that hold revisions or over ``max_files`` small files, and return them."""
 
-        def is_fragmented(chunk: date) -> bool:
-            files, size = folders.measure(self.spark, f"{table.path(self.root)}/{CHUNK}={chunk}")
+        def is_fragmented(path: str) -> bool:
+            files, size = folders.measure(self.spark, path)
             return files > max(max_files, size // _SMALL_FILE_BYTES)
 
-        horizon = layout.kept_from(self.spark, self.root, table)
-        chunks = [day for day in layout.chunks(self.spark, self.root, table) if day >= horizon and is_fragmented(day)]
+        paths, revised = layout.chunks(self.spark, self.root, table), layout.revised_chunks(self.spark, self.root, table)
+        chunks = [day for day, path in paths.items() if path in revised or is_fragmented(path)]
         self.rewrite(table, chunks, lambda rows: rows)
         return chunks
 
     def expire(self, table: Table, keep_from: date) -> list[str]:
         """Take the chunks before ``keep_from`` out of the table, and return the folders left to reclaim.
 
-        No read or write sees them again. Their files are deleted only in a store that this run made for
-        itself; under a root that the caller named, freeing the space is left to the caller.
+        No read sees their rows again, but rows that come for them later are kept until the next call. Files are
+        deleted only in a store that this run made for itself; under a root that the caller named, freeing the
+        space is left to the caller.
         """
         path = table.path(self.root)
-        folders.touch(self.spark, f"{path}/{layout.KEPT_FROM}{keep_from}")
-        expired = [f"{CHUNK}={day}" for day in layout.chunks(self.spark, self.root, table) if day < keep_from]
+        if any(day < keep_from for day in layout.chunks(self.spark, self.root, table)):
+            folders.touch(self.spark, f"{path}/{layout.KEPT_FROM}{keep_from}.{self.era(table).number + 1}")
+        expired = sorted(self._expired_folders(table))
         if self._work_folder is None:
             return [f"{path}/{name}" for name in expired]
         for name in expired:
             self._work_folder.remove(path.rpartition("/")[2], name)
         return []
 
+    def _merge(
+        self,
+        table: Table,
+        rows: DataFrame,
+        update: Mapping[str, Column] | None,
+        when: Column | None,
+        write: Callable[[DataFrame, set[date], set[date]], None],
+    ) -> None:
+        """Hand ``write`` the rows that change, the chunks with altered rows, and those with new rows."""
+        rows = table.conform(rows)
+        if not self.holds(table):
+            merged = keyed.upsert(self.read(table), rows, table.key, update, when) if self.has(table) else rows
+            self.overwrite(table, merged)
+            return
+        with self.incoming(table, rows) as batch:
+            chunks, in_span = _extent(table, batch)
+            stored = layout.read_revisions(self.spark, self.root, table, chunks).where(in_span)
+            changes = keyed.changes(stored, batch, table.key, update, when).withColumn(REVISION, F.col(REVISION) + 1)
+            with folders.staged(changes) as changes:
+                kinds = changes.select(table.chunk(), F.isnull(REVISION)).distinct().collect()
+                if kinds:
+                    write(changes, *({day for day, is_new in kinds if is_new == wanted} for wanted in (False, True)))
+
     def _apply_rewrite(self, table: Table, staged: str) -> None:
         chunks = folders.find(self.spark, f"{staged}/{CHUNK}=*")
         self._write(table, layout.read_paths(self.spark, table, chunks), "overwrite", gather=False)
         folders.touch(self.spark, f"{staged}/{layout.APPLIED}")
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, gather: bool = True, path: str | None = None) -> None:
-        path, rows = path or table.path(self.root), table.conform(rows)
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        mode: str,
+        gather: bool = True,
+        path: str | None = None,
+        further: Collection[str] = (),
+    ) -> None:
+        path, rows = path or table.path(self.root), table.conform(rows, *further)
         if layout.is_snapshot(self.spark, self.root, table):
             raise ValueError(f"{path} is a snapshot and cannot be written to; give the store its own folder")
         if table.versioned:
@@ -225,17 +283,20 @@ class Store:
             rows.write.parquet(version)
             folders.touch(self.spark, f"{version}/{layout.COMPLETE}")
         else:
-            chunked = self._unexpired(table, rows.withColumn(CHUNK, table.chunk()), F.col(CHUNK))
+            chunked = rows.withColumn(CHUNK, layout.era(self.spark, self.root, table).partition(table.chunk()))
             if gather and table.writes_span_chunks:
                 # Rebalancing splits a large chunk over many tasks and packs small ones together.
                 chunked = chunked.hint("rebalance", CHUNK)
-            chunked.write.options(**_WRITE_OPTIONS).parquet(path, mode=mode, partitionBy=CHUNK)
+            # In key order, the statistics of a file let a read for one lift skip most of it.
+            ordered = chunked.sortWithinPartitions(CHUNK, *table.key)
+            ordered.write.options(**_WRITE_OPTIONS).parquet(path, mode=mode, partitionBy=CHUNK)
         folders.touch(self.spark, f"{path}/{layout.COMPLETE}")
         log.info("Wrote %s", path)
 
-    def _unexpired(self, table: Table, rows: DataFrame, chunk: Column) -> DataFrame:
-        horizon = layout.kept_from(self.spark, self.root, table)
-        return rows if horizon == date.min else rows.where(chunk >= horizon)
+    def _expired_folders(self, table: Table) -> dict[str, date]:
+        era = layout.era(self.spark, self.root, table)
+        found = layout.chunk_folders(self.spark, table.path(self.root)) if era.number else {}
+        return {name: day for name, day in found.items() if name != era.folder(day)}
 
     def _home(self, table: Table) -> str | None:
         if self.holds(table):
@@ -243,7 +304,22 @@ class Store:
         return self.snapshot if self._in_snapshot(table) else None
 
     def _in_snapshot(self, table: Table) -> bool:
-        return self.snapshot is not None and folders.exists(self.spark, table.path(self.snapshot))
+        if self.snapshot is None or table.starts_empty:
+            return False
+        return folders.exists(self.spark, table.path(self.snapshot))
 
     def _empty(self, table: Table) -> DataFrame:
         return layout.read_paths(self.spark, table, [])
+
+
+def _extent(table: Table, rows: DataFrame) -> tuple[list[date], Column]:
+    """The chunks that ``rows`` fall in, and a test for their span of time."""
+    micros = F.unix_micros(table.instant())
+    chunks, *span = rows.agg(F.collect_set(table.chunk()), F.min(micros), F.max(micros)).first()
+    if table.time is None:
+        return chunks, F.lit(True)
+    return chunks, table.instant().between(*(F.timestamp_micros(F.lit(edge or 0)) for edge in span))
+
+
+def _chunk_of_file() -> Column:
+    return F.regexp_extract("path", f"/{CHUNK}=([0-9-]+)[^/]*/[^/]*$", 1).cast("date").alias(CHUNK)

@@ -19,8 +19,9 @@ class Table:
 
     Rows are partitioned by ``time`` into chunks of ``chunk_length``, counted from the epoch; without a
     time column there is one chunk. A ``versioned`` table is instead written whole, as a new version.
-    ``lineage`` columns say which poll or micro-batch wrote a row, so that loads can be repeated. They are
-    null in rows that came any other way, and files need not have them.
+    ``lineage`` columns say which poll, service or micro-batch wrote a row, so that loads can be repeated. They
+    are null in rows that came any other way, and files need not have them. A table that ``starts_empty`` holds
+    what a store's own jobs found, so the store does not take it over from its input folder.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Table:
     chunk_length: timedelta = clock.WEEK
     lineage: Mapping[str, str] = field(default_factory=dict)
     versioned: bool = False
+    starts_empty: bool = False
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -47,14 +49,15 @@ class Table:
     def path(self, folder: str) -> str:
         return f"{folder.rstrip('/')}/{self.name}.parquet"
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the stored columns in their declared types, with nulls for lineage that ``rows`` lack."""
+    def conform(self, rows: DataFrame, *further: str) -> DataFrame:
+        """The stored columns in their declared types, with nulls for lacking lineage, and only ``further`` ones."""
         lacking = self.lineage.keys() - set(rows.columns)
         return rows.selectExpr(
             *(
                 f"CAST({'NULL' if name in lacking else name} AS {data_type}) AS {name}"
                 for name, data_type in self.stored_columns.items()
-            )
+            ),
+            *further,
         )
 
     def instant(self) -> Column:
@@ -92,7 +95,7 @@ class Table:
 
 
 FOUR_WEEKS = 4 * clock.WEEK
-_POLL = {"poll_id": "bigint"}
+_POLL = {"poll_id": "bigint", "service": "string"}
 _NEWEST_POLL = {"fetched_at": "timestamp", "poll_id": "bigint"}
 _MICRO_BATCH = {"batch_id": "bigint"}
 
@@ -227,7 +230,7 @@ HOURLY_STATS = Table(
         "durations": _struct(DURATION_MEASURES),
     },
     key=("elevator_id", "ts"),
-    lineage={"counts_poll_id": "bigint", "durations_poll_id": "bigint"},
+    lineage={f"{feed}_{name}": data_type for feed in ("counts", "durations") for name, data_type in _POLL.items()},
 )
 CORRECTIONS = Table(
     "elevator_corrections",
@@ -362,9 +365,20 @@ _ROLLUP_COLUMNS = {
     "max_floor": "smallint",
     "trip_count": "bigint",
 }
-HOURLY_ROLLUP = Table("floor_rollup_hourly", _ROLLUP_COLUMNS, ("elevator_id", "bucket"), time="bucket")
-DAILY_ROLLUP = Table(
-    "floor_rollup_daily", _ROLLUP_COLUMNS, ("elevator_id", "bucket"), time="bucket", chunk_length=FOUR_WEEKS
+# A bucket that got events after its earlier ones had expired keeps their totals apart, and the era in which it did.
+_LATE = {
+    "era": "int",
+    "expired": _struct({"floor_sum": "bigint", "min_floor": "smallint", "max_floor": "smallint", "trip_count": "bigint"}),
+}
+HOURLY_ROLLUP = Table("floor_rollup_hourly", _ROLLUP_COLUMNS, ("elevator_id", "bucket"), "bucket", lineage=_LATE)
+DAILY_ROLLUP = Table("floor_rollup_daily", _ROLLUP_COLUMNS, ("elevator_id", "bucket"), "bucket", FOUR_WEEKS, _LATE)
+ROLLED_UP_CHUNKS = Table("rolled_up_chunks", {"first_day": "date", "digest": "bigint"}, ("first_day",), time=None)
+CATCH_UP_COUNTS = Table(
+    "catch_up_counts",
+    {"run_at": "timestamp", "elevator_id": "bigint", "day": "date", "added_events": "bigint", "changed_floors": "bigint"},
+    key=("run_at", "elevator_id", "day"),
+    time="run_at",
+    chunk_length=FOUR_WEEKS,
 )
 
 # Alerts
@@ -384,6 +398,7 @@ ALERT_LOG = Table(
     key=("elevator_name", "check_day"),
     time="check_day",
     chunk_length=FOUR_WEEKS,
+    starts_empty=True,
 )
 RULE_STATES = Table(
     "rule_states",
@@ -433,6 +448,7 @@ FORECASTS = Table(
     key=("elevator_id", "ts", "model", "forecast_date"),
     time=GENERATION,
     chunk_length=clock.DAY,
+    starts_empty=True,
 )
 FORECAST_RUNS = Table(
     "forecast_runs",
@@ -506,5 +522,19 @@ AVAILABILITY_ALERTS = Table(
     key=("elevator_id", "tick"),
     time="tick",
 )
+LIFT_ALERTS = Table(
+    "lift_alerts",
+    {
+        "rule_name": "string",
+        "elevator_id": "bigint",
+        "tick": "timestamp",
+        "previous_state": "string",
+        "state": "string",
+        "rule_value": "double",
+        "withdrawn": "boolean",
+    },
+    key=("rule_name", "elevator_id", "tick"),
+    time="tick",
+)
 
 ALL = tuple(value for value in list(globals().values()) if isinstance(value, Table))

@@ -29,7 +29,7 @@ INGEST_CONTROLLER_FEEDS = " UNION ALL ".join(
     )
 )
 
-STREAM_WEATHER_HOURLY = f"""
+_HOURS_WITH_WINNING_POLL = f"""
 WITH hours AS (
     SELECT *, {json_field("entry", "forecast1.start", "BIGINT")} AS start_ms,
            coalesce({json_field("entry", "forecast1.timeStep", "BIGINT")}, 3600000) AS step_ms,
@@ -38,11 +38,20 @@ WITH hours AS (
 ), winners AS (
     SELECT station_id, timezone('UTC', epoch_ms(start_ms + i * step_ms)) AS ts,
            TRY_CAST(json_extract_string(entry, '/forecast1/temperature/' || i) AS DOUBLE) / 10 AS temperature,
-           TRY_CAST(json_extract_string(entry, '/forecast1/precipitationTotal/' || i) AS DOUBLE) / 10 AS precipitation
+           TRY_CAST(json_extract_string(entry, '/forecast1/precipitationTotal/' || i) AS DOUBLE) / 10 AS precipitation,
+           poll_id
     FROM hours WHERE start_ms IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY fetched_at DESC, poll_id DESC) = 1
 )
-SELECT * FROM winners UNION ALL SELECT * FROM weather_hourly ANTI JOIN winners USING (station_id, ts)
+SELECT * FROM winners UNION ALL SELECT *, NULL FROM weather_hourly ANTI JOIN winners USING (station_id, ts)
+"""
+
+STREAM_WEATHER_HOURLY = f"SELECT * EXCLUDE (poll_id) FROM ({_HOURS_WITH_WINNING_POLL})"
+
+STREAM_WEATHER_SERVICE = f"""
+SELECT 'day' AS grain, * FROM ({loads_sql.DAYS_WITH_WINNING_POLL})
+UNION ALL BY NAME
+SELECT 'hour' AS grain, * RENAME (temperature AS temperature_avg) FROM ({_HOURS_WITH_WINNING_POLL})
 """
 
 STREAM_DEDUPE_READINGS = f"""

@@ -1,84 +1,89 @@
-"""Watermarked stream transformations for consumers that want an answer now, such as a message queue.
+"""The live services from end to end: each batch of polls is stored, and then flows on into rollups or alerts.
 
-Their state lives in Spark's state store and stays bounded, so a row that comes later than its watermark
-may be dropped. The services in ``ingest`` and ``monitors`` keep the stored tables, and drop nothing.
+What a batch touches is computed anew from the stored facts and not added to earlier results. A batch can
+therefore be repeated after a stop at any point, and a late poll revises exactly what it affects.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hoistway.functions import clock
-from hoistway.operators import rollups, rules
-from hoistway.operators.faults import is_error
-from hoistway.operators.rules import FIRING, OK, PENDING, Ticks
-from hoistway.sources import controller_feeds
-
-# The longest look-back of any controller feed: no poll repeats a record that is older.
-LONGEST_LOOK_BACK = 2 * clock.HOUR
-OPEN_BUCKETS = 3
-
-
-def distinct_readings(polls: DataFrame, look_back: timedelta = LONGEST_LOOK_BACK) -> DataFrame:
-    """Each fault, door and statistics record once, as long as its repeats are polled within ``look_back``."""
-    keys = controller_feeds.record_keys(polls, "fetched_at").withWatermark("fetched_at", _interval(look_back))
-    return keys.dropDuplicatesWithinWatermark(["feed", "source_name", "ts", "item"]).drop("fetched_at")
-
-
-def floor_rollup(events: DataFrame, grain: timedelta) -> DataFrame:
-    """The floor rollup in tumbling windows. A bucket takes late events until three more have passed."""
-    return (
-        events.withWatermark("ts", _interval(OPEN_BUCKETS * grain))
-        .groupBy("elevator_id", F.window("ts", _interval(grain)))
-        .agg(*rollups.measures())
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "bucket")
-    )
-
-
-def error_windows(faults: DataFrame, lateness: timedelta = clock.HOUR, threshold: int = rules.MAX_ERRORS) -> DataFrame:
-    """The error-rate rule per lift, in sliding windows that end at each ``tick``."""
-    return (
-        faults.where(is_error())
-        .withWatermark("ts", _interval(lateness))
-        .groupBy("elevator_id", F.window("ts", _interval(rules.ERROR_SPAN), _interval(rules.TICK_INTERVAL)))
-        .agg(F.count("*").alias("error_count"))
-        .select("elevator_id", F.col("window.end").alias("tick"), "error_count")
-        .withColumn("breached", F.col("error_count") > threshold)
-    )
-
-
-def alert_states(
-    evaluations: DataFrame, keys: Sequence[str], hold: timedelta = rules.HOLD, ticks: Ticks = rules.ENDLESS
+from hoistway.operators import rules
+from hoistway.plans import loads, rollups
+from hoistway.plans.defaults import LAST_POLL
+from hoistway.sources.polls import FLOOR_FEED
+from hoistway.storage.folders import staged
+from hoistway.storage.store import Store
+from hoistway.storage.tables import AVAILABILITY, EVENTS, FAULTS, LIFT_ALERTS, Table
+from hoistway.streaming.ingest import follow_feeds
+from hoistway.streaming.monitors import LIFT_TICK, revise_state_log
+from hoistway.streaming.runner import CATCH_UP, Cadence
+
+_TICKS_PER_WINDOW = rules.ENDLESS.covering(max(rules.ERROR_SPAN, rules.AVAILABILITY_SPAN))
+
+
+def live_floor_rollups(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cadence: Cadence = CATCH_UP
 ) -> DataFrame:
-    """The ``state`` of each arriving ``(keys, tick, breached)`` row, as ``rules.with_states`` gives it in batch.
+    """Store the floor feed as events and keep the hourly and daily rollups in step; return both, by ``grain``.
 
-    A key remembers only its last tick and how long its breach has lasted. Older ticks are ignored.
+    ``added_trips`` counts a bucket's stored events that came through this service.
     """
-    waiting = ticks.covering(hold)
-
-    def advance(_: tuple, batches: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(batches).sort_values("tick_no").drop_duplicates("tick_no")
-        last, streak = memory.get if memory.exists else (rows["tick_no"].iloc[0] - 1, 0)
-        rows, states = rows[rows["tick_no"] > last], []
-        for tick_no, breached in zip(rows["tick_no"], rows["breached"]):
-            streak = (streak + 1 if tick_no == last + 1 else 1) if breached else 0
-            last = tick_no
-            states.append(FIRING if streak > waiting else PENDING if streak else OK)
-        memory.update((int(last), streak))
-        yield rows.assign(state=pd.Series(states, rows.index, dtype=object))
-
-    numbered = evaluations.select(*keys, ticks.number("tick").alias("tick_no"), "breached")
-    schema = numbered.withColumn("state", F.lit(None).cast("string")).schema
-    states = numbered.groupBy(*keys).applyInPandasWithState(
-        advance, schema, "last_tick_no bigint, streak bigint", "update", GroupStateTimeout.NoTimeout
-    )
-    return states.select(*keys, ticks.time(F.col("tick_no")).alias("tick"), "breached", "state")
-
-
-def _interval(length: timedelta) -> str:
-    return f"{length // clock.MICROSECOND} microseconds"
+    store, service = Store(spark, store_dir, data_dir), "live_floor"
+    rollups.catch_up(store)
+    take = partial(loads.store_floor_polls, store, service=service, then=lambda rows: rollups.follow(store, rows[EVENTS]))
+    follow_feeds(store, data_dir, service, [FLOOR_FEED], take, cadence)
+    own = store.read(EVENTS).where(F.col("service") == service)
+
+    def buckets(grain: str) -> DataFrame:
+        table, length = rollups.GRAINS[grain]
+        added = own.groupBy("elevator_id", clock.period_start("ts", length).alias("bucket")).count()
+        rows = store.read(table).join(added, list(table.key), "left")
+        return rows.select(F.lit(grain).alias("grain"), *table.columns, F.zeroifnull("count").alias("added_trips"))
+
+    return reduce(DataFrame.unionByName, map(buckets, rollups.GRAINS))
+
+
+def live_controller_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cadence: Cadence = CATCH_UP,
+    last_tick: datetime = LAST_POLL,
+    hold: timedelta = rules.HOLD,
+) -> DataFrame:
+    """Store the fault and status feeds, and log each lift's changes of state under the error and availability rules.
+
+    Returns the log up to ``last_tick``. It starts from all facts that are stored when the service first runs.
+    An entry that later polls disprove stays in ``lift_alerts``, marked ``withdrawn``.
+    """
+    store, service, feeds = Store(spark, store_dir, data_dir), "live_alerts", ("faults", "availability")
+
+    def changes(facts: Callable[[Table], DataFrame], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        errors = narrow(rules.error_windows(facts(FAULTS), keys=["elevator_id"]))
+        means = narrow(rules.availability_windows(facts(AVAILABILITY), keys=["elevator_id"]))
+        named = {
+            "error_rate": rules.error_changes(errors, hold=hold),
+            "low_availability": rules.availability_changes(means, hold=hold),
+        }
+        return reduce(DataFrame.union, (rows.withColumn("rule_name", F.lit(name)) for name, rows in named.items()))
+
+    def changes_at(ticks: DataFrame) -> DataFrame:
+        times = rules.ticks_around(ticks, _TICKS_PER_WINDOW, 0).withColumnRenamed("tick", "ts")
+        return changes(partial(store.read_around, rows=times), lambda windows: windows.join(ticks, LIFT_TICK, "left_semi"))
+
+    def follow(offered: dict[Table, DataFrame]) -> None:
+        next_tick = rules.ENDLESS.time(rules.ENDLESS.number("ts") + 1).alias("tick")
+        firsts = reduce(DataFrame.union, (rows.select("elevator_id", next_tick) for rows in offered.values()))
+        with staged(rules.ticks_around(firsts.distinct(), 0, _TICKS_PER_WINDOW - 1)) as touched:
+            revise_state_log(store, LIFT_ALERTS, touched, changes_at, hold)
+
+    if not store.holds(LIFT_ALERTS):
+        store.overwrite(LIFT_ALERTS, changes(store.read, lambda windows: windows).withColumn("withdrawn", F.lit(False)))
+    take = partial(loads.store_controller_polls, store, service=service, feeds=feeds, then=follow)
+    follow_feeds(store, data_dir, service, feeds, take, cadence)
+    return store.read(LIFT_ALERTS, end=last_tick).where(~F.col("withdrawn")).drop("withdrawn")

@@ -1,6 +1,9 @@
-"""The live services that keep summaries and alert states current as facts land. Late rows always count."""
+"""The live services that keep summaries and alert states current as facts land.
 
-import math
+Late rows always count, and a micro-batch writes only the rows that it changes.
+"""
+
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +14,14 @@ from hoistway.operators.faults import is_error
 from hoistway.operators.keyed import new, old
 from hoistway.plans.defaults import AS_OF
 from hoistway.storage import tables
+from hoistway.storage.folders import staged
 from hoistway.storage.store import Store
-from hoistway.storage.tables import AVAILABILITY_ALERTS, AVAILABILITY_WINDOWS, ERROR_WINDOWS, LIVE_ROLLUP
+from hoistway.storage.tables import AVAILABILITY_ALERTS, AVAILABILITY_WINDOWS, ERROR_WINDOWS, LIVE_ROLLUP, Table
 from hoistway.streaming import runner
 from hoistway.streaming.runner import CATCH_UP, Cadence
 
+LIFT_TICK = ["elevator_id", "tick"]
+
 
 def stream_floor_rollup(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cadence: Cadence = CATCH_UP
@@ -46,7 +52,7 @@ def stream_last_known_floor(
 
     def apply_batch(events: DataFrame, _: int) -> None:
         is_newer = new("last_seen") > old("last_seen")
-        store.upsert(tables.LAST_KNOWN_FLOOR, usage.last_known_floor(events), when=is_newer)
+        store.revise(tables.LAST_KNOWN_FLOOR, usage.last_known_floor(events), when=is_newer)
 
     events = runner.landed(spark, data_dir, tables.EVENTS, cadence).select("elevator_id", "ts", "floor_no")
     runner.start("last_known_floor", events, store, apply_batch, cadence).awaitTermination()
@@ -87,25 +93,33 @@ def stream_availability_alerts(
     entry that later snapshots disprove is kept and marked ``withdrawn``.
     """
     store = Store(spark, store_dir, data_dir)
-    # A state depends on the few ticks before it, which may lie in earlier chunks.
-    spill = range(math.ceil((hold + 2 * rules.TICK_INTERVAL) / AVAILABILITY_ALERTS.chunk_length) + 1)
+
+    def changes_at(ticks: DataFrame) -> DataFrame:
+        windows = store.read_around(AVAILABILITY_WINDOWS, ticks).join(ticks, LIFT_TICK, "left_semi")
+        return rules.availability_changes(windows, threshold, hold).withColumnRenamed("rule_value", "mean_pct")
 
     def apply_batch(snapshots: DataFrame, batch_id: int) -> None:
-        windows = rules.availability_windows(snapshots, keys=["elevator_id"])
-        touched = runner.accumulate(
-            store, AVAILABILITY_WINDOWS, windows, batch_id, runner.summed("readings", "pct_sum")
-        )
-        affected = {AVAILABILITY_ALERTS.chunk_of(chunk, later) for chunk in touched for later in spill}
-        context = {AVAILABILITY_WINDOWS.chunk_of(chunk, -earlier) for chunk in affected for earlier in spill}
-        changes = rules.availability_changes(store.read_chunks(AVAILABILITY_WINDOWS, context), threshold, hold)
-        standing = changes.where(AVAILABILITY_ALERTS.in_chunks(affected)).withColumn("withdrawn", F.lit(False))
-        store.rewrite(
-            AVAILABILITY_ALERTS,
-            affected,
-            lambda log: keyed.upsert(log.withColumn("withdrawn", F.lit(True)), standing, AVAILABILITY_ALERTS.key),
-        )
+        with staged(rules.availability_windows(snapshots, keys=["elevator_id"])) as windows:
+            runner.accumulate(store, AVAILABILITY_WINDOWS, windows, batch_id, runner.summed("readings", "pct_sum"))
+            revise_state_log(store, AVAILABILITY_ALERTS, windows, changes_at, hold)
 
     landed = runner.landed(spark, data_dir, tables.AVAILABILITY, cadence)
     snapshots = landed.select("elevator_id", "ts", "availability_pct")
     runner.start("availability_alerts", snapshots, store, apply_batch, cadence).awaitTermination()
     return store.read(AVAILABILITY_ALERTS, end=as_of).where(~F.col("withdrawn")).drop("withdrawn")
+
+
+def revise_state_log(
+    store: Store, log: Table, touched: DataFrame, changes_at: Callable[[DataFrame], DataFrame], hold: timedelta
+) -> None:
+    """Bring a log of state changes up to date after the windows at the ``touched`` lifts and ticks have changed.
+
+    An entry depends on its own window and on those within the hold before it. Only entries that a touched window
+    can reach are worked out anew, by ``changes_at`` from the windows of the ticks that they depend on.
+    """
+    reach = rules.ENDLESS.covering(hold) + 1
+    affected = rules.ticks_around(touched, 0, reach)
+    standing = changes_at(rules.ticks_around(touched, reach, reach)).join(affected, LIFT_TICK, "left_semi")
+    logged = store.read_around(log, affected).join(affected, LIFT_TICK, "left_semi")
+    entries = (rows.withColumn("withdrawn", F.lit(rows is logged)) for rows in (logged, standing))
+    store.revise(log, keyed.upsert(*entries, log.key))

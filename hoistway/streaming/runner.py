@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoistway.operators.keyed import new, old
+from hoistway.storage import layout
 from hoistway.storage.store import Store
 from hoistway.storage.tables import Table
 
@@ -32,6 +33,8 @@ CATCH_UP = Cadence()
 
 def landed(spark: SparkSession, data_dir: str, table: Table, cadence: Cadence = CATCH_UP) -> DataFrame:
     """The files of a table as a stream. Each file is read once, so they must only ever be added to."""
+    if layout.is_stored(spark, data_dir, table):
+        raise ValueError(f"{table.path(data_dir)} belongs to a store, whose rewritten files a stream would count again")
     # By default the source would skip a file that is a week older than the newest one.
     options = {"maxFilesPerTrigger": cadence.max_files, "maxFileAge": "36500d", "recursiveFileLookup": True}
     return spark.readStream.schema(table.schema).options(**options).parquet(table.path(data_dir)).drop(*table.lineage)
@@ -57,16 +60,14 @@ def start(
     )
 
 
-def accumulate(
-    store: Store, table: Table, increments: DataFrame, batch_id: int, combined: Mapping[str, Column]
-) -> list[date]:
-    """Fold a micro-batch's partial aggregates into a stored table exactly once; return the chunks touched.
+def accumulate(store: Store, table: Table, increments: DataFrame, batch_id: int, combined: Mapping[str, Column]) -> None:
+    """Fold a micro-batch's partial aggregates into a stored table exactly once, writing one row for each of them.
 
     The table itself is the state, so no watermark is needed and a row counts however late it is. Each row
     remembers the last batch it took in. A batch that is handed over again skips the rows it already reached.
     """
     update, is_unseen = {**combined, "batch_id": new("batch_id")}, old("batch_id") < new("batch_id")
-    return store.upsert(table, increments.withColumn("batch_id", F.lit(batch_id)), update, is_unseen)
+    store.revise(table, increments.withColumn("batch_id", F.lit(batch_id)), update, is_unseen)
 
 
 def summed(*columns: str) -> dict[str, Column]:

@@ -21,7 +21,7 @@ _ABSENT = object()
 
 def build_awkward_fleet(snapshot: Snapshot, seed: int = 7) -> Snapshot:
     random = Random(seed)
-    for fill in (_registry, _events, _controller_facts, _weather, _polls, _floor_files):
+    for fill in (_registry, _events, _controller_facts, _weather, _polls, _floor_files, _forecasts):
         fill(snapshot, random)
     return snapshot
 
@@ -293,3 +293,15 @@ def _floor_files(snapshot: Snapshot, random: Random) -> None:
         import_file("New lift.csv", "Timestamp;Etage\n"),
         import_file("notes.txt", "nothing to import"),
     )
+
+
+def _forecasts(snapshot: Snapshot, random: Random) -> None:
+    generations = [(name, model) for name in (*NAMES.values(), "Former name") for model in ("flat", "Flat")]
+    rows = (
+        {"elevator_name": name, "model": model, "forecast_date": run.date(), "ts": run + lead * DAY}
+        | {column: random.choice([None, -1.0, 1.0, 2.5, 9.0]) for column in ("yhat", "yhat_lower", "yhat_upper")}
+        for name, model in generations
+        for run in (NOON - 12 * HOUR - back * DAY for back in (0, 2, 9))
+        for lead in range(-1, 4)
+    )
+    snapshot.add(tables.FORECASTS, *rows)

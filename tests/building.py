@@ -3,7 +3,9 @@
 import io
 import json
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -55,6 +57,15 @@ def rows_of(result: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+@contextmanager
+def counting_rows_written(store_dir: str) -> Iterator[Counter]:
+    """Gives a counter that afterwards holds, by table, the rows in the files that the block added to a store."""
+    before, counts = set(Path(store_dir).glob("*/*/*.parquet")), Counter()
+    yield counts
+    for path in set(Path(store_dir).glob("*/*/*.parquet")) - before:
+        counts[path.parents[1].stem] += pq.read_metadata(path).num_rows
+
+
 def lift(elevator_id: int, name: str | None = None, **values) -> dict:
     defaults = {"elevator_name": name or f"Lift {elevator_id}", "max_floor": 10, "meta": "{}", "station_id": "S1"}
     return {"elevator_id": elevator_id, **defaults, **values}

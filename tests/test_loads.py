@@ -159,3 +159,41 @@ def test_damaged_bodies_stop_no_decoder_and_are_read_only_if_still_json(spark, a
     decoders = [floor_feed.decode, weather_feed.decode_days, weather_feed.decode_hours]
     for decode in [*decoders, *(decode for decode, _ in controller_feeds.FEEDS.values())]:
         assert set() < set(decode(landed).toArrow()["poll_id"].to_pylist()) <= readable
+
+
+@pytest.mark.parametrize(
+    ("feed", "decode", "body", "column"),
+    [
+        ("floor", floor_feed.decode, '{"name": "A", "currentFloor": 1, "currentFloor": 2}', "floor_no"),
+        ("availability", None, '{"availability": {"percentage": 1, "percentage": 2}}', "availability_pct"),
+        ("faults", None, '[{"date": "20250404T190300Z", "floor": 2, "details": {"a": 1, "a": 2}}]', "floor_no"),
+        ("counts", None, '[{"timestamp": "2025-04-04T19:04:00,5Z", "count": 1, "count": {"carCalls": 2}}]', "car_calls"),
+        ("durations", None, '[{"timestamp": "2025-04-04", "time": {"idle": 1, "idle": 2}}]', "idle_ms"),
+        (
+            "doors",
+            None,
+            '[{"timestamp": "2025-04-04", "doorsPeriods": {"A": {}, "A": {"count": {"cycles": 1, "cycles": 2}}}}]',
+            "cycles_count",
+        ),
+        (
+            "weather",
+            weather_feed.decode_days,
+            '{"Lift 1": {}, "Lift 1": {"days": [{"dayDate": "2025-04-04", "icon": 1, "icon": 2}]}}',
+            "icon",
+        ),
+    ],
+    ids=lambda value: value[:12] if isinstance(value, str) else "",
+)
+def test_a_repeated_key_takes_its_last_value_and_a_tail_spoils_the_body(spark, snapshot, feed, decode, body, column):
+    # Deliberately odd bodies, made up for the test.
+    snapshot.add(POLLS, poll(1, feed, body), poll(2, feed, body + ',"junk":1'))
+    polls = Dataset(spark, snapshot.folder).polls
+    assert set(rows_of((decode or controller_feeds.FEEDS[feed][0])(polls), "poll_id", column)) == {(1, 2)}
+
+
+def test_the_controller_service_does_not_claim_rows_of_a_batch_load(spark, snapshot, store_dir):
+    snapshot.add(LIFTS, lift(1))
+    snapshot.add(POLLS, poll(1, "faults", [{"date": SEVEN}]))
+    loads.load_fault_polls(spark, snapshot.folder, store_dir)
+    counts = ingest.ingest_controller_feeds(spark, snapshot.folder, store_dir)
+    assert rows_of(counts, "stored_rows", "added_rows") == [(1, 0)]

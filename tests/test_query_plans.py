@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoistway import catalog
-from hoistway.operators import events, maintenance
-from hoistway.plans import alerts, dashboards, feed_health, registry, usage, weather
+from hoistway.operators import events, joins, maintenance
+from hoistway.plans import alerts, dashboards, feed_health, forecast, registry, usage, weather
+from hoistway.sources import controller_feeds
+from hoistway.sources.dataset import Scope
+from tests.awkward_fleet import NAMES
 
 REPORTS = [
     name
@@ -76,3 +79,24 @@ def test_row_level_joins_split_a_hot_lift(spark, plan_of, configure):
     for joined in (maintenance.availability_series(rows, lifts), events.link_csv_sensors(rows, sensors)):
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_a_hot_name_and_a_null_key_are_spread_without_adaptive_execution(spark, plan_of, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    rows = spark.range(30_000).selectExpr(
+        *("id AS poll_id", "string(if(id % 3 = 0, 0, id % 3000)) AS source_name", "nullif(id % 3 * id, 0) AS sensor_id"),
+        *("'/controllers/1' AS url", "'' AS name_override", "'' AS feed", "0 AS fetched_at", "0 AS http_status", "'' body"),
+    )
+    lifts = spark.range(3000).selectExpr("id AS elevator_id", "string(id) AS elevator_name", "id AS sensor_id")
+    for joined in (controller_feeds.attach_lifts(rows, lifts), joins.spread_join(rows, lifts, "sensor_id", "poll_id", "left")):
+        sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 30_000 and max(sizes) < 3000
+
+
+def test_a_selection_of_lifts_reaches_the_fact_scan(spark, awkward_fleet, plan_of):
+    assert "EqualTo(elevator_id,2)" in plan_of(usage.floor_frequency(spark, awkward_fleet.folder, Scope([NAMES[2]])))
+
+
+def test_the_baseline_forecast_scans_the_events_once_and_needs_no_python(spark, awkward_fleet, plan_of):
+    plan = plan_of(forecast.recursive_baseline_forecast(spark, awkward_fleet.folder))
+    assert plan.count("elevator_events.parquet") == 1 and not re.search("Python|Pandas", plan)

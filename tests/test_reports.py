@@ -127,7 +127,8 @@ def test_an_anomaly_is_logged_once_and_keeps_its_first_time(spark, snapshot, sto
     )
     first = rows_of(alerts.anomaly_alert_run(spark, snapshot.folder, store_dir))
     assert [row[:7] for row in first] == [("Lift 1", AS_OF.date(), AS_OF, "KRITISCH", 2.04, 9, 2.3)]
-    assert rows_of(alerts.anomaly_alert_run(spark, snapshot.folder, store_dir, AS_OF + DAY)) == first
+    again = alerts.anomaly_alert_run(spark, snapshot.folder, store_dir, AS_OF + DAY)
+    assert rows_of(again, "check_day", "triggered_at") == [(AS_OF.date(), AS_OF + DAY)]
     assert rows_of(alerts.latest_alerts(spark, store_dir)) == [(1, *first[0])]
     assert rows_of(alerts.anomaly_alert_run(spark, snapshot.folder, critical_z=2.5), "severity") == ["WARNUNG"]
     assert rows_of(alerts.anomaly_alert_run(spark, snapshot.folder, as_of=AS_OF + DAY, days_back=0)) == []

@@ -1,18 +1,22 @@
 """The run of all services, the catalog and the command line."""
 
+from datetime import UTC, datetime
+
 import pyarrow.parquet as pq
 import pytest
 
 from hoistway import catalog, cli
 from hoistway.forecasting.boosting import Boosting
 from hoistway.forecasting.features import ForecastSettings
+from hoistway.functions.clock import DAY, HOUR, MINUTE, WEEK
 from hoistway.plans import rollups, services, usage
+from hoistway.plans.defaults import AS_OF
 from hoistway.plans.imports_sql import IMPORT_FLOOR_CSV
 from hoistway.sources import floor_csv
 from hoistway.sources.dataset import Dataset
 from hoistway.storage import tables
 from hoistway.streaming.ingest_sql import INGEST_FLOOR_POLLS
-from tests.building import event, lift, rows_of
+from tests.building import at, correction, counting_rows_written, event, lift, poll, rows_of
 from tests.comparing import assert_same, run_sql
 
 ALL_EVENT_KEYS = " UNION ".join(
@@ -48,6 +52,51 @@ def test_a_stopped_run_resumes_without_repeating_finished_steps(spark, awkward_f
     assert_same(reported, run_sql(awkward_fleet.folder, last_seen))
 
 
+def floor_poll(poll_id, floor, fetched_at):
+    return poll(poll_id, "floor", {"name": "Lift 1", "currentFloor": floor}, fetched_at)
+
+
+def test_a_second_run_takes_in_new_polls_and_corrections(spark, snapshot, store_dir):
+    ten = at("2025-03-01 10:00")
+    snapshot.add(tables.LIFTS, lift(1))
+    snapshot.add(tables.EVENTS, event(1, ten, 2), event(1, ten + MINUTE, 4))
+    snapshot.add(tables.POLLS, floor_poll(1, 1, AS_OF - HOUR))
+    services.run_all_services(spark, snapshot.folder, store_dir)
+    snapshot.add(tables.POLLS, floor_poll(2, 8, AS_OF - MINUTE))
+    snapshot.add(tables.CORRECTIONS, correction(1, 1, ten, 6, AS_OF))
+    services.run_all_services(spark, snapshot.folder, store_dir)
+    stored = Dataset(spark, store_dir)
+    assert rows_of(stored.events, "floor_no") == [1, 4, 6, 8]
+    for rollup in (tables.HOURLY_ROLLUP, tables.DAILY_ROLLUP):
+        assert rows_of(stored.read(rollup), "avg_floor", "max_floor", "trip_count") == [(4.5, 8, 2), (5.0, 6, 2)]
+    assert rows_of(stored.read(tables.ALERT_LOG)) == []
+
+
+def test_daily_runs_report_their_own_work_and_can_be_stopped_and_repeated(spark, snapshot, store_dir, monkeypatch):
+    six, seven = at("2025-04-04 06:00"), at("2025-04-04 07:00")
+    snapshot.add(tables.LIFTS, lift(1))
+    snapshot.add(tables.EVENTS, *(event(1, six - back * WEEK + no * MINUTE) for back in range(1, 6) for no in range(3)))
+    snapshot.add(tables.POLLS, floor_poll(1, 2, six), floor_poll(2, 4, seven), floor_poll(3, 6, seven + HOUR))
+    snapshot.add(tables.CORRECTIONS, correction(1, 1, six, 8, seven), correction(2, 1, six - WEEK, 1, six))
+
+    def run(run_at):
+        return [row[2:] for row in rows_of(services.daily_catch_up(spark, snapshot.folder, store_dir, run_at))]
+
+    assert run(seven) == [(six.date(), 1, 0, 1, 2.0, "KRITISCH")]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(rollups, "catch_up", stop)
+        run(seven + DAY)
+    for is_repeat in (False, True):
+        with counting_rows_written(store_dir) as counts:
+            assert run(seven + DAY) == [(six.date(), 2, 1, 3, 6.0, None)]
+        assert (counts.total() == 0) == is_repeat
+    assert rows_of(Dataset(spark, store_dir).read(tables.ALERT_LOG), "triggered_at", "trips") == [(seven, 1)]
+
+
+def test_the_command_line_runs_for_the_current_time_by_default():
+    assert abs(cli._parser().parse_args(["run_all_services", "folder"]).as_of - datetime.now(UTC)) < MINUTE
+
+
 def test_reports_can_be_queried_as_views(spark, awkward_fleet):
     catalog.register_views(spark, awkward_fleet.folder, ["floor_frequency"])
     visits = spark.sql("SELECT sum(visits) FROM floor_frequency").first()

@@ -2,6 +2,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -11,10 +12,9 @@ from hoistway.operators.keyed import new, old
 from hoistway.operators.ranking import number_rows
 from hoistway.sources.dataset import Dataset, Scope
 from hoistway.storage import folders
-from hoistway.storage import store as store_module
 from hoistway.storage.store import Store
 from hoistway.storage.tables import EVENTS, LIFTS, Table
-from tests.building import at, event, lift, rows_of
+from tests.building import at, counting_rows_written, event, lift, rows_of
 
 READINGS = Table("readings", {"id": "string", "ts": "timestamp", "a": "int", "b": "int"}, key=("id", "ts"))
 JANUARY, FEBRUARY, MARCH = at("2025-01-10"), at("2025-02-10"), at("2025-03-10")
@@ -74,6 +74,7 @@ def test_a_chunk_that_a_stop_left_deleted_is_restored_by_the_next_write(spark, r
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
         patch.setattr(Store, "_apply_rewrite", stop_after_spark_deleted_the_old_chunk)
         store.upsert(READINGS, readings(("x", JANUARY, 2, 2)))
+    assert rows_of(store.read(READINGS), "id", "a") == [("x", 2), ("y", 1)]
     for row in [("x", JANUARY, 3, 3), ("z", JANUARY, 4, 4)]:
         store.upsert(READINGS, readings(row))
     assert rows_of(store.read(READINGS), "id", "a") == [("x", 3), ("y", 1), ("z", 4)]
@@ -92,10 +93,7 @@ def test_tasks_that_die_halfway_leave_no_rows_behind(spark, store_dir):
     assert rows_of(store.read(timeless), "id") == list(range(100_000))
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_a_table_moves_in_from_the_snapshot_with_its_first_write(spark, snapshot, store_dir, monkeypatch, is_large):
-    if is_large:
-        monkeypatch.setattr(store_module, "_SMALL_TABLE_BYTES", 0)
+def test_a_table_moves_in_from_the_snapshot_with_its_first_write(spark, snapshot, store_dir):
     snapshot.add(EVENTS, event(1, JANUARY, 1), event(1, MARCH, 2), event(1, "1969-12-31", 3))
     store = Store(spark, store_dir, snapshot.folder)
     assert store.has(EVENTS) and not store.holds(EVENTS)
@@ -139,10 +137,35 @@ def test_expiry_deletes_files_only_in_a_store_of_its_own(spark, readings, store_
     assert own.expire(READINGS, date(2025, 2, 6)) == []
     assert named.expire(READINGS, date(2025, 2, 6)) == [f"{store_dir}/readings.parquet/chunk=2025-01-09"]
     assert (len(files_in(own, READINGS)), len(files_in(named, READINGS))) == (1, 2)
-    assert rows_of(named.insert_absent_returning(READINGS, readings(("too late", JANUARY, 1, 1)))) == []
     assert rows_of(own.read(READINGS), "ts") == rows_of(named.read(READINGS), "ts") == [MARCH]
 
 
+def test_a_row_for_an_expired_chunk_is_kept_until_the_next_expiry(spark, readings, store_dir):
+    store = Store(spark, store_dir)
+    store.overwrite(READINGS, readings(("x", JANUARY, 1, 1), ("x", MARCH, 1, 1)))
+    store.expire(READINGS, date(2025, 2, 6))
+    added = store.insert_absent_returning(READINGS, readings(("late", JANUARY, 1, 1), ("x", JANUARY, 2, 2)))
+    assert rows_of(added, "id") == ["late"]
+    store.upsert(READINGS, readings(("late", JANUARY, 3, 3)))
+    assert rows_of(store.read(READINGS)) == [("late", JANUARY, 3, 3), ("x", MARCH, 1, 1)]
+    assert len(store.expire(READINGS, date(2025, 2, 6))) == 2
+    assert rows_of(store.read(READINGS), "ts") == [MARCH]
+
+
+def test_a_revision_writes_only_what_changes_until_it_is_compacted(spark, readings, store_dir):
+    store = Store(spark, store_dir)
+    store.overwrite(READINGS, readings(("z", MARCH, 1, None), ("x", MARCH, 1, 1), ("x", JANUARY, 1, 1)))
+    for value, written in [(2, 2), (2, 0), (1, 1)]:
+        with counting_rows_written(store_dir) as counts:
+            store.revise(READINGS, readings(("x", MARCH, value, 1), ("y", MARCH, 5, 5), ("z", MARCH, 1, None)))
+        assert counts.total() == written
+        assert rows_of(store.read(READINGS, start=MARCH), "id", "a") == [("x", value), ("y", 5), ("z", 1)]
+    assert rows_of(store.chunk_sizes(READINGS), "row_count") == [1, 3]
+    assert store.compact(READINGS, max_files=64) == [READINGS.chunk_of(MARCH)]
+    (compacted,) = (path for path in files_in(store, READINGS) if "2025-03" in path.parent.name)
+    assert pq.read_table(compacted)["id"].to_pylist() == ["x", "y", "z"]
+
+
 def test_a_registry_can_be_emptied_and_never_reuses_an_id(spark, snapshot, store_dir):
     snapshot.add(LIFTS, lift(5))
     store = Store(spark, store_dir, snapshot.folder)
