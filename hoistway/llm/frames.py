@@ -11,7 +11,7 @@ from hoistway.storage.folders import staged
 BROADCAST_BYTES = 64 << 20
 SALTS = 64
 
-type Keep = Callable[[DataFrame], DataFrame]
+Keep = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager

@@ -30,7 +30,7 @@ _ENTRY_BYTES = 20
 _ENTRIES_PER_SHARD = 1 << 12
 _BLOCK_BYTES = 16 << 20
 
-type Measure = Callable[[pa.Array], dict[str, np.ndarray]]
+Measure = Callable[[pa.Array], dict[str, np.ndarray]]
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ import numpy as np
 
 from hoistway.llm.arrays import Ragged, offsets_of, ranges
 
-type Weights = dict[str, np.ndarray]
+Weights = dict[str, np.ndarray]
 
 
 class BiLstm:

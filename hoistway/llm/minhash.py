@@ -210,7 +210,8 @@ def _links(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
         links = [link for tile in each_group(batches, "tile") for link in _tile_links(tile, minhash, needed)]
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
-    seated = tiles.join(sets, "doc_id").repartition("tile").sortWithinPartitions("tile")
+    # In a fixed order, a task that is run again picks the same links.
+    seated = tiles.join(sets, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
     return seated.mapInArrow(verify, "one long, other long")
 
 

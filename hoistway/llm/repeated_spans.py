@@ -132,7 +132,8 @@ def _later_copies(texts: DataFrame, length: int) -> tuple[DataFrame, int]:
 
 
 def _without(block: pa.Table, named: pa.Table) -> pa.Table:
-    return block.filter(pc.invert(pc.is_in(block["doc_id"], named["doc_id"])))
+    """A block's other documents in order of id, so that a task which is run again sends exactly the same runs."""
+    return block.filter(pc.invert(pc.is_in(block["doc_id"], named["doc_id"]))).sort_by("doc_id")
 
 
 def _find_runs(block: pa.Table, length: int) -> tuple[np.ndarray, _Runs]:

@@ -138,7 +138,7 @@ def _compare(vectors: DataFrame, search: Projections) -> DataFrame:
     members = with_totals(members, ["cell"], "vec_id", F.count("*").alias("size"), having=F.col("size") > 1)
     blocks = F.ceil(F.col("size") / (1.5 * search.cell_size))
     seats = into_tiles(members, "cell", salt("vec_id", ways=blocks), blocks).select("vec_id", "cutting", "tile", "side")
-    seated = seats.join(vectors, "vec_id").repartition("tile").sortWithinPartitions("tile")
+    seated = seats.join(vectors, "vec_id").repartition("tile").sortWithinPartitions("tile", "vec_id")
     return seated.mapInArrow(compare, "vec_id long, links long, root long")
 
 
