@@ -19,13 +19,20 @@ BLOCK_TAGS = (
     *("header", "hgroup", "hr", "label", "legend", "li", "main", "menu", "nav", "ol", "p", "pre", "section"),
     *("summary", "table", "td", "th", "tr", "ul"),
 )
-_VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+_VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = {
     *("audio", "canvas", "iframe", "noembed", "noframes", "noscript", "object", "script", "select", "style", "svg"),
     *("template", "textarea", "title", "video"),
 }
 # Elements whose end tag may be left out, by the start tags that close them; any block closes a paragraph.
-_CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CLOSES = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in tag names, classes, ids and roles that hint at what a part of a page is for.
 HINTS = {
@@ -41,7 +48,8 @@ HINTS = {
     "content": ("article", "main", "content", "entry", "post", "story"),
 }
 _HASHED_NAMES, _HASHED_WORDS = 16, 32
-_SLOTS = (*BLOCK_TAGS, *(f"hint:{kind}" for kind in HINTS), "innermost:content", "innermost:other", *range(_HASHED_NAMES))
+_HINT_SLOTS = (*(f"hint:{kind}" for kind in HINTS), "innermost:content", "innermost:other")
+_SLOTS = (*BLOCK_TAGS, *_HINT_SLOTS, *range(_HASHED_NAMES))
 BITS = {slot: 1 << place for place, slot in enumerate(_SLOTS)}
 BOILERPLATE_HINTS = sum(BITS[f"hint:{kind}"] for kind in HINTS if kind != "content")
 _INNERMOST = BITS["innermost:content"] | BITS["innermost:other"]
@@ -95,7 +103,9 @@ def block_vectors(pages: list[list[Block]]) -> Ragged:
     page_of, plain = np.repeat(np.arange(len(pages)), np.diff(offsets)), texts.lengths * (1 - link_shares)
     parents = page_of << 32 | np.array([block.parent for block in blocks], np.int64)
     _, family = np.unique(parents, return_inverse=True)
+    in_content = paths[:, _SLOTS.index("innermost:content")]
     measures = [
+        (np.bincount(page_of, in_content)[page_of] > 0) & (in_content == 0),
         np.log1p(hashes.lengths) / 3,
         link_shares,
         np.isin(texts.values[texts.offsets[1:] - 1], list(b".!?")),

@@ -10,9 +10,18 @@ from html import escape
 
 from hoistway.llm.html_blocks import HINTS, Block, leaf_blocks
 
-_MAIN_MARK = ""
-_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form", "content": "article"}
-_PLAIN_NAMES = ("box", "col", "row", "wrap", "inner", "container", "block", "item", "page", "left", "grid", "text", "body")
+_MAIN_MARK = "\ue000"
+_TAGS = {
+    "menu": "nav",
+    "header": "header",
+    "footer": "footer",
+    "sidebar": "aside",
+    "form": "form",
+    "content": "article",
+}
+_PLAIN_NAMES = (
+    "box", "col", "row", "wrap", "inner", "container", "block", "item", "page", "left", "grid", "text", "body"
+)
 # Stock wording of the parts around an article.
 _WORDING = {
     "footer": ("© All rights reserved.", "Copyright", "Privacy policy", "Terms of use"),
@@ -31,26 +40,34 @@ def random_page(vocabulary: Sequence[str], rng: random.Random) -> tuple[list[Blo
     return [block._replace(text=block.text.replace(_MAIN_MARK, "")) for block in blocks], labels
 
 
+def _element(tag: str, inner: str) -> str:
+    return f"<{tag}>{inner}</{tag}>"
+
+
 class _Layout:
     def __init__(self, vocabulary: Sequence[str], rng: random.Random):
         self._vocabulary = vocabulary
         self._rng = rng
         self._style = rng.choice(["tags", "tags", "names", "names", "bare"])
+        self._unmarked_share = 0.0
 
     def page(self) -> str:
+        article = self._article() if self._chance(0.95) else ""
+        # Many sites mark their article, but not all that stands around it.
+        self._unmarked_share = self._rng.choice([0.0, 0.0, 0.3, 0.7]) if article else 0.0
         before = self._some(("notice", 0.3), ("header", 0.6), ("menu", 0.8), ("advert", 0.4), ("form", 0.15))
         after = self._some(("advert", 0.2), ("form", 0.2), ("footer", 0.85), ("notice", 0.2))
-        middle = self._article() if self._chance(0.95) else ""
-        middle += self._some(("links", 0.3), ("comments", 0.45), ("form", 0.15))
-        middle = self._frame(self._some(("menu", 0.15), ("sidebar", 0.2)) + self._frame(middle) + self._some(("sidebar", 0.4)))
-        body = self._article() if self._chance(0.06) else before + middle + after
+        middle = article + self._some(("links", 0.3), ("comments", 0.45), ("form", 0.15))
+        left, middle = self._some(("menu", 0.15), ("sidebar", 0.2)), self._frame(middle)
+        middle = self._frame(left + middle + self._some(("sidebar", 0.4)))
+        body = article if self._chance(0.06) else before + middle + after
         if self._chance(0.03):
             body = f"<form>{body}</form>"
         return f"<body>{self._plain(body) if self._chance(0.3) else body}</body>" if self._chance(0.9) else body
 
     def _article(self) -> str:
         rng, marked = self._rng, self._style != "bare"
-        title = f"<{(tag := rng.choice(['h1', 'h1', 'h1', 'h2']))}>{self._main(1, 14)}</{tag}>" if self._chance(0.85) else ""
+        title = _element(rng.choice(["h1", "h1", "h1", "h2"]), self._main(1, 14)) if self._chance(0.85) else ""
         if self._style == "tags" and self._chance(0.15):
             title = f"<header>{title}</header>"
         paragraph, parts = rng.choice(["p"] * 6 + ["div"]), []
@@ -83,11 +100,11 @@ class _Layout:
                 ("<table><tr>{}</tr></table>", self._rng.choice(["td", "th"]), 5, 6),
             ]
         )
-        return outer.format("".join(f"<{inner}>{self._main(1, most)}</{inner}>" for _ in range(self._rng.randint(1, count))))
+        return outer.format("".join(_element(inner, self._main(1, most)) for _ in range(self._rng.randint(1, count))))
 
     def _part(self, kind: str) -> str:
         rng = self._rng
-        heading = f"<{(tag := rng.choice(['h2', 'h3', 'h4']))}>{self._wording(kind, 4)}</{tag}>" if self._chance(0.5) else ""
+        heading = _element(rng.choice(["h2", "h3", "h4"]), self._wording(kind, 4)) if self._chance(0.5) else ""
         text = rng.choice(["{}", "<p>{}</p>"]).format(self._wording(kind, 15 if self._style == "bare" else 70))
         if kind == "menu":
             inner = self._links()
@@ -97,7 +114,8 @@ class _Layout:
         elif kind in ("sidebar", "links", "footer"):
             inner = heading * (kind != "footer") + rng.choice([text, self._links(), self._links() + text, text + text])
         elif kind == "form":
-            inner = f"{text * self._chance(0.5)}<label>{self._wording(kind, 3)}</label><button>{self._words(1, 2)}</button>"
+            inner = text * self._chance(0.5) + _element("label", self._wording(kind, 3))
+            inner += _element("button", self._words(1, 2))
             return f"<form>{inner}</form>" if self._chance(0.7) else self._wrap(kind, inner)
         elif kind == "comments":
             around = rng.choice(["{}", "<div>{}</div>", "<li>{}</li>", "<article>{}</article>", self._wrap(kind, "{}")])
@@ -105,7 +123,8 @@ class _Layout:
             said = rng.choice(["<p>{}</p>"] * 3 + ["<div>{}</div>", "<blockquote>{}</blockquote>"])
             if self._style != "bare" and self._chance(0.2):
                 said = f'<div class="content">{said}</div>'
-            entries = (author.format(self._words(1, 3)) + said.format(self._words(3, 70)) for _ in range(rng.randint(1, 6)))
+            count = rng.randint(1, 6)
+            entries = (author.format(self._words(1, 3)) + said.format(self._words(3, 70)) for _ in range(count))
             inner = heading + "".join(map(around.format, entries))
         else:
             inner = text + rng.choice(["", "", f"<a>{self._words(1, 3)}</a>", f"<button>{self._words(1, 2)}</button>"])
@@ -113,11 +132,11 @@ class _Layout:
 
     def _wrap(self, kind: str, inner: str) -> str:
         """Put a part in an element that tells its kind as far as the page's style does."""
+        if self._style == "bare" or self._chance(self._unmarked_share):
+            return self._plain(inner)
         if self._style == "tags" and kind in _TAGS and self._chance(0.9):
             tag = "main" if kind == "content" and self._chance(0.15) else _TAGS[kind]
             return f"<{tag}>{inner}</{tag}>"
-        if self._style == "bare":
-            return self._plain(inner)
         tag = self._rng.choice(["div"] * 4 + ["section"] + ["p"] * ("<" not in inner and "{" not in inner))
         extra = self._rng.choice(["", "", *self._rng.sample(_PLAIN_NAMES, 2), "post"])
         return f'<{tag} class="{self._rng.choice(HINTS[kind])} {extra}">{inner}</{tag}>'
@@ -134,7 +153,9 @@ class _Layout:
         return "".join(self._part(kind) for kind, chance in kinds if self._chance(chance))
 
     def _links(self) -> str:
-        outer, item = self._rng.choice([("<ul>{}</ul>", "<li><a>{}</a></li>"), ("{}", "<a>{}</a> | "), ("{}", "<p><a>{}</a></p>")])
+        outer, item = self._rng.choice(
+            [("<ul>{}</ul>", "<li><a>{}</a></li>"), ("{}", "<a>{}</a> | "), ("{}", "<p><a>{}</a></p>")]
+        )
         most = self._rng.choice([1, 2, 9])
         return outer.format("".join(item.format(self._words(1, most)) for _ in range(self._rng.randint(1, 6))))
 
