@@ -87,7 +87,8 @@ def scan_licences(
             rows = [{"doc_id": row["doc_id"], **scanner.scan(row["text"])} for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, _RESULT)
 
-    return documents.select(F.col("doc_id").cast("long"), raw_bytes("text")).mapInArrow(scan, from_arrow_schema(_RESULT))
+    texts = documents.select(F.col("doc_id").cast("long"), raw_bytes("text"))
+    return texts.mapInArrow(scan, from_arrow_schema(_RESULT))
 
 
 class Scanner:

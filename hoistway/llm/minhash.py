@@ -81,7 +81,7 @@ class MinHash:
 
 
 def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the smallest id that links reach as ``component_id``, and ``kept`` if that is its own.
+    """``doc_id``, ``n_shingles``, the least id that links reach as ``component_id``, and ``kept`` if it is its own.
 
     Words are compared with A-Z in lower case, and a similarity exactly on the threshold links. A null or wordless
     text has no shingles and no links, and a long one is compared whole. Rows without an id are left out, an id
@@ -109,13 +109,14 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
         for batch in slices(batches, "text", _TEXT_BYTES_PER_SKETCH):
             sets = minhash.shingles(batch["text"])
             rows = np.arange(len(sets) + 1)
+            buckets = minhash.buckets(minhash.signatures(sets))
             halves = [sets.sums(np.uint64), Ragged(mix(sets.values + GOLDEN), sets.offsets).sums(np.uint64)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": sets.lengths,
                     "fingerprint": Ragged(np.column_stack(halves).ravel(), rows * 2).to_binary(),
-                    "buckets": Ragged(minhash.buckets(minhash.signatures(sets)).ravel(), rows * minhash.bands).to_lists(),
+                    "buckets": Ragged(buckets.ravel(), rows * minhash.bands).to_lists(),
                 }
             )
 
@@ -145,8 +146,10 @@ def _copies(sketches: DataFrame) -> DataFrame:
 def _candidates(sketches: DataFrame) -> DataFrame:
     """The documents that share ``buckets``. Their ``load`` is the number of shingles in all of those."""
     totals = F.count("*").alias("members"), F.sum("n_shingles").alias("load")
-    shared = with_totals(_members(sketches.drop("fingerprint")), ["bucket"], "doc_id", *totals, having=F.expr("members > 1"))
-    return shared.groupBy("doc_id", "n_shingles").agg(F.collect_list("bucket").alias("buckets"), F.sum("load").alias("load"))
+    members = _members(sketches.drop("fingerprint"))
+    shared = with_totals(members, ["bucket"], "doc_id", *totals, having=F.expr("members > 1"))
+    buckets, load = F.collect_list("bucket").alias("buckets"), F.sum("load").alias("load")
+    return shared.groupBy("doc_id", "n_shingles").agg(buckets, load)
 
 
 def _members(documents: DataFrame) -> DataFrame:

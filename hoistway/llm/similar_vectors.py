@@ -74,7 +74,7 @@ class Projections:
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: Projections = Projections()) -> DataFrame:
-    """``vec_id``, its ``n_links``, the smallest id that links reach as ``component_id``, and ``kept`` if that is its own.
+    """``vec_id``, ``n_links``, the least id that links reach as ``component_id``, and ``kept`` if it is its own.
 
     Vectors of equal ``label`` and length are linked if their cosine, in double precision, is at least the threshold.
     One without a label links with nothing, nor does one that is null, empty or zero or has a null or non-finite

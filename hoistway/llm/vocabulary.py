@@ -16,8 +16,9 @@ from hoistway.llm.arrays import Ragged, combine_counts, factorize, hash_ranges,
 from hoistway.llm.words import word_ranges
 from hoistway.storage.folders import staged
 
+_BEYOND_ASCII = bytes(range(128, 256)).decode("latin-1")
 # A word's shape is the kind of its first and of its last byte. Any byte not listed is of one more kind.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".!?", ",;:", bytes(range(128, 256)).decode("latin-1"))
+_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".!?", ",;:", _BEYOND_ASCII)
 _KIND_OF = np.array([next((n for n, kind in enumerate(_KINDS, 1) if chr(byte) in kind), 0) for byte in range(256)])
 SHAPES = (len(_KINDS) + 1) ** 2
 MIN_COUNT = 5
@@ -40,13 +41,15 @@ def frequent_words(texts: DataFrame, min_share: float) -> np.ndarray:
             yield languages, np.stack([languages, np.full_like(languages, _ALL_WORDS)]), keys.lengths
 
     names = ["language", "key", "count"]
-    partial = texts.mapInArrow(lambda batches: combine_counts(per_slice(batches), names), "language long, key long, count long")
+    schema = ", ".join(f"{name} long" for name in names)
+    partial = texts.mapInArrow(lambda batches: combine_counts(per_slice(batches), names), schema)
     counts = partial.groupBy("language", "key").agg(F.sum("count").alias("count"))
     with staged(counts.where(F.col("count") >= MIN_COUNT)) as counts:
         totals = counts.where(F.col("key") == _ALL_WORDS).select("language", F.col("count").alias("total"))
         least = (totals.agg(F.sum("total")).first()[0] or 0) * _MIN_SHARE_OF_CORPUS
         common = counts.where((F.col("key") != _ALL_WORDS) & (F.col("count") >= least)).join(totals, "language")
-        return np.sort(common.where(F.col("count") >= F.col("total") * min_share).select("key").toArrow()["key"].to_numpy())
+        frequent = common.where(F.col("count") >= F.col("total") * min_share).select("key")
+        return np.sort(frequent.toArrow()["key"].to_numpy())
 
 
 def symbols(batch: pa.RecordBatch, vocabulary: np.ndarray) -> Ragged:
@@ -60,6 +63,7 @@ def symbols(batch: pa.RecordBatch, vocabulary: np.ndarray) -> Ragged:
 def _word_keys(batch: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
     texts = Ragged.of_bytes(batch["text"])
     starts, stops = word_ranges(texts)
-    keys = Ragged(hash_ranges(texts.values, starts, stops - starts).view(np.int64), np.searchsorted(starts, texts.offsets))
+    hashes = hash_ranges(texts.values, starts, stops - starts).view(np.int64)
+    keys = Ragged(hashes, np.searchsorted(starts, texts.offsets))
     keys.values ^= np.repeat(batch["language"].to_numpy(), keys.lengths)
     return keys, _KIND_OF[texts.values[starts]] * (len(_KINDS) + 1) + _KIND_OF[texts.values[stops - 1]]

@@ -14,7 +14,16 @@ def test_xxhash64_equals_sparks(spark):
 
 
 def test_range_hashes_depend_on_every_byte_and_on_nothing_else():
-    texts = [b"", b"\0", b"\0\0", b"a" * 8, b"a" * 9, b"a" * 40 + b"b", b"a" * 40 + b"c", b"a" * 8 + b"b" * 8 + b"c" * 8]
+    texts = [
+        b"",
+        b"\0",
+        b"\0\0",
+        b"a" * 8,
+        b"a" * 9,
+        b"a" * 40 + b"b",
+        b"a" * 40 + b"c",
+        b"a" * 8 + b"b" * 8 + b"c" * 8,
+    ]
     flat = Ragged.of_bytes(pa.array([*texts, b"a" * 8 + b"c" * 8 + b"b" * 8, *reversed(texts)]))
     hashes = arrays.hash_ranges(flat.values, flat.offsets[:-1], flat.lengths).tolist()
     assert hashes == hashes[::-1]

@@ -62,10 +62,15 @@ def test_tags_are_evaluated(expression, labels, score):
 
 def test_base_phrases_in_odd_long_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, "CC-BY-NC cc_by_nc", "xcc by nc, écc by nc, cc by ncé", "UNDER\nthe (MIT) license"]
-    texts += ["Apache License, Version 20", "word " * 200_000 + "Apache License, Version 2.0", "the spdx license identifier"]
+    texts += [
+        "Apache License, Version 20",
+        "word " * 200_000 + "Apache License, Version 2.0",
+        "the spdx license identifier",
+    ]
     rows = [*enumerate(texts), (None, "cc by nc"), (4, "one")]
     found = licences.scan_licences(with_clashes(documents(spark, rows), "labels", "score")).collect()
-    assert sorted((row[:6] for row in found), key=str) == sorted(((key, *brute_force(text)) for key, text in rows), key=str)
+    expected = [(key, *brute_force(text)) for key, text in rows]
+    assert sorted((row[:6] for row in found), key=str) == sorted(expected, key=str)
     assert all(row.labels == row.base_labels and (row.score > 0) == (row.n_base > 0) for row in found)
 
 

@@ -33,7 +33,8 @@ LAYOUTS = [
     "<div class=cookieNotice>We store cookies. <button>OK</button></div><div id=top-menu>{links}</div>"
     "<div class='post-body'>{story}<div class=ad>Cheap rope, today only.</div></div><div class=comment-list>"
     "<div class=comment>{remark}</div></div><div class=sidebar>{remark}</div><div id=footer>Imprint</div>",
-    "<div>{links}</div><div>{story}</div><div><h3>More</h3>{links}</div><div>© Coast Courier. All rights reserved.</div>",
+    "<div>{links}</div><div>{story}</div><div><h3>More</h3>{links}</div>"
+    "<div>© Coast Courier. All rights reserved.</div>",
     "<table><tr><td>{links}<td>{story}<tr><td><a>Contact</a> | <a>Privacy</a></table>",
     "<nav>{links}</nav><article>{story}<form><label>Your mail</label><button>Send</button></form>"
     "<div class=comments>{remark}{remark}</div></article>",

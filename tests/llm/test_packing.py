@@ -14,7 +14,9 @@ TOKENIZER_FILE = vocabulary_file("word_bpe_49k.json")
 
 def token_ids(rows):
     tokenizer = Tokenizer.from_file(TOKENIZER_FILE)
-    return {key: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4") for key, text in rows}
+    return {
+        key: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4") for key, text in rows
+    }
 
 
 def check_layout(pieces, doc_tokens, capacity):

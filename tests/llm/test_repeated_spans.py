@@ -40,7 +40,9 @@ def test_suffixes_are_ranked_as_a_plain_sort_ranks_them(parts, shallow_words):
     assert rank_suffixes(keys, starts // 100, shallow_words).tolist() == [ordered.index(one) for one in suffixes]
 
 
-@pytest.mark.parametrize(("length", "block_bytes", "crowded_runs"), [(50, 4 << 20, 8192), (50, 9000, 5), (12, 30_000, 40)])
+@pytest.mark.parametrize(
+    ("length", "block_bytes", "crowded_runs"), [(50, 4 << 20, 8192), (50, 9000, 5), (12, 30_000, 40)]
+)
 def test_matches_brute_force(spark, configure, length, block_bytes, crowded_runs):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": crowded_runs * 8})
     rng = random.Random(length)

@@ -67,6 +67,8 @@ def test_digests_of_the_sample_equal_the_librarys(spark):
     expected = []
     for doc_id, text in sample_rows("documents", "doc_id", "text"):
         ids = library.encode(text)
-        digests = [hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), library.decode(ids))]
+        digests = [
+            hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), library.decode(ids))
+        ]
         expected.append((doc_id, len(ids), *digests, len(text.encode())))
     assert sorted(queries.sentence_piece_digests(spark, sample_dir()).collect()) == sorted(expected)

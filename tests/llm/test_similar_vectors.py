@@ -44,7 +44,13 @@ def test_matches_brute_force_with_a_hot_group_cut_into_tiles(spark):
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     rows = [(1, 0, [1.0, 1.0]), (2, 0, [1e300, 1e300]), (3, 0, [1e-300, 1e-300]), (4, 0, [1.0, 1.0])]
-    rows += [(5, None, [1.0, 1.0]), (6, None, [1.0, 1.0]), (7, 1, [1.0, 1.0]), (8, 0, [1.0, 1.0, 0.0]), (9, 0, [-1.0, -1.0])]
+    rows += [
+        (5, None, [1.0, 1.0]),
+        (6, None, [1.0, 1.0]),
+        (7, 1, [1.0, 1.0]),
+        (8, 0, [1.0, 1.0, 0.0]),
+        (9, 0, [-1.0, -1.0]),
+    ]
     rows += [(key, 0, vector) for key, vector in enumerate(unusable, 10)]
     table = with_clashes(embeddings(spark, [*rows, rows[0], (None, 0, [1.0, 1.0])]), "kept", "weight", "first", "cell")
     expected = [(key, 3, 1, key == 1) if key < 5 else (key, 0, key, True) for key, _, _ in rows]

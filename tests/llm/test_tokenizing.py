@@ -28,7 +28,9 @@ def test_ids_equal_those_of_whole_texts(name, changes):
 
     def compare(texts):
         ids = encoder.encode(pa.array(texts, pa.string()), 7)
-        assert [row.tolist() for row in ids] == [[*library.encode(text, add_special_tokens=False).ids, 7] for text in texts]
+        assert [row.tolist() for row in ids] == [
+            [*library.encode(text, add_special_tokens=False).ids, 7] for text in texts
+        ]
 
     compare(ODD_TEXTS[1:])
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
