@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``. Each result is written to the shared folder and read again."""
+    """Apply the stages to the ``documents`` in ``sf_dir``. Each result goes through the shared folder."""
     work, docs, previous = WorkFolder(spark, "corpus"), queries.read_table(spark, sf_dir, "documents"), None
     for name, function in STAGES:
         function(spark, docs, sf_dir).write.parquet(f"{work.path}/{name}")
@@ -60,7 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return _like(docs, docs.join(broadcast_if_small(verdicts.where("NOT kept").select("doc_id")), "doc_id", "left_anti"))
+    rejected = broadcast_if_small(verdicts.where("NOT kept").select("doc_id"))
+    return _like(docs, docs.join(rejected, "doc_id", "left_anti"))
 
 
 def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
