@@ -85,7 +85,8 @@ def series(stats: DataFrame, lifts: DataFrame) -> DataFrame:
         for feed, name, value in _metrics()
     ]
     named = with_lift(stats, lifts, spread_by="ts")
-    return named.select("elevator_id", "elevator_name", "ts", F.inline(F.array(*points))).where("present").drop("present")
+    long_form = named.select("elevator_id", "elevator_name", "ts", F.inline(F.array(*points)))
+    return long_form.where("present").drop("present")
 
 
 def series_summary(stats: DataFrame, lifts: DataFrame) -> DataFrame:

@@ -73,9 +73,10 @@ class Store:
 
     def chunk_sizes(self, table: Table) -> DataFrame:
         """``(chunk, row_count)`` of a stored table. Of a chunk without revisions only file footers are read."""
-        paths, revised = layout.chunks(self.spark, self.root, table), layout.revised_chunks(self.spark, self.root, table)
-        rows = self.read_chunks(table, [day for day in paths if paths[day] in revised]).select(table.chunk().alias(CHUNK))
-        sizes = rows.groupBy(CHUNK).agg(F.count("*").alias("row_count"))
+        paths = layout.chunks(self.spark, self.root, table)
+        revised = layout.revised_chunks(self.spark, self.root, table)
+        rows = self.read_chunks(table, [day for day in paths if paths[day] in revised])
+        sizes = rows.groupBy(table.chunk().alias(CHUNK)).agg(F.count("*").alias("row_count"))
         if not (plain := set(paths.values()) - revised):
             return sizes
         files = layout.read_paths(self.spark, table, plain).groupBy(F.col("_metadata.file_path").alias("path")).count()
@@ -215,7 +216,8 @@ class Store:
             files, size = folders.measure(self.spark, path)
             return files > max(max_files, size // _SMALL_FILE_BYTES)
 
-        paths, revised = layout.chunks(self.spark, self.root, table), layout.revised_chunks(self.spark, self.root, table)
+        paths = layout.chunks(self.spark, self.root, table)
+        revised = layout.revised_chunks(self.spark, self.root, table)
         chunks = [day for day, path in paths.items() if path in revised or is_fragmented(path)]
         self.rewrite(table, chunks, lambda rows: rows)
         return chunks

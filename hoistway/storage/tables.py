@@ -368,14 +368,22 @@ _ROLLUP_COLUMNS = {
 # A bucket that got events after its earlier ones had expired keeps their totals apart, and the era in which it did.
 _LATE = {
     "era": "int",
-    "expired": _struct({"floor_sum": "bigint", "min_floor": "smallint", "max_floor": "smallint", "trip_count": "bigint"}),
+    "expired": _struct(
+        {"floor_sum": "bigint", "min_floor": "smallint", "max_floor": "smallint", "trip_count": "bigint"}
+    ),
 }
 HOURLY_ROLLUP = Table("floor_rollup_hourly", _ROLLUP_COLUMNS, ("elevator_id", "bucket"), "bucket", lineage=_LATE)
 DAILY_ROLLUP = Table("floor_rollup_daily", _ROLLUP_COLUMNS, ("elevator_id", "bucket"), "bucket", FOUR_WEEKS, _LATE)
 ROLLED_UP_CHUNKS = Table("rolled_up_chunks", {"first_day": "date", "digest": "bigint"}, ("first_day",), time=None)
 CATCH_UP_COUNTS = Table(
     "catch_up_counts",
-    {"run_at": "timestamp", "elevator_id": "bigint", "day": "date", "added_events": "bigint", "changed_floors": "bigint"},
+    {
+        "run_at": "timestamp",
+        "elevator_id": "bigint",
+        "day": "date",
+        "added_events": "bigint",
+        "changed_floors": "bigint",
+    },
     key=("run_at", "elevator_id", "day"),
     time="run_at",
     chunk_length=FOUR_WEEKS,

@@ -34,8 +34,11 @@ def live_floor_rollups(
     ``added_trips`` counts a bucket's stored events that came through this service.
     """
     store, service = Store(spark, store_dir, data_dir), "live_floor"
+
+    def take(polls: DataFrame) -> None:
+        loads.store_floor_polls(store, polls, service, then=lambda offered: rollups.follow(store, offered[EVENTS]))
+
     rollups.catch_up(store)
-    take = partial(loads.store_floor_polls, store, service=service, then=lambda rows: rollups.follow(store, rows[EVENTS]))
     follow_feeds(store, data_dir, service, [FLOOR_FEED], take, cadence)
     own = store.read(EVENTS).where(F.col("service") == service)
 
@@ -74,7 +77,8 @@ def live_controller_alerts(
 
     def changes_at(ticks: DataFrame) -> DataFrame:
         times = rules.ticks_around(ticks, _TICKS_PER_WINDOW, 0).withColumnRenamed("tick", "ts")
-        return changes(partial(store.read_around, rows=times), lambda windows: windows.join(ticks, LIFT_TICK, "left_semi"))
+        nearby = partial(store.read_around, rows=times)
+        return changes(nearby, lambda windows: windows.join(ticks, LIFT_TICK, "left_semi"))
 
     def follow(offered: dict[Table, DataFrame]) -> None:
         next_tick = rules.ENDLESS.time(rules.ENDLESS.number("ts") + 1).alias("tick")

@@ -60,7 +60,9 @@ def start(
     )
 
 
-def accumulate(store: Store, table: Table, increments: DataFrame, batch_id: int, combined: Mapping[str, Column]) -> None:
+def accumulate(
+    store: Store, table: Table, increments: DataFrame, batch_id: int, combined: Mapping[str, Column]
+) -> None:
     """Fold a micro-batch's partial aggregates into a stored table exactly once, writing one row for each of them.
 
     The table itself is the state, so no watermark is needed and a row counts however late it is. Each row

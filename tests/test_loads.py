@@ -167,7 +167,12 @@ def test_damaged_bodies_stop_no_decoder_and_are_read_only_if_still_json(spark, a
         ("floor", floor_feed.decode, '{"name": "A", "currentFloor": 1, "currentFloor": 2}', "floor_no"),
         ("availability", None, '{"availability": {"percentage": 1, "percentage": 2}}', "availability_pct"),
         ("faults", None, '[{"date": "20250404T190300Z", "floor": 2, "details": {"a": 1, "a": 2}}]', "floor_no"),
-        ("counts", None, '[{"timestamp": "2025-04-04T19:04:00,5Z", "count": 1, "count": {"carCalls": 2}}]', "car_calls"),
+        (
+            "counts",
+            None,
+            '[{"timestamp": "2025-04-04T19:04:00,5Z", "count": 1, "count": {"carCalls": 2}}]',
+            "car_calls",
+        ),
         ("durations", None, '[{"timestamp": "2025-04-04", "time": {"idle": 1, "idle": 2}}]', "idle_ms"),
         (
             "doors",

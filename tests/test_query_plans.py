@@ -84,11 +84,24 @@ def test_row_level_joins_split_a_hot_lift(spark, plan_of, configure):
 def test_a_hot_name_and_a_null_key_are_spread_without_adaptive_execution(spark, plan_of, configure):
     configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
     rows = spark.range(30_000).selectExpr(
-        *("id AS poll_id", "string(if(id % 3 = 0, 0, id % 3000)) AS source_name", "nullif(id % 3 * id, 0) AS sensor_id"),
-        *("'/controllers/1' AS url", "'' AS name_override", "'' AS feed", "0 AS fetched_at", "0 AS http_status", "'' body"),
+        *(
+            "id AS poll_id",
+            "string(if(id % 3 = 0, 0, id % 3000)) AS source_name",
+            "nullif(id % 3 * id, 0) AS sensor_id",
+        ),
+        *(
+            "'/controllers/1' AS url",
+            "'' AS name_override",
+            "'' AS feed",
+            "0 AS fetched_at",
+            "0 AS http_status",
+            "'' body",
+        ),
     )
     lifts = spark.range(3000).selectExpr("id AS elevator_id", "string(id) AS elevator_name", "id AS sensor_id")
-    for joined in (controller_feeds.attach_lifts(rows, lifts), joins.spread_join(rows, lifts, "sensor_id", "poll_id", "left")):
+    for joined in (
+        controller_feeds.attach_lifts(rows, lifts), joins.spread_join(rows, lifts, "sensor_id", "poll_id", "left")
+    ):
         sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 30_000 and max(sizes) < 3000
 

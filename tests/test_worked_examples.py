@@ -22,7 +22,9 @@ def fleet(spark, tmp_path_factory) -> str:
     """Lifts A and B share a station, C has none, and lift 9 is not registered."""
     snapshot = Snapshot(tmp_path_factory.mktemp("worked"))
     snapshot.add(tables.LIFTS, lift(*A, site="Depot"), lift(*B), lift(*C, station_id=None))
-    snapshot.add(tables.SENSORS, sensor(1, 1, is_active=False), sensor(2, 1, sensor_type="mqtt"), sensor(3, 9, sensor_type="x"))
+    snapshot.add(
+        tables.SENSORS, sensor(1, 1, is_active=False), sensor(2, 1, sensor_type="mqtt"), sensor(3, 9, sensor_type="x")
+    )
     snapshot.add(
         tables.EVENTS,
         event(1, TEN, 0, sensor_id=1, quality_flag=2),
@@ -78,7 +80,9 @@ def fleet(spark, tmp_path_factory) -> str:
         for no, (status, duration) in enumerate(zip(statuses, durations, strict=True))
     ]
     feeds = ["faults", "doors"] * 2 + ["faults"] + ["weather"] * 4
-    failing = (poll(10 + no, feed, None, TEN + no * DAY, http_status=500, source_name="A") for no, feed in enumerate(feeds))
+    failing = (
+        poll(10 + no, feed, None, TEN + no * DAY, http_status=500, source_name="A") for no, feed in enumerate(feeds)
+    )
     snapshot.add(tables.POLLS, *attempts, attempts[1], *failing)
     return snapshot.folder
 
@@ -122,7 +126,11 @@ EXPECTED = {
     "error_weather_overlay": beside_weather((5,), (None,)),
     "drive_weather_overlay": beside_weather((5, 150.5), (None, None)),
     "door_time_series": [(*A, TEN, 2000.0, 500.0), (*A, LATE, None, None), (*B, TEN, 6000.0, None)],
-    "door_activity_hourly": [(*A, TEN, 2, 21, 7, 21), (*A, TEN + 13 * HOUR, 5, None, 7, 21), (*B, TEN, 0, None, 0, None)],
+    "door_activity_hourly": [
+        (*A, TEN, 2, 21, 7, 21),
+        (*A, TEN + 13 * HOUR, 5, None, 7, 21),
+        (*B, TEN, 0, None, 0, None),
+    ],
     "door_daily": [(SATURDAY, 7, 3000.0)],
     "faults_by_category": [
         (None, 1, 1, False),
@@ -131,7 +139,12 @@ EXPECTED = {
         ("DRIVE", 2, 2, False),
         ("SAFETY_CIRCUIT", 1, 0, False),
     ],
-    "faults_hourly_by_category": [(TEN, "DOOR", 2), (TEN, "DRIVE", 2), (TEN, "SONSTIGE", 1), (NEXT_TEN, "SAFETY_CIRCUIT", 1)],
+    "faults_hourly_by_category": [
+        (TEN, "DOOR", 2),
+        (TEN, "DRIVE", 2),
+        (TEN, "SONSTIGE", 1),
+        (NEXT_TEN, "SAFETY_CIRCUIT", 1),
+    ],
     "faults_by_hour_of_day": [("00:00", 0, 0, 0, 0), ("11:00", 2, 2, 0, 1), ("12:00", 0, 0, 1, 0)],
     "faults_by_floor": [("-1", 2, 0, 1), ("2", 0, 0, 0), ("?", 0, 2, 1)],
     "errors_daily": [(SATURDAY, 5)],
@@ -203,7 +216,9 @@ def test_every_band_edge_and_a_mean_that_ends_in_five(spark, snapshot):
     snapshot.add(tables.EVENTS, *(event(1, day) for day in days), event(1, days[-1] + HOUR))
     measures = zip(days, temperatures, rain, strict=True)
     snapshot.add(tables.DAILY_WEATHER, *(weather("S1", d, temperature_avg=t, precipitation=r) for d, t, r in measures))
-    by_temperature, by_rain = (rows_of(JOBS[f"trips_by_{n}"](spark, snapshot.folder)) for n in ("temperature", "precipitation"))
+    by_temperature, by_rain = (
+        rows_of(JOBS[f"trips_by_{n}"](spark, snapshot.folder)) for n in ("temperature", "precipitation")
+    )
     assert by_temperature == [*((*A, band, 1.0, 1) for band in range(1, 7)), (*A, 7, 1.3, 4)]
     assert by_rain == [(*A, 1, 1.0, 1), (*A, 2, 1.0, 2), (*A, 3, 1.0, 1), (*A, 4, 1.0, 2), (*A, 5, 1.3, 4)]
 
@@ -263,7 +278,10 @@ def test_a_score_of_exactly_one_and_a_half_raises_no_alert(spark, snapshot):
     snapshot.add(tables.LIFTS, lift(*A), lift(*B), lift(*C))
     weeks = [(no, back) for no in (1, 2, 3) for back in range(no + 3)]
     snapshot.add(tables.EVENTS, *(row for no, back in weeks for row in trips(no, NOON - back * WEEK, 1 if back else 5)))
-    assert rows_of(JOBS["alert_totals"](spark, snapshot.folder)) == [("B", "WARNUNG", 1, SATURDAY), ("C", "KRITISCH", 1, SATURDAY)]
+    assert rows_of(JOBS["alert_totals"](spark, snapshot.folder)) == [
+        ("B", "WARNUNG", 1, SATURDAY),
+        ("C", "KRITISCH", 1, SATURDAY),
+    ]
 
 
 def test_rule_states_at_two_ticks(spark, snapshot):
@@ -287,7 +305,10 @@ def test_checks_that_every_row_passes_are_counted_as_zero(spark, snapshot):
     snapshot.add(tables.EVENTS, event(9, TEN, -1), event(9, ELEVEN))
     counts = rows_of(JOBS["constraint_violation_counts"](spark, snapshot.folder))
     assert len(counts) == 8
-    assert [row for row in counts if row[2]] == [("elevator_events", "floor_range", 1), ("elevator_events", "lift_known", 2)]
+    assert [row for row in counts if row[2]] == [
+        ("elevator_events", "floor_range", 1),
+        ("elevator_events", "lift_known", 2),
+    ]
 
 
 def test_stored_forecasts_are_scored_as_they_are_served(spark, snapshot):
@@ -299,7 +320,9 @@ def test_stored_forecasts_are_scored_as_they_are_served(spark, snapshot):
     snapshot.add(tables.EVENTS, *trips(1, TEN, 4), *trips(2, TEN, 1), *trips(1, AS_OF - HOUR, 1))
     scored = [("A", SATURDAY, 0, None, -2.0, 4.0), ("A", SATURDAY, 3, 5.0, 5.0, 3.0), ("B", SATURDAY, 3, 1.0, 8.0, 9.0)]
     unscored = [("A", SATURDAY, -1), ("A", SUNDAY, 1), ("A", AS_OF.date(), 1), ("a", SATURDAY, 1)]
-    snapshot.add(tables.FORECASTS, *(stored(*row) for row in scored), *(stored(*row, 1.0, 1.0, 1.0) for row in unscored))
+    snapshot.add(
+        tables.FORECASTS, *(stored(*row) for row in scored), *(stored(*row, 1.0, 1.0, 1.0) for row in unscored)
+    )
     assert rows_of(JOBS["score_stored_forecasts"](spark, snapshot.folder)) == [
         ("m", 0, 1, 1, 4.0, 4.0, 100.0, 100.0),
         ("m", 3, 2, 2, 4.0, 5.0, 362.5, 50.0),
