@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoistway.functions import clock
+from hoistway.functions import clock, json_values
 from hoistway.sources.polls import FLOOR_FEED, WEATHER_FEED, succeeded
 
 # HTTP statuses that a retry cannot cure, and those that it can. No status at all is a network failure.
@@ -42,6 +42,21 @@ def health(polls: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_bodies(polls: DataFrame) -> DataFrame:
+    """Per source and feed, the successful polls and those among them whose body is no JSON, which every load skips."""
+    is_unreadable = json_values.parse("body").isNull() & ~F.trim("body", F.lit(" \t\r\n")).eqNullSafe("null")
+    judged = polls.where(succeeded()).withColumn("unreadable_at", F.when(is_unreadable, F.col("fetched_at")))
+    return (
+        _each_once(judged, "source_name", "feed", "unreadable_at")
+        .groupBy("source_name", "feed")
+        .agg(
+            F.count("*").alias("successes"),
+            F.count("unreadable_at").alias("unreadable"),
+            F.max("unreadable_at").alias("last_unreadable"),
+        )
+    )
+
+
 def latency_histogram(
     polls: DataFrame, floor_bounds: Sequence[str] = FLOOR_BOUNDS, other_bounds: Sequence[str] = OTHER_BOUNDS
 ) -> DataFrame:

@@ -12,6 +12,11 @@ def poll_health(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -
     return feed_health.health(Dataset(spark, data_dir, scope).polls)
 
 
+def unreadable_bodies(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """Per source and feed: the answers that looked like a success but held no JSON, and so gave no rows."""
+    return feed_health.unreadable_bodies(Dataset(spark, data_dir, scope).polls)
+
+
 def poll_latency_histogram(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Per source and feed: how many polls finished within each of eight time limits."""
     return feed_health.latency_histogram(Dataset(spark, data_dir, scope).polls)

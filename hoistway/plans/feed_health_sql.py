@@ -50,3 +50,9 @@ SELECT source_name, count(*) AS polls, sum(found)::BIGINT AS records, sum(unknow
        count(*) FILTER (found > 0 AND taken = 0) AS refused_polls
 FROM per_poll GROUP BY ALL
 """
+
+UNREADABLE_BODIES = f"""
+SELECT source_name, feed, count(*) AS successes, count(*) FILTER (json_valid(body) IS NOT TRUE) AS unreadable,
+       max(fetched_at) FILTER (json_valid(body) IS NOT TRUE) AS last_unreadable
+FROM {_POLLS} WHERE ok GROUP BY ALL
+"""

@@ -111,6 +111,12 @@ def dead_letter_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters.backlog(Dataset(spark, data_dir).read(DEAD_LETTERS))
 
 
+def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name in an inherited queue of dead letters: whether to replay, rename, register or discard it."""
+    data = Dataset(spark, data_dir)
+    return dead_letters.triage(data.read(tables.INHERITED_DEAD_LETTERS), data.lifts)
+
+
 def store_floor_polls(store: Store, polls: DataFrame, service: str, then: Follower | None = None) -> None:
     """Store floor polls as events, unknown lifts as dead letters and impossible floors as rejected readings."""
     with store.incoming(EVENTS, floor_feed.classify(floor_feed.decode(polls), store.read(LIFTS))) as records:

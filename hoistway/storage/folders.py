@@ -1,5 +1,6 @@
 """Folders on the cluster's file system, and work space in the folder that all executors share."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,13 +12,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may go without. It gets a temporary one, which goes when the program ends.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hoistway-"))
+    own = tempfile.TemporaryDirectory(prefix="hoistway-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    spark.sparkContext.setCheckpointDir(own.name)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -29,6 +35,10 @@ class WorkFolder:
         parent = parent or f"{shared_folder(spark).rstrip('/')}/hoistway"
         self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like the function ``stage``, for rows that go when this folder is removed."""
+        return _write_and_read(rows, f"{self.path}/{name}")
+
     def remove(self, *names: str) -> None:
         """Delete the folder, or its subfolder at ``names``."""
         if any(name in ("", ".", "..") or "/" in name for name in names):

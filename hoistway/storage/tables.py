@@ -319,6 +319,20 @@ DEAD_LETTERS = Table(
     key=("poll_id", "list_index"),
     time="attempted_at",
 )
+# The queue of a poller that wrote its refused records itself. Their polls were not kept.
+INHERITED_DEAD_LETTERS = Table(
+    "elevator_events_dlq",
+    {
+        "letter_id": "bigint",
+        "attempted_at": "timestamp",
+        "payload": "string",
+        "error_msg": "string",
+        "retry_count": "int",
+        "resolved_at": "timestamp",
+    },
+    key=("letter_id",),
+    time="attempted_at",
+)
 _POLL_RECORD = {"poll_id": "bigint", "list_index": "int", "fetched_at": "timestamp"}
 REJECTED_FLOORS = Table(
     "rejected_floors",

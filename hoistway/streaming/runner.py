@@ -19,10 +19,13 @@ class Cadence:
     """When a service looks for new files, and how many it takes at once.
 
     Without ``every`` it works off what has landed and stops. With it, it runs until it is stopped.
+    It remembers the names of the files it has read for ``remember``, counted back from the newest file's modification
+    time, and takes no older file. Shorten that where files never land with an old time, to bound that list.
     """
 
     every: timedelta | None = None
     max_files: int = 10_000
+    remember: timedelta = timedelta(days=36_500)
 
     def trigger(self) -> dict[str, object]:
         return {"processingTime": f"{self.every.total_seconds()} seconds"} if self.every else {"availableNow": True}
@@ -35,8 +38,8 @@ def landed(spark: SparkSession, data_dir: str, table: Table, cadence: Cadence =
     """The files of a table as a stream. Each file is read once, so they must only ever be added to."""
     if layout.is_stored(spark, data_dir, table):
         raise ValueError(f"{table.path(data_dir)} belongs to a store, whose rewritten files a stream would count again")
-    # By default the source would skip a file that is a week older than the newest one.
-    options = {"maxFilesPerTrigger": cadence.max_files, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    age = f"{cadence.remember // timedelta(seconds=1)}s"
+    options = {"maxFilesPerTrigger": cadence.max_files, "maxFileAge": age, "recursiveFileLookup": True}
     return spark.readStream.schema(table.schema).options(**options).parquet(table.path(data_dir)).drop(*table.lineage)
 
 

@@ -333,3 +333,19 @@ def test_a_series_can_carry_short_labels(spark, snapshot):
     snapshot.add(tables.LIFTS, lift(1, "Lastenlift Nord"))
     snapshot.add(tables.DOOR_STATS, fact(1, TEN, door="DOOR_A"))
     assert rows_of(JOBS["door_time_series"](spark, snapshot.folder, short_labels=True), "short_label") == ["Cargo"]
+
+
+def test_each_open_name_gets_its_remedy(spark, snapshot):
+    names = ['"Süd"', '"S\\u00fcd"', '" SÜD "', '"nord"', '"West"', "7", '"cut off']
+    payloads = [f'{{"elevator_name": {name}, "floor": 1}}' for name in names]
+    letters = [{"letter_id": no, "attempted_at": TEN, "payload": text} for no, text in enumerate(payloads)]
+    snapshot.add(tables.LIFTS, lift(1, "Süd"), lift(2, "Nord"), lift(3, "NORD"))
+    snapshot.add(tables.INHERITED_DEAD_LETTERS, *letters, {**letters[0], "letter_id": 99, "resolved_at": ELEVEN})
+    triaged = JOBS["dead_letter_triage"](spark, snapshot.folder)
+    assert rows_of(triaged, "elevator_name", "open_letters", "remedy", "suggested_name") == [
+        (None, 2, "discard", None),
+        (" SÜD ", 1, "rename", "Süd"),
+        ("Süd", 2, "replay", None),
+        ("West", 1, "register", None),
+        ("nord", 1, "register", None),
+    ]
