@@ -66,6 +66,12 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority that Spark takes it to have."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _locate(spark, path)
     return file_system.exists(target)
