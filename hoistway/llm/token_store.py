@@ -53,6 +53,7 @@ def write_tokens(
     gives an empty store.
     """
     spark = documents.sparkSession
+    folder = folders.qualified(spark, folder)
     if folders.exists(spark, folder):
         raise FileExistsError(f"A token store needs a new folder: {folder}")
     encoder = shared_encoder(spark, tokenizer_file)
@@ -92,7 +93,7 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
     Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids``, as little-endian 32-bit numbers. Only keys and
     places are shuffled, and documents that lie side by side are fetched with one read.
     """
-    store = TokenStore(folder)
+    store = TokenStore(folders.qualified(keys.sparkSession, folder))
 
     def locate(wanted: pa.Table) -> pa.Table:
         doc_ids = np.unique(wanted["doc_id"].to_numpy())
@@ -201,7 +202,7 @@ def _index_name(part: int) -> str:
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return (fs.LocalFileSystem(), folder) if ":/" not in folder else fs.FileSystem.from_uri(folder)
+    return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder.removeprefix("file:"))
 
 
 def _open(folder: str, name: str) -> pa.NativeFile:
