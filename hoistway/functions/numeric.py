@@ -13,8 +13,7 @@ NOISE = 1e-11
 def round_mean(mean: Column, digits: int) -> Column:
     """Round a mean or sum of doubles half away from zero, the same way however the rows were partitioned."""
     # Adding 0.0 turns a negative zero into zero.
-    rounded = F.rint((mean + F.signum(mean) * NOISE) * 10**digits) / 10**digits + 0.0
-    return F.when(F.abs(mean) < 10_000, rounded).otherwise(F.round(mean, digits))
+    return F.round(mean + F.signum(mean) * NOISE, digits) + 0.0
 
 
 def mean_below(mean: Column, threshold: float) -> Column:
