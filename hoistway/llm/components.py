@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Both steps keep the components and never add to the number of edges. After a number of rounds that grows with
+Both steps keep the components and never add to the number of edges. After a number of passes that grows with
 the logarithm of a component's size, each component is a star around its smallest node.
 """
 
@@ -13,7 +13,7 @@ from hoistway.llm.frames import Keep, with_totals
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     """``node`` and ``component_id``, the smallest node that it reaches, for each node that is not the smallest.
 
-    ``links`` has two columns of node ids, in any order and with any repeats. Each round is written with ``keep``.
+    ``links`` has two columns of node ids, in any order and with any repeats. Each pass is written with ``keep``.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
