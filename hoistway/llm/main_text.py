@@ -21,6 +21,8 @@ from hoistway.llm.html_blocks import BITS, BOILERPLATE_HINTS, Block, block_vecto
 from hoistway.llm.lstm import BiLstm
 from hoistway.llm.page_layouts import random_page
 
+_DRAWN_PER_SAMPLED = 4
+
 
 @dataclass(frozen=True)
 class Training:
@@ -36,10 +38,11 @@ class Training:
 
 def fit_labeller(pages: DataFrame, training: Training = Training()) -> BiLstm:
     """Train on a sample of the pages that mark their article, and on their words in other layouts."""
-    marked = pages.select(utf8("html")).where(
-        (F.octet_length("html") <= training.sample_page_bytes) & F.col("html").contains("<article")
-    )
-    sample = marked.withColumn("draw", F.xxhash64("html")).orderBy("draw").limit(training.sample_pages)
+    # Thinned first, or every task would send its own best pages.
+    one_in = pages.count() // (_DRAWN_PER_SAMPLED * training.sample_pages + 1) + 1
+    drawn = pages.select(F.xxhash64("page_id", "html").alias("draw"), utf8("html")).where(F.col("draw") % one_in == 0)
+    marked = drawn.where((F.octet_length("html") <= training.sample_page_bytes) & F.col("html").contains("<article"))
+    sample = marked.orderBy("draw").limit(training.sample_pages)
     return train_labeller([row.html for row in sample.collect()], training)
 
 
