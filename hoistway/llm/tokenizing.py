@@ -1,6 +1,7 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes whole texts without adding special tokens, truncating or padding.
 
-    Words are cached unless the tokeniser is seen to join a word with the white space after it.
+    Words are cached if the tokeniser splits its input into words, and gives the same ids that way for a probe.
     """
 
     def __init__(self, definition: str):
@@ -37,11 +38,12 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_whole)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = "".join(mark for mark in string.punctuation if self._splits(f"a{mark}") and mark not in "".join(added))
+        self._cache = WordCache(self._encode_whole, marks)
         probes = [_PROBE, *(f"a  {token}  b{token}\nc" for token in added)]
         cached = self._cache.encode(Ragged.of_bytes(pa.array(probes)))
-        if [ids.tolist() for ids in cached] != self._encode_whole(probes):
+        if not self._splits("a b") or [ids.tolist() for ids in cached] != self._encode_whole(probes):
             self._cache = None
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
@@ -52,6 +54,10 @@ class TextEncoder:
             ids = self._cache.encode(Ragged.of_bytes(texts))
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
 
+    def _splits(self, text: str) -> bool:
+        splitter = self._tokenizer.pre_tokenizer
+        return splitter is not None and len(splitter.pre_tokenize_str(text)) > 1
+
     def _encode_whole(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 

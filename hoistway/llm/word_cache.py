@@ -1,8 +1,8 @@
 """Tokenise each distinct word once.
 
 Subword tokenisers spend nearly all their time on words that they have seen before. Here a text is cut where
-white space follows a word, the tokeniser gets only the parts that are new, and the ids are put back together.
-That is exact for any tokeniser whose tokens never reach across such a cut.
+white space or punctuation follows a word, the tokeniser gets only the parts that are new, and the ids are put back
+together. That is exact for any tokeniser whose tokens never reach across such a cut.
 """
 
 from collections.abc import Callable
@@ -15,20 +15,24 @@ from hoistway.llm.arrays import Ragged, hash_ranges
 
 # The last byte but one of each white space character outside ASCII. No cut is made after such a byte.
 _MAY_BE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
 
 
 class WordCache:
-    """Remembers the ids of up to ``size`` bytes of words, and starts afresh when it is full."""
+    """Remembers the ids of up to ``size`` bytes of words, and starts afresh when it is full.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], size: int = 48 << 20):
+    ``marks`` are the ASCII signs before which the tokeniser always ends a run of letters.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], marks: str = "", size: int = 48 << 20):
         self._encode = encode
+        self._is_mark = np.isin(np.arange(256), list(marks.encode()))
         self._size = size
         self._clear()
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text."""
-        cuts = _cuts(texts)
+        cuts = _cuts(texts, self._is_mark)
         words = pc.dictionary_encode(Ragged(texts.values, cuts).to_binary())
         entries = self._entries(words.dictionary)
         ids = Ragged.of_lists(self._ids.take(entries).take(words.indices))
@@ -57,11 +61,14 @@ class WordCache:
         return entries
 
 
-def _cuts(texts: Ragged) -> np.ndarray:
+def _cuts(texts: Ragged, is_mark: np.ndarray) -> np.ndarray:
     data = texts.values
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     after_wide = np.flatnonzero(cut[1:] & (data >= 0x80)) + 1
     cut[after_wide] = ~_MAY_BE_SPACE[data[after_wide - 2]]
+    letter = (data | 0x20) - ord("a") < 26
+    after_letters = np.flatnonzero(letter[:-1] & ~letter[1:] & ~cut[1:-1]) + 1
+    cut[after_letters] = is_mark[data[after_letters]]
     cut[texts.offsets] = True
     return np.flatnonzero(cut)

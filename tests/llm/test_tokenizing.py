@@ -1,5 +1,6 @@
 import json
 import random
+import string
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,6 +36,8 @@ def test_ids_equal_those_of_whole_texts(name, changes):
     compare(ODD_TEXTS[1:])
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
     compare([f"a{first}{second}{third}b" for first in spaces for second in " \n" for third in ("", " ", "\n")])
+    tails = ("", "s", "re b", "!'s", "1", "\u0338", " \n")
+    compare([f"{word}{mark}{tail}" for word in ("It", " we'r") for mark in string.punctuation for tail in tails])
     alphabet = sorted(set("".join(ODD_TEXTS[1:]))) + [" "] * 10
     settings(deadline=None, database=None)(given(st.lists(st.text(st.sampled_from(alphabet)), max_size=4))(compare))()
 
