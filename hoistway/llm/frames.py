@@ -10,6 +10,7 @@ from hoistway.storage.folders import staged
 
 BROADCAST_BYTES = 64 << 20
 SALTS = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -21,6 +22,15 @@ def scratch() -> Iterator[Keep]:
         yield lambda rows: stack.enter_context(staged(rows))
 
 
+def limit_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Hand Python workers ``size`` bytes at a time, unless the session has a limit of its own.
+
+    With Spark's default, each task holds several copies of tens of megabytes of text outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, size)
+
+
 def utf8(column: str) -> Column:
     """A text as valid UTF-8. Null is empty, and a malformed byte becomes the replacement character."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
