@@ -8,24 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.llm import minhash, quality, queries, repeated_spans
-from hoistway.llm.frames import broadcast_if_small, identified
+from hoistway.llm.frames import broadcast_if_small, identified, limit_batches
 from hoistway.storage.folders import WorkFolder, stage
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them."""
+    limit_batches(spark)
     docs = identified(docs)
     return _without_rejected(docs, quality.judge_quality(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates. Texts without words all stay."""
+    limit_batches(spark)
     docs = identified(docs)
     return _without_rejected(docs, minhash.near_duplicates(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds, correct ``n_chars``, and drop a document that is cut away whole."""
+    limit_batches(spark)
     docs = identified(docs)
     changed = stage(repeated_spans.remove_repeats(docs).where("n_removed > 0").select("doc_id", "text"))
     changed_ids = broadcast_if_small(changed.select("doc_id"))
@@ -37,6 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
+    limit_batches(spark)
     return queries.packing_layout(docs)
 
 
