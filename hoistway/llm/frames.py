@@ -6,10 +6,11 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoistway.storage.folders import staged
+from hoistway.storage.folders import stage, staged
 
 BROADCAST_BYTES = 64 << 20
 SALTS = 64
+_ID_ROW_BYTES = 64
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -41,19 +42,30 @@ def raw_bytes(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary").alias(column)
 
 
-def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+def identified(
+    rows: DataFrame, key: str = "doc_id", content: str = "text", broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """One row for each id, as operators that relate rows to each other need it.
 
     A row without an id cannot be referred to and is left out. Of rows that share an id, the one with the
-    greatest ``content`` stays, and the other columns break a tie. Only ids are shuffled unless some repeat.
+    greatest ``content`` stays, and the other columns break a tie. Rows with an id of their own are not shuffled,
+    unless the ids that repeat take more than ``broadcast_bytes``.
     """
     named = rows.where(F.col(key).isNotNull())
+    columns = [f"`{name}`" for name in named.columns]
+
+    def greatest(rivals: DataFrame) -> DataFrame:
+        row = F.struct(*columns)
+        return rivals.groupBy(key).agg(F.max_by(row, F.struct(content, F.to_json(row))).alias("row")).select("row.*")
+
     repeated = named.groupBy(key).count().where("count > 1").select(key)
-    if not repeated.count():
+    if not (count := repeated.count()):
         return named
-    row = F.struct(*(named[f"`{name}`"] for name in named.columns))
-    chosen = named.groupBy(key).agg(F.max_by(row, F.struct(content, F.to_json(row))).alias("row"))
-    return chosen.select("row.*")
+    if count * _ID_ROW_BYTES > broadcast_bytes:
+        return greatest(named)
+    repeated = F.broadcast(stage(repeated))
+    chosen = stage(greatest(named.join(repeated, key, "left_semi")))
+    return named.join(repeated, key, "left_anti").select(*columns).union(chosen)
 
 
 def total_bytes(rows: DataFrame, column: str) -> int:
@@ -65,7 +77,7 @@ def fits_broadcast(rows: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES
     return rows.count() * row_bytes <= limit
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: int = 64) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, row_bytes: int = _ID_ROW_BYTES) -> DataFrame:
     """Mark rows for a broadcast if their count allows it. Otherwise a join with them shuffles."""
     return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
 

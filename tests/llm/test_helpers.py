@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from hoistway.llm import arrays, frames
@@ -35,11 +36,19 @@ def test_groups_are_put_together_across_batches():
     assert [group["key"].to_pylist() for group in arrays.each_group(batches, "key")] == [[1, 1, 1], [2, 2], [3], [4, 4]]
 
 
-def test_one_row_stays_for_each_id(spark):
-    rows = with_clashes(documents(spark, [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c")]))
-    kept = frames.identified(rows)
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+def test_one_row_stays_for_each_id(spark, broadcast_bytes):
+    rows = with_clashes(documents(spark, [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c"), (3, "d")]))
+    kept = frames.identified(rows, broadcast_bytes=broadcast_bytes)
     assert kept.columns == rows.columns
-    assert sorted(row[:2] for row in kept.collect()) == [(1, "b"), (2, None)]
+    assert sorted(row[:2] for row in kept.collect()) == [(1, "b"), (2, None), (3, "d")]
+
+
+def test_one_repeated_id_does_not_shuffle_the_corpus(spark, capsys):
+    kept = frames.identified(spark.range(1000).selectExpr("string(id) AS text", "greatest(id, 1) AS doc_id"))
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(kept.collect(), key=lambda row: row.doc_id) == [(str(key), key) for key in range(1, 1000)]
 
 
 def test_totals_reach_every_row_without_gathering_a_hot_group(spark, configure):
