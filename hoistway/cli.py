@@ -14,6 +14,7 @@ import pandas as pd
 from hoistway.catalog import JOBS
 from hoistway.plans.defaults import AS_OF, LAST_POLL
 from hoistway.session import build_session
+from hoistway.storage.folders import freeing_stages
 from hoistway.storage.layout import MissingTable
 
 
@@ -48,14 +49,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = {setting.name: _value(setting.name, setting.default, options) for setting in _settings(job)}
     except ValueError as error:
         parser.error(str(error))
-    try:
-        result = job(build_session(), options["data_dir"], **settings)
-    except MissingTable as error:
-        parser.error(str(error))
-    if options["output"]:
-        result.write.parquet(options["output"])
-    else:
-        result.show(options["show"], truncate=False)
+    with freeing_stages():
+        try:
+            result = job(build_session(), options["data_dir"], **settings)
+        except MissingTable as error:
+            parser.error(str(error))
+        if options["output"]:
+            result.write.parquet(options["output"])
+        else:
+            result.show(options["show"], truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

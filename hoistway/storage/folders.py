@@ -4,12 +4,15 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STAGE_CLEANUP: ContextVar[ExitStack | None] = ContextVar("stage_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -51,9 +54,23 @@ def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage: the result survives lost executors and later changes to its inputs, and Spark
-    knows its true size when it decides whether to broadcast it.
+    knows its true size when it decides whether to broadcast it. The rows stay, unless ``freeing_stages`` is open.
+    """
+    folder = WorkFolder(rows.sparkSession, "stage")
+    if cleanup := _STAGE_CLEANUP.get():
+        cleanup.callback(folder.remove)
+    return _write_and_read(rows, folder.path)
+
+
+@contextmanager
+def freeing_stages() -> Iterator[None]:
+    """At the end of the block, remove what this thread's calls of ``stage`` wrote within it.
+
+    A job's result may rest on staged rows, so write or collect it within the block.
     """
-    return _write_and_read(rows, WorkFolder(rows.sparkSession, "stage").path)
+    with ExitStack() as cleanup:
+        cleanup.callback(_STAGE_CLEANUP.reset, _STAGE_CLEANUP.set(cleanup))
+        yield
 
 
 @contextmanager

@@ -186,6 +186,20 @@ def test_work_space_lies_in_the_shared_folder_and_is_given_back(spark):
         folders.WorkFolder(spark, "stage").remove("..")
 
 
+def test_a_block_frees_its_own_stages_and_no_others_even_if_it_fails(spark):
+    def staged_file() -> str:
+        return folders.stage(spark.range(1)).inputFiles()[0]
+
+    before = staged_file()
+    with folders.freeing_stages():
+        with pytest.raises(InterruptedError), folders.freeing_stages():
+            inner = staged_file()
+            raise InterruptedError
+        outer = staged_file()
+        assert folders.exists(spark, outer) and not folders.exists(spark, inner)
+    assert [folders.exists(spark, path) for path in (before, outer, staged_file())] == [True, False, True]
+
+
 def test_a_single_machine_may_go_without_a_shared_folder():
     chosen = []
     context = SimpleNamespace(
