@@ -172,7 +172,13 @@ def store_weather_polls(store: Store, polls: DataFrame) -> None:
 
 
 def store_hourly_weather_polls(store: Store, polls: DataFrame) -> None:
-    _keep_newest(store, tables.HOURLY_WEATHER, weather_feed.decode_hours(polls), ["temperature", "precipitation"])
+    """Merge hourly forecasts. Hours outside the calendar go to ``rejected_weather_hours``."""
+    hours, is_dated = weather_feed.decode_hours(polls), F.isnotnull("ts")
+    in_parallel(
+        store.spark,
+        lambda: _keep_newest(store, tables.HOURLY_WEATHER, hours.where(is_dated), ["temperature", "precipitation"]),
+        lambda: _set_aside(store, tables.REJECTED_WEATHER_HOURS, hours.where(~is_dated)),
+    )
 
 
 def _load_feed(store: Store, feed: str, since: datetime | None, *further_key: str) -> DataFrame:

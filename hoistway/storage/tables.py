@@ -336,7 +336,7 @@ INHERITED_DEAD_LETTERS = Table(
 _POLL_RECORD = {"poll_id": "bigint", "list_index": "int", "fetched_at": "timestamp"}
 REJECTED_FLOORS = Table(
     "rejected_floors",
-    {**_POLL_RECORD, "source_name": "string", "elevator_id": "bigint", "floor_no": "bigint"},
+    {**_POLL_RECORD, "source_name": "string", "elevator_id": "bigint", "floor_no": "bigint", "floor_text": "string"},
     key=("poll_id", "list_index"),
     time="fetched_at",
 )
@@ -346,6 +346,12 @@ REJECTED_WEATHER_DAYS = Table(
     key=("poll_id", "list_index"),
     time="fetched_at",
 )
+REJECTED_WEATHER_HOURS = Table(
+    "rejected_weather_hours",
+    {**_POLL_RECORD, "station_id": "string", "start_ms": "bigint", "step_ms": "bigint"},
+    key=("poll_id", "list_index"),
+    time="fetched_at",
+)
 REJECTED_EVENTS = Table(
     "rejected_events",
     {**EVENTS.columns, "broken_rules": "array<string>"},

@@ -102,6 +102,28 @@ def test_an_impossible_day_is_rejected_and_the_poll_before_it_stands(spark, snap
     assert rows_of(Dataset(spark, store_dir).read(tables.REJECTED_WEATHER_DAYS), "poll_id") == [3]
 
 
+def test_hours_outside_the_calendar_are_set_aside_once(spark, snapshot, store_dir):
+    series = {"start": 3_600_000, "timeStep": 2**62, "temperature": [10, 20, 30]}
+    snapshot.add(POLLS, *[poll(1, "weather", {"S1": {"forecast1": series}}, source_name="S1")] * 2)
+    for _ in range(2):
+        loads.ingest_weather_polls(spark, snapshot.folder, store_dir)
+    stored = Dataset(spark, store_dir)
+    assert rows_of(stored.hourly_weather, "ts", "temperature") == [(at("1970-01-01 01:00"), 1.0)]
+    assert rows_of(stored.read(tables.REJECTED_WEATHER_HOURS), "list_index", "step_ms") == [(1, 2**62), (2, 2**62)]
+
+
+def test_a_floor_beyond_bigint_is_set_aside_with_its_whole_value(spark, snapshot, store_dir):
+    huge = 10**30 + 1
+    floors = [("New", 3), ("New", huge), ("Lift 1", -huge), ("Lift 1", 101)]
+    snapshot.add(LIFTS, lift(1))
+    snapshot.add(POLLS, poll(1, "floor", [{"name": name, "currentFloor": floor} for name, floor in floors]))
+    assert rows_of(ingest.ingest_floor_polls(spark, snapshot.folder, store_dir)) == []
+    stored = Dataset(spark, store_dir)
+    letters = rows_of(stored.read(DEAD_LETTERS), "list_index", "payload")
+    assert [json.loads(payload).get("floor_text") for _, payload in letters] == [None, str(huge)]
+    assert rows_of(stored.read(tables.REJECTED_FLOORS), "list_index", "floor_text") == [(2, str(-huge)), (3, None)]
+
+
 def test_weather_polls_fill_both_tables_and_can_be_loaded_again(spark, awkward_fleet, store_dir):
     first = loads.ingest_weather_polls(spark, awkward_fleet.folder, store_dir).toArrow()
     assert_same(loads.ingest_weather_polls(spark, awkward_fleet.folder, store_dir), first)
