@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hoistway import catalog
 from hoistway.operators import events, joins, maintenance
 from hoistway.plans import alerts, dashboards, feed_health, forecast, registry, usage, weather
-from hoistway.sources import controller_feeds
+from hoistway.sources import controller_feeds, floor_csv
 from hoistway.sources.dataset import Scope
 from tests.awkward_fleet import NAMES
 
@@ -106,6 +106,24 @@ def test_a_hot_name_and_a_null_key_are_spread_without_adaptive_execution(spark,
         assert sum(sizes) == 30_000 and max(sizes) < 3000
 
 
+def test_a_hot_floor_file_is_spread_without_adaptive_execution(spark, plan_of, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    tallied = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 3000) || '.csv' AS file_name",
+        "'reading' AS verdict",
+        "timestamp_seconds(id) AS ts",
+        "1D AS floor",
+        "id AS first_line",
+    )
+    outcomes = spark.range(3000).selectExpr("id || '.csv' AS file_name", "'ok' AS outcome")
+    lifts = spark.range(3000).selectExpr(
+        "id AS elevator_id", "string(id) AS elevator_name", "id AS csv_sensor_id", "9 AS max_floor"
+    )
+    tasks = floor_csv.to_events(tallied, outcomes, lifts).groupBy(F.spark_partition_id()).count()
+    sizes = [task["count"] for task in tasks.collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 3000
+
+
 def test_a_selection_of_lifts_reaches_the_fact_scan(spark, awkward_fleet, plan_of):
     assert "EqualTo(elevator_id,2)" in plan_of(usage.floor_frequency(spark, awkward_fleet.folder, Scope([NAMES[2]])))
 
