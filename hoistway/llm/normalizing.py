@@ -1,6 +1,8 @@
 """SentencePiece text normalisation that records where each normalised byte came from."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Collection, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -55,9 +57,14 @@ def message_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 class CharacterMap:
-    """A compiled character map: a double-array trie of source strings, then their zero-ended replacements."""
+    """A compiled character map: a double-array trie of source strings, then their zero-ended replacements.
 
-    def __init__(self, compiled: bytes):
+    Where one of the ``verbatim`` strings starts, the longest of them is copied, whatever the map says.
+    """
+
+    def __init__(self, compiled: bytes, verbatim: Collection[bytes] = ()):
+        longest_first = b"|".join(map(re.escape, sorted(verbatim, key=len, reverse=True)))
+        self._verbatim = re.compile(longest_first) if verbatim else None
         trie_bytes = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled, "<u4", trie_bytes // 4, 4).astype(np.int64)
         self._labels = units & 0x800000FF
@@ -73,6 +80,9 @@ class CharacterMap:
         starts = np.flatnonzero(data & 0xC0 != 0x80)
         widths = np.diff(starts, append=len(data))
         matched, targets = self._longest_prefixes(texts, starts)
+        places, lengths = np.array(list(self._verbatim_matches(texts)), np.int64).reshape(-1, 2).T
+        copied = np.searchsorted(starts, places)
+        matched[copied] = lengths
 
         swallowed, reach = np.zeros(len(data), bool), 0
         wide = matched > widths
@@ -82,6 +92,7 @@ class CharacterMap:
                 swallowed[start + 1 : reach] = True
 
         hit = matched > 0
+        hit[copied], widths[copied] = False, lengths
         widths[hit] = self._terminators[np.searchsorted(self._terminators, targets[hit])] - targets[hit]
         widths[swallowed[starts]] = 0
         pool = np.concatenate([data, self._replacements])
@@ -91,6 +102,16 @@ class CharacterMap:
         begins = _first_of(starts[~swallowed[starts] & ((widths != 1) | (pool[sources] != _SPACE))], texts)
         return Aligned(output, np.repeat(starts.astype(np.int32), widths), begins, texts.offsets[1:])
 
+    def _verbatim_matches(self, texts: Ragged) -> Iterator[tuple[int, int]]:
+        """Each start of a verbatim string and its length. They may overlap, as a rule may swallow the first."""
+        if self._verbatim is None:
+            return
+        data = texts.values.tobytes()
+        for position, stop in pairwise(texts.offsets.tolist()):
+            while match := self._verbatim.search(data, position, stop):
+                yield match.start(), len(match[0])
+                position = match.start() + 1
+
     def _longest_prefixes(self, texts: Ragged, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all starts at once. Gives each one's match length, or 0, and its replacement."""
         room = texts.offsets[np.searchsorted(texts.offsets, starts, "right")] - starts
@@ -110,30 +131,40 @@ class CharacterMap:
 
 
 class Normalizer:
-    """Applies a model's NormalizerSpec. White space stays a plain space, for the segmenter to mark."""
+    """Applies a model's NormalizerSpec. White space stays a plain space, for the segmenter to mark.
+
+    The model's ``user_defined`` pieces are not mapped. With ``as_suffix``, the dummy space follows the text.
+    """
 
-    def __init__(self, spec: bytes):
+    def __init__(self, spec: bytes, user_defined: Collection[bytes] = (), as_suffix: bool = False):
         settings = dict(message_fields(spec))
         if not settings.get(ESCAPE_WHITESPACES, 1):
             raise ValueError("Models that do not escape white space are not supported")
-        self.character_map = CharacterMap(settings[CHARACTER_MAP]) if settings.get(CHARACTER_MAP) else None
-        self._add_prefix = bool(settings.get(ADD_DUMMY_PREFIX, 1))
+        self._map = CharacterMap(settings[CHARACTER_MAP], user_defined) if settings.get(CHARACTER_MAP) else None
+        self._add_dummy = bool(settings.get(ADD_DUMMY_PREFIX, 1))
+        self._as_suffix = as_suffix
         self._squeeze = bool(settings.get(REMOVE_EXTRA_WHITESPACES, 1))
 
     def normalize(self, texts: Ragged) -> Aligned:
-        aligned = self.character_map.apply(texts) if self.character_map else _unchanged(texts)
+        aligned = self._map.apply(texts) if self._map else _unchanged(texts)
         if self._squeeze:
             aligned = _trim_ends(_unmark_spaces(_squeeze_spaces(aligned)))
         else:
             aligned = _unmark_spaces(aligned)
-        if not self._add_prefix:
+        if not self._add_dummy:
             return aligned
+        begins = aligned.begins if self._squeeze else texts.offsets[:-1]
+        if self._as_suffix:
+            return _insert_spaces(aligned, begins < texts.offsets[1:], aligned.texts.offsets[1:], aligned.ends)
         prefixed = (aligned.texts if self._squeeze else texts).lengths > 0
-        at = aligned.texts.offsets[:-1][prefixed]
-        origins = (aligned.begins if self._squeeze else texts.offsets[:-1])[prefixed]
-        offsets = aligned.texts.offsets + np.append(0, np.cumsum(prefixed))
-        spaced = Ragged(np.insert(aligned.texts.values, at, _SPACE), offsets)
-        return aligned._replace(texts=spaced, origins=np.insert(aligned.origins, at, origins))
+        return _insert_spaces(aligned, prefixed, aligned.texts.offsets[:-1], begins)
+
+
+def _insert_spaces(aligned: Aligned, chosen: np.ndarray, places: np.ndarray, origins: np.ndarray) -> Aligned:
+    """Give each ``chosen`` text one more space, at its entry of ``places`` and with its entry of ``origins``."""
+    offsets = aligned.texts.offsets + np.append(0, np.cumsum(chosen))
+    spaced = Ragged(np.insert(aligned.texts.values, places[chosen], _SPACE), offsets)
+    return aligned._replace(texts=spaced, origins=np.insert(aligned.origins, places[chosen], origins[chosen]))
 
 
 def _unchanged(texts: Ragged) -> Aligned:

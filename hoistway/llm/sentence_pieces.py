@@ -23,7 +23,7 @@ from hoistway.llm.word_cache import WordCache
 
 # Field numbers and enum values of a model file.
 _PIECE, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
-_PIECE_TYPE, _USER_DEFINED = 3, 4
+_PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
 _MODEL_TYPE, _BPE = 3, 2
 _WHITESPACE_AS_SUFFIX = 24
 
@@ -81,12 +81,10 @@ class PieceModel:
     def __init__(self, model: bytes):
         fields = list(message_fields(model))
         trainer = dict(message_fields(b"".join(value for field, value in fields if field == _TRAINER_SPEC)))
-        self._normalizer = Normalizer(b"".join(value for field, value in fields if field == _NORMALIZER_SPEC))
-        if trainer.get(_WHITESPACE_AS_SUFFIX):
-            raise ValueError("Models that treat white space as a suffix are not supported")
-        types = (dict(message_fields(value)).get(_PIECE_TYPE) for field, value in fields if field == _PIECE)
-        if self._normalizer.character_map and _USER_DEFINED in types:
-            raise ValueError("Models with both a character map and user-defined pieces are not supported")
+        spec = b"".join(value for field, value in fields if field == _NORMALIZER_SPEC)
+        entries = (dict(message_fields(value)) for field, value in fields if field == _PIECE)
+        user_defined = [entry[_PIECE_TEXT] for entry in entries if entry.get(_PIECE_TYPE) == _USER_DEFINED]
+        self._normalizer = Normalizer(spec, user_defined, bool(trainer.get(_WHITESPACE_AS_SUFFIX)))
 
         self._decoder = SentencePieceProcessor(model_proto=model)
         self._segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALIZING)

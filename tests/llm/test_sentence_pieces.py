@@ -15,6 +15,8 @@ from hoistway.llm.tokenizing import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_dir, sample_rows, with_clashes
 
 MODEL_FILE = vocabulary_file("piece_bpe_32k.model")
+# A TrainerSpec message that sets only field 24, treat_whitespace_as_suffix.
+WHITESPACE_AS_SUFFIX = bytes([2 << 3 | 2, 3, 24 << 3, 1, 1])
 
 
 def with_normalizer(model: bytes, squeeze: bool, prefix: bool) -> bytes:
@@ -32,10 +34,8 @@ def library_pieces(library: SentencePieceProcessor, text: str) -> list[tuple[int
     return [(piece.get(2, 0), piece.get(4, 0), piece.get(5, 0)) for piece in pieces]
 
 
-@pytest.mark.parametrize("options", [None, (True, True), (False, True), (True, False)])
-def test_ids_and_spans_equal_the_librarys(options):
-    proto = Path(MODEL_FILE).read_bytes()
-    proto = with_normalizer(proto, *options) if options else proto
+def assert_equal_to_the_library(proto: bytes, *fragments: str) -> None:
+    """Compare ids and spans on the odd texts, and on random texts of their characters and of ``fragments``."""
     model, library = sentence_pieces.PieceModel(proto), SentencePieceProcessor(model_proto=proto)
 
     def compare(texts):
@@ -44,8 +44,25 @@ def test_ids_and_spans_equal_the_librarys(options):
             assert list(zip(own.tolist(), at[:-1].tolist(), at[1:].tolist())) == library_pieces(library, text or "")
 
     compare(ODD_TEXTS)
-    alphabet = sorted(set("".join(ODD_TEXTS[1:]))) + [" "] * 10
-    settings(deadline=None, database=None)(given(st.lists(st.text(st.sampled_from(alphabet)), max_size=4))(compare))()
+    compare([one + other for one in fragments for other in ("", " ", *fragments)])
+    alphabet = sorted(set("".join(ODD_TEXTS[1:]))) + [" ", *fragments] * 10
+    text = st.lists(st.sampled_from(alphabet)).map("".join)
+    settings(deadline=None, database=None)(given(st.lists(text, max_size=4))(compare))()
+
+
+@pytest.mark.parametrize("as_suffix", [False, True])
+@pytest.mark.parametrize("options", [None, (True, True), (False, True), (True, False)])
+def test_ids_and_spans_equal_the_librarys(options, as_suffix):
+    proto = Path(MODEL_FILE).read_bytes() + (WHITESPACE_AS_SUFFIX if as_suffix else b"")
+    assert_equal_to_the_library(with_normalizer(proto, *options) if options else proto)
+
+
+@pytest.mark.parametrize("squeeze", [False, True])
+def test_user_defined_pieces_are_not_mapped(squeeze):
+    proto, pieces = Path(MODEL_FILE).read_bytes(), ["<ﬁ>", "<ﬁ>①", "①①", "\u0301ﬁ", "ｶ"]
+    for piece in map(str.encode, pieces):
+        proto += bytes([1 << 3 | 2, len(piece) + 4, 1 << 3 | 2, len(piece), *piece, 3 << 3, 4])
+    assert_equal_to_the_library(with_normalizer(proto, squeeze, True), *pieces, "<ﬁ", ">", "①", "e", "ﾞ")
 
 
 def test_round_trip_of_odd_long_and_repeated_rows(spark):
