@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoistway.llm import minhash, quality, queries, repeated_spans
 from hoistway.llm.frames import broadcast_if_small, identified, limit_batches
-from hoistway.storage.folders import WorkFolder, stage
+from hoistway.storage.folders import WorkFolder, freeing_stages, stage
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +53,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``. Each result goes through the shared folder."""
+    """Apply the stages to the ``documents`` in ``sf_dir``. Only the last result stays in the shared folder."""
     work, docs, previous = WorkFolder(spark, "corpus"), queries.read_table(spark, sf_dir, "documents"), None
     for name, function in STAGES:
-        function(spark, docs, sf_dir).write.parquet(f"{work.path}/{name}")
+        with freeing_stages():
+            function(spark, docs, sf_dir).write.parquet(f"{work.path}/{name}")
         if previous:
             work.remove(previous)
         docs, previous = spark.read.parquet(f"{work.path}/{name}"), name

@@ -44,9 +44,11 @@ def test_each_stage_takes_odd_rows_and_changes_only_what_it_should(spark):
     assert found["suffix_array_dedup"] == without(100, 103)
 
 
-def test_the_whole_run_packs_what_all_stages_keep(spark, tmp_path):
+def test_the_whole_run_packs_what_all_stages_keep_and_leaves_only_its_result(spark, tmp_path, monkeypatch):
     documents(spark, planted_texts().items()).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr("hoistway.storage.folders.shared_folder", lambda spark: str(tmp_path / "shared"))
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {*range(61), 102}
+    assert [path.name for path in tmp_path.glob("shared/hoistway/*/*")] == ["packing"]
 
 
 def test_empty_table(spark, tmp_path):
