@@ -76,19 +76,26 @@ def score(
     measure: Measure = lambda texts: {},
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """``doc_id``, ``lang`` and the ``perplexity`` per word of each row, with the counts that ``measure`` adds.
+    """``doc_id``, ``lang``, ``perplexity`` per word and ``variety`` of each row, with the counts that ``measure`` adds.
+
+    The variety is the perplexity of a text under the frequencies of its own symbols, whatever their order.
 
     A model of up to ``broadcast_bytes`` is sent to every task. With a larger one, each block of documents is
     joined with just the entries that it needs. The scores are the same.
     """
     order, vocabulary, texts = model.order, model.vocabulary, _prepared(documents)
     measured = "".join(f", {name} long" for name in measure(pa.array([], pa.string())))
-    schema = f"doc_id long, lang string, perplexity double{measured}"
+    schema = f"doc_id long, lang string, perplexity double, variety double{measured}"
 
     def scored(batches: Iterator[pa.RecordBatch], arrays: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            perplexity = _perplexity(batch, order, vocabulary, arrays)
-            columns = {"doc_id": batch["doc_id"], "lang": batch["lang"], "perplexity": perplexity}
+            numbers, _, grams = _grams(batch, order, vocabulary)
+            columns = {
+                "doc_id": batch["doc_id"],
+                "lang": batch["lang"],
+                "perplexity": _perplexity(numbers, grams, len(vocabulary) + SHAPES + 1, arrays),
+                "variety": _variety(Ragged(grams[-1][numbers.values], numbers.offsets)),
+            }
             yield pa.record_batch(columns | measure(batch["text"]))
 
     if model.size() <= broadcast_bytes:
@@ -175,7 +182,7 @@ def _keys(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield xxhash64(language, *places[-size:-1]), xxhash64(language, *places[-size:])
 
 
-def _perplexity(batch: pa.RecordBatch, order: int, vocabulary: np.ndarray, arrays: list[np.ndarray]) -> np.ndarray:
+def _perplexity(numbers: Ragged, grams: np.ndarray, alphabet: int, arrays: list[np.ndarray]) -> np.ndarray:
     keys, own, total, reserved = arrays
 
     def look_up(wanted: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
@@ -184,9 +191,15 @@ def _perplexity(batch: pa.RecordBatch, order: int, vocabulary: np.ndarray, array
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         return [figure[at] * (keys[at] == wanted) for figure in figures]
 
-    numbers, _, grams = _grams(batch, order, vocabulary)
-    probability = np.full(grams.shape[1], 1 / (len(vocabulary) + SHAPES + 1))
+    probability = np.full(grams.shape[1], 1 / alphabet)
     for context, gram in _keys(grams):
         (seen, held_back), (counted,) = look_up(context, total, reserved), look_up(gram, own)
         np.divide(counted + held_back * probability, seen, out=probability, where=seen > 0)
     return np.exp(-Ragged(np.log(probability)[numbers.values], numbers.offsets).sums(np.float64) / numbers.lengths)
+
+
+def _variety(texts: Ragged) -> np.ndarray:
+    owners = texts.owners()
+    numbers, at = factorize(texts.values * len(texts) + owners)
+    counts = np.bincount(numbers)
+    return texts.lengths * np.exp(-np.bincount(owners[at], counts * np.log(counts)) / texts.lengths)

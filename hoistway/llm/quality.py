@@ -2,6 +2,9 @@
 
 Above its language's band, a text's words come in an order that prose does not have. Below it, they are too
 uniform to be prose: lists with separators, shouting, decorated words, or noise without any common word.
+
+A text whose exact or near copies make up much of a language is learnt by heart: it is predicted far better than
+the variety of its words explains. Its perplexity says nothing of its quality, so it neither sets nor meets a band.
 """
 
 from dataclasses import dataclass
@@ -30,35 +33,44 @@ class Bands:
 
     Each edge is the farther of a factor of the median and a number of robust standard deviations of the logarithm,
     so a corpus without outliers loses nothing. A language with fewer than ``min_documents`` has no band.
+
+    A text is known by heart if its variety exceeds ``by_heart_factor`` times one more than its perplexity. The one
+    more leaves out short cycles of symbols, which are predictable without any copies.
     """
 
     low_factor: float = 0.5
     high_factor: float = 3.0
     deviations: float = 3.0
     min_documents: int = 20
+    by_heart_factor: float = 2.0
 
 
 def judge_quality(documents: DataFrame, order: int = 3, min_share: float = 1e-3, bands: Bands = Bands()) -> DataFrame:
-    """Each document's counts, ``base_failed``, ``kept``, its ``perplexity`` and its language's band.
+    """Each document's counts, ``base_failed``, ``kept``, its ``perplexity``, its language's band and ``by_heart``.
 
     The counts are those of ``text_counts``. A document fails the base rules with fewer than ``MIN_WORDS`` words,
     or more than ``MAX_REPEATED_PERCENT`` of them in repeated windows. The model is counted on all documents, and
-    the bands come from all that pass the base rules. A perplexity on an edge is inside. As each document is part
-    of the model, the upper edge is lenient in a language with very little text.
+    the bands come from all that pass the base rules and are not known by heart. Those known by heart are judged
+    by the base rules alone, and left to near-duplicate removal. A perplexity on an edge is inside. As each
+    document is part of the model, the upper edge is lenient in a language with very little text.
 
     A null text is empty and fails, a long one is scored whole, and a null ``lang`` is a language of its own.
     Every row counts and gives one row, also if it is repeated or has no id. Other columns are ignored.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    marks = {
+        "base_failed": (F.col("n_words") < MIN_WORDS) | too_repetitive,
+        "by_heart": F.col("variety") > bands.by_heart_factor * (F.col("perplexity") + 1),
+    }
     with scratch() as keep:
         scored = kneser_ney.score(documents, kneser_ney.fit(documents, order, min_share, keep), text_counts)
-        scored = stage(scored.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive))
-    limits = broadcast_if_small(stage(language_bands(scored.where("NOT base_failed"), bands)))
+        scored = stage(scored.withColumns(marks))
+    limits = broadcast_if_small(stage(language_bands(scored.where("NOT base_failed AND NOT by_heart"), bands)))
     judged = scored.withColumn("language", F.xxhash64("lang")).join(limits, "language", "left")
     in_band = F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    kept = (~F.col("base_failed") & in_band).alias("kept")
-    return judged.select("doc_id", *counts, "base_failed", kept, "perplexity", "lowest", "highest")
+    kept = (~F.col("base_failed") & (in_band | F.col("by_heart"))).alias("kept")
+    return judged.select("doc_id", *counts, "base_failed", kept, "perplexity", "lowest", "highest", "by_heart")
 
 
 def language_bands(scored: DataFrame, bands: Bands) -> DataFrame:

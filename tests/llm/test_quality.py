@@ -106,6 +106,35 @@ def test_each_language_has_a_band_of_its_own(spark):
     assert verdicts == Counter([*expected, (None, False, True)])
 
 
+def test_a_large_group_of_copies_changes_no_other_verdict(spark):
+    rng = random.Random(1)
+    clean = [prose(rng, 100) for _ in range(150)]
+    junk = [" ".join(f"{word}##" for word in words(rng, 100)) for _ in range(3)]
+
+    def edited(text):
+        own = text.split()
+        own[rng.randrange(len(own))] = prose(rng, 1)
+        return " ".join(own)
+
+    groups = {
+        "no copies": [],
+        "a third exact": [clean[0]] * 75,
+        "a third near": [edited(clean[0]) for _ in range(75)],
+        "mostly exact": [clean[0]] * 900,
+        "mostly near": [edited(clean[0]) for _ in range(900)],
+    }
+    texts = [(lang, text) for lang, copies in groups.items() for text in (*clean, *junk, *copies)]
+    verdicts = quality.judge_quality(documents(spark, [(key, *row) for key, row in enumerate(texts)]))
+    rejected = {row.doc_id for row in verdicts.where("NOT kept").collect()}
+    assert rejected == {key for key, (_, text) in enumerate(texts) if text in junk}
+
+
+def test_variety_is_the_number_of_equally_frequent_symbols_with_the_end(spark):
+    table = documents(spark, [(1, "xx", None), (2, "xx", "one TWO 3"), (3, "xx", "one two 3")])
+    scored = sorted(kneser_ney.score(table, kneser_ney.fit(table)).collect())
+    assert [row.variety for row in scored] == pytest.approx([1, 4, 2**1.5])
+
+
 def test_empty_table(spark):
     assert quality.judge_quality(documents(spark, [])).count() == 0
 
