@@ -22,15 +22,13 @@ _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".!?",
 _KIND_OF = np.array([next((n for n, kind in enumerate(_KINDS, 1) if chr(byte) in kind), 0) for byte in range(256)])
 SHAPES = (len(_KINDS) + 1) ** 2
 MIN_COUNT = 5
-_MIN_SHARE_OF_CORPUS = 1e-6
 _ALL_WORDS = 0
 
 
 def frequent_words(texts: DataFrame, min_share: float) -> np.ndarray:
     """The sorted keys of the words that make up ``min_share`` of their ``language``, by exact counts of all ``text``.
 
-    A frequent word must also occur ``MIN_COUNT`` times and once in a million words of the whole corpus, so there
-    are at most a million, however many languages there are.
+    A frequent word must also occur ``MIN_COUNT`` times.
     """
 
     def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -46,8 +44,7 @@ def frequent_words(texts: DataFrame, min_share: float) -> np.ndarray:
     counts = partial.groupBy("language", "key").agg(F.sum("count").alias("count"))
     with staged(counts.where(F.col("count") >= MIN_COUNT)) as counts:
         totals = counts.where(F.col("key") == _ALL_WORDS).select("language", F.col("count").alias("total"))
-        least = (totals.agg(F.sum("total")).first()[0] or 0) * _MIN_SHARE_OF_CORPUS
-        common = counts.where((F.col("key") != _ALL_WORDS) & (F.col("count") >= least)).join(totals, "language")
+        common = counts.where(F.col("key") != _ALL_WORDS).join(totals, "language")
         frequent = common.where(F.col("count") >= F.col("total") * min_share).select("key")
         return np.sort(frequent.toArrow()["key"].to_numpy())
 

@@ -18,6 +18,11 @@ def documents(spark, rows):
     return frame(spark, rows, doc_id=pa.int64(), lang=pa.string(), text=pa.string())
 
 
+def judged(spark, texts):
+    """The verdicts of ``(lang, text)`` pairs, in their order."""
+    return sorted(quality.judge_quality(documents(spark, [(key, *row) for key, row in enumerate(texts)])).collect())
+
+
 def plain_counts(text):
     found = WORD.findall(text)
     lines = [line for line in text.split("\n") if WORD.search(line)]
@@ -135,6 +140,14 @@ def test_variety_is_the_number_of_equally_frequent_symbols_with_the_end(spark):
     assert [row.variety for row in scored] == pytest.approx([1, 4, 2**1.5])
 
 
+def test_a_small_language_is_judged_alike_beside_a_huge_one(spark):
+    rng = random.Random(1)
+    small = [("small", " ".join(f"w{rng.randrange(400)}" for _ in range(60))) for _ in range(25)]
+    alone, beside = judged(spark, small), judged(spark, small + [("huge", f"{n} " * 800_000) for n in range(10)])[:25]
+    assert [row.perplexity for row in beside] == pytest.approx([row.perplexity for row in alone], rel=0.05)
+    assert [row.kept for row in beside] == [row.kept for row in alone]
+
+
 def test_empty_table(spark):
     assert quality.judge_quality(documents(spark, [])).count() == 0
 
