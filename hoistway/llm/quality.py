@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoistway.llm import kneser_ney, words
-from hoistway.llm.arrays import Ragged, factorize, hash_ranges, mix
+from hoistway.llm.arrays import Ragged, factorize, hash_ranges, mix, offsets_of
 from hoistway.llm.frames import broadcast_if_small, scratch
 from hoistway.storage.folders import stage
 
@@ -24,7 +24,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 _WINDOW_WORDS = 3
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
-_QUARTILE_RANGE_OF_NORMAL = 1.349
+_SHORTEST_HALF_OF_NORMAL = 1.349
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,9 @@ class Bands:
     """How far a text's perplexity may lie from the median of its language.
 
     Each edge is the farther of a factor of the median and a number of robust standard deviations of the logarithm,
-    so a corpus without outliers loses nothing. A language with fewer than ``min_documents`` has no band.
+    so a corpus without outliers loses nothing. The deviation comes from the shortest range that holds half of the
+    texts, which junk in a third of them cannot stretch far. It moves an edge at most ``max_widening`` times beyond
+    its factor. A language with fewer than ``min_documents`` has no band.
 
     A text is known by heart if its variety exceeds ``by_heart_factor`` times one more than its perplexity. The one
     more leaves out short cycles of symbols, which are predictable without any copies.
@@ -42,6 +44,7 @@ class Bands:
     high_factor: float = 3.0
     deviations: float = 3.0
     min_documents: int = 20
+    max_widening: float = 1.5
     by_heart_factor: float = 2.0
 
 
@@ -75,17 +78,24 @@ def judge_quality(documents: DataFrame, order: int = 3, min_share: float = 1e-3,
 
 def language_bands(scored: DataFrame, bands: Bands) -> DataFrame:
     """The ``lowest`` and ``highest`` perplexity for each ``language`` hash, from a histogram of all its texts."""
+
+    def band(histogram: pa.Table) -> pa.Table:
+        histogram = histogram.sort_by("level")
+        levels, below = histogram["level"].to_numpy(), offsets_of(histogram["count"].to_numpy())
+        documents = below[-1]
+        median = np.exp(levels[np.searchsorted(below[1:], [(documents + 1) // 2, documents // 2 + 1])].mean())
+        ends = np.searchsorted(below[1:], below[:-1] + documents // 2 + 1)
+        shortest_half = (np.append(levels, np.inf)[ends] - levels).min()
+        spread = np.exp(bands.deviations * shortest_half / _SHORTEST_HALF_OF_NORMAL)
+        factors = np.array([1 / bands.low_factor, bands.high_factor])
+        down, up = np.clip(spread, factors, factors * bands.max_widening)
+        edges = {"documents": [documents], "lowest": [median / down], "highest": [median * up]}
+        return pa.table({"language": histogram["language"][:1], **edges})
+
     level = F.round(F.log("perplexity"), 3).alias("level")
-    histogram = scored.groupBy(F.xxhash64("lang").alias("language"), level).count()
-    quartiles = F.percentile("level", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles")
-    languages = histogram.groupBy("language").agg(quartiles, F.sum("count").alias("documents"))
-    low, median, high = (F.col("quartiles")[place] for place in range(3))
-    spread = F.exp(bands.deviations * (high - low) / _QUARTILE_RANGE_OF_NORMAL)
-    return languages.where(F.col("documents") >= bands.min_documents).select(
-        "language",
-        (F.exp(median) * F.least(1 / spread, F.lit(bands.low_factor))).alias("lowest"),
-        (F.exp(median) * F.greatest(spread, F.lit(bands.high_factor))).alias("highest"),
-    )
+    histograms = scored.groupBy(F.xxhash64("lang").alias("language"), level).count().groupBy("language")
+    languages = histograms.applyInArrow(band, "language long, documents long, lowest double, highest double")
+    return languages.where(F.col("documents") >= bands.min_documents).drop("documents")
 
 
 def text_counts(column: pa.Array) -> dict[str, np.ndarray]:

@@ -23,6 +23,11 @@ def judged(spark, texts):
     return sorted(quality.judge_quality(documents(spark, [(key, *row) for key, row in enumerate(texts)])).collect())
 
 
+def gibberish(rng, count):
+    """Random letters, made up for the tests."""
+    return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(count))
+
+
 def plain_counts(text):
     found = WORD.findall(text)
     lines = [line for line in text.split("\n") if WORD.search(line)]
@@ -148,6 +153,18 @@ def test_a_small_language_is_judged_alike_beside_a_huge_one(spark):
     assert [row.kept for row in beside] == [row.kept for row in alone]
 
 
+def test_a_third_of_distinct_junk_does_not_open_the_band(spark):
+    rng = random.Random(1)
+    texts = [prose(rng, 100) for _ in range(200)] + [gibberish(rng, 100) for _ in range(100)]
+    assert [row.kept for row in judged(spark, [("xx", text) for text in texts])] == [True] * 200 + [False] * 100
+
+
+def test_scattered_perplexities_widen_the_band_only_so_far(spark):
+    scored = frame(spark, [("xx", 2.0**power) for power in range(21)], lang=pa.string(), perplexity=pa.float64())
+    (band,) = quality.language_bands(scored, quality.Bands()).collect()
+    assert (band.lowest, band.highest) == pytest.approx((1024 / 3, 1024 * 4.5), rel=1e-3)
+
+
 def test_empty_table(spark):
     assert quality.judge_quality(documents(spark, [])).count() == 0
 
