@@ -9,7 +9,7 @@ n-gram, ``own`` is its discounted count. For a context, ``total`` is the count o
     p(symbol | context) = (own + reserved * p(symbol | shorter context)) / total
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,6 +75,7 @@ def score(
     model: LanguageModel,
     measure: Measure = lambda texts: {},
     broadcast_bytes: int = BROADCAST_BYTES,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity`` per word and ``variety`` of each row, with the counts that ``measure`` adds.
 
@@ -83,8 +84,8 @@ def score(
     A model of up to ``broadcast_bytes`` is sent to every task. With a larger one, each block of documents is
     joined with just the entries that it needs. The scores are the same.
     """
-    order, vocabulary, texts = model.order, model.vocabulary, _prepared(documents)
-    measured = "".join(f", {name} long" for name in measure(pa.array([], pa.string())))
+    order, vocabulary, texts = model.order, model.vocabulary, _prepared(documents, *carried)
+    measured = "".join(f", {name} long" for name in (*carried, *measure(pa.array([], pa.string()))))
     schema = f"doc_id long, lang string, perplexity double, variety double{measured}"
 
     def scored(batches: Iterator[pa.RecordBatch], arrays: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +97,7 @@ def score(
                 "perplexity": _perplexity(numbers, grams, len(vocabulary) + SHAPES + 1, arrays),
                 "variety": _variety(Ragged(grams[-1][numbers.values], numbers.offsets)),
             }
-            yield pa.record_batch(columns | measure(batch["text"]))
+            yield pa.record_batch(columns | {name: batch[name] for name in carried} | measure(batch["text"]))
 
     if model.size() <= broadcast_bytes:
         shards = model.shards.toArrow().sort_by("shard")
@@ -122,9 +123,10 @@ def score(
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score_block, schema)
 
 
-def _prepared(documents: DataFrame) -> DataFrame:
+def _prepared(documents: DataFrame, *carried: str) -> DataFrame:
     lang = F.col("lang").cast("string")
-    return documents.select(F.col("doc_id").cast("long"), lang, F.xxhash64(lang).alias("language"), utf8("text"))
+    language = F.xxhash64(lang).alias("language")
+    return documents.select(F.col("doc_id").cast("long"), lang, language, utf8("text"), *carried)
 
 
 def _grams(batch: pa.RecordBatch, order: int, vocabulary: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:

@@ -3,8 +3,7 @@
 Above its language's band, a text's words come in an order that prose does not have. Below it, they are too
 uniform to be prose: lists with separators, shouting, decorated words, or noise without any common word.
 
-A text whose exact or near copies make up much of a language is learnt by heart: it is predicted far better than
-the variety of its words explains. Its perplexity says nothing of its quality, so it neither sets nor meets a band.
+Exact and near copies count once, in the model and in the bands, and each is held to the band like any other text.
 """
 
 from dataclasses import dataclass
@@ -15,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoistway.llm import kneser_ney, words
+from hoistway.llm import kneser_ney, minhash, words
 from hoistway.llm.arrays import Ragged, factorize, hash_ranges, mix, offsets_of
-from hoistway.llm.frames import broadcast_if_small, scratch
+from hoistway.llm.frames import broadcast_if_small, identified, scratch, utf8
 from hoistway.storage.folders import stage
 
 MIN_WORDS = 50
@@ -35,9 +34,6 @@ class Bands:
     so a corpus without outliers loses nothing. The deviation comes from the shortest range that holds half of the
     texts, which junk in a third of them cannot stretch far. It moves an edge at most ``max_widening`` times beyond
     its factor. A language with fewer than ``min_documents`` has no band.
-
-    A text is known by heart if its variety exceeds ``by_heart_factor`` times one more than its perplexity. The one
-    more leaves out short cycles of symbols, which are predictable without any copies.
     """
 
     low_factor: float = 0.5
@@ -45,35 +41,36 @@ class Bands:
     deviations: float = 3.0
     min_documents: int = 20
     max_widening: float = 1.5
-    by_heart_factor: float = 2.0
 
 
 def judge_quality(documents: DataFrame, order: int = 3, min_share: float = 1e-3, bands: Bands = Bands()) -> DataFrame:
-    """Each document's counts, ``base_failed``, ``kept``, its ``perplexity``, its language's band and ``by_heart``.
+    """Each document's counts, ``base_failed``, ``kept``, its ``perplexity`` and its language's band.
 
     The counts are those of ``text_counts``. A document fails the base rules with fewer than ``MIN_WORDS`` words,
-    or more than ``MAX_REPEATED_PERCENT`` of them in repeated windows. The model is counted on all documents, and
-    the bands come from all that pass the base rules and are not known by heart. Those known by heart are judged
-    by the base rules alone, and left to near-duplicate removal. A perplexity on an edge is inside. As each
-    document is part of the model, the upper edge is lenient in a language with very little text.
+    or more than ``MAX_REPEATED_PERCENT`` of them in repeated windows. The model is counted on one text of each
+    group of copies, and the bands come from those of them that pass the base rules. A perplexity on an edge is inside.
 
     A null text is empty and fails, a long one is scored whole, and a null ``lang`` is a language of its own.
-    Every row counts and gives one row, also if it is repeated or has no id. Other columns are ignored.
+    Every row is judged and gives one row, also if it is repeated or has no id. Other columns are ignored.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    marks = {
-        "base_failed": (F.col("n_words") < MIN_WORDS) | too_repetitive,
-        "by_heart": F.col("variety") > bands.by_heart_factor * (F.col("perplexity") + 1),
-    }
+    base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
+    texts = documents.select("doc_id", F.col("lang").cast("string"), utf8("text"))
+    texts = texts.withColumn("content", F.xxhash64("lang", "text"))
     with scratch() as keep:
-        scored = kneser_ney.score(documents, kneser_ney.fit(documents, order, min_share, keep), text_counts)
-        scored = stage(scored.withColumns(marks))
-    limits = broadcast_if_small(stage(language_bands(scored.where("NOT base_failed AND NOT by_heart"), bands)))
+        distinct = identified(texts.select(F.col("content").alias("doc_id"), "lang", "text"))
+        copies = broadcast_if_small(keep(_near_copies(distinct)))
+        model = kneser_ney.fit(distinct.join(copies, "doc_id", "left_anti"), order, min_share, keep)
+        scored = kneser_ney.score(texts, model, text_counts, carried=["content"])
+        scored = stage(scored.withColumn("base_failed", base_failed))
+        passed = scored.where("NOT base_failed").select(F.col("content").alias("doc_id"), "lang", "perplexity")
+        originals = passed.dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti")
+        limits = broadcast_if_small(stage(language_bands(originals, bands)))
     judged = scored.withColumn("language", F.xxhash64("lang")).join(limits, "language", "left")
     in_band = F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    kept = (~F.col("base_failed") & (in_band | F.col("by_heart"))).alias("kept")
-    return judged.select("doc_id", *counts, "base_failed", kept, "perplexity", "lowest", "highest", "by_heart")
+    kept = (~F.col("base_failed") & in_band).alias("kept")
+    return judged.select("doc_id", *counts, "base_failed", kept, "perplexity", "lowest", "highest")
 
 
 def language_bands(scored: DataFrame, bands: Bands) -> DataFrame:
@@ -114,6 +111,14 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def _near_copies(distinct: DataFrame) -> DataFrame:
+    """The ``doc_id`` of all but one text of each language in each group of confirmed near duplicates."""
+    groups = minhash.near_duplicates(distinct).select("doc_id", "component_id")
+    members = distinct.select("doc_id", "lang").join(groups, "doc_id")
+    firsts = members.groupBy("component_id", "lang").agg(F.min("doc_id").alias("doc_id"))
+    return groups.select("doc_id").join(firsts, "doc_id", "left_anti")
+
+
 def _repeated_lines(texts: Ragged, word_starts: np.ndarray) -> np.ndarray:
     breaks = np.flatnonzero(texts.values == ord("\n"))
     starts, stops = np.sort(np.append(texts.offsets[:-1], breaks + 1)), np.sort(np.append(texts.offsets[1:], breaks))

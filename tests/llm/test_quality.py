@@ -165,6 +165,18 @@ def test_scattered_perplexities_widen_the_band_only_so_far(spark):
     assert (band.lowest, band.highest) == pytest.approx((1024 / 3, 1024 * 4.5), rel=1e-3)
 
 
+def test_a_template_with_changing_filler_is_held_to_the_band(spark):
+    rng = random.Random(1)
+    skeleton = rng.choices(["ka", "lo", "mi", "ren", "tu", "sé", "vor", "an", "chi", "pel", "ü", "dra"], k=60)
+
+    def spam():
+        # Made-up spam: no two texts share five words in a row, so they are no near copies.
+        return " ".join(f"{' '.join(skeleton[at : at + 4])} {gibberish(rng, 1)}" for at in range(0, 60, 4))
+
+    texts = [prose(rng, 100) for _ in range(200)] + [spam() for _ in range(100)]
+    assert [row.kept for row in judged(spark, [("xx", text) for text in texts])] == [True] * 200 + [False] * 100
+
+
 def test_empty_table(spark):
     assert quality.judge_quality(documents(spark, [])).count() == 0
 
