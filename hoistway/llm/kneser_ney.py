@@ -1,12 +1,13 @@
 """An interpolated, modified Kneser-Ney model (Chen and Goodman, 1998) of the words of each language.
 
-Spark counts every n-gram of every document, and none is pruned. ``vocabulary`` says what the symbols are.
+Spark counts every n-gram of every document, and none is pruned. Each word, however rare, stands for itself as a
+64-bit hash, so the vocabulary is just the model's unigrams and no language depends on another.
 
-The model is a table of shards, each with a sorted array of 64-bit hashes and three figures for each hash. For an
-n-gram, ``own`` is its discounted count. For a context, ``total`` is the count of all that follows it, and
-``reserved`` what discounting took from those. From the shortest context to the longest that is known::
+The model is a table of shards, each with a sorted array of 64-bit hashes and two figures for each hash. An n-gram
+has its ``count``. For a context, ``count`` is that of all that follows it, and ``reserved`` what discounting takes
+from those. From an equal chance for each word of the language and one for all others, up to the longest context::
 
-    p(symbol | context) = (own + reserved * p(symbol | shorter context)) / total
+    p(word | context) = (count - discount + reserved * p(word | shorter context)) / count of the context
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,21 +15,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoistway.llm.arrays import GOLDEN, Ragged, combine_counts, factorize, offsets_of, slices, xxhash64
-from hoistway.llm.frames import BROADCAST_BYTES, Keep, salt, total_bytes, utf8, with_totals
-from hoistway.llm.vocabulary import SHAPES, frequent_words, symbols
-from hoistway.storage.folders import stage, staged
+from hoistway.llm.arrays import GOLDEN, Ragged, combine_counts, factorize, offsets_of, run_offsets, slices, xxhash64
+from hoistway.llm.frames import BROADCAST_BYTES, Keep, broadcast_if_small, salt, scratch, total_bytes, utf8
+from hoistway.llm.words import word_hashes, word_ranges
+from hoistway.storage.folders import stage
 
 # The end of a text is predicted like a word; the beginning is only context.
 END, BEGIN = -1, -2
-FIGURES = ("own", "total", "reserved")
+# In place of a word, these make the keys of a language's number of words and of its discounts.
+_ALPHABET, _DISCOUNT = -3, -4
+FIGURES = ("count", "reserved")
+_SHARD_SCHEMA = "shard long, keys array<long>, count array<long>, reserved array<double>"
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_ENTRY_BYTES = 20
-_ENTRIES_PER_SHARD = 1 << 12
-_BLOCK_BYTES = 16 << 20
+_PASSAGE_GRAMS = 8
+_FORESEEN_SHARE = 0.75
+_IS_LETTER_OR_DIGIT = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+_LARGEST_EXPONENT = 700
+_ENTRY_BYTES = 24
+_GRAMS_PER_SHARD = 1 << 17
+_BLOCK_BYTES = 2 << 20
 
 Measure = Callable[[pa.Array], dict[str, np.ndarray]]
 
@@ -36,38 +45,38 @@ Measure = Callable[[pa.Array], dict[str, np.ndarray]]
 @dataclass(frozen=True)
 class LanguageModel:
     order: int
-    vocabulary: np.ndarray
+    shard_bits: int
     shards: DataFrame
-    """``shard``, ``keys`` and the ``FIGURES``. Keys ascend within a shard and from one shard to the next."""
+    """``shard``, ``keys`` and the ``FIGURES``. A shard holds the keys that begin with its bits, in ascending order."""
 
     def size(self) -> int:
         return (self.shards.agg(F.sum(F.size("keys"))).first()[0] or 0) * _ENTRY_BYTES
 
 
-def fit(documents: DataFrame, order: int = 3, min_share: float = 1e-3, keep: Keep = stage) -> LanguageModel:
-    """Count the ``text`` of all rows, with one model for each ``lang``. A null language is one more language.
-
-    A word is known by itself if it makes up ``min_share`` of its language, and otherwise by its shape.
-    """
-    texts = _prepared(documents).select("language", "text")
-    vocabulary = frequent_words(texts, min_share)
+def fit(documents: DataFrame, order: int = 3, keep: Keep = stage) -> LanguageModel:
+    """Count the ``text`` of all rows, with one model for each ``lang``. A null language is one more language."""
     places = [f"s{place}" for place in range(order)]
     names = ["language", *places, "count"]
 
     def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in slices(batches, "text"):
-            numbers, hashes, grams = _grams(batch, order, vocabulary)
+            numbers, hashes, grams = _grams(batch, order)
             yield hashes, grams, np.bincount(numbers.values)
 
     schema = ", ".join(f"{name} long" for name in names)
+    texts = _prepared(documents).select("language", "text")
     partial = texts.mapInArrow(lambda batches: combine_counts(per_slice(batches), names), schema)
-    with staged(partial.groupBy("language", *places).agg(F.sum("count").alias("count"))) as counts:
-        bits = max((counts.count() // _ENTRIES_PER_SHARD).bit_length(), 1)
-        entries = _entries(_adjusted_counts(counts, places))
-        listed = F.array_sort(F.collect_list(F.struct("key", *FIGURES))).alias("entries")
-        shards = entries.groupBy(F.shiftright("key", 64 - bits).alias("shard")).agg(listed)
-        columns = [F.col("entries.key").alias("keys"), *(F.col(f"entries.{name}") for name in FIGURES)]
-        return LanguageModel(order, vocabulary, keep(shards.select("shard", *columns)))
+    with scratch() as hold:
+        # The longest n-grams keep their counts; the others count the words seen before them.
+        levels = {order: hold(partial.groupBy("language", *places).agg(F.sum("count").alias("count")))}
+        for size in range(order - 1, 0, -1):
+            levels[size] = hold(levels[size + 1].groupBy("language", *places[-size:]).count())
+        bits = max((levels[order].count() // _GRAMS_PER_SHARD).bit_length(), 1)
+        alphabets = levels[1].groupBy(F.xxhash64("language", F.lit(_ALPHABET).cast("long")).alias("keys")).count()
+        entries = alphabets.withColumn("reserved", F.lit(0.0))
+        for size, grams in levels.items():
+            entries = entries.unionByName(_entries(grams, places[-size:], hold))
+        return LanguageModel(order, bits, keep(_shards(entries, bits)))
 
 
 def score(
@@ -76,50 +85,59 @@ def score(
     measure: Measure = lambda texts: {},
     broadcast_bytes: int = BROADCAST_BYTES,
     carried: Sequence[str] = (),
+    leave_out: bool = False,
 ) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity`` per word and ``variety`` of each row, with the counts that ``measure`` adds.
+    """``doc_id``, ``lang`` and ``perplexity`` per word of each row, its ``carried`` longs and what ``measure`` adds.
+
+    Texts that the model was counted on need ``leave_out``, or they would predict themselves. Each is then scored
+    without its own counts; only the discounts and the number of words stay. A passage that the model can still
+    recite from other texts is scored by its words without their context, so a quotation is not too predictable.
 
-    The variety is the perplexity of a text under the frequencies of its own symbols, whatever their order.
+    A separator, which has no letter or digit, adds its cost but does not count as a word. Otherwise a list of rare
+    words would be diluted to the perplexity of prose.
 
     A model of up to ``broadcast_bytes`` is sent to every task. With a larger one, each block of documents is
     joined with just the entries that it needs. The scores are the same.
     """
-    order, vocabulary, texts = model.order, model.vocabulary, _prepared(documents, *carried)
+    order, bits, texts = model.order, model.shard_bits, _prepared(documents, *carried)
     measured = "".join(f", {name} long" for name in (*carried, *measure(pa.array([], pa.string()))))
-    schema = f"doc_id long, lang string, perplexity double, variety double{measured}"
+    schema = f"doc_id long, lang string, perplexity double{measured}"
 
     def scored(batches: Iterator[pa.RecordBatch], arrays: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            numbers, _, grams = _grams(batch, order, vocabulary)
-            columns = {
-                "doc_id": batch["doc_id"],
-                "lang": batch["lang"],
-                "perplexity": _perplexity(numbers, grams, len(vocabulary) + SHAPES + 1, arrays),
-                "variety": _variety(Ragged(grams[-1][numbers.values], numbers.offsets)),
-            }
+            numbers, _, grams = _grams(batch, order)
+            per_word = _costs(numbers, grams, arrays, leave_out) / (_spelt_words(batch["text"]) + 1)
+            perplexity = np.exp(np.minimum(per_word, _LARGEST_EXPONENT))
+            columns = {"doc_id": batch["doc_id"], "lang": batch["lang"], "perplexity": perplexity}
             yield pa.record_batch(columns | {name: batch[name] for name in carried} | measure(batch["text"]))
 
     if model.size() <= broadcast_bytes:
-        shards = model.shards.toArrow().sort_by("shard")
-        arrays = [Ragged.of_lists(shards[name]).values for name in ("keys", *FIGURES)]
-        shared = documents.sparkSession.sparkContext.broadcast(arrays)
+        shared = documents.sparkSession.sparkContext.broadcast(_arrays(model.shards.toArrow().sort_by("shard")))
         return texts.mapInArrow(lambda batches: scored(batches, shared.value), schema)
 
-    def needed_keys(block: pa.Table) -> pa.Table:
-        keys = np.zeros(0, np.int64)
+    def ask(block: pa.Table) -> pa.Table:
+        wanted = []
         for batch in slices(block.to_batches(), "text"):
-            _, _, grams = _grams(batch, order, vocabulary)
-            keys = np.union1d(keys, np.concatenate([key for pair in _keys(grams) for key in pair]))
-        return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
-
-    def score_block(block: pa.Table, entries: pa.Table) -> pa.Table:
-        entries = entries.sort_by("key")
-        return pa.Table.from_batches(scored(block.to_batches(), [entries[n].to_numpy() for n in ("key", *FIGURES)]))
+            _, _, grams = _grams(batch, order)
+            wanted += [keys for pair in _keys(grams) for keys in pair]
+            wanted += [keys.ravel() for keys in _language_keys(np.unique(grams[0]), order)]
+        keys = np.sort(np.concatenate(wanted))
+        asked = _packed(bits, keys[run_offsets(keys)[:-1]])
+        return asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        keys = Ragged.of_lists(asked["keys"])
+        for name, figure in zip(FIGURES, _look_up(_arrays(shard), keys.values), strict=True):
+            asked = asked.append_column(name, Ragged(figure, keys.offsets).to_lists())
+        return asked
+
+    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(scored(block.to_batches(), _arrays(answers.sort_by("shard"))))
 
     ways = total_bytes(texts, "text") // _BLOCK_BYTES + 1
     blocks = texts.withColumn("block", salt("doc_id", "text", ways=ways)).groupBy("block")
-    entries = model.shards.select(F.inline(F.arrays_zip("keys", *FIGURES))).withColumnRenamed("keys", "key")
-    answers = blocks.applyInArrow(needed_keys, "block int, key long").join(entries, "key")
+    asked = blocks.applyInArrow(ask, "shard long, keys array<long>, block int").groupBy("shard")
+    answers = asked.cogroup(model.shards.groupBy("shard")).applyInArrow(answer, f"{_SHARD_SCHEMA}, block int")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score_block, schema)
 
 
@@ -129,10 +147,11 @@ def _prepared(documents: DataFrame, *carried: str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), lang, language, utf8("text"), *carried)
 
 
-def _grams(batch: pa.RecordBatch, order: int, vocabulary: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """Each document's n-grams as numbers; and for each number a hash, and its language and symbols as a column."""
-    words, lead = symbols(batch, vocabulary), [BEGIN] * (order - 1)
-    padded = np.insert(words.values, np.repeat(words.offsets, order)[1:], lead + [END, *lead] * len(words))
+def _grams(batch: pa.RecordBatch, order: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Each document's n-grams as numbers; and for each number a hash, and its language and words as a column."""
+    words, lead = word_hashes(Ragged.of_bytes(batch["text"])), [BEGIN] * (order - 1)
+    marks = lead + [END, *lead] * len(words)
+    padded = np.insert(words.values.view(np.int64), np.repeat(words.offsets, order)[1:], marks)
     starts = np.flatnonzero(padded[order - 1 :] != BEGIN)
     languages = np.repeat(batch["language"].to_numpy(), words.lengths + 1)
     hashes = languages.astype(np.uint64)
@@ -143,65 +162,126 @@ def _grams(batch: pa.RecordBatch, order: int, vocabulary: np.ndarray) -> tuple[R
     return Ragged(numbers, offsets_of(words.lengths + 1)), hashes[at], grams
 
 
-def _adjusted_counts(counts: DataFrame, places: list[str]) -> DataFrame:
-    """The n-grams of all sizes. The longest keep their counts; the others count the symbols seen before them."""
-
-    def ending(size: int) -> Column:
-        longest = size == len(places)
-        return F.struct(
-            F.lit(size).alias("size"),
-            F.xxhash64("language", *places[-size:]).alias("key"),
-            F.xxhash64("language", *places[-size:-1]).alias("context"),
-            (F.lit(0) if longest else F.col(places[-size - 1])).cast("long").alias("before"),
-            (F.col("count") if longest else F.lit(1)).cast("long").alias("count"),
-        )
-
-    endings = counts.select("language", F.inline(F.array(*(ending(size + 1) for size in range(len(places))))))
-    return endings.distinct().groupBy("language", "size", "key", "context").agg(F.sum("count").alias("count"))
-
-
-def _entries(grams: DataFrame) -> DataFrame:
-    """Discount each n-gram by what the counts of counts of its language and size say, and sum by context."""
+def _entries(grams: DataFrame, places: list[str], keep: Keep) -> DataFrame:
+    """The n-grams of one size, their shares of their contexts, and the discounts that their counts of counts give."""
     count = F.col("count")
     counts_of_counts = (F.count_if(count == times).alias(f"n{times}") for times in (1, 2, 3, 4))
-    grams = with_totals(grams, ["language", "size"], "key", *counts_of_counts)
     scale = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
     discounts = []
     for times, fallback in enumerate(_FALLBACK_DISCOUNTS, 1):
         estimate = times - (times + 1) * scale * F.try_divide(f"n{times + 1}", f"n{times}")
         discounts.append(F.when((estimate > 0) & (estimate < times), estimate).otherwise(fallback))
-    grams = grams.withColumn("discount", F.element_at(F.array(*discounts), F.least(count, F.lit(3)).cast("int")))
-    shares = grams.selectExpr(
-        "stack(2, key, count - discount, 0D, 0D, context, 0D, double(count), discount) AS (key, own, total, reserved)"
+    languages = grams.groupBy("language").agg(*counts_of_counts)
+    languages = keep(languages.select("language", F.array(*discounts).alias("discounts")))
+    discounted = grams.join(broadcast_if_small(languages), "language").select(
+        F.xxhash64("language", *places).alias("key"),
+        F.bitwise_not(F.xxhash64("language", *places[:-1])).alias("context"),
+        count,
+        F.element_at("discounts", F.least(count, F.lit(3)).cast("int")).alias("discount"),
     )
-    return shares.groupBy("key").agg(*(F.sum(name).cast("float").alias(name) for name in FIGURES))
+    shares = discounted.selectExpr("stack(2, key, count, 0D, context, count, discount) AS (keys, count, reserved)")
+    listed = languages.select("language", F.posexplode("discounts"))
+    return shares.union(listed.selectExpr(f"xxhash64(language, {_DISCOUNT}L, {len(places)}L, pos + 1L)", "0L", "col"))
 
 
-def _keys(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The keys of the context and of the n-gram, from the shortest ending to the longest."""
-    language, *places = grams
-    for size in range(1, len(places) + 1):
-        yield xxhash64(language, *places[-size:-1]), xxhash64(language, *places[-size:])
+def _shards(entries: DataFrame, bits: int) -> DataFrame:
+    """Add up the figures of each key. They cross the shuffle in arrays, one row for each batch and shard."""
+
+    def summed(keys: np.ndarray, *figures: np.ndarray) -> pa.Table:
+        ascending = np.argsort(keys)
+        starts = run_offsets(keys[ascending])[:-1]
+        return _packed(bits, keys[ascending[starts]], *(np.add.reduceat(one[ascending], starts) for one in figures))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from summed(*(column.to_numpy() for column in batch.columns)).to_batches()
+
+    shards = entries.mapInArrow(parts, _SHARD_SCHEMA).groupBy("shard")
+    return shards.applyInArrow(lambda shard: summed(*_arrays(shard)), _SHARD_SCHEMA)
+
 
+def _packed(bits: int, keys: np.ndarray, *figures: np.ndarray) -> pa.Table:
+    """Ascending keys, and their figures if any, as one row for each shard."""
+    shards = keys >> (64 - bits)
+    offsets = run_offsets(shards)
+    lists = [Ragged(values, offsets).to_lists() for values in (keys, *figures)]
+    return pa.table([shards[offsets[:-1]], *lists], ["shard", "keys", *FIGURES[: len(figures)]])
 
-def _perplexity(numbers: Ragged, grams: np.ndarray, alphabet: int, arrays: list[np.ndarray]) -> np.ndarray:
-    keys, own, total, reserved = arrays
 
-    def look_up(wanted: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
-        if not len(keys):
-            return [np.zeros(len(wanted)) for _ in figures]
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return [figure[at] * (keys[at] == wanted) for figure in figures]
+def _arrays(shards: pa.Table) -> list[np.ndarray]:
+    return [Ragged.of_lists(shards[name]).values for name in ("keys", *FIGURES)]
 
-    probability = np.full(grams.shape[1], 1 / alphabet)
-    for context, gram in _keys(grams):
-        (seen, held_back), (counted,) = look_up(context, total, reserved), look_up(gram, own)
-        np.divide(counted + held_back * probability, seen, out=probability, where=seen > 0)
-    return np.exp(-Ragged(np.log(probability)[numbers.values], numbers.offsets).sums(np.float64) / numbers.lengths)
 
+def _look_up(arrays: list[np.ndarray], wanted: np.ndarray) -> list[np.ndarray]:
+    """The ``FIGURES`` of each wanted key. Those of an unknown key are zero."""
+    keys, *figures = arrays
+    if not len(keys):
+        return [np.zeros(wanted.shape, figure.dtype) for figure in figures]
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[at] == wanted
+    return [figure[at] * known for figure in figures]
 
-def _variety(texts: Ragged) -> np.ndarray:
-    owners = texts.owners()
-    numbers, at = factorize(texts.values * len(texts) + owners)
-    counts = np.bincount(numbers)
-    return texts.lengths * np.exp(-np.bincount(owners[at], counts * np.log(counts)) / texts.lengths)
+
+def _keys(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of the context and of the n-gram, from the longest ending to the shortest.
+
+    The bits of a context are inverted, to tell it from the n-gram of the same words.
+    """
+    language, *places = grams
+    for size in range(len(places), 0, -1):
+        yield ~xxhash64(language, *places[-size:-1]), xxhash64(language, *places[-size:])
+
+
+def _language_keys(languages: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each language's number of words, and of the discounts by falling size, language and count to 3."""
+    size, language, times = np.meshgrid(np.arange(order, 0, -1), languages, np.arange(4), indexing="ij")
+    discounts = xxhash64(language.ravel(), np.full(size.size, _DISCOUNT), size.ravel(), times.ravel())
+    return xxhash64(languages, np.full(len(languages), _ALPHABET)), discounts.reshape(size.shape)
+
+
+def _costs(numbers: Ragged, grams: np.ndarray, arrays: list[np.ndarray], leave_out: bool) -> np.ndarray:
+    """The negative log probability of each text. Its distinct n-grams are interpolated from the longest ending down."""
+    owners = numbers.owners()
+    places, at = factorize(numbers.values.astype(np.int64) * len(numbers) + owners)
+    grams, texts = grams[:, numbers.values[at]], owners[at]
+    language, at = factorize(grams[0])
+    alphabet_keys, discount_keys = _language_keys(grams[0][at], len(grams) - 1)
+    left_out, levels = np.bincount(places) * leave_out, []
+    for (context_keys, gram_keys), discounts in zip(_keys(grams), _look_up(arrays, discount_keys)[1], strict=True):
+        (gram, gram_at), (context, context_at) = factorize(gram_keys + texts), factorize(context_keys + texts)
+        whole, _ = _look_up(arrays, gram_keys[gram_at])
+        total, reserved = _look_up(arrays, context_keys[context_at])
+        count = np.maximum(whole - np.bincount(gram, left_out).astype(np.int64), 0)
+        whole_discount, discount = (discounts[language[gram_at], np.minimum(times, 3)] for times in (whole, count))
+        total = total - np.bincount(context[gram_at], whole - count)
+        reserved = reserved - np.bincount(context[gram_at], whole_discount - discount)
+        levels.append((count[gram], discount[gram], total[context], reserved[context]))
+        # An n-gram that is left out altogether is one word fewer before its ending.
+        left_out = np.zeros(len(texts))
+        left_out[gram_at] = (whole > 0) & (count == 0)
+
+    chances = [1 / (_look_up(arrays, alphabet_keys)[0][language] + 1)]
+    for count, discount, total, reserved in reversed(levels):
+        chances.append(np.divide(count - discount + reserved * chances[-1], total, chances[-1].copy(), where=total > 0))
+    count, _, total, _ = levels[0]
+    recited = leave_out & _recited((count / np.maximum(total, 1))[places], owners)
+    return -Ragged(np.log(np.where(recited, chances[1][places], chances[-1][places])), numbers.offsets).sums(np.float64)
+
+
+def _recited(shares: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each n-gram lies in a run of known ones, most of which make up nearly all that follows their context."""
+
+    def windows(values: np.ndarray, padding: int = _PASSAGE_GRAMS - 1) -> np.ndarray:
+        return sliding_window_view(np.pad(values, padding), len(values) + 2 * padding - _PASSAGE_GRAMS + 1)
+
+    foreseen, within = windows(shares >= _FORESEEN_SHARE).sum(axis=0), windows(owners)
+    runs = windows(shares > 0).all(axis=0) & (2 * foreseen > _PASSAGE_GRAMS) & (within[0] == within[-1])
+    return windows(runs, 0).any(axis=0)
+
+
+def _spelt_words(column: pa.Array) -> np.ndarray:
+    """The number of words of each text that hold a letter or a digit. Anything beyond ASCII counts as a letter."""
+    texts = Ragged.of_bytes(column)
+    starts, _ = word_ranges(texts)
+    spelt = np.logical_or.reduceat(_IS_LETTER_OR_DIGIT[texts.values], starts)
+    return Ragged(spelt, np.searchsorted(starts, texts.offsets)).sums()

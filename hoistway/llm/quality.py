@@ -1,7 +1,7 @@
 """Quality rules: plain counts that catch short and repetitive texts, and a band of perplexity for each language.
 
-Above its language's band, a text's words come in an order that prose does not have. Below it, they are too
-uniform to be prose: lists with separators, shouting, decorated words, or noise without any common word.
+Above its language's band, a text has words or an order of words that prose does not have. Below it, it is too
+predictable to be prose. Each text is scored with its own counts left out of the model.
 
 Exact and near copies count once, in the model and in the bands, and each is held to the band like any other text.
 """
@@ -43,7 +43,7 @@ class Bands:
     max_widening: float = 1.5
 
 
-def judge_quality(documents: DataFrame, order: int = 3, min_share: float = 1e-3, bands: Bands = Bands()) -> DataFrame:
+def judge_quality(documents: DataFrame, order: int = 3, bands: Bands = Bands()) -> DataFrame:
     """Each document's counts, ``base_failed``, ``kept``, its ``perplexity`` and its language's band.
 
     The counts are those of ``text_counts``. A document fails the base rules with fewer than ``MIN_WORDS`` words,
@@ -60,8 +60,8 @@ def judge_quality(documents: DataFrame, order: int = 3, min_share: float = 1e-3,
     with scratch() as keep:
         distinct = identified(texts.select(F.col("content").alias("doc_id"), "lang", "text"))
         copies = broadcast_if_small(keep(_near_copies(distinct)))
-        model = kneser_ney.fit(distinct.join(copies, "doc_id", "left_anti"), order, min_share, keep)
-        scored = kneser_ney.score(texts, model, text_counts, carried=["content"])
+        model = kneser_ney.fit(distinct.join(copies, "doc_id", "left_anti"), order, keep)
+        scored = kneser_ney.score(texts, model, text_counts, carried=["content"], leave_out=True)
         scored = stage(scored.withColumn("base_failed", base_failed))
         passed = scored.where("NOT base_failed").select(F.col("content").alias("doc_id"), "lang", "perplexity")
         originals = passed.dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti")

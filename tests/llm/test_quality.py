@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hoistway.llm import kneser_ney, quality, queries, vocabulary
+from hoistway.llm import kneser_ney, quality, queries
 from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_dir, sample_rows, with_clashes, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -38,26 +38,26 @@ def plain_counts(text):
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
-def textbook_model(texts, order, min_share, alphabet):
-    """The perplexity function of interpolated modified Kneser-Ney, from dictionaries."""
-    seen = Counter(word for text in texts for word in WORD.findall(text or ""))
+def textbook_model(texts, order, without=None):
+    """The perplexity function of interpolated modified Kneser-Ney, from dictionaries.
 
-    def symbol(word):
-        if seen[word] >= max(vocabulary.MIN_COUNT, min_share * seen.total()):
-            return word
-        kinds = "([a-z])|([A-Z])|([0-9])|([.!?])|([,;:])|([^\0-\x7f])|(.)"
-        return tuple(re.match(kinds, end).lastindex for end in (word[0], word[-1]))
+    The text at the place ``without`` counts only for the discounts and the number of words.
+    """
 
     def grams(text):
-        symbols = ["<s>"] * (order - 1) + list(map(symbol, WORD.findall(text or ""))) + ["</s>"]
+        symbols = [("begin",)] * (order - 1) + WORD.findall(text or "") + [("end",)]
         return [tuple(symbols[at : at + order]) for at in range(len(symbols) - order + 1)]
 
-    levels = [Counter(gram for text in texts for gram in grams(text))]
-    while len(levels) < order:
-        levels.append(Counter(gram[1:] for gram in levels[-1]))
+    def counted(texts):
+        levels = [Counter(gram for text in texts for gram in grams(text))]
+        while len(levels) < order:
+            levels.append(Counter(gram[1:] for gram in levels[-1]))
+        return levels
+
+    alphabet = len(counted(texts)[-1]) + 1
     own, total, reserved = defaultdict(float), defaultdict(float), defaultdict(float)
-    for counts in levels:
-        n = Counter(counts.values())
+    for whole, counts in zip(counted(texts), counted(text for at, text in enumerate(texts) if at != without)):
+        n = Counter(whole.values())
         for gram, count in counts.items():
             k = min(count, 3)
             estimate = k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[k] and n[1] else 0
@@ -70,7 +70,10 @@ def textbook_model(texts, order, min_share, alphabet):
         shorter = probability(gram[1:]) if len(gram) > 1 else 1 / alphabet
         return (own[gram] + reserved[gram[:-1]] * shorter) / total[gram[:-1]] if total[gram[:-1]] else shorter
 
-    return lambda text: math.exp(-sum(math.log(probability(gram)) for gram in grams(text)) / len(grams(text)))
+    def length(text):
+        return 1 + sum(bool(re.search("[a-zA-Z0-9]|[^\0-\x7f]", word)) for word in WORD.findall(text or ""))
+
+    return lambda text: math.exp(-sum(math.log(probability(gram)) for gram in grams(text)) / length(text))
 
 
 @settings(deadline=None, database=None)
@@ -85,11 +88,10 @@ def test_perplexity_equals_the_textbook_with_and_without_a_broadcast(spark):
     texts = {"xx": [prose(rng, 60) for _ in range(20)], None: ODD_TEXTS, "new": []}
     trained = [(lang, text) for lang, own in texts.items() for text in own]
     rows = [(key, *row) for key, row in enumerate([*trained, ("xx", prose(rng, 40)), ("xx", "字"), ("new", "ka")])]
-    model = kneser_ney.fit(documents(spark, rows[: len(trained)]), order=4, min_share=0.01)
+    model = kneser_ney.fit(documents(spark, rows[: len(trained)]), order=4)
     keys = [key for shard in sorted(model.shards.collect()) for key in shard["keys"]]
     assert keys == sorted(set(keys))
-    alphabet = len(model.vocabulary) + vocabulary.SHAPES + 1
-    textbook = {lang: textbook_model(own, 4, 0.01, alphabet) for lang, own in texts.items()}
+    textbook = {lang: textbook_model(own, 4) for lang, own in texts.items()}
     expected = pytest.approx([textbook[lang](text) for _, lang, text in rows], rel=1e-5)
     for limit in (0, 1 << 30):
         scored = kneser_ney.score(documents(spark, rows), model, broadcast_bytes=limit)
@@ -139,17 +141,41 @@ def test_a_large_group_of_copies_changes_no_other_verdict(spark):
     assert rejected == {key for key, (_, text) in enumerate(texts) if text in junk}
 
 
-def test_variety_is_the_number_of_equally_frequent_symbols_with_the_end(spark):
-    table = documents(spark, [(1, "xx", None), (2, "xx", "one TWO 3"), (3, "xx", "one two 3")])
-    scored = sorted(kneser_ney.score(table, kneser_ney.fit(table)).collect())
-    assert [row.variety for row in scored] == pytest.approx([1, 4, 2**1.5])
+def test_leaving_a_text_out_equals_the_textbook_counted_without_it(spark):
+    rng = random.Random(1)
+    texts = [prose(rng, 60) for _ in range(20)] + ["ka | lo | ka | lo |", *ODD_TEXTS]
+    table = documents(spark, [(key, "xx", text) for key, text in enumerate(texts)])
+    model = kneser_ney.fit(table)
+    expected = pytest.approx([textbook_model(texts, 3, without=at)(text) for at, text in enumerate(texts)])
+    for limit in (0, 1 << 30):
+        scored = kneser_ney.score(table, model, broadcast_bytes=limit, leave_out=True)
+        assert [row.perplexity for row in sorted(scored.collect())] == expected
+
+
+def test_gibberish_and_shuffled_rare_words_lie_above_the_band(spark):
+    rng = random.Random(1)
+    # A made-up language: each word is rarer than one in a thousand, and only four others can follow it.
+    lexicon = gibberish(rng, 2000).split()
+    followers = {word: rng.sample(lexicon, 4) for word in lexicon}
+
+    def walk():
+        found = [rng.choice(lexicon)]
+        while len(found) < 150:
+            found.append(rng.choice(followers[found[-1]]))
+        return found
+
+    clean = [" ".join(walk()) for _ in range(400)]
+    junk = [gibberish(rng, 150) for _ in range(5)] + [" ".join(rng.sample(walk(), 150)) for _ in range(5)]
+    verdicts = judged(spark, [("xx", text) for text in clean + junk])
+    assert all(row.kept for row in verdicts[:400])
+    assert all(row.perplexity > row.highest and not row.kept for row in verdicts[400:])
 
 
 def test_a_small_language_is_judged_alike_beside_a_huge_one(spark):
     rng = random.Random(1)
     small = [("small", " ".join(f"w{rng.randrange(400)}" for _ in range(60))) for _ in range(25)]
     alone, beside = judged(spark, small), judged(spark, small + [("huge", f"{n} " * 800_000) for n in range(10)])[:25]
-    assert [row.perplexity for row in beside] == pytest.approx([row.perplexity for row in alone], rel=0.05)
+    assert [row.perplexity for row in beside] == pytest.approx([row.perplexity for row in alone], rel=1e-9)
     assert [row.kept for row in beside] == [row.kept for row in alone]
 
 
