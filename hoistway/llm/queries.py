@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.llm import (
+    filter_audit,
     licences,
     main_text,
     minhash,
@@ -14,10 +15,12 @@ from hoistway.llm import (
     quality,
     repeated_spans,
     sentence_pieces,
+    sharding,
     similar_vectors,
     token_store,
     url_filter,
 )
+from hoistway.llm.frames import raw_bytes
 from hoistway.llm.tokenizing import vocabulary_file
 from hoistway.llm.url_filter import ALLOW, BLOCK
 from hoistway.storage.folders import WorkFolder
@@ -30,6 +33,15 @@ URL_RULES = (
     (BLOCK, "net", "/fr/"),
 )
 
+# The audited filters, and when each removes a document.
+FILTERS = {
+    "A": "n_words < 100",
+    "B": "100 * n_distinct_words < 80 * n_words",
+    "C": "100 * n_capitals > 10 * n_chars",
+    "D": "has_markup",
+    "E": "is_copy",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -106,3 +118,31 @@ def repeated_span_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeated_spans.remove_repeats(read_table(spark, data_dir, "documents"))
     spans, digest = F.size("spans").cast("long"), F.sha2("kept_bytes", 256)
     return cut.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of the ``FILTERS`` removes in every order, and the labelled documents among that."""
+    marks = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    marked = labels.agg(*(F.bool_or(mark).alias(name) for name, mark in marks.items()))
+    features = filter_audit.text_features(read_table(spark, data_dir, "documents"), "lang")
+    failures = {name: F.expr(condition) for name, condition in FILTERS.items()}
+    losses = {name: F.col(name) for name in marks}
+    return filter_audit.audit_filters(features.join(marked, "doc_id", "left"), failures, F.col("lang"), losses)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Each document's place in shards of equal bytes, with a checksum of the text that arrives there.
+
+    Another number of shards moves every cut, so no ``grown_shard`` is promised.
+    """
+    placed = sharding.assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards)
+    return placed.select(
+        "doc_id",
+        "size",
+        F.crc32(raw_bytes("text")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -3,6 +3,7 @@
 import os
 import random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,13 @@ def sample_rows(table: str, *columns: str) -> list[tuple]:
     return list(zip(*rows.to_pydict().values(), strict=True))
 
 
+def sample_sql(sql: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for table in ("documents", "labels"):
+            connection.read_parquet(os.path.join(sample_dir(), f"{table}.parquet")).create_view(table)
+        return connection.sql(sql).to_arrow_table()
+
+
 def words(rng: random.Random, count: int) -> list[str]:
     syllables = ["ka", "lo", "mi", "ren", "tu", "sé", "vor", "an", "chi", "pel", "ü", "dra"]
     return ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(count)]
