@@ -1,4 +1,3 @@
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F

@@ -29,7 +29,7 @@ def entries(manifest):
 @pytest.mark.parametrize(
     ("shape", "sizes"),
     [
-        (Shape(), dict(zip([None, "", "a", "Z", "é", "\uffff", "🙂", "en", "de"], [1, 2, 8, 9, 64, 65, 512, 513, 4097]))),
+        (Shape(), dict(zip([None, "", "a", "Z", "é", "\uffff", "🙂", "n", "d"], [1, 2, 8, 9, 64, 65, 512, 513, 4097]))),
         (Shape(2, 2), {f"lang {size}": size for size in range(1, 20)}),
         (Shape(8, 1), {"en": 73}),
         (Shape(), {"en": 1}),
