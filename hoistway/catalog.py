@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoistway.plans import (
     alerts,
+    baselines,
     dashboards,
     feed_health,
     forecast,
     imports,
     loads,
+    publishing,
     registry,
     rollups,
     services,
@@ -21,11 +23,11 @@ from hoistway.plans import (
 )
 from hoistway.sources.dataset import Dataset
 from hoistway.storage import folders, tables
-from hoistway.streaming import ingest, live, monitors
+from hoistway.streaming import feeds, ingest, live, monitors
 
 MODULES = (
-    *(usage, weather, dashboards, feed_health, alerts, forecast),
-    *(imports, loads, ingest, monitors, live, registry, rollups, upkeep, services),
+    *(usage, weather, dashboards, feed_health, alerts, baselines, forecast),
+    *(imports, loads, ingest, feeds, monitors, live, registry, rollups, upkeep, publishing, services),
 )
 
 # Every public function of those modules that takes (spark, data_dir).

@@ -12,7 +12,7 @@ from types import UnionType
 import pandas as pd
 
 from hoistway.catalog import JOBS
-from hoistway.plans.defaults import AS_OF, LAST_POLL
+from hoistway.plans.defaults import AS_OF, LAST_POLL, WATCH_END
 from hoistway.session import build_session
 from hoistway.storage.folders import freeing_stages
 from hoistway.storage.layout import MissingTable
@@ -86,7 +86,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: object,
         for field in dataclasses.fields(default):
             _add_option(command, field.name, field.type, getattr(default, field.name))
     elif plain in _OPTION_BY_TYPE:
-        flag, default = "--" + name.replace("_", "-"), "now" if default in (AS_OF, LAST_POLL) else default
+        flag, default = "--" + name.replace("_", "-"), "now" if default in (AS_OF, LAST_POLL, WATCH_END) else default
         command.add_argument(flag, default=default, help="default: %(default)s", **_OPTION_BY_TYPE[plain])
 
 

@@ -59,6 +59,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
+def interval(length: timedelta) -> str:
+    """A duration as windows and watermarks take it."""
+    return f"{length // MICROSECOND} microseconds"
+
+
 def shifted(ts: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + by // MICROSECOND)
 

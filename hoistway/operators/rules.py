@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from hoistway.functions import clock
 from hoistway.functions.numeric import mean_below
+from hoistway.operators import keyed
 from hoistway.operators.faults import is_error
 
-OK, PENDING, FIRING = "ok", "pending", "firing"
+OK, PENDING, FIRING, ERROR = "ok", "pending", "firing", "error"
 TICK_INTERVAL = 10 * clock.MINUTE
 HOLD = 5 * clock.MINUTE
 
@@ -26,6 +27,8 @@ ERROR_SPAN, MAX_ERRORS = clock.HOUR, 5
 AVAILABILITY_SPAN, MIN_AVAILABILITY_PCT = clock.HOUR, 95.0
 BASELINE_WEEKS, MAX_DEVIATION_PCT, DEVIATION_HOLD = 4, 50.0, 15 * clock.MINUTE
 
+SEVERITIES = {"no_data": "warning", "trip_deviation": "info", "error_rate": "critical", "low_availability": "critical"}
+
 _TICKS_PER_BLOCK = 1024
 
 # The counts behind the trip deviation, and how many weeks before the tick their events lie.
@@ -64,15 +67,33 @@ class Ticks:
 ENDLESS = Ticks()
 
 
-def no_data(events: DataFrame, ticks: Ticks, threshold: int = MIN_EVENTS, hold: timedelta = HOLD) -> DataFrame:
-    """Fleet-wide: breached when fewer than ``threshold`` events came in six hours."""
-    counts = window_totals(events, ticks, NO_DATA_SPAN, {"event_count": F.count("*")})
-    return _fleet_rule(counts, F.col("event_count") < threshold, ticks, hold, "warning")
+@dataclass(frozen=True, eq=False)
+class LiftRule:
+    """A rule for single lifts: a window's ``value``, its value ``if_empty``, and a test of that ``rule_value``.
+
+    An empty window must not be ``breached``, so that a silent lift returns to ok.
+    """
+
+    name: str
+    value: Column
+    if_empty: float
+    breached: Column
+
+
+def no_data(
+    events: DataFrame, ticks: Ticks, threshold: int = MIN_EVENTS, hold: timedelta = HOLD, weight: str | None = None
+) -> DataFrame:
+    """Fleet-wide: breached when fewer than ``threshold`` events came in six hours.
+
+    A row is one event, or as many as its ``weight`` column says.
+    """
+    counts = window_totals(events, ticks, NO_DATA_SPAN, {"event_count": _trips(weight)})
+    return _fleet_rule(counts, F.col("event_count") < threshold, ticks, hold, "no_data")
 
 
 def error_rate(faults: DataFrame, ticks: Ticks, threshold: int = MAX_ERRORS, hold: timedelta = HOLD) -> DataFrame:
     """Fleet-wide: breached when more than ``threshold`` errors came in an hour."""
-    return _fleet_rule(error_windows(faults, ticks), F.col("error_count") > threshold, ticks, hold, "critical")
+    return _fleet_rule(error_windows(faults, ticks), F.col("error_count") > threshold, ticks, hold, "error_rate")
 
 
 def low_availability(
@@ -80,7 +101,7 @@ def low_availability(
 ) -> DataFrame:
     """Fleet-wide: breached when the hour's mean availability is below ``threshold``; silence counts as 100."""
     means = availability_windows(snapshots, ticks).withColumn("mean_pct", _mean_pct()).drop("pct_sum")
-    return _fleet_rule(means, mean_below(F.col("mean_pct"), threshold), ticks, hold, "critical")
+    return _fleet_rule(means, mean_below(F.col("mean_pct"), threshold), ticks, hold, "low_availability")
 
 
 def trip_deviation(
@@ -90,15 +111,17 @@ def trip_deviation(
     hold: timedelta = DEVIATION_HOLD,
     zone: str = clock.LOCAL_ZONE,
     keys: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Breached when the trips since local midnight stray over ``threshold`` percent from the norm.
 
-    The rule is fleet-wide, or is evaluated for each group of ``keys`` that has events.
+    The rule is fleet-wide, or is evaluated for each group of ``keys`` that has events. A row is one event, or as
+    many as its ``weight`` column says.
 
     The norm is the mean count of the UTC days with the tick's weekday in the four weeks before it. The
     first and last of these days are incomplete, days without events do not count, and it is at least 1.
     """
-    counts = _weekday_counts(events, ticks, zone, keys)
+    counts = _weekday_counts(_credits(events, ticks, zone, keys, weight), ticks, zone, keys)
     same_weekday = [F.col(f"week_{weeks}") for weeks in range(BASELINE_WEEKS + 1)]
     total = F.greatest(sum(same_weekday), F.lit(1))
     days = F.greatest(sum((count > 0).cast("int") for count in same_weekday), F.lit(1))
@@ -109,7 +132,7 @@ def trip_deviation(
         (total / days).alias("baseline"),
         (100 * F.abs(F.col("trips_today") * days - total) / total).alias("deviation_pct"),
     )
-    return _fleet_rule(deviations, F.col("deviation_pct") > threshold, ticks, hold, "info", keys)
+    return _fleet_rule(deviations, F.col("deviation_pct") > threshold, ticks, hold, "trip_deviation", keys)
 
 
 def error_windows(faults: DataFrame, ticks: Ticks = ENDLESS, keys: Sequence[str] = ()) -> DataFrame:
@@ -169,16 +192,37 @@ def silence_episodes(
     )
 
 
-def availability_changes(
-    windows: DataFrame, threshold: float = MIN_AVAILABILITY_PCT, hold: timedelta = HOLD
-) -> DataFrame:
-    """The low-availability rule on per-lift ``availability_windows``: the ticks at which a state changes."""
-    return _state_changes(windows, _mean_pct(), 100.0, mean_below(F.col("rule_value"), threshold), hold)
+def availability_rule(threshold: float = MIN_AVAILABILITY_PCT) -> LiftRule:
+    """The low-availability rule, for per-lift ``availability_windows``."""
+    return LiftRule("low_availability", _mean_pct(), 100.0, mean_below(F.col("rule_value"), threshold))
+
+
+def error_rule(threshold: int = MAX_ERRORS) -> LiftRule:
+    """The error-rate rule, for per-lift ``error_windows``."""
+    return LiftRule("error_rate", F.col("error_count").cast("double"), 0.0, F.col("rule_value") > threshold)
+
+
+def state_changes(windows: DataFrame, rule: LiftRule, hold: timedelta = HOLD) -> DataFrame:
+    """The ticks at which a lift's state changes under a rule."""
+    # An empty window after each breached one lets a lift that falls silent return to ok.
+    itself = F.struct("tick", "rule_value")
+    after = F.struct(clock.shifted("tick", ENDLESS.every).alias("tick"), F.lit(None).cast("double").alias("rule_value"))
+    evaluations = (
+        windows.withColumn("rule_value", rule.value)
+        .select("elevator_id", F.inline(F.when(rule.breached, F.array(itself, after)).otherwise(F.array(itself))))
+        .groupBy("elevator_id", "tick")
+        .agg(F.coalesce(F.max("rule_value"), F.lit(rule.if_empty)).alias("rule_value"))
+    )
+    states = with_states(evaluations.withColumn("breached", rule.breached), ENDLESS, hold, ["elevator_id"])
+    changes = states.where(F.col("state") != F.col("previous_state"))
+    name = F.lit(rule.name).alias("rule_name")
+    return changes.select(name, "elevator_id", "tick", "previous_state", "state", "rule_value")
 
 
-def error_changes(windows: DataFrame, threshold: int = MAX_ERRORS, hold: timedelta = HOLD) -> DataFrame:
-    """The error-rate rule on per-lift ``error_windows``: the ticks at which a state changes."""
-    return _state_changes(windows, F.col("error_count").cast("double"), 0.0, F.col("rule_value") > threshold, hold)
+def revised_log(logged: DataFrame, standing: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The state changes that are ``standing``, and as ``withdrawn`` those of the ``logged`` ones that are not."""
+    withdrawn = logged.withColumn("withdrawn", F.lit(True))
+    return keyed.upsert(withdrawn, standing.withColumn("withdrawn", F.lit(False)), key)
 
 
 def ticks_around(ticks: DataFrame, before: int, after: int) -> DataFrame:
@@ -235,29 +279,14 @@ def with_states(evaluations: DataFrame, ticks: Ticks, hold: timedelta, keys: Seq
     )
 
 
-def _state_changes(windows: DataFrame, value: Column, if_empty: float, breached: Column, hold: timedelta) -> DataFrame:
-    # An empty window after each breached one lets a lift that falls silent return to ok.
-    itself = F.struct("tick", "rule_value")
-    after = F.struct(clock.shifted("tick", ENDLESS.every).alias("tick"), F.lit(None).cast("double").alias("rule_value"))
-    evaluations = (
-        windows.withColumn("rule_value", value)
-        .select("elevator_id", F.inline(F.when(breached, F.array(itself, after)).otherwise(F.array(itself))))
-        .groupBy("elevator_id", "tick")
-        .agg(F.coalesce(F.max("rule_value"), F.lit(if_empty)).alias("rule_value"))
-    )
-    states = with_states(evaluations.withColumn("breached", breached), ENDLESS, hold, ["elevator_id"])
-    changes = states.where(F.col("state") != F.col("previous_state"))
-    return changes.select("elevator_id", "tick", "previous_state", "state", "rule_value")
-
-
-def _weekday_counts(events: DataFrame, ticks: Ticks, zone: str, keys: Sequence[str]) -> DataFrame:
+def _weekday_counts(credits: DataFrame, ticks: Ticks, zone: str, keys: Sequence[str]) -> DataFrame:
     """Per tick, ``trips_today`` and the counts ``week_0`` to ``week_4`` of the baseline days.
 
     An event is credited to one tick of every day that it matters to. Sums within that day carry it to the
     other ticks, so no event is ever paired with all the ticks that see it.
     """
     per_tick = (
-        _with_every_tick(_credits(events, ticks, zone, keys), ticks, keys)
+        _with_every_tick(credits, ticks, keys)
         .groupBy(*keys, "tick_no")
         .agg(*(F.sum(F.when(F.col("part") == part, F.col("trips")).otherwise(0)).alias(part) for part in _PARTS))
         .withColumn("tick", ticks.time(F.col("tick_no")))
@@ -277,11 +306,11 @@ def _weekday_counts(events: DataFrame, ticks: Ticks, zone: str, keys: Sequence[s
     return counts.where(_is_evaluated(ticks))
 
 
-def _credits(events: DataFrame, ticks: Ticks, zone: str, keys: Sequence[str]) -> DataFrame:
+def _credits(events: DataFrame, ticks: Ticks, zone: str, keys: Sequence[str], weight: str | None) -> DataFrame:
     """``(tick_no, part, trips)`` for cells of time that are so short that no tick and no midnight cuts them."""
     edges = (ticks.every, clock.as_utc(ticks.start) - clock.EPOCH, 15 * clock.MINUTE)
     cell_length = math.gcd(*(edge // clock.MICROSECOND for edge in edges)) * clock.MICROSECOND
-    cells = events.groupBy(*keys, clock.period_start("ts", cell_length).alias("ts")).agg(F.count("*").alias("trips"))
+    cells = events.groupBy(*keys, clock.period_start("ts", cell_length).alias("ts")).agg(_trips(weight).alias("trips"))
     weeks, then = F.col("weeks"), F.col("then")
     # Today's cells count from the next tick on, the oldest day's until the last tick that still sees them,
     # and those of the days between for the whole day, so from its first tick.
@@ -305,10 +334,10 @@ def _credits(events: DataFrame, ticks: Ticks, zone: str, keys: Sequence[str]) ->
 
 
 def _fleet_rule(
-    values: DataFrame, breached: Column, ticks: Ticks, hold: timedelta, severity: str, keys: Sequence[str] = ()
+    values: DataFrame, breached: Column, ticks: Ticks, hold: timedelta, name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     states = with_states(values.withColumn("breached", breached), ticks, hold, keys)
-    return states.drop("previous_state").withColumn("severity", F.lit(severity))
+    return states.drop("previous_state").withColumn("severity", F.lit(SEVERITIES[name]))
 
 
 def _with_every_tick(shares: DataFrame, ticks: Ticks, keys: Sequence[str] = ()) -> DataFrame:
@@ -324,5 +353,9 @@ def _is_evaluated(ticks: Ticks) -> Column:
     return F.col("tick_no").between(0, ticks.count() - 1)
 
 
+def _trips(weight: str | None) -> Column:
+    return F.sum(weight) if weight else F.count("*")
+
+
 def _mean_pct() -> Column:
     return F.coalesce(F.try_divide("pct_sum", "readings"), F.lit(100.0))

@@ -109,7 +109,8 @@ ALERT_TRIP_DEVIATION = _states(_TRIP_DEVIATIONS, "round(deviation_pct, 10) > 50"
 
 LOG_RULE_STATES = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS rule_name, tick, {reading}::DOUBLE AS reading, state, severity
+    SELECT '{name}' AS rule_name, tick, {reading}::DOUBLE AS reading, state, severity,
+           state = 'firing' AS is_alerting, NULL::VARCHAR AS error
     FROM ({states}) WHERE tick >= {NOW} - INTERVAL 24 HOURS
     """
     for name, reading, states in (

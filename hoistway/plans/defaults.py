@@ -10,8 +10,9 @@ RECORDS_START = datetime(2024, 2, 26, tzinfo=UTC)
 AS_OF = datetime(2025, 4, 4, 21, tzinfo=UTC)
 ALL_TICKS = Ticks(RECORDS_START, AS_OF)
 
-# The end of the polls that have landed by then, and the two daily runs around it.
+# The end of the polls that have landed by then, a time after a day of silence, and the two daily runs around them.
 LAST_POLL = datetime(2025, 4, 5, 1, tzinfo=UTC)
+WATCH_END = datetime(2025, 4, 6, 12, tzinfo=UTC)
 DAILY_RUNS = (datetime(2025, 4, 4, 7, tzinfo=UTC), datetime(2025, 4, 5, 7, tzinfo=UTC))
 
 # Rules on lift names; the first whose text a name contains applies.

@@ -2,16 +2,19 @@
 
 Every load can be repeated: a record that is already stored is not added again. A load reads all landed
 polls, or only those fetched ``since`` a given time.
+
+Floor, fault and status polls flow into totals that outlive their rows. Each such poll is therefore noted as taken,
+after everything else is written, and is never offered again.
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.operators import constraints, dead_letters, keyed, weather
@@ -20,20 +23,22 @@ from hoistway.plans.defaults import AS_OF
 from hoistway.session import in_parallel
 from hoistway.sources import controller_feeds, floor_feed, weather_feed
 from hoistway.sources.dataset import Dataset
+from hoistway.sources.polls import FLOOR_FEED, answered
 from hoistway.storage import tables
 from hoistway.storage.folders import stage, staged
 from hoistway.storage.store import Store
-from hoistway.storage.tables import DEAD_LETTERS, EVENTS, HOURLY_STATS, LIFTS, POLLS, Table
+from hoistway.storage.tables import DEAD_LETTERS, EVENTS, HOURLY_STATS, LIFTS, POLLS, TAKEN_FLOOR_POLLS, Table
 
 log = logging.getLogger(__name__)
 
 # The table of each controller feed. The two statistics feeds fill one struct each of the same row.
 FEED_TABLES = {"availability": tables.AVAILABILITY, "faults": tables.FAULTS, "doors": tables.DOOR_STATS}
 STATISTICS_FEEDS = {"counts": tables.COUNT_MEASURES, "durations": tables.DURATION_MEASURES}
+_TAKEN = {"availability": tables.TAKEN_AVAILABILITY_POLLS, "faults": tables.TAKEN_FAULT_POLLS}
 
-# Called once a batch is stored, with the rows that it offered to each table. Those that were there already are
+# Called once a batch is in a table, with the rows that it offered to it. Those that were there already are
 # among them, so a batch that is repeated after a stop tells its follower the same.
-Follower = Callable[[dict[Table, DataFrame]], None]
+Follower = Callable[[Table, DataFrame], None]
 
 
 def load_availability_polls(
@@ -117,21 +122,42 @@ def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters.triage(data.read(tables.INHERITED_DEAD_LETTERS), data.lifts)
 
 
+def floor_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what became of the floor polls that a store has taken in. No poll is decoded again."""
+    return floor_feed.source_counts(Dataset(spark, data_dir).read(TAKEN_FLOOR_POLLS))
+
+
 def store_floor_polls(store: Store, polls: DataFrame, service: str, then: Follower | None = None) -> None:
-    """Store floor polls as events, unknown lifts as dead letters and impossible floors as rejected readings."""
-    with store.incoming(EVENTS, floor_feed.classify(floor_feed.decode(polls), store.read(LIFTS))) as records:
-        accepted, unknown, impossible = (
-            records.where(F.col("outcome") == outcome)
-            for outcome in (floor_feed.ACCEPTED, floor_feed.UNKNOWN_LIFT, floor_feed.OUT_OF_RANGE)
-        )
-        in_parallel(
-            store.spark,
-            lambda: _store_floor_events(store, floor_feed.to_events(accepted).withColumn("service", F.lit(service))),
-            lambda: _set_aside(store, DEAD_LETTERS, dead_letters.from_records(unknown)),
-            lambda: _set_aside(store, tables.REJECTED_FLOORS, impossible),
+    """Store floor polls as events, unknown lifts as dead letters and impossible floors as rejected readings.
+
+    Each poll's counts go to ``taken_floor_polls``, and to ``refused_floor_polls`` if all its records were refused.
+    """
+    outcomes = (floor_feed.ACCEPTED, floor_feed.UNKNOWN_LIFT, floor_feed.OUT_OF_RANGE)
+    origin = {"service": F.lit(service)}
+    with store.turn(EVENTS, TAKEN_FLOOR_POLLS):
+        fresh, seen = store.absent(TAKEN_FLOOR_POLLS, answered(polls, FLOOR_FEED)), Observation()
+        # Counted while they are staged, which tells which tables have anything to write.
+        classified = floor_feed.classify(floor_feed.decode(fresh), store.read(LIFTS)).observe(
+            seen, *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)
         )
-        if then:
-            then({EVENTS: accepted.withColumnRenamed("fetched_at", "ts")})
+        with store.incoming(EVENTS, classified) as records:
+            accepted, unknown, impossible = (records.where(F.col("outcome") == outcome) for outcome in outcomes)
+            any_accepted, any_unknown, any_impossible = (seen.get.get(outcome) != 0 for outcome in outcomes)
+            counts = floor_feed.poll_counts(fresh, records).withColumns(origin)
+            refusals = [
+                (DEAD_LETTERS, dead_letters.from_records(unknown).withColumns(origin), any_unknown),
+                (tables.REJECTED_FLOORS, impossible, any_impossible),
+                (tables.REFUSED_POLLS, counts.where(floor_feed.is_refused()), any_unknown or any_impossible),
+            ]
+
+            def store_events() -> None:
+                if any_accepted:
+                    _store_floor_events(store, floor_feed.to_events(accepted).withColumns(origin))
+                if any_accepted and then:
+                    then(EVENTS, accepted.withColumnRenamed("fetched_at", "ts"))
+
+            in_parallel(store.spark, store_events, *(partial(_set_aside, store, *refusal) for refusal in refusals))
+            store.append(TAKEN_FLOOR_POLLS, counts)
 
 
 def store_controller_polls(
@@ -142,38 +168,38 @@ def store_controller_polls(
     then: Follower | None = None,
 ) -> None:
     """Route polls of the controller ``feeds`` into their tables. No table's write depends on another's."""
-    known, offered = controller_feeds.attach_lifts(polls, store.read(LIFTS)), {}
-    with ExitStack() as cleanup:
+    known = controller_feeds.attach_lifts(polls, store.read(LIFTS))
 
-        def store_feed(feed: str) -> None:
-            table = FEED_TABLES[feed]
-            records = controller_feeds.first_records(known, feed).withColumn("service", F.lit(service))
-            offered[table] = cleanup.enter_context(store.incoming(table, table.conform(records)))
-            store.append(table, store.absent(table, offered[table]))
+    def store_feed(feed: str) -> None:
+        table = FEED_TABLES[feed]
+        with _taking(store, known, feed) as fresh:
+            records = controller_feeds.first_records(fresh, feed).withColumn("service", F.lit(service))
+            with store.incoming(table, table.conform(records)) as offered:
+                store.append(table, store.absent(table, offered))
+                if then:
+                    then(table, offered)
 
-        writes = [partial(store_feed, feed) for feed in feeds if feed in FEED_TABLES]
-        if statistics := [feed for feed in feeds if feed in STATISTICS_FEEDS]:
-            writes.append(lambda: _fill_statistics(store, _statistics_rows(known, statistics, service)))
-        in_parallel(store.spark, *writes)
-        if then:
-            then(offered)
+    writes = [partial(store_feed, feed) for feed in feeds if feed in FEED_TABLES]
+    if statistics := [feed for feed in feeds if feed in STATISTICS_FEEDS]:
+        writes.append(lambda: _fill_statistics(store, _statistics_rows(known, statistics, service)))
+    in_parallel(store.spark, *writes)
 
 
-def store_weather_polls(store: Store, polls: DataFrame) -> None:
+def store_weather_polls(store: Store, polls: DataFrame, service: str | None = None) -> None:
     """Merge daily and hourly forecasts. Days with an impossible mean go to ``rejected_weather_days``."""
-    days = weather_feed.decode_days(polls)
+    days = weather_feed.decode_days(polls).withColumn("service", F.lit(service))
     is_plausible = constraints.temperature_plausible()
     in_parallel(
         store.spark,
         lambda: _keep_newest(store, tables.DAILY_WEATHER, days.where(is_plausible), [*weather.MEASURES, "icon"]),
         lambda: _set_aside(store, tables.REJECTED_WEATHER_DAYS, days.where(~is_plausible)),
-        lambda: store_hourly_weather_polls(store, polls),
+        lambda: store_hourly_weather_polls(store, polls, service),
     )
 
 
-def store_hourly_weather_polls(store: Store, polls: DataFrame) -> None:
+def store_hourly_weather_polls(store: Store, polls: DataFrame, service: str | None = None) -> None:
     """Merge hourly forecasts. Hours outside the calendar go to ``rejected_weather_hours``."""
-    hours, is_dated = weather_feed.decode_hours(polls), F.isnotnull("ts")
+    hours, is_dated = weather_feed.decode_hours(polls).withColumn("service", F.lit(service)), F.isnotnull("ts")
     in_parallel(
         store.spark,
         lambda: _keep_newest(store, tables.HOURLY_WEATHER, hours.where(is_dated), ["temperature", "precipitation"]),
@@ -181,10 +207,22 @@ def store_hourly_weather_polls(store: Store, polls: DataFrame) -> None:
     )
 
 
+@contextmanager
+def _taking(store: Store, polls: DataFrame, feed: str) -> Iterator[DataFrame]:
+    """Give the polls of a controller feed that were not taken before, and note them once the block has stored them."""
+    if feed not in _TAKEN:
+        yield polls
+        return
+    with store.turn(FEED_TABLES[feed], _TAKEN[feed]):
+        fresh = store.absent(_TAKEN[feed], answered(polls, feed))
+        yield fresh
+        store.append(_TAKEN[feed], _TAKEN[feed].conform(fresh).distinct())
+
+
 def _load_feed(store: Store, feed: str, since: datetime | None, *further_key: str) -> DataFrame:
-    polls = controller_feeds.attach_lifts(store.read(POLLS, since), store.read(LIFTS))
     table = replace(FEED_TABLES[feed], key=FEED_TABLES[feed].key + further_key)
-    return store.insert_absent_returning(table, controller_feeds.first_records(polls, feed, *further_key))
+    with _taking(store, controller_feeds.attach_lifts(store.read(POLLS, since), store.read(LIFTS)), feed) as polls:
+        return store.insert_absent_returning(table, controller_feeds.first_records(polls, feed, *further_key))
 
 
 def _load_statistics(store: Store, feed: str, since: datetime | None) -> DataFrame:
@@ -217,7 +255,7 @@ def _fill_statistics(store: Store, rows: DataFrame) -> None:
         for feed in STATISTICS_FEEDS
         for column in (feed, f"{feed}_poll_id", f"{feed}_service")
     }
-    store.revise(HOURLY_STATS, rows, update)
+    store.upsert(HOURLY_STATS, rows, update)
 
 
 def _store_floor_events(store: Store, events: DataFrame) -> None:
@@ -226,20 +264,23 @@ def _store_floor_events(store: Store, events: DataFrame) -> None:
     Events from other sources or services, and events that have been corrected since, are never replaced.
     """
     is_own = (old("service") == new("service")) & (old("quality_flag") == new("quality_flag"))
-    if store.era(EVENTS).number:
+    if store.archived(EVENTS):
         events = keyed.absent(events, store.read_expired(EVENTS, store.chunks_of(EVENTS, events)), EVENTS.key)
-    store.revise(EVENTS, events, when=is_own & (new("poll_id") < old("poll_id")))
+    store.upsert(EVENTS, events, when=is_own & (new("poll_id") < old("poll_id")))
 
 
 def _keep_newest(store: Store, table: Table, forecasts: DataFrame, measures: Sequence[str]) -> None:
     """Let the newest poll set ``measures``, also against polls that earlier runs have stored."""
     newest = keyed.last_per_key(forecasts, table.key, ["fetched_at", "poll_id", "list_index"])
     is_newer = F.struct(new("fetched_at"), new("poll_id")) > F.struct(old("fetched_at"), old("poll_id"))
-    store.revise(table, newest, keyed.replacing([*measures, *table.lineage]), when=is_newer)
+    store.upsert(table, newest, keyed.replacing([*measures, "fetched_at", "poll_id"]), when=is_newer)
 
 
-def _set_aside(store: Store, table: Table, records: DataFrame) -> None:
+def _set_aside(store: Store, table: Table, records: DataFrame, may_have_any: bool = True) -> None:
     """Count a batch's unusable records, and store each once. Most batches have none and write nothing."""
+    if not may_have_any:
+        store.create(table)
+        return
     with store.incoming(table, table.conform(records).distinct()) as batch:
         if count := batch.count():
             log.warning("%d records set aside in %s", count, table.name)

@@ -11,6 +11,7 @@ from hoistway.operators import registry
 from hoistway.plans.defaults import AS_OF, HOME_LAT, HOME_LON, LABEL_RULES, METADATA_RULES
 from hoistway.sources import floor_csv
 from hoistway.sources.dataset import Dataset
+from hoistway.storage.folders import stage
 from hoistway.storage.store import Store
 from hoistway.storage.tables import IMPORT_FILES, LIFTS, SENSORS
 
@@ -36,7 +37,7 @@ def backfill_lift_metadata(
 ) -> DataFrame:
     """Give lifts without metadata that of the first rule their name matches, and return all lifts."""
     store = Store(spark, store_dir, data_dir)
-    lifts = registry.backfill_metadata(store.read(LIFTS), rules)
+    lifts = stage(registry.backfill_metadata(store.read(LIFTS), rules))
     store.overwrite(LIFTS, lifts)
     building = json_values.text_at("meta", "building").alias("building")
     return lifts.select("elevator_id", "elevator_name", "rule_no", building, "meta")
@@ -72,18 +73,19 @@ def repair_lift_registry(
     if correct_names is None:
         correct_names = floor_csv.lift_names(store.read(IMPORT_FILES))
     sensors = store.read(SENSORS)
-    repaired = registry.repair(store.read(LIFTS), correct_names, store.next_id(LIFTS))
+    repaired = stage(registry.repair(store.read(LIFTS), correct_names, store.next_id(LIFTS)))
+    report = stage(registry.repair_report(repaired, sensors))
     is_deleted = F.col("outcome") == "deleted"
     # Sensors first: after a stop in between, the garbled lifts are still there to be found again.
     store.overwrite(SENSORS, sensors.join(repaired.where(is_deleted), "elevator_id", "left_anti"))
     store.overwrite(LIFTS, repaired.where(~is_deleted))
-    return registry.repair_report(repaired, sensors)
+    return report
 
 
 def add_csv_sensors(store: Store, as_of: datetime) -> DataFrame:
     """Store the sensor table with every lift's file-import sensor; ``added`` marks the new rows."""
     stored = store.read(SENSORS)
     missing = registry.missing_csv_sensors(store.read(LIFTS), stored, clock.instant(as_of), store.next_id(SENSORS))
-    sensors = stored.withColumn("added", F.lit(False)).unionByName(missing.withColumn("added", F.lit(True)))
+    sensors = stage(stored.withColumn("added", F.lit(False)).unionByName(missing.withColumn("added", F.lit(True))))
     store.overwrite(SENSORS, sensors)
     return sensors

@@ -17,6 +17,13 @@ def truncated(unit: str, ts: str = "ts") -> str:
     return f"timezone('UTC', date_trunc('{unit}', {utc(ts)})::TIMESTAMP)"
 
 
+def over(statement: str, **tables: str) -> str:
+    """A statement with other rows in place of some tables. Those rows may be derived from the original tables."""
+    derived = ", ".join(f"new_{name} AS ({rows})" for name, rows in tables.items())
+    replaced = ", ".join(f"{name} AS (FROM new_{name})" for name in tables)
+    return f"WITH {derived} FROM (WITH {replaced} FROM ({statement}))"
+
+
 def half_up(numerator: str, denominator: str, digits: int) -> str:
     """A ratio of integers rounded half away from zero, in integer arithmetic."""
     scale = 10**digits
@@ -37,6 +44,7 @@ def json_field(node: str, path: str, sql_type: str) -> str:
 
 
 DAY = f"{utc()}::DATE"
+UNEXPIRED_EVENT = "ts >= TIMESTAMPTZ '2024-04-04 00:00:00+00'"
 KNOWN_DOOR = "door IN ('DOOR_A', 'DOOR_B', 'DOOR_C')"
 
 DAILY_TRIPS = f"""

@@ -1,7 +1,8 @@
 """Session set-up and small helpers for running Spark actions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,8 +29,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the block, give the session those of ``settings`` that it has no value of its own for."""
+    lacking = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent Spark actions together, wait for all of them and return their results."""
+    """Submit independent Spark actions together, wait for all of them and return their results.
+
+    The first one runs in the calling thread, so it alone may write to a table whose turn the caller holds.
+    """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions[1:]]
+        own = [action() for action in actions[:1]]
+    return own + [future.result() for future in futures]

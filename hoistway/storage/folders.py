@@ -105,10 +105,19 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(target) or ()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it exists."""
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, target = _locate(spark, pattern)
+    return bool(file_system.globStatus(target))
+
+
+def move(spark: SparkSession, source: str, path: str) -> str:
+    """Give a folder another ``path``, at which nothing may exist yet, and return that."""
     file_system, target = _locate(spark, path)
-    file_system.createNewFile(target)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, source)[1], target):
+        raise OSError(f"Could not move {source} to {path}")
+    return path
 
 
 def measure(spark: SparkSession, path: str) -> tuple[int, int]:

@@ -1,158 +1,98 @@
 """How a table lies in its folder, and how to read only the part that is needed.
 
-``<name>.parquet`` is either a plain Parquet file or folder (a *snapshot*), or was written by the store:
-
-* ``chunk=<first day>/`` holds the rows of one time chunk, and ``version=<n>/`` one version of a registry;
-* ``_COMPLETE`` says that the table's first write has finished;
-* ``_KEPT_FROM_<day>.<era>`` says that the chunks before that day have expired. Rows that come for such a chunk
-  afterwards lie in ``chunk=<first day>.<era>/``, and are part of the table until retention starts the next era;
-* ``_REVISED`` in a chunk says that some of its rows replace others, until the chunk is next rewritten;
-* ``_rewrite-<id>/`` holds the new content of chunks while they are being replaced.
+``<name>.parquet`` is either any Parquet file or folder (a *snapshot*), or a table of a store: ordinary Parquet,
+partitioned into ``chunk=<first day>/`` folders. Any Parquet reader gets its rows. Of a *batched* table it gets every
+row that a batch has appended, and the current one of each key is ``max_by(column, batch_id)``.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date, datetime, time
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoistway.operators import keyed
 from hoistway.storage import folders
-from hoistway.storage.tables import Table
-
-CHUNK = "chunk"
-VERSION = "version"
-COMPLETE = "_COMPLETE"
-KEPT_FROM = "_KEPT_FROM_"
-REWRITE = "_rewrite"
-APPLIED = "_APPLIED"
-REVISED = "_REVISED"
-REVISION = "revision"
+from hoistway.storage.tables import BATCH, CHUNK, LIFT_GROUP, Table
 
 
 class MissingTable(FileNotFoundError):
     """A folder lacks a table that a report or job needs."""
 
 
-class Era(NamedTuple):
-    """The time since retention last dropped rows of a table. ``number`` counts how often it has done so."""
-
-    number: int
-    kept_from: date
-
-    def folder(self, chunk: date) -> str:
-        return f"{CHUNK}={chunk}" + (f".{self.number}" if chunk < self.kept_from else "")
-
-    def partition(self, chunk: Column) -> Column:
-        """The value that makes Spark write a row to the ``folder`` of its chunk."""
-        if not self.number:
-            return chunk
-        return F.concat(chunk.cast("string"), F.when(chunk < self.kept_from, f".{self.number}").otherwise(""))
-
-
 def is_stored(spark: SparkSession, folder: str, table: Table) -> bool:
-    """Whether the store has written the table in ``folder``, as opposed to a snapshot or nothing."""
-    return folders.exists(spark, f"{table.path(folder)}/{COMPLETE}")
+    """Whether the table in ``folder`` is a store's, as opposed to a snapshot or nothing."""
+    return folders.exists(spark, table.path(folder)) and not is_snapshot(spark, folder, table)
 
 
 def is_snapshot(spark: SparkSession, folder: str, table: Table) -> bool:
-    """Whether the table in ``folder`` is a plain Parquet file, or a folder of such files."""
-    return folders.is_file(spark, table.path(folder)) or bool(folders.find(spark, f"{table.path(folder)}/*.parquet"))
+    """Whether the table in ``folder`` is a single file, or holds anything but chunks."""
+    path = table.path(folder)
+    if folders.is_file(spark, path):
+        return True
+    return not folders.matches(spark, f"{path}/{CHUNK}=*") and folders.matches(spark, f"{path}/[^_.]*")
 
 
-def era(spark: SparkSession, folder: str, table: Table) -> Era:
-    markers = folders.find(spark, f"{table.path(folder)}/{KEPT_FROM}*")
-    return Era(len(markers), max((day_after(KEPT_FROM, marker) for marker in markers), default=date.min))
-
-
-def day_after(prefix: str, path: str) -> date:
-    return date.fromisoformat(path.rpartition(prefix)[2][:10])
-
-
-def chunk_folders(spark: SparkSession, path: str) -> dict[str, date]:
-    """The name and first day of every chunk folder in ``path``, expired ones included."""
-    return {found.rpartition("/")[2]: day_after("=", found) for found in folders.find(spark, f"{path}/{CHUNK}=*")}
+def chunk_day(path: str) -> date:
+    """The first day of the chunk that a path lies in."""
+    return date.fromisoformat(path.rpartition(f"{CHUNK}=")[2][:10])
 
 
 def chunks(spark: SparkSession, folder: str, table: Table) -> dict[date, str]:
-    """The first day and the path of each chunk of a stored table. A stopped rewrite is read as if it had finished."""
-    current = era(spark, folder, table)
-    paths = {
-        day: f"{parent}/{name}"
-        for parent in (table.path(folder), *unfinished_rewrites(spark, folder, table))
-        for name, day in chunk_folders(spark, parent).items()
-        if name == current.folder(day)
-    }
-    return dict(sorted(paths.items()))
-
+    """The first day and the path of each chunk of a stored table."""
+    return dict(sorted((chunk_day(path), path) for path in folders.find(spark, f"{table.path(folder)}/{CHUNK}=*")))
 
-def versions(spark: SparkSession, folder: str, table: Table) -> list[str]:
-    """The folders of a versioned table's completed versions, oldest first."""
-    markers = folders.find(spark, f"{table.path(folder)}/{VERSION}=*/{COMPLETE}")
-    return sorted(marker.removesuffix(f"/{COMPLETE}") for marker in markers)
 
+def partitions(spark: SparkSession, path: str, table: Table) -> list[str]:
+    """The partition folders in ``path``, named as ``SHOW PARTITIONS`` names them."""
+    pattern = "/".join(f"{column}=*" for column in table.partition_columns)
+    depth = len(table.partition_columns)
+    return ["/".join(found.split("/")[-depth:]) for found in folders.find(spark, f"{path}/{pattern}")]
 
-def unfinished_rewrites(spark: SparkSession, folder: str, table: Table) -> list[str]:
-    """The folders of new chunk contents that were staged completely, but that a stop kept from being applied."""
-    markers = folders.find(spark, f"{table.path(folder)}/{REWRITE}-*/{COMPLETE}")
-    staged = (marker.removesuffix(f"/{COMPLETE}") for marker in markers)
-    return [path for path in staged if not folders.exists(spark, f"{path}/{APPLIED}")]
 
-
-def read_paths(spark: SparkSession, table: Table, paths: Collection[str]) -> DataFrame:
-    """The rows in ``paths`` under the table's declared schema; no paths give an empty table."""
+def read_files(spark: SparkSession, table: Table, paths: Collection[str]) -> DataFrame:
+    """All rows in the files under ``paths``, with the table's declared schema; no paths give an empty table."""
     if not paths:
-        nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.stored_columns.items())
+        nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.file_columns.items())
         return spark.range(1).selectExpr(*nulls).limit(0)
-    return spark.read.schema(table.schema).parquet(*paths)
+    return spark.read.schema(table.file_schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def read_current(spark: SparkSession, table: Table, paths: Collection[str]) -> DataFrame:
+    """The rows of some whole partitions; of a batched table each key's newest, with its ``batch_id``."""
+    rows = read_files(spark, table, paths)
+    if not table.batched:
+        return rows
+    newest = (F.expr(f"max_by({name}, {BATCH}) AS {name}") for name in table.file_columns if name not in table.key)
+    return rows.groupBy(*table.key).agg(*newest).select(*table.file_columns)
 
 
 def read(
     spark: SparkSession, folder: str, table: Table, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
     """The table's rows from ``start`` to ``end``, both included. Other chunks are not even listed."""
-    if not is_stored(spark, folder, table):
-        if not folders.exists(spark, table.path(folder)):
-            raise MissingTable(f"{folder} has no table {table.name}")
-        rows = read_paths(spark, table, [table.path(folder)])
-    elif table.versioned:
-        rows = read_paths(spark, table, versions(spark, folder, table)[-1:])
+    if not folders.exists(spark, table.path(folder)):
+        raise MissingTable(f"{folder} has no table {table.name}")
+    if is_snapshot(spark, folder, table):
+        rows = spark.read.schema(table.schema).parquet(table.path(folder))
     else:
         first = table.chunk_of(start) if start else date.min
         last = table.chunk_of(end) if end else date.max
-        rows = _read_stored(spark, folder, table, lambda chunk: first <= chunk <= last).drop(REVISION)
+        paths = [path for day, path in chunks(spark, folder, table).items() if first <= day <= last]
+        rows = read_current(spark, table, paths).drop(BATCH)
     return rows.where(table.during(start, end)) if table.time and (start or end) else rows
 
 
-def read_chunks(spark: SparkSession, folder: str, table: Table, wanted: Collection[date]) -> DataFrame:
-    """All rows of the chunks that start on the ``wanted`` days."""
-    if is_stored(spark, folder, table) or not wanted:
-        return read_revisions(spark, folder, table, wanted).drop(REVISION)
+def read_chunks(
+    spark: SparkSession, folder: str, table: Table, wanted: Collection[date], lift_groups: Collection[int] | None = None
+) -> DataFrame:
+    """The rows of the chunks that start on the ``wanted`` days, with their ``batch_id`` if they have one."""
+    if not (wanted and is_snapshot(spark, folder, table)):
+        paths = [path for day, path in chunks(spark, folder, table).items() if day in wanted]
+        if lift_groups:
+            pattern = f"{LIFT_GROUP}={{{','.join(map(str, lift_groups))}}}"
+            paths = [found for path in paths for found in folders.find(spark, f"{path}/{pattern}")]
+        return read_current(spark, table, paths)
     # A snapshot has no chunk folders, but a plain time range still lets Parquet skip row groups.
     edges = (min(wanted), table.chunk_of(max(wanted), later=1))
     start, end = (datetime.combine(day, time.min) if date.min < day < date.max else None for day in edges)
     return read(spark, folder, table, start, end).where(table.in_chunks(wanted))
-
-
-def read_revisions(spark: SparkSession, folder: str, table: Table, wanted: Collection[date]) -> DataFrame:
-    """The current rows of some stored chunks, each with the number of times it was revised as ``REVISION``."""
-    return _read_stored(spark, folder, table, set(wanted).__contains__)
-
-
-def revised_chunks(spark: SparkSession, folder: str, table: Table) -> set[str]:
-    """The paths of the chunks that hold revisions, as ``chunks`` gives them."""
-    markers = folders.find(spark, f"{table.path(folder)}/{CHUNK}=*/{REVISED}")
-    return {f"{table.path(folder)}/{marker.split('/')[-2]}" for marker in markers}
-
-
-def _read_stored(spark: SparkSession, folder: str, table: Table, is_wanted: Callable[[date], bool]) -> DataFrame:
-    paths = {path for chunk, path in chunks(spark, folder, table).items() if is_wanted(chunk)}
-    revised = paths & revised_chunks(spark, folder, table)
-    plain = read_paths(spark, table, sorted(paths - revised)).withColumn(REVISION, F.lit(0))
-    if not revised:
-        return plain
-    rows = spark.read.schema(f"{table.schema}, {REVISION} int").parquet(*sorted(revised))
-    revisions = rows.where(F.col(REVISION) > 0)
-    unrevised = rows.join(revisions.select(*table.key), list(table.key), "left_anti").withColumn(REVISION, F.lit(0))
-    return plain.unionByName(unrevised).unionByName(keyed.last_per_key(revisions, table.key, [REVISION]))

@@ -1,19 +1,24 @@
 """A folder of time-partitioned Parquet tables, with the repeatable writes that the jobs need."""
 
 import logging
+import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
+from hashlib import sha256
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoistway.functions import clock
 from hoistway.operators import keyed
 from hoistway.session import in_parallel
 from hoistway.storage import folders, layout
-from hoistway.storage.layout import CHUNK, REVISION
-from hoistway.storage.tables import Table
+from hoistway.storage.extent import Extent
+from hoistway.storage.external import Database
+from hoistway.storage.tables import BATCH, CHUNK, EXPIRY, ISSUED_IDS, Table
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +27,8 @@ _SMALL_FILE_BYTES = 4 * 2**20
 # Reading times hardly repeat, so a dictionary of them would only slow the write.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "dynamic", "parquet.enable.dictionary#ts": "false"}
 
+_TURNS = {}
+
 
 class Store:
     """The tables under ``root``, or under a new work folder if no root is given.
@@ -29,9 +36,9 @@ class Store:
     A table that the store has not written yet is read from the ``snapshot`` folder, and moves into the
     store with its first write. The snapshot is never changed.
 
-    Writes touch only the chunks that their rows fall in, through Spark's ordinary append and dynamic
-    partition overwrite. Plain Parquet has no transactions: a table must have one writer at a time, and a
-    write is not atomic across chunks. Every job is therefore built so that running it again repairs a stop.
+    Every write is one of Spark's own: an append, or an overwrite of the partitions that its rows fall in. Plain
+    Parquet has no transactions, so a write is not atomic across partitions, and every job is built so that running
+    it again repairs a stop. The writers of one program take turns; two programs must not write one table at once.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, snapshot: str | None = None):
@@ -39,8 +46,22 @@ class Store:
             raise layout.MissingTable(f"There is no folder of tables at {snapshot}")
         self.spark = spark
         self.snapshot = snapshot
-        self._work_folder = None if root else folders.WorkFolder(spark, "store")
-        self.root = root.rstrip("/") if root else self._work_folder.path
+        self.root = root.rstrip("/") if root else folders.WorkFolder(spark, "store").path
+        self._location = folders.qualified(spark, self.root)
+        self.name = f"store_{sha256(self._location.encode()).hexdigest()[:12]}"
+
+    @contextmanager
+    def turn(self, *tables: Table) -> Iterator[None]:
+        """Make other threads wait with their writes to ``tables``. Name facts before what is derived from them."""
+        with ExitStack() as held:
+            for table in tables:
+                held.enter_context(_TURNS.setdefault(table.path(self._location), RLock()))
+            yield
+
+    def database(self, name: str | None = None) -> Database:
+        """The store's database in the session's catalog. Without a name: one that it has, or one named like it."""
+        existing = [] if name else Database.all_of(self.spark, self._location)
+        return existing[0] if existing else Database.create(self.spark, self._location, name or self.name)
 
     def holds(self, table: Table) -> bool:
         """Whether the table has been written to the store."""
@@ -53,275 +74,242 @@ class Store:
     def read(self, table: Table, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from ``start`` to ``end``, both included; none if the table does not exist yet."""
         home = self._home(table)
-        return layout.read(self.spark, home, table, start, end) if home else self._empty(table)
+        return layout.read(self.spark, home, table, start, end) if home else self._empty(table).drop(BATCH)
 
     def read_chunks(self, table: Table, chunks: Collection[date]) -> DataFrame:
-        home = self._home(table)
-        return layout.read_chunks(self.spark, home, table, chunks) if home else self._empty(table)
+        return layout.read_chunks(self.spark, self._home(table) or self.root, table, chunks).drop(BATCH)
 
     def chunks_of(self, table: Table, rows: DataFrame) -> list[date]:
         """The chunks that ``rows`` fall in. Their number depends on the time span, not on the row count."""
         return sorted(row[0] for row in rows.select(table.chunk()).distinct().collect())
 
-    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``rows``: those of their chunks and their span of time."""
-        chunks, in_span = _extent(table, rows)
-        return self.read_chunks(table, chunks).where(in_span)
-
-    def era(self, table: Table) -> layout.Era:
-        return layout.era(self.spark, self._home(table) or self.root, table)
-
-    def chunk_sizes(self, table: Table) -> DataFrame:
-        """``(chunk, row_count)`` of a stored table. Of a chunk without revisions only file footers are read."""
-        paths = layout.chunks(self.spark, self.root, table)
-        revised = layout.revised_chunks(self.spark, self.root, table)
-        rows = self.read_chunks(table, [day for day in paths if paths[day] in revised])
-        sizes = rows.groupBy(table.chunk().alias(CHUNK)).agg(F.count("*").alias("row_count"))
-        if not (plain := set(paths.values()) - revised):
-            return sizes
-        files = layout.read_paths(self.spark, table, plain).groupBy(F.col("_metadata.file_path").alias("path")).count()
-        return sizes.union(files.groupBy(_chunk_of_file()).agg(F.sum("count")))
-
-    def chunk_digests(self, table: Table) -> dict[date, int]:
-        """For each chunk of a stored table, a number that any write to it changes. No file is opened."""
-        paths = list(layout.chunks(self.spark, self.root, table).values())
-        files = self.spark.read.format("binaryFile").load(paths)
-        name = F.substring_index("path", "/", -1)
-        return dict(files.groupBy(_chunk_of_file()).agg(F.bit_xor(F.xxhash64(name))).collect())
+    def read_around(
+        self, table: Table, rows: DataFrame, span: timedelta = clock.MICROSECOND, with_batch: bool = False
+    ) -> DataFrame:
+        """At least the stored rows with the lift of one of ``rows``, and a time in the ``span`` from that row's."""
+        near = self._read_extent(table, Extent.of(table, rows, span))
+        return near if with_batch else near.drop(BATCH)
 
     def next_id(self, table: Table) -> int:
-        """One above every id that a versioned table ever held, so no new row inherits a deleted row's facts."""
-        paths = layout.versions(self.spark, self.root, table)
-        if self._in_snapshot(table):
-            paths += layout.versions(self.spark, self.snapshot, table) or [table.path(self.snapshot)]
-        return (layout.read_paths(self.spark, table, set(paths)).agg(F.max(*table.key)).first()[0] or 0) + 1
+        """One above every id that a registry ever held, so that no new row inherits a deleted row's facts."""
+        earlier = self.read(ISSUED_IDS).where(F.col("table_name") == table.name).select("highest_id")
+        return (earlier.union(self.read(table).select(*table.key)).agg(F.max("highest_id")).first()[0] or 0) + 1
 
     def create(self, table: Table) -> None:
         """Make the table ready for writes. If it is not in the store, it is copied from the snapshot or empty."""
-        if self.holds(table):
-            self.recover(table)
-        else:
-            self._write(table, self.read(table), "overwrite")
+        with self.turn(table):
+            if self.holds(table):
+                self.recover(table)
+            else:
+                self._write(table, self.read(table), "append")
 
     def recover(self, table: Table) -> None:
-        """Finish a ``rewrite`` that was stopped. Only the table's writer may do this, and its writes do."""
-        for staged in layout.unfinished_rewrites(self.spark, self.root, table):
-            self._apply_rewrite(table, staged)
+        """Finish an overwrite that a stop caught while Spark was exchanging the partitions.
+
+        Spark deletes a partition before it moves the new one in. After a stop between the two, the rows exist only
+        in Spark's staging folder. Every write begins with this.
+        """
+        with self.turn(table):
+            for done in folders.find(self.spark, f"{table.path(self.root)}/.spark-staging-*/_SUCCESS"):
+                staging = done.removesuffix("/_SUCCESS")
+                paths = [f"{staging}/{name}" for name in layout.partitions(self.spark, staging, table)]
+                self._write(table, layout.read_files(self.spark, table, paths), "overwrite")
+                folders.move(self.spark, staging, folders.WorkFolder(self.spark, "_recovered", self.root).path)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of every chunk they fall in, or a versioned table's new version."""
-        self.recover(table)
-        self._write(table, rows, "overwrite")
+        """Make ``rows`` the whole content of every partition they fall in, or of a whole registry."""
+        with self.turn(table):
+            self.recover(table)
+            if table.is_registry and self.has(table):
+                highest = F.max(*table.key).alias("highest_id")
+                self.append(ISSUED_IDS, self.read(table).agg(F.lit(table.name).alias("table_name"), highest))
+            if table.is_registry and self.holds(table) and rows.isEmpty():
+                for path in layout.chunks(self.spark, self.root, table).values():
+                    self._empty(table).write.parquet(path, mode="overwrite")
+                rows = self._empty(table)
+            self._write(table, rows, "overwrite")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.create(table)
-        self._write(table, rows, "append")
+        """Add rows. Those for a batched table bring their ``batch_id``."""
+        with self.turn(table):
+            if self.has(table):
+                self.create(table)
+            self._write(table, rows, "append")
 
     def rewrite(self, table: Table, chunks: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``chunks`` by ``change`` of them.
 
-        ``change`` must not empty a chunk, and must let rows of other chunks pass, because a table that is
-        still in the snapshot goes through it whole on its way in.
-
-        Spark deletes a chunk before it moves the new one into place. The new rows are therefore staged
-        first, and after a stop in between, the table's next write finishes the work from them.
+        ``change`` must not empty a partition, and must let other rows pass, because a table that is still in the
+        snapshot goes through it whole on its way in.
         """
-        if not self.holds(table):
-            self.overwrite(table, change(self.read(table)))
-            return
-        self.recover(table)
-        if not chunks:
-            return
-        staged = folders.WorkFolder(self.spark, layout.REWRITE, table.path(self.root))
-        self._write(table, change(self.read_chunks(table, chunks)), "append", path=staged.path)
-        self._apply_rewrite(table, staged.path)
-        staged.remove()
+        self._rewrite(table, [f"{CHUNK}={day}" for day in chunks], change)
+
+    def rewrite_around(self, table: Table, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Like ``rewrite``, for just the partitions that ``rows`` fall in."""
+        found = rows.select(*(value.alias(name) for name, value in table.partition().items())).distinct().collect()
+        names = ["/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in found]
+        self._rewrite(table, names, change)
 
     @contextmanager
     def incoming(self, table: Table, rows: DataFrame) -> Iterator[DataFrame]:
-        """Stage rows that are bound for ``table``, for the block. Meanwhile the table is made ready for them."""
-        with ExitStack() as cleanup:
+        """Take the table's turn, and stage rows that are bound for it. Meanwhile the table is made ready for them."""
+        with self.turn(table), ExitStack() as cleanup:
             stage_batch = partial(cleanup.enter_context, folders.staged(rows))
-            yield in_parallel(self.spark, stage_batch, partial(self.create, table))[0]
+            yield in_parallel(self.spark, partial(self.create, table), stage_batch)[1]
 
     def absent(
         self, table: Table, rows: DataFrame, among: Column | None = None, within: DataFrame | None = None
     ) -> DataFrame:
         """The rows whose key no stored row has, or none ``among`` those that meet a condition.
 
-        Expired rows count as long as their files are there, so that loading old input again does not revive them.
-        ``rows`` are read for their span of time first, unless they lie ``within`` that of cheaper rows.
+        Expired rows count while they are in the archive, so that input which overlaps them does not revive them.
+        ``rows`` are read for their lifts and times first, unless they lie ``within`` those of cheaper rows.
         """
-        chunks, in_span = _extent(table, rows if within is None else within)
-        stored = self.read_chunks(table, chunks).unionByName(self.read_expired(table, chunks)).where(in_span)
+        if not self.has(table):
+            return rows
+        self.recover(table)
+        extent = Extent.of(table, rows if within is None else within)
+        expired = self.read_expired(table, extent.chunks).where(extent.is_near)
+        stored = self._read_extent(table, extent).drop(BATCH).unionByName(expired)
         return keyed.absent(rows, stored if among is None else stored.where(among), table.key)
 
-    def read_expired(self, table: Table, chunks: Collection[date]) -> DataFrame:
-        """The rows that retention took out of these chunks and whose files have not been deleted yet."""
-        names = [name for name, day in self._expired_folders(table).items() if day in chunks]
-        return layout.read_paths(self.spark, table, [f"{table.path(self.root)}/{name}" for name in names])
-
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. ``rows`` must not repeat a key."""
-        if not self.has(table):
-            self.overwrite(table, rows)
-            return
-        with self.incoming(table, table.conform(rows)) as batch:
-            self.append(table, self.absent(table, batch))
+        with self.turn(table):
+            if not self.has(table):
+                self.append(table, rows)
+                return
+            with self.incoming(table, table.conform(rows)) as batch:
+                self.append(table, self.absent(table, batch))
 
     def insert_absent_returning(self, table: Table, rows: DataFrame) -> DataFrame:
         """Like ``insert_absent``, and return the rows that were added."""
         with self.incoming(table, table.conform(rows)) as batch:
             added = folders.stage(self.absent(table, batch))
-        self.append(table, added)
+            self.append(table, added)
         return added
 
     def upsert(
         self, table: Table, rows: DataFrame, update: Mapping[str, Column] | None = None, when: Column | None = None
     ) -> None:
-        """Merge ``rows`` into the table by its key, as ``keyed.upsert`` describes.
+        """Merge ``rows`` into the table by its key, as ``keyed.upsert`` describes. Unchanged rows cause no write.
 
-        Only chunks in which a stored row changes are rewritten. New rows of other chunks are appended.
+        A batched table gets the new and changed rows as one batch, numbered above all that it replaces. In another
+        table, new rows are appended, and the partitions in which a stored row changes are rewritten.
         """
+        rows = table.conform(rows)
+        with self.turn(table):
+            if not self.holds(table):
+                merged = keyed.upsert(self.read(table), rows, table.key, update, when) if self.has(table) else rows
+                self._write(table, merged, "append")
+                return
+            with self.incoming(table, rows) as batch:
+                if not (extent := Extent.of(table, batch)).chunks:
+                    return
+                stored = self._read_extent(table, extent).withColumn("is_stored", F.lit(True))
+                with folders.staged(keyed.changes(stored, batch, table.key, update, when)) as changes:
+                    self._write_changes(table, changes)
 
-        def write(changes: DataFrame, altered: set[date], extended: set[date]) -> None:
-            replacing = changes.drop(REVISION).where(table.in_chunks(altered))
-            self.rewrite(table, altered, lambda stored: keyed.upsert(stored, replacing, table.key))
-            if extended - altered:
-                self._write(table, changes.where(~table.in_chunks(altered)), "append")
-
-        self._merge(table, rows, update, when, write)
-
-    def revise(
-        self, table: Table, rows: DataFrame, update: Mapping[str, Column] | None = None, when: Column | None = None
-    ) -> None:
-        """Like ``upsert``, for frequent small batches: it writes the rows that change and no others.
+    def compact(self, table: Table, max_files: int) -> list[date]:
+        """Rewrite the chunks that have over ``max_files`` small files, and return them.
 
-        A changed row is appended with a higher revision number, and reads take each key's highest. The next
-        rewrite or ``compact`` of the chunk leaves only that one.
+        In a batched table two small files are enough, and only each key's newest row is kept.
         """
 
-        def write(changes: DataFrame, altered: set[date], _: set[date]) -> None:
-            paths = layout.chunks(self.spark, self.root, table)
-            for chunk in altered:
-                folders.touch(self.spark, f"{paths[chunk]}/{layout.REVISED}")
-            self._write(table, changes, "append", further=[REVISION])
-
-        self._merge(table, rows, update, when, write)
-
-    def compact(self, table: Table, max_files: int) -> list[date]:
-        """Rewrite the chunks that hold revisions or over ``max_files`` small files, and return them."""
-
         def is_fragmented(path: str) -> bool:
             files, size = folders.measure(self.spark, path)
-            return files > max(max_files, size // _SMALL_FILE_BYTES)
+            partitions = max(len(folders.find(self.spark, f"{path}/*=*")), 1)
+            return files > max((1 if table.batched else max_files) * partitions, size // _SMALL_FILE_BYTES)
 
-        paths = layout.chunks(self.spark, self.root, table)
-        revised = layout.revised_chunks(self.spark, self.root, table)
-        chunks = [day for day, path in paths.items() if path in revised or is_fragmented(path)]
-        self.rewrite(table, chunks, lambda rows: rows)
-        return chunks
+        with self.turn(table):
+            self.recover(table)
+            stored = layout.chunks(self.spark, self.root, table)
+            if paths := {day: path for day, path in stored.items() if is_fragmented(path)}:
+                self._write(table, layout.read_current(self.spark, table, paths.values()), "overwrite", gather=True)
+        return list(paths)
 
     def expire(self, table: Table, keep_from: date) -> list[str]:
-        """Take the chunks before ``keep_from`` out of the table, and return the folders left to reclaim.
+        """Drop the chunks before ``keep_from`` from the table, and return where their files now lie.
 
-        No read sees their rows again, but rows that come for them later are kept until the next call. Files are
-        deleted only in a store that this run made for itself; under a root that the caller named, freeing the
-        space is left to the caller.
+        The partitions leave the catalog first, and then the table's folder, for readers that go by path. No file is
+        deleted: the chunks are kept in the archive. A row that comes for such a chunk later begins it anew.
         """
-        path = table.path(self.root)
-        if any(day < keep_from for day in layout.chunks(self.spark, self.root, table)):
-            folders.touch(self.spark, f"{path}/{layout.KEPT_FROM}{keep_from}.{self.era(table).number + 1}")
-        expired = sorted(self._expired_folders(table))
-        if self._work_folder is None:
-            return [f"{path}/{name}" for name in expired]
-        for name in expired:
-            self._work_folder.remove(path.rpartition("/")[2], name)
-        return []
-
-    def _merge(
-        self,
-        table: Table,
-        rows: DataFrame,
-        update: Mapping[str, Column] | None,
-        when: Column | None,
-        write: Callable[[DataFrame, set[date], set[date]], None],
-    ) -> None:
-        """Hand ``write`` the rows that change, the chunks with altered rows, and those with new rows."""
-        rows = table.conform(rows)
-        if not self.holds(table):
-            merged = keyed.upsert(self.read(table), rows, table.key, update, when) if self.has(table) else rows
-            self.overwrite(table, merged)
+        with self.turn(table):
+            self.recover(table)
+            paths = {day: path for day, path in layout.chunks(self.spark, self.root, table).items() if day < keep_from}
+            for database in Database.all_of(self.spark, self._location) if paths else ():
+                database.drop_chunks(table, paths)
+            shelf = f"{self.archive(table)}/{EXPIRY}={uuid.uuid4().hex}"
+            return [folders.move(self.spark, path, f"{shelf}/{CHUNK}={day}") for day, path in paths.items()]
+
+    def archive(self, table: Table) -> str:
+        """The folder of a table's expired chunks, with a subfolder for each expiry."""
+        return table.path(f"{self.root}/expired")
+
+    def archived(self, table: Table) -> list[str]:
+        """The paths of the chunks in the archive."""
+        return folders.find(self.spark, f"{self.archive(table)}/{EXPIRY}=*/{CHUNK}=*")
+
+    def read_expired(self, table: Table, chunks: Collection[date]) -> DataFrame:
+        """The rows of these chunks that are in the archive."""
+        paths = [path for path in self.archived(table) if layout.chunk_day(path) in chunks]
+        return layout.read_files(self.spark, table, paths).drop(BATCH)
+
+    def _read_extent(self, table: Table, extent: Extent) -> DataFrame:
+        home = self._home(table) or self.root
+        return layout.read_chunks(self.spark, home, table, extent.chunks, extent.lift_groups).where(extent.is_near)
+
+    def _write_changes(self, table: Table, changes: DataFrame) -> None:
+        newest = F.max(BATCH if table.batched else F.lit(0))
+        total, altered, replaced_batch = changes.agg(F.count("*"), F.count("is_stored"), newest).first()
+        if table.batched:
+            if total:
+                self._write(table, changes.withColumn(BATCH, F.lit((replaced_batch or 0) + 1)), "append")
             return
-        with self.incoming(table, rows) as batch:
-            chunks, in_span = _extent(table, batch)
-            stored = layout.read_revisions(self.spark, self.root, table, chunks).where(in_span)
-            changes = keyed.changes(stored, batch, table.key, update, when).withColumn(REVISION, F.col(REVISION) + 1)
-            with folders.staged(changes) as changes:
-                kinds = changes.select(table.chunk(), F.isnull(REVISION)).distinct().collect()
-                if kinds:
-                    write(changes, *({day for day, is_new in kinds if is_new == wanted} for wanted in (False, True)))
-
-    def _apply_rewrite(self, table: Table, staged: str) -> None:
-        chunks = folders.find(self.spark, f"{staged}/{CHUNK}=*")
-        self._write(table, layout.read_paths(self.spark, table, chunks), "overwrite", gather=False)
-        folders.touch(self.spark, f"{staged}/{layout.APPLIED}")
-
-    def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        mode: str,
-        gather: bool = True,
-        path: str | None = None,
-        further: Collection[str] = (),
-    ) -> None:
-        path, rows = path or table.path(self.root), table.conform(rows, *further)
+        if altered:
+            replacing = changes.where("is_stored").drop("is_stored")
+            self.rewrite_around(table, replacing, lambda stored: keyed.upsert(stored, replacing, table.key))
+        if total > altered:
+            self._write(table, changes.where(F.isnull("is_stored")), "append")
+
+    def _rewrite(self, table: Table, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        with self.turn(table):
+            if not self.holds(table):
+                self._write(table, change(self.read(table)), "append")
+            elif partitions:
+                self.recover(table)
+                paths = (f"{table.path(self.root)}/{name}" for name in partitions)
+                existing = [path for path in paths if folders.exists(self.spark, path)]
+                self._write(table, change(layout.read_current(self.spark, table, existing)), "overwrite")
+
+    def _write(self, table: Table, rows: DataFrame, mode: str, gather: bool = False) -> None:
+        path, partitioning = table.path(self.root), list(table.partition_columns)
         if layout.is_snapshot(self.spark, self.root, table):
             raise ValueError(f"{path} is a snapshot and cannot be written to; give the store its own folder")
-        if table.versioned:
-            attempts = len(folders.find(self.spark, f"{path}/{layout.VERSION}=*"))
-            version = f"{path}/{layout.VERSION}={attempts + 1:08d}"
-            rows.write.parquet(version)
-            folders.touch(self.spark, f"{version}/{layout.COMPLETE}")
+        batch = [f"CAST({BATCH if BATCH in rows.columns else 0} AS bigint) AS {BATCH}"] if table.batched else []
+        rows = table.conform(rows, *batch).withColumns(table.partition())
+        if gather or table.writes_span_chunks:
+            # Rebalancing splits a large partition over many tasks and packs small ones together.
+            rows = rows.hint("rebalance", *partitioning)
+        # In key order, the statistics of a file let a read for one lift skip most of it.
+        writer = rows.sortWithinPartitions(*partitioning, *table.key).write.options(**_WRITE_OPTIONS)
+        if folders.exists(self.spark, path):
+            writer.parquet(path, mode, partitioning)
         else:
-            chunked = rows.withColumn(CHUNK, layout.era(self.spark, self.root, table).partition(table.chunk()))
-            if gather and table.writes_span_chunks:
-                # Rebalancing splits a large chunk over many tasks and packs small ones together.
-                chunked = chunked.hint("rebalance", CHUNK)
-            # In key order, the statistics of a file let a read for one lift skip most of it.
-            ordered = chunked.sortWithinPartitions(CHUNK, *table.key)
-            ordered.write.options(**_WRITE_OPTIONS).parquet(path, mode=mode, partitionBy=CHUNK)
-        folders.touch(self.spark, f"{path}/{layout.COMPLETE}")
+            # A table gets its name only when its first write is complete.
+            draft = folders.WorkFolder(self.spark, f"_{table.name}", self.root).path
+            writer.parquet(draft, "append", partitioning)
+            folders.move(self.spark, draft, path)
+        for database in Database.all_of(self.spark, self._location):
+            database.refresh(table)
         log.info("Wrote %s", path)
 
-    def _expired_folders(self, table: Table) -> dict[str, date]:
-        era = layout.era(self.spark, self.root, table)
-        found = layout.chunk_folders(self.spark, table.path(self.root)) if era.number else {}
-        return {name: day for name, day in found.items() if name != era.folder(day)}
-
     def _home(self, table: Table) -> str | None:
         if self.holds(table):
             return self.root
-        return self.snapshot if self._in_snapshot(table) else None
-
-    def _in_snapshot(self, table: Table) -> bool:
         if self.snapshot is None or table.starts_empty:
-            return False
-        return folders.exists(self.spark, table.path(self.snapshot))
+            return None
+        return self.snapshot if folders.exists(self.spark, table.path(self.snapshot)) else None
 
     def _empty(self, table: Table) -> DataFrame:
-        return layout.read_paths(self.spark, table, [])
-
-
-def _extent(table: Table, rows: DataFrame) -> tuple[list[date], Column]:
-    """The chunks that ``rows`` fall in, and a test for their span of time."""
-    micros = F.unix_micros(table.instant())
-    chunks, *span = rows.agg(F.collect_set(table.chunk()), F.min(micros), F.max(micros)).first()
-    if table.time is None:
-        return chunks, F.lit(True)
-    return chunks, table.instant().between(*(F.timestamp_micros(F.lit(edge or 0)) for edge in span))
-
-
-def _chunk_of_file() -> Column:
-    return F.regexp_extract("path", f"/{CHUNK}=([0-9-]+)[^/]*/[^/]*$", 1).cast("date").alias(CHUNK)
+        return layout.read_files(self.spark, table, [])

@@ -1,10 +1,10 @@
 """Every table's declared columns, key and layout. Nothing is inferred from files."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.functions import clock
@@ -12,14 +12,26 @@ from hoistway.functions import clock
 # The time column of the tables that get one chunk per run.
 GENERATION = "forecast_date"
 
+CHUNK, LIFT_GROUP, BATCH, EXPIRY = "chunk", "lift_group", "batch_id", "expiry"
+
+# Runs of 1,024 consecutive lift ids are dealt to the groups in turn, so a small fleet has one and a large one all.
+_GROUP_BITS, _GROUPS = 10, 256
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table of the store.
 
     Rows are partitioned by ``time`` into chunks of ``chunk_length``, counted from the epoch; without a
-    time column there is one chunk. A ``versioned`` table is instead written whole, as a new version.
-    ``lineage`` columns say which poll, service or micro-batch wrote a row, so that loads can be repeated. They
+    time column there is one chunk. ``by_lift_group`` divides each chunk further, so that changing a row rewrites
+    a small part of the fleet. A ``batched`` table changes all the time, so it is only appended to: its files have
+    a ``batch_id``, and each key's row of the highest batch counts. A registry is small and is written whole.
+
+    ``lineage`` columns say which poll or service wrote a row, so that loads can be repeated. They
     are null in rows that came any other way, and files need not have them. A table that ``starts_empty`` holds
     what a store's own jobs found, so the store does not take it over from its input folder.
     """
@@ -30,13 +42,23 @@ class Table:
     time: str | None = "ts"
     chunk_length: timedelta = clock.WEEK
     lineage: Mapping[str, str] = field(default_factory=dict)
-    versioned: bool = False
+    by_lift_group: bool = False
+    batched: bool = False
+    is_registry: bool = False
     starts_empty: bool = False
 
     @property
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.lineage}
 
+    @property
+    def file_columns(self) -> dict[str, str]:
+        return self.stored_columns | ({BATCH: "bigint"} if self.batched else {})
+
+    @property
+    def partition_columns(self) -> dict[str, str]:
+        return {CHUNK: "date"} | ({LIFT_GROUP: "int"} if self.by_lift_group else {})
+
     @property
     def writes_span_chunks(self) -> bool:
         """Whether a write can touch several chunks. Otherwise its rows need not be brought together first."""
@@ -44,7 +66,11 @@ class Table:
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{name} {data_type}" for name, data_type in self.stored_columns.items())
+        return ddl(self.stored_columns)
+
+    @property
+    def file_schema(self) -> str:
+        return ddl(self.file_columns)
 
     def path(self, folder: str) -> str:
         return f"{folder.rstrip('/')}/{self.name}.parquet"
@@ -60,6 +86,11 @@ class Table:
             *further,
         )
 
+    def row(self, spark: SparkSession, **values: object) -> DataFrame:
+        """A single row of the table, with null in the columns that are not named."""
+        columns = (F.lit(values.get(name)).alias(name) for name in self.columns)
+        return self.conform(spark.range(1, numPartitions=1).select(*columns))
+
     def instant(self) -> Column:
         """A row's time as a timestamp: midnight for a date, and null if the table has no time."""
         if self.time is None:
@@ -74,6 +105,11 @@ class Table:
         first, last = (F.lit(clock.day_no(limit)) for limit in (date.min, date.max))
         return F.date_from_unix_date(F.least(F.greatest(day_no, first), last).cast("int"))
 
+    def partition(self) -> dict[str, Column]:
+        """A row's value for each of the ``partition_columns``."""
+        group = F.expr(f"CAST(pmod(shiftright(coalesce(elevator_id, 0), {_GROUP_BITS}), {_GROUPS}) AS int)")
+        return {CHUNK: self.chunk()} | ({LIFT_GROUP: group} if self.by_lift_group else {})
+
     def in_chunks(self, chunks: Collection[date]) -> Column:
         """Whether a row lies in one of the chunks that start on these days."""
         days = ", ".join(str(clock.day_no(chunk)) for chunk in sorted(chunks))
@@ -82,8 +118,12 @@ class Table:
     def chunk_of(self, moment: date | datetime, later: int = 0) -> date:
         """The first day of the chunk that holds ``moment``, or of the chunk so many chunks ``later``."""
         day = clock.as_utc(moment).date() if isinstance(moment, datetime) else moment
-        day_no = (clock.day_no(day) // self.chunk_length.days + later) * self.chunk_length.days
-        return clock.EPOCH.date() + min(max(day_no, clock.day_no(date.min)), clock.day_no(date.max)) * clock.DAY
+        return self.chunk_of_day(clock.day_no(day) + later * self.chunk_length.days)
+
+    def chunk_of_day(self, day_no: int) -> date:
+        """The first day of the chunk that holds a day, which is counted from the epoch."""
+        first = day_no - day_no % self.chunk_length.days
+        return clock.EPOCH.date() + min(max(first, clock.day_no(date.min)), clock.day_no(date.max)) * clock.DAY
 
     def during(self, start: datetime | None, end: datetime | None) -> Column:
         """Whether a row's time lies in the range, both ends included. A date counts if the range touches it."""
@@ -95,15 +135,21 @@ class Table:
 
 
 FOUR_WEEKS = 4 * clock.WEEK
-_POLL = {"poll_id": "bigint", "service": "string"}
-_NEWEST_POLL = {"fetched_at": "timestamp", "poll_id": "bigint"}
-_MICRO_BATCH = {"batch_id": "bigint"}
+_SERVICE = {"service": "string"}
+_POLL = {"poll_id": "bigint", **_SERVICE}
+_NEWEST_POLL = {"fetched_at": "timestamp", **_POLL}
 
 
 def _struct(fields: Mapping[str, str]) -> str:
     return "struct<" + ", ".join(f"{name}: {data_type}" for name, data_type in fields.items()) + ">"
 
 
+def _expired(table: Table, **further: str) -> Table:
+    """For a table of totals, the table of what each expiry took from the facts behind them."""
+    columns = {**table.columns, **further, EXPIRY: "string"}
+    return replace(table, name=f"{table.name}_expired", columns=columns, key=(*table.key, EXPIRY), batched=False)
+
+
 # Registry
 
 LIFTS = Table(
@@ -118,7 +164,7 @@ LIFTS = Table(
     },
     key=("elevator_id",),
     time=None,
-    versioned=True,
+    is_registry=True,
 )
 SENSORS = Table(
     "sensors",
@@ -134,8 +180,9 @@ SENSORS = Table(
     },
     key=("sensor_id",),
     time=None,
-    versioned=True,
+    is_registry=True,
 )
+ISSUED_IDS = Table("issued_ids", {"table_name": "string", "highest_id": "bigint"}, ("table_name", "highest_id"), None)
 
 # Telemetry
 
@@ -152,6 +199,7 @@ EVENTS = Table(
     },
     key=("elevator_id", "ts"),
     lineage=_POLL,
+    by_lift_group=True,
 )
 FAULTS = Table(
     "elevator_errors",
@@ -231,6 +279,7 @@ HOURLY_STATS = Table(
     },
     key=("elevator_id", "ts"),
     lineage={f"{feed}_{name}": data_type for feed in ("counts", "durations") for name, data_type in _POLL.items()},
+    batched=True,
 )
 CORRECTIONS = Table(
     "elevator_corrections",
@@ -268,12 +317,14 @@ DAILY_WEATHER = Table(
     key=("station_id", "ts"),
     chunk_length=FOUR_WEEKS,
     lineage=_NEWEST_POLL,
+    batched=True,
 )
 HOURLY_WEATHER = Table(
     "weather_hourly",
     {"station_id": "string", "ts": "timestamp", "temperature": "double", "precipitation": "double"},
     key=("station_id", "ts"),
     lineage=_NEWEST_POLL,
+    batched=True,
 )
 
 # Raw input
@@ -303,6 +354,22 @@ IMPORT_FILES = Table(
     time=None,
 )
 
+# What the loads have taken in. These tables outlive the facts, so input that lands again never counts twice.
+
+_TAKEN_POLL = {"poll_id": "bigint", "fetched_at": "timestamp"}
+_FLOOR_COUNTS = dict.fromkeys(("records", "dead_letters", "out_of_range", "accepted"), "bigint")
+TAKEN_FLOOR_POLLS = Table(
+    "taken_floor_polls",
+    {**_TAKEN_POLL, "source_name": "string", **_FLOOR_COUNTS},
+    key=("poll_id",),
+    time="fetched_at",
+    lineage=_SERVICE,
+)
+TAKEN_FAULT_POLLS = Table("taken_fault_polls", _TAKEN_POLL, ("poll_id",), "fetched_at")
+TAKEN_AVAILABILITY_POLLS = replace(TAKEN_FAULT_POLLS, name="taken_availability_polls")
+TAKEN_FILES = Table("taken_floor_files", {"file_name": "string", "digest": "bigint"}, ("file_name", "digest"), None)
+WAITING_POLLS = replace(POLLS, name="waiting_floor_polls")
+
 # What the loads set aside
 
 DEAD_LETTERS = Table(
@@ -318,7 +385,9 @@ DEAD_LETTERS = Table(
     },
     key=("poll_id", "list_index"),
     time="attempted_at",
+    lineage=_SERVICE,
 )
+REFUSED_POLLS = replace(TAKEN_FLOOR_POLLS, name="refused_floor_polls")
 # The queue of a poller that wrote its refused records itself. Their polls were not kept.
 INHERITED_DEAD_LETTERS = Table(
     "elevator_events_dlq",
@@ -370,9 +439,11 @@ CORRECTION_AUDIT = Table(
         "new_floor": "smallint",
         "previous_floor": "smallint",
         "outcome": "string",
+        "is_open": "boolean",
     },
     key=("correction_id",),
     chunk_length=FOUR_WEEKS,
+    batched=True,
 )
 
 # Rollups
@@ -385,16 +456,16 @@ _ROLLUP_COLUMNS = {
     "max_floor": "smallint",
     "trip_count": "bigint",
 }
-# A bucket that got events after its earlier ones had expired keeps their totals apart, and the era in which it did.
-_LATE = {
-    "era": "int",
-    "expired": _struct(
-        {"floor_sum": "bigint", "min_floor": "smallint", "max_floor": "smallint", "trip_count": "bigint"}
-    ),
-}
-HOURLY_ROLLUP = Table("floor_rollup_hourly", _ROLLUP_COLUMNS, ("elevator_id", "bucket"), "bucket", lineage=_LATE)
-DAILY_ROLLUP = Table("floor_rollup_daily", _ROLLUP_COLUMNS, ("elevator_id", "bucket"), "bucket", FOUR_WEEKS, _LATE)
-ROLLED_UP_CHUNKS = Table("rolled_up_chunks", {"first_day": "date", "digest": "bigint"}, ("first_day",), time=None)
+HOURLY_ROLLUP = Table("floor_rollup_hourly", _ROLLUP_COLUMNS, ("elevator_id", "bucket"), "bucket", batched=True)
+DAILY_ROLLUP = replace(HOURLY_ROLLUP, name="floor_rollup_daily", chunk_length=FOUR_WEEKS)
+EXPIRED_HOURS = _expired(HOURLY_ROLLUP, floor_sum="bigint")
+FLEET_TRIPS = Table(
+    "fleet_trips", {"bucket": "timestamp", "trips": "bigint"}, ("bucket",), "bucket", FOUR_WEEKS, batched=True
+)
+EXPIRED_FLEET_TRIPS = _expired(FLEET_TRIPS)
+
+# What the daily runs have done
+
 CATCH_UP_COUNTS = Table(
     "catch_up_counts",
     {
@@ -408,6 +479,14 @@ CATCH_UP_COUNTS = Table(
     time="run_at",
     chunk_length=FOUR_WEEKS,
 )
+FINISHED_STEPS = Table(
+    "finished_steps",
+    {"as_of": "timestamp", "run_no": "int", "step": "string"},
+    key=("as_of", "run_no", "step"),
+    time="as_of",
+    chunk_length=FOUR_WEEKS,
+    starts_empty=True,
+)
 
 # Alerts
 
@@ -428,9 +507,33 @@ ALERT_LOG = Table(
     chunk_length=FOUR_WEEKS,
     starts_empty=True,
 )
+_NORM_DAY = {"day": "date", "trips": "bigint", "last_counted": "timestamp", "first_waiting": "timestamp"}
+TRIP_NORMS = Table(
+    "trip_norms",
+    {
+        "elevator_id": "bigint",
+        "day_of_week": "int",
+        "sample_days": "bigint",
+        "total_trips": "bigint",
+        "total_squares": "decimal(38,0)",
+        "days": f"array<{_struct(_NORM_DAY)}>",
+    },
+    key=("elevator_id", "day_of_week"),
+    time=None,
+    batched=True,
+    starts_empty=True,
+)
 RULE_STATES = Table(
     "rule_states",
-    {"rule_name": "string", "tick": "timestamp", "reading": "double", "state": "string", "severity": "string"},
+    {
+        "rule_name": "string",
+        "tick": "timestamp",
+        "reading": "double",
+        "state": "string",
+        "severity": "string",
+        "is_alerting": "boolean",
+        "error": "string",
+    },
     key=("rule_name", "tick"),
     time="tick",
     chunk_length=FOUR_WEEKS,
@@ -510,59 +613,69 @@ LIVE_ROLLUP = Table(
     {"grain": "string", **_ROLLUP_COLUMNS, "floor_sum": "bigint"},
     key=("grain", "elevator_id", "bucket"),
     time="bucket",
-    lineage=_MICRO_BATCH,
+    chunk_length=FOUR_WEEKS,
+    batched=True,
 )
 LAST_KNOWN_FLOOR = Table(
     "last_known_floor",
     {"elevator_id": "bigint", "current_floor": "smallint", "last_seen": "timestamp"},
     key=("elevator_id",),
     time=None,
+    batched=True,
 )
 DISTINCT_READINGS = Table(
     "distinct_readings",
     {"feed": "string", "source_name": "string", "ts": "timestamp", "item": "string"},
     key=("feed", "source_name", "ts", "item"),
 )
+
+# The hour before each tick: of facts that land as files, and of those in the store.
+_LIFT_TICK = {"elevator_id": "bigint", "tick": "timestamp"}
 ERROR_WINDOWS = Table(
-    "error_windows",
-    {"elevator_id": "bigint", "window_end": "timestamp", "error_count": "bigint"},
-    key=("elevator_id", "window_end"),
-    time="window_end",
-    lineage=_MICRO_BATCH,
-)
-AVAILABILITY_WINDOWS = Table(
-    "availability_windows",
-    {"elevator_id": "bigint", "tick": "timestamp", "readings": "bigint", "pct_sum": "double"},
-    key=("elevator_id", "tick"),
-    time="tick",
-    lineage=_MICRO_BATCH,
+    "error_windows", {**_LIFT_TICK, "error_count": "bigint"}, tuple(_LIFT_TICK), "tick", FOUR_WEEKS, batched=True
 )
-AVAILABILITY_ALERTS = Table(
-    "availability_alerts",
-    {
-        "elevator_id": "bigint",
-        "tick": "timestamp",
-        "previous_state": "string",
-        "state": "string",
-        "mean_pct": "double",
-        "withdrawn": "boolean",
-    },
-    key=("elevator_id", "tick"),
-    time="tick",
+AVAILABILITY_WINDOWS = replace(
+    ERROR_WINDOWS, name="availability_windows", columns={**_LIFT_TICK, "readings": "bigint", "pct_sum": "double"}
 )
+STORED_ERROR_WINDOWS = replace(ERROR_WINDOWS, name="stored_error_windows")
+STORED_AVAILABILITY_WINDOWS = replace(AVAILABILITY_WINDOWS, name="stored_availability_windows")
+EXPIRED_ERROR_WINDOWS = _expired(STORED_ERROR_WINDOWS)
+EXPIRED_AVAILABILITY_WINDOWS = _expired(STORED_AVAILABILITY_WINDOWS)
+
+_STATE_CHANGE = {"previous_state": "string", "state": "string", "rule_value": "double"}
 LIFT_ALERTS = Table(
     "lift_alerts",
+    {"rule_name": "string", **_LIFT_TICK, **_STATE_CHANGE, "withdrawn": "boolean"},
+    key=("rule_name", *_LIFT_TICK),
+    time="tick",
+    chunk_length=FOUR_WEEKS,
+    batched=True,
+)
+AVAILABILITY_ALERTS = replace(LIFT_ALERTS, name="availability_alerts")
+USAGE_ALERTS = replace(
+    LIFT_ALERTS,
+    name="usage_alerts",
+    columns={"rule_name": "string", "tick": "timestamp", **_STATE_CHANGE, "severity": "string", "withdrawn": "boolean"},
+    key=("rule_name", "tick"),
+)
+USAGE_CLOCK = Table("usage_alerts_last_tick", {"tick": "timestamp"}, ("tick",), time=None)
+
+FEED_BATCHES = Table(
+    "feed_batches",
     {
-        "rule_name": "string",
-        "elevator_id": "bigint",
-        "tick": "timestamp",
-        "previous_state": "string",
-        "state": "string",
-        "rule_value": "double",
-        "withdrawn": "boolean",
+        "feed": "string",
+        "batch_no": "bigint",
+        "started_at": "timestamp",
+        "duration_ms": "bigint",
+        "polls": "bigint",
+        "failed_polls": "bigint",
+        "newest_poll": "timestamp",
     },
-    key=("rule_name", "elevator_id", "tick"),
-    time="tick",
+    key=("feed", "batch_no"),
+    time="started_at",
+)
+FEED_FAILURES = Table(
+    "feed_failures", {"feed": "string", "failed_at": "timestamp", "error": "string"}, ("feed", "failed_at"), "failed_at"
 )
 
 ALL = tuple(value for value in list(globals().values()) if isinstance(value, Table))

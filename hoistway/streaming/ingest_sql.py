@@ -13,6 +13,15 @@ WHERE floor_no BETWEEN 0 AND 100
 QUALIFY row_number() OVER (PARTITION BY elevator_id, ts ORDER BY poll_id, list_index) = 1
 """
 
+# Each controller feed, its stored rows and those that its polls add.
+CONTROLLER_ROWS = (
+    ("availability", "elevator_availability", loads_sql.LOAD_AVAILABILITY_POLLS),
+    ("faults", "elevator_errors", loads_sql.LOAD_FAULT_POLLS),
+    ("doors", "elevator_door_stats", loads_sql.LOAD_DOOR_POLLS),
+    ("counts", "elevator_hourly_stats WHERE counts IS NOT NULL", loads_sql.LOAD_COUNT_POLLS),
+    ("durations", "elevator_hourly_stats WHERE durations IS NOT NULL", loads_sql.LOAD_DURATION_POLLS),
+)
+
 INGEST_CONTROLLER_FEEDS = " UNION ALL ".join(
     f"""
     SELECT '{feed}' AS feed, elevator_id, count(*) FILTER (NOT is_new) AS stored_rows,
@@ -20,13 +29,7 @@ INGEST_CONTROLLER_FEEDS = " UNION ALL ".join(
     FROM (SELECT elevator_id, ts, false AS is_new FROM {stored} UNION ALL SELECT elevator_id, ts, true FROM ({added}))
     GROUP BY elevator_id
     """
-    for feed, stored, added in (
-        ("availability", "elevator_availability", loads_sql.LOAD_AVAILABILITY_POLLS),
-        ("faults", "elevator_errors", loads_sql.LOAD_FAULT_POLLS),
-        ("doors", "elevator_door_stats", loads_sql.LOAD_DOOR_POLLS),
-        ("counts", "elevator_hourly_stats WHERE counts IS NOT NULL", loads_sql.LOAD_COUNT_POLLS),
-        ("durations", "elevator_hourly_stats WHERE durations IS NOT NULL", loads_sql.LOAD_DURATION_POLLS),
-    )
+    for feed, stored, added in CONTROLLER_ROWS
 )
 
 _HOURS_WITH_WINNING_POLL = f"""

@@ -4,26 +4,31 @@ What a batch touches is computed anew from the stored facts and not added to ear
 therefore be repeated after a stop at any point, and a late poll revises exactly what it affects.
 """
 
-from collections.abc import Callable
-from datetime import datetime, timedelta
+from collections.abc import Collection
+from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hoistway.functions import clock
 from hoistway.operators import rules
-from hoistway.plans import loads, rollups
-from hoistway.plans.defaults import LAST_POLL
+from hoistway.plans import imports, loads, rollups, summaries, upkeep
+from hoistway.plans.defaults import AS_OF, LAST_POLL, RECORDS_START, WATCH_END
+from hoistway.plans.summaries import Summary
+from hoistway.session import in_parallel
 from hoistway.sources.polls import FLOOR_FEED
-from hoistway.storage.folders import staged
+from hoistway.storage.folders import freeing_stages
 from hoistway.storage.store import Store
-from hoistway.storage.tables import AVAILABILITY, EVENTS, FAULTS, LIFT_ALERTS, Table
-from hoistway.streaming.ingest import follow_feeds
-from hoistway.streaming.monitors import LIFT_TICK, revise_state_log
+from hoistway.storage.tables import CORRECTIONS, EVENTS, IMPORT_FILES, LIFT_ALERTS, USAGE_ALERTS, Table
+from hoistway.streaming import runner
+from hoistway.streaming.alert_states import start_alert_states
+from hoistway.streaming.ingest import start_polls
 from hoistway.streaming.runner import CATCH_UP, Cadence
+from hoistway.streaming.usage_alerts import start_usage_rules
 
-_TICKS_PER_WINDOW = rules.ENDLESS.covering(max(rules.ERROR_SPAN, rules.AVAILABILITY_SPAN))
+_FLOOR_SERVICE = "live_floor"
 
 
 def live_floor_rollups(
@@ -33,22 +38,57 @@ def live_floor_rollups(
 
     ``added_trips`` counts a bucket's stored events that came through this service.
     """
-    store, service = Store(spark, store_dir, data_dir), "live_floor"
+    store = Store(spark, store_dir, data_dir)
+    start_floor_feed(store, data_dir, [rollups.HOURS], cadence).awaitTermination()
+    return _both_rollups(store, store.read(EVENTS).where(F.col("service") == _FLOOR_SERVICE), "added_trips")
 
-    def take(polls: DataFrame) -> None:
-        loads.store_floor_polls(store, polls, service, then=lambda offered: rollups.follow(store, offered[EVENTS]))
 
-    rollups.catch_up(store)
-    follow_feeds(store, data_dir, service, [FLOOR_FEED], take, cadence)
-    own = store.read(EVENTS).where(F.col("service") == service)
+def live_store_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cadence: Cadence = CATCH_UP,
+    as_of: datetime = AS_OF,
+    upkeep_every: timedelta = clock.HOUR,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Import the history files, then run the floor feed, and look after the events while it runs.
 
-    def buckets(grain: str) -> DataFrame:
-        table, length = rollups.GRAINS[grain]
-        added = own.groupBy("elevator_id", clock.period_start("ts", length).alias("bucket")).count()
-        rows = store.read(table).join(added, list(table.key), "left")
-        return rows.select(F.lit(grain).alias("grain"), *table.columns, F.zeroifnull("count").alias("added_trips"))
+    The upkeep runs as the feed starts, then every ``upkeep_every``, and once more when the feed has ended. Its time
+    is ``as_of``, and runs on from there in a continuous service. Polls land in ``landing_dir``, or else ``data_dir``.
 
-    return reduce(DataFrame.unionByName, map(buckets, rollups.GRAINS))
+    Returns both rollups by ``grain``. They outlive the events; ``raw_trips`` counts those that a bucket still has.
+    """
+    store, lead = Store(spark, store_dir, data_dir), clock.as_utc(as_of) - datetime.now(UTC)
+
+    def look_after() -> None:
+        with freeing_stages():
+            look_after_events(store, datetime.now(UTC) + lead if cadence.every else as_of)
+
+    if store.has(IMPORT_FILES):
+        imports.import_floor_csv(spark, data_dir, store.root, as_of=as_of)
+    feed = start_floor_feed(store, landing_dir or data_dir, [rollups.HOURS], cadence)
+    try:
+        look_after()
+        while not feed.awaitTermination(upkeep_every.total_seconds()):
+            upkeep.compact_store(spark, store.root)
+            look_after()
+    finally:
+        feed.stop()
+    look_after()
+    return _both_rollups(store, store.read(EVENTS), "raw_trips")
+
+
+def look_after_events(store: Store, as_of: datetime) -> None:
+    """Apply the open corrections, expire old events and refresh the changed buckets of the rollups that are kept.
+
+    Feeds of the same program keep running. One that has a batch meanwhile waits with it, so that no late event can
+    come in after the corrections and expire without its own.
+    """
+    with store.turn(EVENTS):
+        if store.has(CORRECTIONS):
+            upkeep.correct_events(store, store.read(CORRECTIONS))
+        upkeep.expire_events(store, as_of)
 
 
 def live_controller_alerts(
@@ -61,33 +101,81 @@ def live_controller_alerts(
 ) -> DataFrame:
     """Store the fault and status feeds, and log each lift's changes of state under the error and availability rules.
 
-    Returns the log up to ``last_tick``. It starts from all facts that are stored when the service first runs.
-    An entry that later polls disprove stays in ``lift_alerts``, marked ``withdrawn``.
+    The log covers all stored facts, and reaches to ``last_tick``; in a continuous service the clock runs on from
+    there. An entry that later polls disprove stays in ``lift_alerts``, marked ``withdrawn``. Expiry withdraws none.
+    """
+    store, now = Store(spark, store_dir, data_dir), cadence.clock_from(last_tick)
+    service, feeds = "live_alerts", ("faults", "availability")
+    rule_of = {summaries.ERRORS: rules.error_rule(), summaries.AVAILABILITY: rules.availability_rule()}
+    watched = {windows.table: rule for windows, rule in rule_of.items()}
+    take = partial(loads.store_controller_polls, store, service=service, feeds=feeds, then=_follower(store, rule_of))
+    in_parallel(spark, *(partial(windows.catch_up, store) for windows in rule_of))
+    runner.run_chained(
+        cadence,
+        partial(start_polls, store, data_dir, service, feeds, take, cadence),
+        partial(start_alert_states, store, LIFT_ALERTS, watched, now, hold, cadence),
+    )
+    return _standing(store, LIFT_ALERTS).where(F.col("tick") <= now)
+
+
+def watch_usage(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cadence: Cadence = CATCH_UP,
+    now: datetime | None = None,
+    since: datetime = RECORDS_START,
+) -> DataFrame:
+    """Store the floor feed, and log the fleet's changes of state under the no-data and trip-deviation rules.
+
+    Every tick from ``since`` is evaluated once the clock reaches it, whether or not a poll has come. The clock starts
+    at ``now``, by default the current time. An entry that a late poll disproves stays in ``usage_alerts``, marked
+    ``withdrawn``. The expiry of events withdraws none. Returns the entries that stand.
     """
-    store, service, feeds = Store(spark, store_dir, data_dir), "live_alerts", ("faults", "availability")
-
-    def changes(facts: Callable[[Table], DataFrame], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        errors = narrow(rules.error_windows(facts(FAULTS), keys=["elevator_id"]))
-        means = narrow(rules.availability_windows(facts(AVAILABILITY), keys=["elevator_id"]))
-        named = {
-            "error_rate": rules.error_changes(errors, hold=hold),
-            "low_availability": rules.availability_changes(means, hold=hold),
-        }
-        return reduce(DataFrame.union, (rows.withColumn("rule_name", F.lit(name)) for name, rows in named.items()))
-
-    def changes_at(ticks: DataFrame) -> DataFrame:
-        times = rules.ticks_around(ticks, _TICKS_PER_WINDOW, 0).withColumnRenamed("tick", "ts")
-        nearby = partial(store.read_around, rows=times)
-        return changes(nearby, lambda windows: windows.join(ticks, LIFT_TICK, "left_semi"))
-
-    def follow(offered: dict[Table, DataFrame]) -> None:
-        next_tick = rules.ENDLESS.time(rules.ENDLESS.number("ts") + 1).alias("tick")
-        firsts = reduce(DataFrame.union, (rows.select("elevator_id", next_tick) for rows in offered.values()))
-        with staged(rules.ticks_around(firsts.distinct(), 0, _TICKS_PER_WINDOW - 1)) as touched:
-            revise_state_log(store, LIFT_ALERTS, touched, changes_at, hold)
-
-    if not store.holds(LIFT_ALERTS):
-        store.overwrite(LIFT_ALERTS, changes(store.read, lambda windows: windows).withColumn("withdrawn", F.lit(False)))
-    take = partial(loads.store_controller_polls, store, service=service, feeds=feeds, then=follow)
-    follow_feeds(store, data_dir, service, feeds, take, cadence)
-    return store.read(LIFT_ALERTS, end=last_tick).where(~F.col("withdrawn")).drop("withdrawn")
+    store, time = Store(spark, store_dir, data_dir), cadence.clock_from(now or datetime.now(UTC))
+    runner.run_chained(
+        cadence,
+        partial(start_floor_feed, store, data_dir, [summaries.FLEET_TRIPS], cadence),
+        partial(start_usage_rules, store, time, since, cadence),
+    )
+    return _standing(store, USAGE_ALERTS).where(F.col("tick") <= time)
+
+
+def live_usage_alerts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, last_tick: datetime = WATCH_END
+) -> DataFrame:
+    """Make up for a time without ``watch_usage``: take all landed polls, and log the ticks up to ``last_tick``."""
+    return watch_usage(spark, data_dir, store_dir, now=last_tick)
+
+
+def start_floor_feed(
+    store: Store, landing_dir: str, following: Collection[Summary], cadence: Cadence = CATCH_UP
+) -> StreamingQuery:
+    """Bring some totals of the events up to date, and start the floor feed, whose batches they are ``following``."""
+    for summary in following:
+        summary.catch_up(store)
+    take = partial(loads.store_floor_polls, store, service=_FLOOR_SERVICE, then=_follower(store, following))
+    return start_polls(store, landing_dir, _FLOOR_SERVICE, [FLOOR_FEED], take, cadence)
+
+
+def _follower(store: Store, following: Collection[Summary]) -> loads.Follower:
+    def follow(table: Table, offered: DataFrame) -> None:
+        for summary in following:
+            if summary.facts is table:
+                summary.follow(store, offered)
+
+    return follow
+
+
+def _both_rollups(store: Store, events: DataFrame, count_name: str) -> DataFrame:
+    def buckets(grain: str) -> DataFrame:
+        table, length = rollups.GRAINS[grain]
+        counts = events.groupBy("elevator_id", clock.period_start("ts", length).alias("bucket")).count()
+        rows = store.read(table).join(counts, list(table.key), "left")
+        return rows.select(F.lit(grain).alias("grain"), *table.columns, F.zeroifnull("count").alias(count_name))
+
+    return reduce(DataFrame.unionByName, map(buckets, rollups.GRAINS))
+
+
+def _standing(store: Store, log: Table) -> DataFrame:
+    return store.read(log).where(~F.col("withdrawn")).drop("withdrawn")

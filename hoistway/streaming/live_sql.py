@@ -1,8 +1,11 @@
 """What the end-to-end services must have stored once they have caught up, in DuckDB SQL."""
 
-from hoistway.plans.alerts_sql import TICKS_WITHIN_HOUR
+from hoistway.plans.alerts_sql import ALERT_NO_DATA, ALERT_TRIP_DEVIATION, TICKS_WITHIN_HOUR
+from hoistway.plans.imports_sql import IMPORT_FLOOR_CSV
 from hoistway.plans.loads_sql import LOAD_AVAILABILITY_POLLS, LOAD_FAULT_POLLS
 from hoistway.plans.rollups_sql import rollup
+from hoistway.plans.shared_sql import NOW, UNEXPIRED_EVENT, over
+from hoistway.plans.upkeep_sql import APPLY_CORRECTIONS
 from hoistway.streaming.ingest_sql import INGEST_FLOOR_POLLS
 
 _ADDED_TRIPS = "count(is_added) AS added_trips"
@@ -46,3 +49,28 @@ LIVE_CONTROLLER_ALERTS = " UNION ALL ".join(
         ("low_availability", "elevator_availability", LOAD_AVAILABILITY_POLLS, "favg(availability_pct)", 100, "< 95"),
     )
 )
+
+_WITH_POLLS = f"FROM elevator_events UNION ALL FROM ({INGEST_FLOOR_POLLS})"
+_WITH_HISTORY_AND_POLLS = over(_WITH_POLLS, elevator_events=f"FROM elevator_events UNION ALL FROM ({IMPORT_FLOOR_CSV})")
+_RAW_TRIPS = f"count(*) FILTER ({UNEXPIRED_EVENT}) AS raw_trips"
+
+LIVE_STORE_UPKEEP = over(
+    " UNION ALL ".join(
+        f"SELECT '{grain}' AS grain, * FROM ({rollup(grain, further=_RAW_TRIPS)})" for grain in ("hour", "day")
+    ),
+    elevator_events=over(APPLY_CORRECTIONS, elevator_events=_WITH_HISTORY_AND_POLLS),
+)
+
+_USAGE_CHANGES = " UNION ALL ".join(
+    f"""(
+    SELECT '{rule}' AS rule_name, tick, lag(state, 1, 'ok') OVER (ORDER BY tick) AS previous_state, state,
+           {value}::DOUBLE AS rule_value, severity
+    FROM ({states.replace(NOW, "TIMESTAMPTZ '2025-04-06 12:00:00+00'")}) QUALIFY state <> previous_state
+    )"""
+    for rule, value, states in (
+        ("no_data", "event_count", ALERT_NO_DATA),
+        ("trip_deviation", "deviation_pct", ALERT_TRIP_DEVIATION),
+    )
+)
+
+LIVE_USAGE_ALERTS = over(_USAGE_CHANGES, elevator_events=_WITH_POLLS)

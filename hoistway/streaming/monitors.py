@@ -1,47 +1,44 @@
 """The live services that keep summaries and alert states current as facts land.
 
-Late rows always count, and a micro-batch writes only the rows that it changes.
+Each keeps what is recent in Spark's state store. Late rows always count, and a micro-batch writes only the rows that
+it changes.
 """
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from hoistway.operators import keyed, rollups, rules, usage
-from hoistway.operators.faults import is_error
-from hoistway.operators.keyed import new, old
+from hoistway.functions import clock
+from hoistway.operators import rules, totals, usage
 from hoistway.plans.defaults import AS_OF
 from hoistway.storage import tables
-from hoistway.storage.folders import staged
 from hoistway.storage.store import Store
-from hoistway.storage.tables import AVAILABILITY_ALERTS, AVAILABILITY_WINDOWS, ERROR_WINDOWS, LIVE_ROLLUP, Table
+from hoistway.storage.tables import AVAILABILITY_ALERTS, AVAILABILITY_WINDOWS, BATCH, ERROR_WINDOWS, LIVE_ROLLUP
 from hoistway.streaming import runner
+from hoistway.streaming.alert_states import LOOKBACK, start_alert_states
 from hoistway.streaming.runner import CATCH_UP, Cadence
+from hoistway.streaming.windows import start_windows
 
-LIFT_TICK = ["elevator_id", "tick"]
+# How long a bucket of each grain stays in the state.
+ROLLUP_LOOKBACK = {"hour": 3 * clock.HOUR, "day": 3 * clock.DAY}
 
 
 def stream_floor_rollup(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cadence: Cadence = CATCH_UP
 ) -> DataFrame:
     """Add arriving events to their hourly and daily buckets, however old those are, and return all buckets."""
-    store = Store(spark, store_dir, data_dir)
-    totals = runner.summed("floor_sum", "trip_count")
-    combined = {
-        **totals,
-        "avg_floor": totals["floor_sum"] / totals["trip_count"],
-        "min_floor": F.least(old("min_floor"), new("min_floor")),
-        "max_floor": F.greatest(old("max_floor"), new("max_floor")),
-    }
+    store, events = Store(spark, store_dir, data_dir), runner.landed(spark, data_dir, tables.EVENTS, cadence)
+    runner.run_together(*(partial(start_floor_rollup, store, events, grain, cadence) for grain in ROLLUP_LOOKBACK))
+    return store.read(LIVE_ROLLUP).drop("floor_sum")
 
-    def apply_batch(events: DataFrame, batch_id: int) -> None:
-        runner.accumulate(store, LIVE_ROLLUP, rollups.hours_and_days(events), batch_id, combined)
 
-    events = runner.landed(spark, data_dir, tables.EVENTS, cadence).select("elevator_id", "ts", "floor_no")
-    runner.start("floor_rollup", events, store, apply_batch, cadence).awaitTermination()
-    return store.read(LIVE_ROLLUP).drop("floor_sum", "batch_id")
+def start_floor_rollup(store: Store, events: DataFrame, grain: str, cadence: Cadence = CATCH_UP) -> StreamingQuery:
+    """Keep one grain of ``live_floor_rollup`` current from any stream of events."""
+    name, lookback = f"live_rollup_{grain}", ROLLUP_LOOKBACK[grain]
+    return start_windows(name, events, totals.FLOORS[grain], lookback, store, LIVE_ROLLUP, cadence, {"grain": grain})
 
 
 def stream_last_known_floor(
@@ -49,14 +46,17 @@ def stream_last_known_floor(
 ) -> DataFrame:
     """Keep and return every lift's newest floor. A lift that falls silent keeps its last one."""
     store = Store(spark, store_dir, data_dir)
+    start_last_known_floor(store, runner.landed(spark, data_dir, tables.EVENTS, cadence), cadence).awaitTermination()
+    return store.read(tables.LAST_KNOWN_FLOOR)
 
-    def apply_batch(events: DataFrame, _: int) -> None:
-        is_newer = new("last_seen") > old("last_seen")
-        store.revise(tables.LAST_KNOWN_FLOOR, usage.last_known_floor(events), when=is_newer)
 
-    events = runner.landed(spark, data_dir, tables.EVENTS, cadence).select("elevator_id", "ts", "floor_no")
-    runner.start("last_known_floor", events, store, apply_batch, cadence).awaitTermination()
-    return store.read(tables.LAST_KNOWN_FLOOR)
+def start_last_known_floor(store: Store, events: DataFrame, cadence: Cadence = CATCH_UP) -> StreamingQuery:
+    """Keep ``last_known_floor`` current from any stream of events. The state is one row per lift and never expires."""
+
+    def apply_batch(lifts: DataFrame, batch_id: int) -> None:
+        store.append(tables.LAST_KNOWN_FLOOR, lifts.withColumn(BATCH, F.lit(batch_id)))
+
+    return runner.start("last_known_floor", usage.last_known_floor(events), store, apply_batch, cadence)
 
 
 def stream_error_rate_windows(
@@ -65,17 +65,13 @@ def stream_error_rate_windows(
     store_dir: str | None = None,
     cadence: Cadence = CATCH_UP,
     threshold: int = rules.MAX_ERRORS,
+    lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
     """Count each lift's errors in sliding one-hour windows, and return the windows that have any."""
-    store = Store(spark, store_dir, data_dir)
-
-    def apply_batch(errors: DataFrame, batch_id: int) -> None:
-        windows = rules.error_windows(errors, keys=["elevator_id"]).withColumnRenamed("tick", "window_end")
-        runner.accumulate(store, ERROR_WINDOWS, windows, batch_id, runner.summed("error_count"))
-
-    faults = runner.landed(spark, data_dir, tables.FAULTS, cadence).select("elevator_id", "ts", "event_type")
-    runner.start("error_windows", faults.where(is_error()), store, apply_batch, cadence).awaitTermination()
-    return store.read(ERROR_WINDOWS).drop("batch_id").withColumn("breached", F.col("error_count") > threshold)
+    store, faults = Store(spark, store_dir, data_dir), runner.landed(spark, data_dir, tables.FAULTS, cadence)
+    start_windows("error_windows", faults, totals.ERRORS, lookback, store, ERROR_WINDOWS, cadence).awaitTermination()
+    windows = store.read(ERROR_WINDOWS).withColumnRenamed("tick", "window_end")
+    return windows.withColumn("breached", F.col("error_count") > threshold)
 
 
 def stream_availability_alerts(
@@ -86,40 +82,20 @@ def stream_availability_alerts(
     as_of: datetime = AS_OF,
     threshold: float = rules.MIN_AVAILABILITY_PCT,
     hold: timedelta = rules.HOLD,
+    lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
     """Log each lift's changes between ok, pending and firing under the availability rule, up to ``as_of``.
 
-    The stored log runs ahead of the clock: it already holds the return to ok that silence would bring. An
-    entry that later snapshots disprove is kept and marked ``withdrawn``.
-    """
-    store = Store(spark, store_dir, data_dir)
-
-    def changes_at(ticks: DataFrame) -> DataFrame:
-        windows = store.read_around(AVAILABILITY_WINDOWS, ticks).join(ticks, LIFT_TICK, "left_semi")
-        return rules.availability_changes(windows, threshold, hold).withColumnRenamed("rule_value", "mean_pct")
-
-    def apply_batch(snapshots: DataFrame, batch_id: int) -> None:
-        with staged(rules.availability_windows(snapshots, keys=["elevator_id"])) as windows:
-            runner.accumulate(store, AVAILABILITY_WINDOWS, windows, batch_id, runner.summed("readings", "pct_sum"))
-            revise_state_log(store, AVAILABILITY_ALERTS, windows, changes_at, hold)
-
-    landed = runner.landed(spark, data_dir, tables.AVAILABILITY, cadence)
-    snapshots = landed.select("elevator_id", "ts", "availability_pct")
-    runner.start("availability_alerts", snapshots, store, apply_batch, cadence).awaitTermination()
-    return store.read(AVAILABILITY_ALERTS, end=as_of).where(~F.col("withdrawn")).drop("withdrawn")
-
-
-def revise_state_log(
-    store: Store, log: Table, touched: DataFrame, changes_at: Callable[[DataFrame], DataFrame], hold: timedelta
-) -> None:
-    """Bring a log of state changes up to date after the windows at the ``touched`` lifts and ticks have changed.
-
-    An entry depends on its own window and on those within the hold before it. Only entries that a touched window
-    can reach are worked out anew, by ``changes_at`` from the windows of the ticks that they depend on.
+    In a continuous service the clock runs on from there. An entry that later snapshots disprove is kept in
+    ``availability_alerts`` and marked ``withdrawn``.
     """
-    reach = rules.ENDLESS.covering(hold) + 1
-    affected = rules.ticks_around(touched, 0, reach)
-    standing = changes_at(rules.ticks_around(touched, reach, reach)).join(affected, LIFT_TICK, "left_semi")
-    logged = store.read_around(log, affected).join(affected, LIFT_TICK, "left_semi")
-    entries = (rows.withColumn("withdrawn", F.lit(rows is logged)) for rows in (logged, standing))
-    store.revise(log, keyed.upsert(*entries, log.key))
+    store, snapshots = Store(spark, store_dir, data_dir), runner.landed(spark, data_dir, tables.AVAILABILITY, cadence)
+    windows, now = AVAILABILITY_WINDOWS, cadence.clock_from(as_of)
+    watched = {windows: rules.availability_rule(threshold)}
+    runner.run_chained(
+        cadence,
+        partial(start_windows, windows.name, snapshots, totals.AVAILABILITY, lookback, store, windows, cadence),
+        partial(start_alert_states, store, AVAILABILITY_ALERTS, watched, now, hold, cadence, lookback),
+    )
+    standing = store.read(AVAILABILITY_ALERTS).where(~F.col("withdrawn") & (F.col("tick") <= now))
+    return standing.drop("rule_name", "withdrawn").withColumnRenamed("rule_value", "mean_pct")

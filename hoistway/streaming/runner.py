@@ -1,17 +1,32 @@
-"""Running a service: a stream of landed files, applied to the store one micro-batch at a time."""
+"""Running a service: streams of files and of the clock, applied to the store one micro-batch at a time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from itertools import cycle
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoistway.operators.keyed import new, old
-from hoistway.storage import layout
+from hoistway import session
+from hoistway.functions import clock
+from hoistway.storage import folders, layout
 from hoistway.storage.store import Store
-from hoistway.storage.tables import Table
+from hoistway.storage.tables import CHUNK, EXPIRY, Table
+
+# State lies outside the heap and can exceed memory, and a batch checkpoints only the keys that it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_FOR_GOOD = timedelta(days=36_500)
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -25,22 +40,53 @@ class Cadence:
 
     every: timedelta | None = None
     max_files: int = 10_000
-    remember: timedelta = timedelta(days=36_500)
+    remember: timedelta = _FOR_GOOD
 
     def trigger(self) -> dict[str, object]:
         return {"processingTime": f"{self.every.total_seconds()} seconds"} if self.every else {"availableNow": True}
 
+    def clock_from(self, now: datetime) -> Column:
+        """The time of a service that starts ``now``. It runs on with a continuous service, and stands in a catch-up."""
+        if not self.every:
+            return clock.instant(now)
+        return clock.shifted(F.current_timestamp(), clock.as_utc(now) - datetime.now(UTC))
+
 
 CATCH_UP = Cadence()
 
 
 def landed(spark: SparkSession, data_dir: str, table: Table, cadence: Cadence = CATCH_UP) -> DataFrame:
     """The files of a table as a stream. Each file is read once, so they must only ever be added to."""
-    if layout.is_stored(spark, data_dir, table):
+    if layout.is_stored(spark, data_dir, table) and folders.exists(spark, f"{table.path(data_dir)}/_SUCCESS"):
         raise ValueError(f"{table.path(data_dir)} belongs to a store, whose rewritten files a stream would count again")
-    age = f"{cadence.remember // timedelta(seconds=1)}s"
-    options = {"maxFilesPerTrigger": cadence.max_files, "maxFileAge": age, "recursiveFileLookup": True}
-    return spark.readStream.schema(table.schema).options(**options).parquet(table.path(data_dir)).drop(*table.lineage)
+    files = _files(spark, table.path(data_dir), table.schema, cadence.remember, maxFilesPerTrigger=cadence.max_files)
+    return files.drop(*table.lineage)
+
+
+def written(store: Store, table: Table) -> DataFrame:
+    """The rows of each file that is written to a stored table, as a stream.
+
+    The rows of a rewritten partition come again, so this tells what may have changed; it is no stream to count.
+    """
+    path = f"{table.path(store.root)}/{CHUNK}=*"
+    return _files(store.spark, path, table.file_schema, _FOR_GOOD, ignoreMissingFiles=True)
+
+
+def written_or_expired(store: Store, table: Table) -> DataFrame:
+    """Like ``written``, together with the rows that go to the archive. Only those have an ``expiry``."""
+    path = f"{store.archive(table)}/{EXPIRY}=*"
+    archived = _files(store.spark, path, table.file_schema, _FOR_GOOD, ignoreMissingFiles=True)
+    expiry = F.regexp_extract("_metadata.file_path", rf"/{EXPIRY}=(\w+)/{CHUNK}=", 1)
+    return written(store, table).unionByName(archived.withColumn(EXPIRY, expiry), allowMissingColumns=True)
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The stream with one more row in each micro-batch, so that a batch runs even if nothing has come.
+
+    That row has ``is_heartbeat`` and nulls otherwise.
+    """
+    beats = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return stream.unionByName(beats.select(F.lit(True).alias("is_heartbeat")), allowMissingColumns=True)
 
 
 def start(
@@ -50,31 +96,52 @@ def start(
     apply_batch: Callable[[DataFrame, int], None],
     cadence: Cadence = CATCH_UP,
 ) -> StreamingQuery:
-    """Start a service. Its progress is kept in the store, beside the tables that reflect it.
+    """Start a service and return at once. Its progress and state are kept in the store, beside its tables.
 
     After a stop Spark hands the unfinished batch over again, so ``apply_batch`` must be repeatable.
     """
-    return (
+    writer = (
         stream.writeStream.foreachBatch(apply_batch)
+        .queryName(query_name(store, name))
         .outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint(store, name))
         .trigger(**cadence.trigger())
-        .start()
     )
+    # A query copies the session's settings as it starts.
+    with _STARTING, session.defaults(stream.sparkSession, STATE_SETTINGS):
+        return writer.start()
 
 
-def accumulate(
-    store: Store, table: Table, increments: DataFrame, batch_id: int, combined: Mapping[str, Column]
-) -> None:
-    """Fold a micro-batch's partial aggregates into a stored table exactly once, writing one row for each of them.
+def query_name(store: Store, name: str) -> str:
+    """What a store's service is called among the session's active queries."""
+    return f"{store.name}.{name}"
 
-    The table itself is the state, so no watermark is needed and a row counts however late it is. Each row
-    remembers the last batch it took in. A batch that is handed over again skips the rows it already reached.
-    """
-    update, is_unseen = {**combined, "batch_id": new("batch_id")}, old("batch_id") < new("batch_id")
-    store.revise(table, increments.withColumn("batch_id", F.lit(batch_id)), update, is_unseen)
+
+def checkpoint(store: Store, name: str) -> str:
+    return f"{store.root}/_streams/{name}"
+
+
+def run_together(*starters: Callable[[], StreamingQuery]) -> None:
+    """Start services and wait until all have ended. If one fails, stop the others and raise its error."""
+    with ExitStack() as running:
+        queries = []
+        for starter in starters:
+            queries.append(starter())
+            running.callback(queries[-1].stop)
+        ended = set()
+        for query in cycle(queries):
+            if query.awaitTermination(1):
+                ended.add(query)
+            if len(ended) == len(queries):
+                return
+
+
+def run_chained(cadence: Cadence, *starters: Callable[[], StreamingQuery]) -> None:
+    """Run services that each follow what the one before writes: side by side, or in turn to catch up."""
+    for group in [starters] if cadence.every else zip(starters):
+        run_together(*group)
 
 
-def summed(*columns: str) -> dict[str, Column]:
-    """The ``combined`` argument of ``accumulate`` for counts and sums."""
-    return {column: old(column) + new(column) for column in columns}
+def _files(spark: SparkSession, path: str, schema: str, remember: timedelta, **options: object) -> DataFrame:
+    age = f"{remember // clock.SECOND}s"
+    return spark.readStream.schema(schema).options(maxFileAge=age, recursiveFileLookup=True, **options).parquet(path)

@@ -2,9 +2,11 @@
 
 import io
 import json
+import shutil
+import time
 import zipfile
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -45,6 +47,9 @@ class Snapshot:
         (folder / "_landing").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
         self.rows[table] += rows
 
+    def files(self, table: Table) -> list[Path]:
+        return list(Path(table.path(self.folder)).glob("*.parquet"))
+
 
 def at(moment: str | datetime) -> datetime:
     return as_utc(datetime.fromisoformat(moment) if isinstance(moment, str) else moment)
@@ -60,10 +65,42 @@ def rows_of(result: DataFrame, *columns: str) -> list:
 @contextmanager
 def counting_rows_written(store_dir: str) -> Iterator[Counter]:
     """Gives a counter that afterwards holds, by table, the rows in the files that the block added to a store."""
-    before, counts = set(Path(store_dir).glob("*/*/*.parquet")), Counter()
+    before, counts = data_files(store_dir), Counter()
     yield counts
-    for path in set(Path(store_dir).glob("*/*/*.parquet")) - before:
-        counts[path.parents[1].stem] += pq.read_metadata(path).num_rows
+    for path in data_files(store_dir) - before:
+        counts[path.relative_to(store_dir).parents[-2].stem] += pq.read_metadata(path).num_rows
+
+
+def data_files(store_dir: str, table: str = "*") -> set[Path]:
+    return set(Path(store_dir.removeprefix("file:")).glob(f"{table}.parquet/*/**/*.parquet"))
+
+
+@contextmanager
+def unreadable(paths: Collection[Path]) -> Iterator[None]:
+    """Fill files with zeros for the block, so that any job which opens one of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def free_archive(store_dir: str) -> None:
+    """Give back the space of a test store's expired chunks, as its owner would."""
+    shutil.rmtree(Path(store_dir) / "expired", ignore_errors=True)
+
+
+def wait_until(condition: Callable[[], object], seconds: float = 240) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.5)
+
+
+def stop(*_, **__):
+    raise RuntimeError("stopped on purpose")
 
 
 def lift(elevator_id: int, name: str | None = None, **values) -> dict:
@@ -105,6 +142,10 @@ def poll(poll_id: int, feed: str, body: object, fetched_at: str | datetime = "20
     return {"poll_id": poll_id, "feed": feed, "body": text, "fetched_at": at(fetched_at), **defaults, **values}
 
 
+def floor_poll(poll_id: int, floor: int, fetched_at: str | datetime, name: str = "Lift 1") -> dict:
+    return poll(poll_id, "floor", {"name": name, "currentFloor": floor}, fetched_at)
+
+
 def import_file(file_name: str, content: str | bytes, station_id: str | None = None) -> dict:
     file_bytes = content.encode() if isinstance(content, str) else content
     return {"file_name": file_name, "station_id": station_id, "file_bytes": file_bytes}

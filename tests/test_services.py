@@ -16,7 +16,7 @@ from hoistway.sources import floor_csv
 from hoistway.sources.dataset import Dataset
 from hoistway.storage import tables
 from hoistway.streaming.ingest_sql import INGEST_FLOOR_POLLS
-from tests.building import at, correction, counting_rows_written, event, lift, poll, rows_of
+from tests.building import at, correction, counting_rows_written, event, floor_poll, lift, rows_of, stop
 from tests.comparing import assert_same, run_sql
 
 ALL_EVENT_KEYS = " UNION ".join(
@@ -26,10 +26,6 @@ ALL_EVENT_KEYS = " UNION ".join(
 )
 
 
-def stop(*_, **__):
-    raise RuntimeError("stopped on purpose")
-
-
 def test_a_stopped_run_resumes_without_repeating_finished_steps(spark, awkward_fleet, store_dir, monkeypatch):
     settings = ForecastSettings(boosting=Boosting(trees=10))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
@@ -52,10 +48,6 @@ def test_a_stopped_run_resumes_without_repeating_finished_steps(spark, awkward_f
     assert_same(reported, run_sql(awkward_fleet.folder, last_seen))
 
 
-def floor_poll(poll_id, floor, fetched_at):
-    return poll(poll_id, "floor", {"name": "Lift 1", "currentFloor": floor}, fetched_at)
-
-
 def test_a_second_run_takes_in_new_polls_and_corrections(spark, snapshot, store_dir):
     ten = at("2025-03-01 10:00")
     snapshot.add(tables.LIFTS, lift(1))

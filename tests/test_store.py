@@ -1,12 +1,15 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from hoistway.functions.clock import DAY
 from hoistway.operators import keyed
 from hoistway.operators.keyed import new, old
 from hoistway.operators.ranking import number_rows
@@ -14,9 +17,10 @@ from hoistway.sources.dataset import Dataset, Scope
 from hoistway.storage import folders
 from hoistway.storage.store import Store
 from hoistway.storage.tables import EVENTS, LIFTS, Table
-from tests.building import at, counting_rows_written, event, lift, rows_of
+from tests.building import at, counting_rows_written, data_files, event, lift, rows_of, stop
 
 READINGS = Table("readings", {"id": "string", "ts": "timestamp", "a": "int", "b": "int"}, key=("id", "ts"))
+BATCHED = replace(READINGS, batched=True)
 JANUARY, FEBRUARY, MARCH = at("2025-01-10"), at("2025-02-10"), at("2025-03-10")
 
 
@@ -26,7 +30,7 @@ def readings(spark):
 
 
 def files_in(store: Store, table: Table) -> set[Path]:
-    return set(Path(table.path(store.root).removeprefix("file:")).glob("*/*.parquet"))
+    return data_files(store.root, table.name)
 
 
 def test_insert_keeps_stored_rows_and_takes_null_as_a_key(spark, readings, store_dir):
@@ -63,23 +67,30 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, readings, store_dir):
     assert rows_of(store.read(READINGS)) == [("x", JANUARY, 1, 1)]
 
 
-def test_a_chunk_that_a_stop_left_deleted_is_restored_by_the_next_write(spark, readings, store_dir, monkeypatch):
-    def stop_after_spark_deleted_the_old_chunk(*_):
-        for path in files_in(store, READINGS):
-            path.unlink()
-        raise RuntimeError("stopped on purpose")
-
+def test_a_chunk_that_a_stop_left_deleted_is_restored_by_the_next_write(spark, readings, store_dir):
     store = Store(spark, store_dir)
-    store.overwrite(READINGS, readings(("x", JANUARY, 1, 1), ("y", JANUARY, 1, 1)))
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
-        patch.setattr(Store, "_apply_rewrite", stop_after_spark_deleted_the_old_chunk)
-        store.upsert(READINGS, readings(("x", JANUARY, 2, 2)))
-    assert rows_of(store.read(READINGS), "id", "a") == [("x", 2), ("y", 1)]
+    store.overwrite(READINGS, readings(("x", JANUARY, 2, 2), ("y", JANUARY, 1, 1)))
+    # What Spark leaves if it is stopped after deleting the old chunk and before moving the new one in.
+    table = Path(READINGS.path(store_dir))
+    (table / ".spark-staging-1").mkdir()
+    (table / ".spark-staging-1" / "_SUCCESS").touch()
+    (table / "chunk=2025-01-09").rename(table / ".spark-staging-1" / "chunk=2025-01-09")
     for row in [("x", JANUARY, 3, 3), ("z", JANUARY, 4, 4)]:
         store.upsert(READINGS, readings(row))
     assert rows_of(store.read(READINGS), "id", "a") == [("x", 3), ("y", 1), ("z", 4)]
 
 
+def test_a_table_whose_first_write_was_stopped_does_not_exist(spark, snapshot, store_dir, monkeypatch):
+    snapshot.add(EVENTS, event(1, JANUARY))
+    store = Store(spark, store_dir, snapshot.folder)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(folders, "move", stop)
+        store.create(EVENTS)
+    assert not store.holds(EVENTS)
+    store.create(EVENTS)
+    assert rows_of(spark.read.parquet(EVENTS.path(store_dir)), "ts") == [JANUARY]
+
+
 def test_tasks_that_die_halfway_leave_no_rows_behind(spark, store_dir):
     def dying_once(batches):
         yield from batches
@@ -130,14 +141,16 @@ def test_compaction_merges_the_files_of_fragmented_chunks(spark, readings, store
     assert len(files_in(store, READINGS)) == 2 and rows_of(store.read(READINGS)) == rows
 
 
-def test_expiry_deletes_files_only_in_a_store_of_its_own(spark, readings, store_dir):
-    own, named = Store(spark), Store(spark, store_dir)
-    for store in (own, named):
+def test_expiry_takes_chunks_from_every_reader_and_deletes_no_file(spark, readings, store_dir):
+    for store in (Store(spark), Store(spark, f"{store_dir}/it's here")):
         store.overwrite(READINGS, readings(("x", JANUARY, 1, 1), ("x", MARCH, 1, 1)))
-    assert own.expire(READINGS, date(2025, 2, 6)) == []
-    assert named.expire(READINGS, date(2025, 2, 6)) == [f"{store_dir}/readings.parquet/chunk=2025-01-09"]
-    assert (len(files_in(own, READINGS)), len(files_in(named, READINGS))) == (1, 2)
-    assert rows_of(own.read(READINGS), "ts") == rows_of(named.read(READINGS), "ts") == [MARCH]
+        name, before = store.database().register(READINGS), files_in(store, READINGS)
+        assert rows_of(spark.table(name), "ts") == [JANUARY, MARCH]
+        (archived,) = store.expire(READINGS, date(2025, 2, 6))
+        assert rows_of(spark.sql(f"SHOW PARTITIONS {name}"), "partition") == ["chunk=2025-03-06"]
+        for rows in (store.read(READINGS), spark.table(name), spark.read.parquet(READINGS.path(store.root))):
+            assert rows_of(rows, "ts") == [MARCH]
+        assert files_in(store, READINGS) < before and rows_of(spark.read.parquet(archived), "ts") == [JANUARY]
 
 
 def test_a_row_for_an_expired_chunk_is_kept_until_the_next_expiry(spark, readings, store_dir):
@@ -148,24 +161,36 @@ def test_a_row_for_an_expired_chunk_is_kept_until_the_next_expiry(spark, reading
     assert rows_of(added, "id") == ["late"]
     store.upsert(READINGS, readings(("late", JANUARY, 3, 3)))
     assert rows_of(store.read(READINGS)) == [("late", JANUARY, 3, 3), ("x", MARCH, 1, 1)]
-    assert len(store.expire(READINGS, date(2025, 2, 6))) == 2
+    assert len(store.expire(READINGS, date(2025, 2, 6))) == 1 and len(store.archived(READINGS)) == 2
     assert rows_of(store.read(READINGS), "ts") == [MARCH]
 
 
-def test_a_revision_writes_only_what_changes_until_it_is_compacted(spark, readings, store_dir):
+def test_a_batched_table_gets_only_what_changes_until_it_is_compacted(spark, readings, store_dir):
     store = Store(spark, store_dir)
-    store.overwrite(READINGS, readings(("z", MARCH, 1, None), ("x", MARCH, 1, 1), ("x", JANUARY, 1, 1)))
+    store.overwrite(BATCHED, readings(("z", MARCH, 1, None), ("x", MARCH, 1, 1), ("x", JANUARY, 1, 1)))
+    march = f"'{BATCHED.path(store_dir)}/chunk=2025-03-06/*.parquet'"
     for value, written in [(2, 2), (2, 0), (1, 1)]:
         with counting_rows_written(store_dir) as counts:
-            store.revise(READINGS, readings(("x", MARCH, value, 1), ("y", MARCH, 5, 5), ("z", MARCH, 1, None)))
+            store.upsert(BATCHED, readings(("x", MARCH, value, 1), ("y", MARCH, 5, 5), ("z", MARCH, 1, None)))
         assert counts.total() == written
-        assert rows_of(store.read(READINGS, start=MARCH), "id", "a") == [("x", value), ("y", 5), ("z", 1)]
-    assert rows_of(store.chunk_sizes(READINGS), "row_count") == [1, 3]
-    assert store.compact(READINGS, max_files=64) == [READINGS.chunk_of(MARCH)]
-    (compacted,) = (path for path in files_in(store, READINGS) if "2025-03" in path.parent.name)
+        elsewhere = duckdb.sql(f"SELECT id, max_by(a, batch_id) FROM {march} GROUP BY id, ts ORDER BY id").fetchall()
+        assert rows_of(store.read(BATCHED, start=MARCH), "id", "a") == [("x", value), ("y", 5), ("z", 1)] == elsewhere
+    assert rows_of(spark.table(store.database().register(BATCHED)).groupBy("chunk").count(), "count") == [1, 3]
+    assert store.compact(BATCHED, max_files=64) == [BATCHED.chunk_of(MARCH)]
+    (compacted,) = (path for path in files_in(store, BATCHED) if "2025-03" in path.parent.name)
     assert pq.read_table(compacted)["id"].to_pylist() == ["x", "y", "z"]
 
 
+def test_a_read_around_rows_leaves_out_other_lifts_and_the_days_between(spark, snapshot, store_dir):
+    snapshot.add(EVENTS, *(event(no, JANUARY + days * DAY) for no in (1, 2, 3) for days in range(12)))
+    store = Store(spark, store_dir, snapshot.folder)
+    store.create(EVENTS)
+    wanted = spark.createDataFrame([(1, JANUARY), (3, JANUARY + 5 * DAY)], "elevator_id long, ts timestamp")
+    assert rows_of(store.read_around(EVENTS, wanted, 2 * DAY), "elevator_id", "ts") == [
+        (no, JANUARY + days * DAY) for no, days in [(1, 0), (1, 1), (3, 5), (3, 6)]
+    ]
+
+
 def test_a_registry_can_be_emptied_and_never_reuses_an_id(spark, snapshot, store_dir):
     snapshot.add(LIFTS, lift(5))
     store = Store(spark, store_dir, snapshot.folder)
