@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One micro-batch of a service generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader for each streaming query, every start of a service would compile its plans anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression doubles the time it takes to build a plan.

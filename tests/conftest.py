@@ -63,3 +63,9 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def two_partitions(configure):
+    """A stream opens a state store for each partition, which takes longer than a test's few rows do."""
+    configure({"spark.sql.shuffle.partitions": 2})

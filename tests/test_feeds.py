@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from hoistway.functions.clock import HOUR, SECOND
 from hoistway.plans import feed_health, loads
 from hoistway.plans.defaults import AS_OF
@@ -13,6 +15,8 @@ from hoistway.streaming.feeds import Cadences
 from tests.building import floor_poll, lift, poll, rows_of, stop, wait_until
 from tests.comparing import assert_same, run_sql
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 
 def test_a_failing_feed_stops_no_other_and_resumes(spark, awkward_fleet, snapshot, store_dir, monkeypatch):
     arriving = Random(1).sample(awkward_fleet.rows[POLLS], len(awkward_fleet.rows[POLLS]))

@@ -4,6 +4,7 @@ from functools import partial
 from pathlib import Path
 from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -20,6 +21,8 @@ from hoistway.streaming.runner import Cadence
 from tests.building import at, event, fact, rows_of
 from tests.comparing import assert_same
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 TEN = at("2025-03-01 10:00")
 
 
