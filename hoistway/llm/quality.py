@@ -33,13 +33,12 @@ class Bands:
     Each edge is the farther of a factor of the median and a number of robust standard deviations of the logarithm,
     so a corpus without outliers loses nothing. The deviation comes from the shortest range that holds half of the
     texts, which junk in a third of them cannot stretch far. It moves an edge at most ``max_widening`` times beyond
-    its factor. A language with fewer than ``min_documents`` has no band.
+    its factor. That also keeps the band of a language with very few texts sound, so every language has one.
     """
 
     low_factor: float = 0.5
     high_factor: float = 3.0
     deviations: float = 3.0
-    min_documents: int = 20
     max_widening: float = 1.5
 
 
@@ -52,6 +51,7 @@ def judge_quality(documents: DataFrame, order: int = 3, bands: Bands = Bands())
 
     A null text is empty and fails, a long one is scored whole, and a null ``lang`` is a language of its own.
     Every row is judged and gives one row, also if it is repeated or has no id. Other columns are ignored.
+    An empty table gives an empty one.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
@@ -65,9 +65,13 @@ def judge_quality(documents: DataFrame, order: int = 3, bands: Bands = Bands())
         scored = stage(scored.withColumn("base_failed", base_failed))
         passed = scored.where("NOT base_failed").select(F.col("content").alias("doc_id"), "lang", "perplexity")
         originals = passed.dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti")
-        limits = broadcast_if_small(stage(language_bands(originals, bands)))
+        # A language whose passing texts are all copies of failing ones gets its band from those copies.
+        covered = originals.select(F.struct("lang").alias("language")).distinct()
+        uncovered = passed.withColumn("language", F.struct("lang")).join(keep(covered), "language", "left_anti")
+        banded = originals.unionByName(uncovered.drop("language").dropDuplicates(["doc_id"]))
+        limits = broadcast_if_small(stage(language_bands(banded, bands)))
     judged = scored.withColumn("language", F.xxhash64("lang")).join(limits, "language", "left")
-    in_band = F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
+    in_band = F.col("perplexity").between(F.col("lowest"), F.col("highest"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     kept = (~F.col("base_failed") & in_band).alias("kept")
     return judged.select("doc_id", *counts, "base_failed", kept, "perplexity", "lowest", "highest")
@@ -86,13 +90,12 @@ def language_bands(scored: DataFrame, bands: Bands) -> DataFrame:
         spread = np.exp(bands.deviations * shortest_half / _SHORTEST_HALF_OF_NORMAL)
         factors = np.array([1 / bands.low_factor, bands.high_factor])
         down, up = np.clip(spread, factors, factors * bands.max_widening)
-        edges = {"documents": [documents], "lowest": [median / down], "highest": [median * up]}
+        edges = {"lowest": [median / down], "highest": [median * up]}
         return pa.table({"language": histogram["language"][:1], **edges})
 
     level = F.round(F.log("perplexity"), 3).alias("level")
     histograms = scored.groupBy(F.xxhash64("lang").alias("language"), level).count().groupBy("language")
-    languages = histograms.applyInArrow(band, "language long, documents long, lowest double, highest double")
-    return languages.where(F.col("documents") >= bands.min_documents).drop("documents")
+    return histograms.applyInArrow(band, "language long, lowest double, highest double")
 
 
 def text_counts(column: pa.Array) -> dict[str, np.ndarray]:

@@ -179,6 +179,15 @@ def test_a_small_language_is_judged_alike_beside_a_huge_one(spark):
     assert [row.kept for row in beside] == [row.kept for row in alone]
 
 
+def test_gibberish_is_rejected_however_few_texts_its_language_has(spark):
+    rng = random.Random(1)
+    clean, junk = [" ".join(f"w{rng.randrange(60)}" for _ in range(100)) for _ in range(20)], gibberish(rng, 100)
+    texts = [(f"of {size}", text) for size in (9, 18, 19, 20) for text in (*clean[:size], junk)]
+    verdicts = judged(spark, [*texts, ("alone", clean[0])])
+    assert [row.kept for row in verdicts] == [text != junk for _, text in texts] + [True]
+    assert all(row.lowest < row.highest for row in verdicts)
+
+
 def test_a_third_of_distinct_junk_does_not_open_the_band(spark):
     rng = random.Random(1)
     texts = [prose(rng, 100) for _ in range(200)] + [gibberish(rng, 100) for _ in range(100)]
