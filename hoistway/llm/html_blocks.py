@@ -47,8 +47,10 @@ HINTS = {
     "links": ("related", "recommended", "popular", "trending", "teaser", "share", "social", "tags", "byline"),
     "content": ("article", "main", "content", "entry", "post", "story"),
 }
+# First words of names that say what an element has or is filed under, and not what it is.
+QUALIFIERS = ("has", "with", "without", "no", "show", "hide", "tag", "category", "topic")
 _HASHED_NAMES, _HASHED_WORDS = 16, 32
-_HINT_SLOTS = (*(f"hint:{kind}" for kind in HINTS), "innermost:content", "innermost:other")
+_HINT_SLOTS = (*(f"hint:{kind}" for kind in HINTS), "mentions:other", "innermost:content", "innermost:other")
 _SLOTS = (*BLOCK_TAGS, *_HINT_SLOTS, *range(_HASHED_NAMES))
 BITS = {slot: 1 << place for place, slot in enumerate(_SLOTS)}
 BOILERPLATE_HINTS = sum(BITS[f"hint:{kind}"] for kind in HINTS if kind != "content")
@@ -117,6 +119,23 @@ def block_vectors(pages: list[list[Block]]) -> Ragged:
     return Ragged(np.concatenate(columns, axis=1, dtype=np.float32), offsets)
 
 
+def _name_bits(names: str) -> int:
+    """The hints and hashed words of an element's names.
+
+    A compound name that begins with a qualifier, or stands beside a name for content, only *mentions* another part:
+    ``content sidebar-left`` is no sidebar. That is a feature of its own, for the labeller to weigh.
+    """
+    split = [[word.lower() for word in _NAME.findall(name)] for name in names.split()]
+    is_content = any(parts and all(word in HINTS["content"] for word in parts) for parts in split)
+    bits = 0
+    for parts in split:
+        only_mentions = len(parts) > 1 and (is_content or parts[0] in QUALIFIERS)
+        for word in parts:
+            bit = _HINT_BITS.get(word) or BITS[zlib.crc32(word.encode()) % _HASHED_NAMES]
+            bits |= BITS["mentions:other"] if only_mentions and bit & BOILERPLATE_HINTS else bit
+    return bits
+
+
 class _BlockParser(HTMLParser):
     """Keeps the open elements on a stack. Stray end tags are ignored, and missing ones are implied."""
 
@@ -146,8 +165,7 @@ class _BlockParser(HTMLParser):
         unseen = outer.unseen or tag in _UNSEEN_TAGS
         if attributes and tag not in ("html", "body"):
             unseen = unseen or "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
-            for name in _NAME.findall(" ".join(attributes.get(key) or "" for key in ("class", "id", "role"))):
-                own |= _HINT_BITS.get(name.lower()) or BITS[zlib.crc32(name.lower().encode()) % _HASHED_NAMES]
+            own |= _name_bits(" ".join(attributes.get(key) or "" for key in ("class", "id", "role")))
         path = outer.path | own
         if own & (BOILERPLATE_HINTS | BITS["hint:content"]):
             path = path & ~_INNERMOST | BITS["innermost:other" if own & BOILERPLATE_HINTS else "innermost:content"]

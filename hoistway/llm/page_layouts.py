@@ -8,7 +8,7 @@ import random
 from collections.abc import Sequence
 from html import escape
 
-from hoistway.llm.html_blocks import HINTS, Block, leaf_blocks
+from hoistway.llm.html_blocks import HINTS, QUALIFIERS, Block, leaf_blocks
 
 _MAIN_MARK = "\ue000"
 _TAGS = {
@@ -134,12 +134,18 @@ class _Layout:
         """Put a part in an element that tells its kind as far as the page's style does."""
         if self._style == "bare" or self._chance(self._unmarked_share):
             return self._plain(inner)
+        mention = self._mention() if self._chance(0.3 if kind == "content" else 0.1) else ""
         if self._style == "tags" and kind in _TAGS and self._chance(0.9):
             tag = "main" if kind == "content" and self._chance(0.15) else _TAGS[kind]
-            return f"<{tag}>{inner}</{tag}>"
+            return f'<{tag} class="{mention}">{inner}</{tag}>'
         tag = self._rng.choice(["div"] * 4 + ["section"] + ["p"] * ("<" not in inner and "{" not in inner))
         extra = self._rng.choice(["", "", *self._rng.sample(_PLAIN_NAMES, 2), "post"])
-        return f'<{tag} class="{self._rng.choice(HINTS[kind])} {extra}">{inner}</{tag}>'
+        return f'<{tag} class="{self._rng.choice(HINTS[kind])} {extra} {mention}">{inner}</{tag}>'
+
+    def _mention(self) -> str:
+        """A class that names some other part of a page, like ``has-sidebar``."""
+        other = self._rng.choice([hints for kind, hints in HINTS.items() if kind != "content"])
+        return f"{self._rng.choice(QUALIFIERS)}-{self._rng.choice(other)}"
 
     def _frame(self, inner: str) -> str:
         frames = ["{}", "{}", self._plain("{}"), "<table><tr><td>{}</td></tr></table>" if self._chance(0.2) else "{}"]

@@ -97,6 +97,21 @@ def test_other_layouts(labeller, layout):
     assert main_text.main_texts([page], labeller)[0].split("\n\n") == [TITLE, *STORY]
 
 
+def test_names_that_only_mention_other_parts_cost_no_text(spark, tmp_path):
+    wrappers = [
+        *(("article", names) for names in ("", "post tag-social", "post has-comments", "category-legal")),
+        *(("div", names) for names in ("content with-sidebar", "sidebar-left entry-content", "story commentsOpen")),
+        ("section", "main ad-free share-enabled"),
+    ]
+    layout = "<nav>{links}</nav><{0} class='{1}'>{story}</{0}><div class='post-comments'>{remark}</div>"
+    rows = [(-no, "u", layout.format(*wrapper, **PARTS)) for no, wrapper in enumerate(wrappers, 1)]
+    rows += sample_rows("pages", "page_id", "url", "html")
+    pages = frame(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.page_texts(spark, str(tmp_path)).where("page_id < 0").collect()
+    assert [row.text.split("\n\n") for row in found] == [[TITLE, *STORY]] * len(wrappers)
+
+
 def test_held_out_pages_give_exactly_their_article(spark, labeller):
     def article(page):
         blocks = re.split("<p>|</p>|</h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
