@@ -20,13 +20,20 @@ _LINKING_EXCEPTIONS = ("autoconf-", "bison-", "classpath-", "font-", "gcc-", "li
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(rb"[ \t]*([()]|[A-Za-z0-9]+(?:[.:-][A-Za-z0-9]+)*\+?)")
+_PROSE = re.compile(rb"[ \t]+(?:and|or|with)[ \t]+([a-z]+)(?![.:-]?[A-Za-z0-9])")
 _VERSION_TAIL = re.compile(r"(\.0)?(\+|-only|-or-later)?$")
 _CREATIVE_COMMONS_VERSION = re.compile(r"^(cc0|cc(?:-[a-z]{2})+)-\d.*")
 
 
 def tokens(text: bytes, position: int = 0) -> Iterator[str]:
-    """The lower-case tokens from ``position`` up to the end of the line or the first foreign character."""
+    """The lower-case tokens from ``position`` up to the end of the line or the first foreign character.
+
+    Prose ends them too: an operator and a plain word, both in small letters, where that word is no known licence.
+    """
     while match := _TOKEN.match(text, position):
+        prose = _PROSE.match(text, position)
+        if prose and restriction(prose[1].decode()) == UNKNOWN:
+            return
         yield match[1].decode().lower()
         position = match.end()
 

@@ -83,3 +83,11 @@ def test_the_sample_matches_brute_force(spark):
     rows = sorted(sample_rows("documents", "doc_id", "text"))
     assert [row[:6] for row in found] == [(key, *brute_force(text)) for key, text in rows]
     assert ["gpl-3" in row.labels for row in found] == ["General Public License, version 3" in text for _, text in rows]
+
+
+@pytest.mark.parametrize(
+    ("line", "labels"),
+    [("MIT and the rest is prose", "mit"), ("mit or isc or not.", "isc,mit"), ("MIT AND Beerware", "beerware,mit")],
+)
+def test_prose_after_a_tag_is_no_licence(line, labels):
+    assert licences.Scanner().scan(f"SPDX-License-Identifier: {line}".encode())["labels"] == labels
