@@ -72,24 +72,29 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     Pieces are keyed by ``doc_id`` and ``start``; their other columns are carried along. Each class is dealt over
     lanes that are numbered apart, so no task gets a whole class. The result does not depend on partitioning.
+    A piece of any other length is an error.
     """
     spark = pieces.sparkSession
     pieces = stage(pieces.drop("sequence_id", "offset"))
-    classed = pieces.withColumn("_slots", F.expr(f"{capacity} div length"))
+    slots = f"if(length > 0, {capacity} div length, 0) AS _slots"
+    classed = pieces.selectExpr("struct(*) AS piece", slots)
     # There are fewer than 2 * sqrt(capacity) classes, whatever the size of the corpus.
     totals = dict(classed.groupBy("_slots").count().collect())
-    classed = classed.withColumn("_lane", salt("doc_id", "start", ways=sum(totals.values()) // _PIECES_PER_LANE + 1))
+    if 0 in totals:
+        raise ValueError(f"{totals[0]} pieces do not have from 1 to {capacity} tokens")
+    key = ("piece.doc_id", "piece.start")
+    classed = classed.withColumn("_lane", salt(*key, ways=sum(totals.values()) // _PIECES_PER_LANE + 1))
 
     earlier = F.sum("count").over(Window.partitionBy("_slots").orderBy("_lane")) - F.col("count")
     lanes = classed.groupBy("_slots", "_lane").count().select("_slots", "_lane", earlier.alias("_earlier"))
     plan = spark.createDataFrame(_plan_classes(totals, capacity))
-    in_lane = Window.partitionBy("_slots", "_lane").orderBy("doc_id", "start")
+    in_lane = Window.partitionBy("_slots", "_lane").orderBy(*key)
     numbered = classed.join(lanes, ["_slots", "_lane"]).withColumn(
         "_number", F.col("_earlier") + F.row_number().over(in_lane) - 1
     )
     beyond = F.col("_number") - F.col("_in_full")
     sequence = F.when(beyond < 0, F.expr("_first + _number div _slots")).otherwise(F.get("_shared", beyond.cast("int")))
-    placed = numbered.join(F.broadcast(plan), "_slots").select(*pieces.columns, sequence.alias("sequence_id"))
+    placed = numbered.join(F.broadcast(plan), "_slots").select("piece.*", sequence.alias("sequence_id"))
     in_sequence = Window.partitionBy("sequence_id").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
     return placed.withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
 

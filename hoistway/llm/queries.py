@@ -96,10 +96,18 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 4096 tokens, with a checksum in place of each piece's ids."""
+def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Pack documents into sequences of 4096 tokens, with a checksum in place of each piece's ids.
+
+    The sequences themselves are written to ``output_dir``, which must be new, if one is given.
+    """
     pieces = packing.cut_documents(documents, vocabulary_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
-    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    listed = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    if output_dir is None:
+        return packing.pack(pieces.select(listed))
+    packed = packing.pack(pieces)
+    packing.assemble(packed, pad_id=0).write.parquet(output_dir)
+    return packed.select(*listed, "sequence_id", "offset")
 
 
 def token_store_digests(

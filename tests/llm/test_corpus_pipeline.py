@@ -1,8 +1,12 @@
 import random
+from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from hoistway.llm.tokenizing import vocabulary_file
 from hoistway.storage.folders import stage
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
@@ -47,9 +51,19 @@ def test_each_stage_takes_odd_rows_and_changes_only_what_it_should(spark):
 def test_the_whole_run_packs_what_all_stages_keep_and_leaves_only_its_result(spark, tmp_path, monkeypatch):
     documents(spark, planted_texts().items()).write.parquet(str(tmp_path / "documents.parquet"))
     monkeypatch.setattr("hoistway.storage.folders.shared_folder", lambda spark: str(tmp_path / "shared"))
-    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {*range(61), 102}
+    layout = sorted(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "sequences")).collect())
+    assert {row.doc_id for row in layout} == {*range(61), 102}
     assert [path.name for path in tmp_path.glob("shared/hoistway/*/*")] == ["packing"]
 
+    written = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    sequences, found = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in written}, defaultdict(list)
+    for piece in layout:
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length].tolist()
+    cleaned, tokenizer = planted_texts(), Tokenizer.from_file(vocabulary_file("word_bpe_49k.json", None))
+    cleaned[102] = cleaned[102].replace(cleaned[2][:300], "")
+    assert found == {key: [*tokenizer.encode(cleaned[key], add_special_tokens=False).ids, 2] for key in found}
+    assert sum(row.n_tokens for row in written) == sum(map(len, found.values()))
+
 
 def test_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))

@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from hoistway.llm import packing, queries
@@ -72,3 +73,16 @@ def test_sequences_hold_the_ids_of_odd_long_and_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert queries.packing_layout(documents(spark, [])).count() == 0
+
+
+def test_packing_carries_any_column_and_refuses_impossible_lengths(spark):
+    def pieces(length):
+        return spark.range(3).selectExpr("id AS doc_id", "0L AS start", f"CAST({length} AS bigint) AS length")
+
+    names = ("_slots", "_lane", "_number", "_first", "piece", "a.b")
+    packed = packing.pack(with_clashes(pieces(5), *names), capacity=10).collect()
+    assert sorted((row.sequence_id, row.offset) for row in packed) == [(0, 0), (0, 5), (1, 0)]
+    assert {row[name] for row in packed for name in names} == {"clash"}
+    for length in (0, 11, "NULL"):
+        with pytest.raises(ValueError, match="3 pieces"):
+            packing.pack(pieces(length), capacity=10)

@@ -4,8 +4,9 @@ import random
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from hoistway.llm import queries
+from hoistway.llm import filter_audit, merkle, queries, sharding
 from tests.llm.corpus import documents, prose
 
 
@@ -43,3 +44,22 @@ def test_losing_the_first_attempt_of_each_mapping_task_changes_nothing(spark, co
     monkeypatch.setattr(type(undisturbed), "mapInArrow", map_and_fail)
     assert sorted(query(spark, corpus_dir).collect()) == expected
     assert (tmp_path / "lost").exists()
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        filter_audit.text_features,
+        lambda rows: sharding.assign_shards(rows, 4),
+        lambda rows: merkle.build_manifest(rows.withColumn("lang", F.col("doc_id") % 2), ["doc_id", "text"]),
+    ],
+    ids=["filter_audit", "sharding", "merkle"],
+)
+def test_losing_the_first_attempt_of_each_reading_task_changes_nothing(spark, corpus_dir, operator):
+    def read_and_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A loss made up for the test")
+
+    rows = queries.read_table(spark, corpus_dir, "documents")
+    assert sorted(operator(rows.mapInArrow(read_and_fail, rows.schema)).collect()) == sorted(operator(rows).collect())
