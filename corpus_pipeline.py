@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, drop near duplicates, cut repeats, pack.
 
 Each stage works on all that the one before it kept, and all but the last return the columns of their input.
-Rows without a ``doc_id`` are left out, and an id that repeats counts once, with its greatest text.
+Rows without a ``doc_id`` are left out, and an id that repeats counts once, with its greatest text. Every stage takes
+a null text as empty, works on a long one whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +39,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _like(docs, docs.join(changed_ids, "doc_id", "left_anti").unionByName(shortened))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, which go to ``output_dir`` if it is given."""
     limit_batches(spark)
-    return queries.packing_layout(docs)
+    return queries.packing_layout(docs, output_dir=output_dir)
 
 
 STAGES = [
@@ -52,12 +53,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``. Only the last result stays in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` in ``sf_dir``. Only the last result stays in the shared folder.
+
+    Name a new ``output_dir`` to keep the sequences to train on; without it, only their layout is worked out.
+    """
     work, docs, previous = WorkFolder(spark, "corpus"), queries.read_table(spark, sf_dir, "documents"), None
     for name, function in STAGES:
+        options = {"output_dir": output_dir} if function is pack_sequences else {}
         with freeing_stages():
-            function(spark, docs, sf_dir).write.parquet(f"{work.path}/{name}")
+            function(spark, docs, sf_dir, **options).write.parquet(f"{work.path}/{name}")
         if previous:
             work.remove(previous)
         docs, previous = spark.read.parquet(f"{work.path}/{name}"), name
