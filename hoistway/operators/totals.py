@@ -5,7 +5,7 @@ One definition serves a batch over a table, the state of a stream, and adding la
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +51,15 @@ class Totals:
         """Each row once for each window that holds its ``ts``, with that window's time instead."""
         return self._named(rows.select("*", self._window())).drop("ts")
 
-    def running(self, parts: DataFrame, lookback: timedelta) -> DataFrame:
-        """The totals of a stream of ``parts``. A window closes when a fact comes from ``lookback`` after its end."""
-        windows = parts.withWatermark("ts", clock.interval(lookback)).groupBy(*self.keys, self._window())
-        return self._named(windows.agg(*(self.merged(name).alias(name) for name in self.measures)))
+    def running(self, parts: DataFrame, lookback: timedelta, since: datetime | None = None) -> DataFrame:
+        """The totals of a stream of ``parts``, for all windows or those that start ``since`` a time.
+
+        A window closes when a fact comes from ``lookback`` after its end.
+        """
+        recent = parts.where(clock.between("ts", since, None)).withWatermark("ts", clock.interval(lookback))
+        measures = (self.merged(name).alias(name) for name in self.measures)
+        windows = recent.groupBy(*self.keys, self._window()).agg(*measures)
+        return self._named(windows.where(clock.between("window.start", since, None)))
 
     def merged(self, measure: str) -> Column:
         return F.call_function(self.measures[measure][0], measure)

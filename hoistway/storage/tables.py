@@ -658,6 +658,9 @@ USAGE_ALERTS = replace(
     columns={"rule_name": "string", "tick": "timestamp", **_STATE_CHANGE, "severity": "string", "withdrawn": "boolean"},
     key=("rule_name", "tick"),
 )
+BACKLOGS = Table(
+    "stream_backlogs", {"service": "string", "newest": "timestamp"}, ("service",), time=None, starts_empty=True
+)
 USAGE_CLOCK = Table("usage_alerts_last_tick", {"tick": "timestamp"}, ("tick",), time=None)
 
 FEED_BATCHES = Table(

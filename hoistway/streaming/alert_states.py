@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from hoistway.functions import clock
 from hoistway.operators import rules
 from hoistway.operators.rules import ENDLESS, LiftRule
+from hoistway.storage.folders import staged
 from hoistway.storage.store import Store
 from hoistway.storage.tables import BATCH, Table, ddl
 from hoistway.streaming import runner
@@ -137,9 +138,9 @@ def start_alert_states(
         return valued.select("rule_name", "elevator_id", tick_no, BATCH, "rule_value", rule.breached.alias("breached"))
 
     def apply_batch(entries: DataFrame, _: int) -> None:
-        with store.incoming(log, log.conform(entries.withColumn("tick", ENDLESS.time(F.col("tick_no"))))) as batch:
+        with staged(log.conform(entries.withColumn("tick", ENDLESS.time(F.col("tick_no"))))) as batch, store.turn(log):
             certain, unsure = batch.where(F.isnotnull("state")), batch.where(F.isnull("state")).select(*log.key)
-            if not certain.isEmpty():
+            if not (store.holds(log) and certain.isEmpty()):
                 store.upsert(log, certain)
             if not unsure.isEmpty():
                 revise_state_log(store, log, watched, unsure, hold)
@@ -180,15 +181,16 @@ def _step(
     batches: Iterator[pd.DataFrame],
     state: GroupState,
 ) -> Iterator[pd.DataFrame]:
-    rows = [row for batch in batches for row in batch.itertuples(index=False)]
+    wanted = ("now", "tick_no", BATCH, "rule_value", "breached")
+    rows = [row for batch in batches for row in zip(*(batch[name].tolist() for name in wanted), strict=True)]
     if key[0] not in if_empty:
         return
     watch = Watch(waiting, if_empty[key[0]])
     if state.exists:
         watch.evaluated, watch.forgotten, *columns = state.get
         watch.windows = {tick: Reading(*reading) for tick, *reading in zip(*columns, strict=True)}
-    arrived = [(int(row.tick_no), Reading(int(row.batch_id), row.rule_value, bool(row.breached))) for row in rows]
-    now = max([state.getCurrentWatermarkMs() // _TICK_MS, *(int(row.now) for row in rows)])
+    arrived = [(int(tick), Reading(int(batch), value, bool(breached))) for _, tick, batch, value, breached in rows]
+    now = max([state.getCurrentWatermarkMs() // _TICK_MS, *(row[0] for row in rows)])
     entries = watch.advance(arrived, now, lookback)
     columns = ([getattr(reading, name) for reading in watch.windows.values()] for name in Reading._fields)
     state.update((watch.evaluated, watch.forgotten, list(watch.windows), *columns))

@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from hoistway.functions import clock
 from hoistway.operators import rules, totals, usage
 from hoistway.plans.defaults import AS_OF
+from hoistway.sources.dataset import Dataset
 from hoistway.storage import tables
 from hoistway.storage.store import Store
-from hoistway.storage.tables import AVAILABILITY_ALERTS, AVAILABILITY_WINDOWS, BATCH, ERROR_WINDOWS, LIVE_ROLLUP
+from hoistway.storage.tables import AVAILABILITY_ALERTS, AVAILABILITY_WINDOWS, BATCH, ERROR_WINDOWS, LIVE_ROLLUP, Table
 from hoistway.streaming import runner
 from hoistway.streaming.alert_states import LOOKBACK, start_alert_states
 from hoistway.streaming.runner import CATCH_UP, Cadence
-from hoistway.streaming.windows import start_windows
+from hoistway.streaming.windows import end_of_backlog, start_windows
 
 # How long a bucket of each grain stays in the state.
 ROLLUP_LOOKBACK = {"hour": 3 * clock.HOUR, "day": 3 * clock.DAY}
@@ -31,14 +32,18 @@ def stream_floor_rollup(
 ) -> DataFrame:
     """Add arriving events to their hourly and daily buckets, however old those are, and return all buckets."""
     store, events = Store(spark, store_dir, data_dir), runner.landed(spark, data_dir, tables.EVENTS, cadence)
-    runner.run_together(*(partial(start_floor_rollup, store, events, grain, cadence) for grain in ROLLUP_LOOKBACK))
+    newest = end_of_backlog(store, LIVE_ROLLUP.name, Dataset(spark, data_dir).events)
+    start = partial(start_floor_rollup, store, events, cadence=cadence, backlog_end=newest)
+    runner.run_together(*(partial(start, grain) for grain in ROLLUP_LOOKBACK))
     return store.read(LIVE_ROLLUP).drop("floor_sum")
 
 
-def start_floor_rollup(store: Store, events: DataFrame, grain: str, cadence: Cadence = CATCH_UP) -> StreamingQuery:
+def start_floor_rollup(
+    store: Store, events: DataFrame, grain: str, cadence: Cadence = CATCH_UP, backlog_end: datetime | None = None
+) -> StreamingQuery:
     """Keep one grain of ``live_floor_rollup`` current from any stream of events."""
-    name, lookback = f"live_rollup_{grain}", ROLLUP_LOOKBACK[grain]
-    return start_windows(name, events, totals.FLOORS[grain], lookback, store, LIVE_ROLLUP, cadence, {"grain": grain})
+    name, floors, lookback = f"live_rollup_{grain}", totals.FLOORS[grain], ROLLUP_LOOKBACK[grain]
+    return start_windows(name, events, floors, lookback, store, LIVE_ROLLUP, cadence, {"grain": grain}, backlog_end)
 
 
 def stream_last_known_floor(
@@ -68,8 +73,8 @@ def stream_error_rate_windows(
     lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
     """Count each lift's errors in sliding one-hour windows, and return the windows that have any."""
-    store, faults = Store(spark, store_dir, data_dir), runner.landed(spark, data_dir, tables.FAULTS, cadence)
-    start_windows("error_windows", faults, totals.ERRORS, lookback, store, ERROR_WINDOWS, cadence).awaitTermination()
+    store = Store(spark, store_dir, data_dir)
+    _start_hour_windows(store, tables.FAULTS, totals.ERRORS, ERROR_WINDOWS, lookback, cadence).awaitTermination()
     windows = store.read(ERROR_WINDOWS).withColumnRenamed("tick", "window_end")
     return windows.withColumn("breached", F.col("error_count") > threshold)
 
@@ -89,13 +94,20 @@ def stream_availability_alerts(
     In a continuous service the clock runs on from there. An entry that later snapshots disprove is kept in
     ``availability_alerts`` and marked ``withdrawn``.
     """
-    store, snapshots = Store(spark, store_dir, data_dir), runner.landed(spark, data_dir, tables.AVAILABILITY, cadence)
-    windows, now = AVAILABILITY_WINDOWS, cadence.clock_from(as_of)
+    store, windows, now = Store(spark, store_dir, data_dir), AVAILABILITY_WINDOWS, cadence.clock_from(as_of)
     watched = {windows: rules.availability_rule(threshold)}
     runner.run_chained(
         cadence,
-        partial(start_windows, windows.name, snapshots, totals.AVAILABILITY, lookback, store, windows, cadence),
+        partial(_start_hour_windows, store, tables.AVAILABILITY, totals.AVAILABILITY, windows, lookback, cadence),
         partial(start_alert_states, store, AVAILABILITY_ALERTS, watched, now, hold, cadence, lookback),
     )
     standing = store.read(AVAILABILITY_ALERTS).where(~F.col("withdrawn") & (F.col("tick") <= now))
     return standing.drop("rule_name", "withdrawn").withColumnRenamed("rule_value", "mean_pct")
+
+
+def _start_hour_windows(
+    store: Store, facts: Table, figures: totals.Totals, windows: Table, lookback: timedelta, cadence: Cadence
+) -> StreamingQuery:
+    stream = runner.landed(store.spark, store.snapshot, facts, cadence)
+    newest = end_of_backlog(store, windows.name, Dataset(store.spark, store.snapshot).read(facts))
+    return start_windows(windows.name, stream, figures, lookback, store, windows, cadence, backlog_end=newest)

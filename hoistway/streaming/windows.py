@@ -3,19 +3,23 @@
 Open windows are Spark's state, and a batch appends their totals without reading the table. The watermark closes a
 window and frees its state, after which Spark drops that window's rows. Each fact therefore also goes past the state.
 Where a batch has facts for a window but the state reports nothing, they were late, and are added to the stored row.
+
+A new stream has no watermark yet, and would take all history into its state. The windows of such a backlog go the
+way of late ones instead.
 """
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hoistway.functions import clock
 from hoistway.operators.totals import Totals
 from hoistway.storage.folders import staged
 from hoistway.storage.store import Store
-from hoistway.storage.tables import BATCH, Table
+from hoistway.storage.tables import BACKLOGS, BATCH, Table
 from hoistway.streaming import runner
 from hoistway.streaming.runner import CATCH_UP, Cadence
 
@@ -29,11 +33,13 @@ def start_windows(
     table: Table,
     cadence: Cadence = CATCH_UP,
     labels: Mapping[str, str] | None = None,
+    backlog_end: datetime | None = None,
 ) -> StreamingQuery:
     """Keep the ``totals`` of a stream of ``facts`` in a batched table, with one new row for each window that changes.
 
     The state holds the windows within ``lookback`` of the newest fact; that length changes no result.
-    Services that share a table are told apart by constant ``labels`` in its key.
+    Services that share a table are told apart by constant ``labels`` in its key. Windows from more than
+    ``lookback`` before ``backlog_end`` never enter the state. That time must not move back when a service restarts.
     """
     constants = {column: F.lit(value) for column, value in (labels or {}).items()}
 
@@ -54,11 +60,23 @@ def start_windows(
             append(open_windows.unionByName(_added_once(stored, late, totals, table, batch_id)))
 
     parts = totals.parts(facts)
-    from_state = totals.running(parts, lookback).withColumn("is_open", F.lit(True))
+    recent = totals.running(parts, lookback, since=backlog_end and backlog_end - lookback - totals.span)
+    from_state = recent.withColumn("is_open", F.lit(True))
     bypassing = totals.in_windows(parts).withColumn("is_open", F.lit(False))
     return runner.start(name, from_state.unionByName(bypassing), store, apply_batch, cadence)
 
 
+def end_of_backlog(store: Store, service: str, landed: DataFrame) -> datetime | None:
+    """The newest time, up to the present, of the facts that had ``landed`` when a service first started."""
+    noted = store.read(BACKLOGS).where(F.col("service") == service)
+    if not store.holds(BACKLOGS) or noted.isEmpty():
+        past = landed.where(F.col("ts").between(clock.instant(clock.EPOCH), F.current_timestamp()))
+        store.append(BACKLOGS, past.agg(F.lit(service).alias("service"), F.max("ts").alias("newest")))
+        noted = store.read(BACKLOGS).where(F.col("service") == service)
+    (micros,) = noted.select(F.unix_micros("newest")).first()
+    return None if micros is None else clock.EPOCH + micros * clock.MICROSECOND
+
+
 def _per_window(rows: DataFrame, totals: Totals) -> DataFrame:
     """Of an open window its totals from the state, and of a closed one those of the batch's facts."""
 

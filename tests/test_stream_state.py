@@ -15,7 +15,7 @@ from hoistway.sources.dataset import Dataset
 from hoistway.storage import tables
 from hoistway.storage.store import Store
 from hoistway.storage.tables import AVAILABILITY, AVAILABILITY_ALERTS, EVENTS, LIVE_ROLLUP
-from hoistway.streaming import ingest, monitors, runner
+from hoistway.streaming import ingest, monitors, runner, windows
 from hoistway.streaming.alert_states import Reading, Watch
 from hoistway.streaming.runner import Cadence
 from tests.building import at, event, fact, rows_of
@@ -54,6 +54,18 @@ def test_rollup_state_stays_bounded_and_what_the_watermark_drops_still_counts(sp
     assert_same(store.read(LIVE_ROLLUP).select(whole.columns), whole)
 
 
+def test_a_backlog_stays_out_of_the_state(spark, snapshot, store_dir):
+    store, data = Store(spark, store_dir), Dataset(spark, snapshot.folder)
+    for hours in (range(-500, 1), (-400, -2, 1)):
+        snapshot.add(EVENTS, *(event(1, TEN + no * HOUR + len(hours) * SECOND, no % 5) for no in hours))
+        newest = windows.end_of_backlog(store, "rollup", data.events)
+        events = runner.landed(spark, snapshot.folder, EVENTS)
+        states = states_of(monitors.start_floor_rollup(store, events, "hour", backlog_end=newest))
+        assert newest == TEN + 501 * SECOND and {state.numRowsTotal for state in states} <= {4, 5}
+    whole = floor_rollup(data.events, HOUR)
+    assert_same(store.read(LIVE_ROLLUP).select(whole.columns), whole)
+
+
 def test_the_last_known_floors_are_one_row_of_state_per_lift(spark, snapshot, store_dir):
     store = Store(spark, store_dir)
     for days, lifts in [(0, (1, 2, 3)), (400, (1,)), (-5, (1, 2))]:
