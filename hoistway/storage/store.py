@@ -104,17 +104,23 @@ class Store:
                 self._write(table, self.read(table), "append")
 
     def recover(self, table: Table) -> None:
-        """Finish an overwrite that a stop caught while Spark was exchanging the partitions.
+        """Deal with what Spark leaves behind if it is killed in a write. Every write begins with this.
 
-        Spark deletes a partition before it moves the new one in. After a stop between the two, the rows exist only
-        in Spark's staging folder. Every write begins with this.
+        The next append would publish the finished tasks of a stopped one beside its own, so those are set aside. An
+        overwrite deletes a partition before it moves the new one in, so one that got that far is finished.
         """
+
+        def set_aside(path: str) -> None:
+            folders.move(self.spark, path, folders.WorkFolder(self.spark, "_stopped", self.root).path)
+
         with self.turn(table):
+            for unfinished in folders.find(self.spark, f"{table.path(self.root)}/_temporary"):
+                set_aside(unfinished)
             for done in folders.find(self.spark, f"{table.path(self.root)}/.spark-staging-*/_SUCCESS"):
                 staging = done.removesuffix("/_SUCCESS")
                 paths = [f"{staging}/{name}" for name in layout.partitions(self.spark, staging, table)]
                 self._write(table, layout.read_files(self.spark, table, paths), "overwrite")
-                folders.move(self.spark, staging, folders.WorkFolder(self.spark, "_recovered", self.root).path)
+                set_aside(staging)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of every partition they fall in, or of a whole registry."""

@@ -31,9 +31,9 @@ class Table:
     a small part of the fleet. A ``batched`` table changes all the time, so it is only appended to: its files have
     a ``batch_id``, and each key's row of the highest batch counts. A registry is small and is written whole.
 
-    ``lineage`` columns say which poll or service wrote a row, so that loads can be repeated. They
-    are null in rows that came any other way, and files need not have them. A table that ``starts_empty`` holds
-    what a store's own jobs found, so the store does not take it over from its input folder.
+    ``lineage`` columns say which poll or service wrote a row, so that loads can be repeated. They are null in rows
+    that came any other way, and files need not have them. A table that ``starts_empty`` holds what a store's own
+    jobs found, so the store does not take it over from its input folder.
     """
 
     name: str

@@ -4,9 +4,10 @@ What a batch touches is computed anew from the stored facts and not added to ear
 therefore be repeated after a stop at any point, and a late poll revises exactly what it affects.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +55,22 @@ def live_store_upkeep(
 ) -> DataFrame:
     """Import the history files, then run the floor feed, and look after the events while it runs.
 
-    The upkeep runs as the feed starts, then every ``upkeep_every``, and once more when the feed has ended. Its time
+    The upkeep runs as the feed starts, then every ``upkeep_every``, and at the end if events have come since. Its time
     is ``as_of``, and runs on from there in a continuous service. Polls land in ``landing_dir``, or else ``data_dir``.
 
     Returns both rollups by ``grain``. They outlive the events; ``raw_trips`` counts those that a bucket still has.
     """
     store, lead = Store(spark, store_dir, data_dir), clock.as_utc(as_of) - datetime.now(UTC)
+    has_news = Event()
 
     def look_after() -> None:
-        with freeing_stages():
+        with freeing_stages(), store.turn(EVENTS):
+            has_news.clear()
             look_after_events(store, datetime.now(UTC) + lead if cadence.every else as_of)
 
     if store.has(IMPORT_FILES):
         imports.import_floor_csv(spark, data_dir, store.root, as_of=as_of)
-    feed = start_floor_feed(store, landing_dir or data_dir, [rollups.HOURS], cadence)
+    feed = start_floor_feed(store, landing_dir or data_dir, [rollups.HOURS], cadence, has_news.set)
     try:
         look_after()
         while not feed.awaitTermination(upkeep_every.total_seconds()):
@@ -75,7 +78,8 @@ def live_store_upkeep(
             look_after()
     finally:
         feed.stop()
-    look_after()
+    if has_news.is_set():
+        look_after()
     return _both_rollups(store, store.read(EVENTS), "raw_trips")
 
 
@@ -149,20 +153,29 @@ def live_usage_alerts(
 
 
 def start_floor_feed(
-    store: Store, landing_dir: str, following: Collection[Summary], cadence: Cadence = CATCH_UP
+    store: Store,
+    landing_dir: str,
+    following: Collection[Summary],
+    cadence: Cadence = CATCH_UP,
+    notify: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Bring some totals of the events up to date, and start the floor feed, whose batches they are ``following``."""
+    """Bring some totals of the events up to date, and start the floor feed, whose batches they are ``following``.
+
+    ``notify`` is called for each batch that brings events.
+    """
     for summary in following:
         summary.catch_up(store)
-    take = partial(loads.store_floor_polls, store, service=_FLOOR_SERVICE, then=_follower(store, following))
+    take = partial(loads.store_floor_polls, store, service=_FLOOR_SERVICE, then=_follower(store, following, notify))
     return start_polls(store, landing_dir, _FLOOR_SERVICE, [FLOOR_FEED], take, cadence)
 
 
-def _follower(store: Store, following: Collection[Summary]) -> loads.Follower:
+def _follower(store: Store, following: Collection[Summary], notify: Callable[[], None] | None = None) -> loads.Follower:
     def follow(table: Table, offered: DataFrame) -> None:
         for summary in following:
             if summary.facts is table:
                 summary.follow(store, offered)
+        if notify:
+            notify()
 
     return follow
 

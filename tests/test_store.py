@@ -80,6 +80,17 @@ def test_a_chunk_that_a_stop_left_deleted_is_restored_by_the_next_write(spark, r
     assert rows_of(store.read(READINGS), "id", "a") == [("x", 3), ("y", 1), ("z", 4)]
 
 
+def test_the_finished_tasks_of_a_killed_append_are_not_published_by_the_next(spark, readings, store_dir):
+    store = Store(spark, store_dir)
+    store.append(READINGS, readings(("x", JANUARY, 1, 1)))
+    # What Spark leaves if it is killed after a task has committed and before the job has.
+    task = Path(READINGS.path(store_dir)) / "_temporary" / "0" / "task_1_0001_m_000000"
+    task.mkdir(parents=True)
+    (task.parents[2] / "chunk=2025-01-09").rename(task / "chunk=2025-01-09")
+    store.insert_absent(READINGS, readings(("x", JANUARY, 1, 1)))
+    assert rows_of(store.read(READINGS), "id") == ["x"]
+
+
 def test_a_table_whose_first_write_was_stopped_does_not_exist(spark, snapshot, store_dir, monkeypatch):
     snapshot.add(EVENTS, event(1, JANUARY))
     store = Store(spark, store_dir, snapshot.folder)
