@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
+from hoistway.llm import queries
 from hoistway.llm.similar_vectors import Projections, near_duplicate_vectors
 from tests.llm.corpus import frame, smallest_reached, with_clashes
 
@@ -41,6 +42,16 @@ def test_matches_brute_force_with_a_hot_group_cut_into_tiles(spark):
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_production_settings_find_the_links_of_a_large_label(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    vectors = unit(rng.standard_normal((1000, 64))).repeat(3, axis=0) + rng.standard_normal((3000, 64)) * 0.034
+    links = (unit(vectors) @ unit(vectors).T >= 0.93).sum(axis=1) - 1
+    table = embeddings(spark, [(key, 0, vector) for key, vector in enumerate(vectors)])
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = np.array([row.n_links for row in sorted(queries.near_duplicate_embeddings(spark, str(tmp_path)).collect())])
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum() > 2000
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     rows = [(1, 0, [1.0, 1.0]), (2, 0, [1e300, 1e300]), (3, 0, [1e-300, 1e-300]), (4, 0, [1.0, 1.0])]
