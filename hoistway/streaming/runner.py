@@ -67,9 +67,10 @@ def written(store: Store, table: Table) -> DataFrame:
     """The rows of each file that is written to a stored table, as a stream.
 
     The rows of a rewritten partition come again, so this tells what may have changed; it is no stream to count.
+    A store's files appear soon after they are written, so only the names of the last week's are held in memory.
     """
     path = f"{table.path(store.root)}/{CHUNK}=*"
-    return _files(store.spark, path, table.file_schema, _FOR_GOOD, ignoreMissingFiles=True)
+    return _files(store.spark, path, table.file_schema, clock.WEEK, ignoreMissingFiles=True)
 
 
 def written_or_expired(store: Store, table: Table) -> DataFrame:
