@@ -39,6 +39,16 @@ def test_a_failing_feed_stops_no_other_and_resumes(spark, awkward_fleet, snapsho
     assert store.read(tables.REFUSED_POLLS).count() == sum(rows_of(report, "refused_polls")) > 0
 
 
+def test_only_answers_that_are_no_json_are_unreadable(spark, snapshot):
+    # Made-up answers: the first three are cut off, a page and missing; the others are JSON without a record.
+    bodies = ['{"name":', "<html>", None, " null ", "[]"]
+    polls = [poll(no, "floor", body, AS_OF + no * SECOND) for no, body in enumerate(bodies)]
+    snapshot.add(POLLS, *polls, polls[0], poll(9, "floor", "<html>", AS_OF + HOUR, http_status=503))
+    assert rows_of(feed_health.unreadable_bodies(spark, snapshot.folder)) == [
+        ("Lift 1", "floor", 5, 3, AS_OF + 2 * SECOND)
+    ]
+
+
 def test_feeds_run_at_their_own_cadences_and_stop_alone(spark, snapshot, store_dir):
     def land(no):
         fault = poll(10 + no, "faults", [{"date": "2025-04-04T10:00:00Z", "id": no}])
