@@ -290,14 +290,14 @@ def test_rule_states_at_two_ticks(spark, snapshot):
     snapshot.add(tables.FAULTS, *[fault(1, before - MINUTE)] * 6)
     snapshot.add(tables.AVAILABILITY, fact(1, before, availability_pct=95.0))
     assert rows_of(JOBS["log_rule_states"](spark, snapshot.folder, span=10 * MINUTE)) == [
-        ("error_rate", before, 6.0, "pending", "critical"),
-        ("error_rate", AS_OF, 6.0, "firing", "critical"),
-        ("low_availability", before, 100.0, "ok", "critical"),
-        ("low_availability", AS_OF, 95.0, "ok", "critical"),
-        ("no_data", before, 1.0, "ok", "warning"),
-        ("no_data", AS_OF, 0.0, "pending", "warning"),
-        ("trip_deviation", before, 0.0, "ok", "info"),
-        ("trip_deviation", AS_OF, 0.0, "ok", "info"),
+        ("error_rate", before, 6.0, "pending", "critical", False, None),
+        ("error_rate", AS_OF, 6.0, "firing", "critical", True, None),
+        ("low_availability", before, 100.0, "ok", "critical", False, None),
+        ("low_availability", AS_OF, 95.0, "ok", "critical", False, None),
+        ("no_data", before, 1.0, "ok", "warning", False, None),
+        ("no_data", AS_OF, 0.0, "pending", "warning", False, None),
+        ("trip_deviation", before, 0.0, "ok", "info", False, None),
+        ("trip_deviation", AS_OF, 0.0, "ok", "info", False, None),
     ]
 
 
