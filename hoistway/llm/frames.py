@@ -1,11 +1,12 @@
 """DataFrame steps that the corpus operators share: unique ids, checked broadcasts and salted joins."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoistway.session import defaults
 from hoistway.storage.folders import stage, staged
 
 BROADCAST_BYTES = 64 << 20
@@ -23,6 +24,11 @@ def scratch() -> Iterator[Keep]:
         yield lambda rows: stack.enter_context(staged(rows))
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection."""
+    return defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def limit_batches(spark: SparkSession, size: int = 4 << 20) -> None:
     """Hand Python workers ``size`` bytes at a time, unless the session has a limit of its own.
 

@@ -106,8 +106,7 @@ def score(
     def scored(batches: Iterator[pa.RecordBatch], arrays: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             numbers, _, grams = _grams(batch, order)
-            per_word = _costs(numbers, grams, arrays, leave_out) / (_spelt_words(batch["text"]) + 1)
-            perplexity = np.exp(np.minimum(per_word, _LARGEST_EXPONENT))
+            perplexity = perplexities(_costs(numbers, grams, arrays, leave_out), spelt_words(batch["text"]))
             columns = {"doc_id": batch["doc_id"], "lang": batch["lang"], "perplexity": perplexity}
             yield pa.record_batch(columns | {name: batch[name] for name in carried} | measure(batch["text"]))
 
@@ -264,11 +263,25 @@ def _costs(numbers: Ragged, grams: np.ndarray, arrays: list[np.ndarray], leave_o
     for count, discount, total, reserved in reversed(levels):
         chances.append(np.divide(count - discount + reserved * chances[-1], total, chances[-1].copy(), where=total > 0))
     count, _, total, _ = levels[0]
-    recited = leave_out & _recited((count / np.maximum(total, 1))[places], owners)
-    return -Ragged(np.log(np.where(recited, chances[1][places], chances[-1][places])), numbers.offsets).sums(np.float64)
+    quoted = leave_out & recited((count / np.maximum(total, 1))[places], owners)
+    return -Ragged(np.log(np.where(quoted, chances[1][places], chances[-1][places])), numbers.offsets).sums(np.float64)
 
 
-def _recited(shares: np.ndarray, owners: np.ndarray) -> np.ndarray:
+def discounts_of(*counts_of_counts: np.ndarray) -> np.ndarray:
+    """Each language's discounts for the counts 0 to 3, from its numbers of n-grams with the counts 1 to 4."""
+    seen, times = np.stack(counts_of_counts, axis=1), np.arange(1, 4)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scale = seen[:, :1] / (seen[:, :1] + 2 * seen[:, 1:2])
+        estimates = times - (times + 1) * scale * (seen[:, 1:] / seen[:, :-1])
+    return np.pad(np.where((estimates > 0) & (estimates < times), estimates, _FALLBACK_DISCOUNTS), ((0, 0), (1, 0)))
+
+
+def perplexities(costs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """From each text's negative log probability and its number of words. Its end counts as one more."""
+    return np.exp(np.minimum(costs / (words + 1), _LARGEST_EXPONENT))
+
+
+def recited(shares: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Whether each n-gram lies in a run of known ones, most of which make up nearly all that follows their context."""
 
     def windows(values: np.ndarray, padding: int = _PASSAGE_GRAMS - 1) -> np.ndarray:
@@ -279,7 +292,7 @@ def _recited(shares: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return windows(runs, 0).any(axis=0)
 
 
-def _spelt_words(column: pa.Array) -> np.ndarray:
+def spelt_words(column: pa.Array) -> np.ndarray:
     """The number of words of each text that hold a letter or a digit. Anything beyond ASCII counts as a letter."""
     texts = Ragged.of_bytes(column)
     starts, _ = word_ranges(texts)

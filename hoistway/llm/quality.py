@@ -6,6 +6,7 @@ predictable to be prose. Each text is scored with its own counts left out of the
 Exact and near copies count once, in the model and in the bands, and each is held to the band like any other text.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoistway.llm import kneser_ney, minhash, words
-from hoistway.llm.arrays import Ragged, factorize, hash_ranges, mix, offsets_of
-from hoistway.llm.frames import broadcast_if_small, identified, scratch, utf8
-from hoistway.storage.folders import stage
+from hoistway.llm import corpus_perplexity, minhash, words
+from hoistway.llm.arrays import Ragged, factorize, hash_ranges, mix, offsets_of, slices
+from hoistway.llm.frames import broadcast_if_small, freeing_shuffles, identified, scratch, utf8, with_totals
+from hoistway.storage.folders import freeing_stages, stage
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _WINDOW_WORDS = 3
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SHORTEST_HALF_OF_NORMAL = 1.349
@@ -55,14 +57,16 @@ def judge_quality(documents: DataFrame, order: int = 3, bands: Bands = Bands())
     """
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
-    texts = documents.select("doc_id", F.col("lang").cast("string"), utf8("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), utf8("text"))
     texts = texts.withColumn("content", F.xxhash64("lang", "text"))
-    with scratch() as keep:
+    with freeing_shuffles(documents.sparkSession), scratch() as keep:
+        measured = keep(_measured(texts))
         distinct = identified(texts.select(F.col("content").alias("doc_id"), "lang", "text"))
-        copies = broadcast_if_small(keep(_near_copies(distinct)))
-        model = kneser_ney.fit(distinct.join(copies, "doc_id", "left_anti"), order, keep)
-        scored = kneser_ney.score(texts, model, text_counts, carried=["content"], leave_out=True)
-        scored = stage(scored.withColumn("base_failed", base_failed))
+        with freeing_stages():
+            copies = broadcast_if_small(keep(_near_copies(distinct, measured)))
+        marked = distinct.join(copies.withColumn("is_copy", F.lit(True)), "doc_id", "left")
+        perplexities = corpus_perplexity.leave_one_out(marked.withColumn("counted", F.isnull("is_copy")), order)
+        scored = stage(_with_perplexity(measured, perplexities).withColumn("base_failed", base_failed))
         passed = scored.where("NOT base_failed").select(F.col("content").alias("doc_id"), "lang", "perplexity")
         originals = passed.dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti")
         # A language whose passing texts are all copies of failing ones gets its band from those copies.
@@ -72,9 +76,8 @@ def judge_quality(documents: DataFrame, order: int = 3, bands: Bands = Bands())
         limits = broadcast_if_small(stage(language_bands(banded, bands)))
     judged = scored.withColumn("language", F.xxhash64("lang")).join(limits, "language", "left")
     in_band = F.col("perplexity").between(F.col("lowest"), F.col("highest"))
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     kept = (~F.col("base_failed") & in_band).alias("kept")
-    return judged.select("doc_id", *counts, "base_failed", kept, "perplexity", "lowest", "highest")
+    return judged.select("doc_id", *_COUNTS, "base_failed", kept, "perplexity", "lowest", "highest")
 
 
 def language_bands(scored: DataFrame, bands: Bands) -> DataFrame:
@@ -114,10 +117,30 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _near_copies(distinct: DataFrame) -> DataFrame:
+def _measured(texts: DataFrame) -> DataFrame:
+    """The rows with their ``text_counts`` in place of the text."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            carried = {name: batch[name] for name in ("doc_id", "lang", "content")}
+            yield pa.record_batch(carried | text_counts(batch["text"]))
+
+    counts = ", ".join(f"{name} long" for name in _COUNTS)
+    return texts.mapInArrow(measure, f"doc_id long, lang string, content long, {counts}")
+
+
+def _with_perplexity(rows: DataFrame, perplexities: DataFrame) -> DataFrame:
+    """Give each row the perplexity of its ``content``, spreading a large group of copies over tasks."""
+    scores = perplexities.toDF("content", "score")
+    both = rows.unionByName(scores, allowMissingColumns=True)
+    shared = with_totals(both, ["content"], "doc_id", F.max("score").alias("perplexity"))
+    return shared.where(F.isnull("score")).drop("score")
+
+
+def _near_copies(distinct: DataFrame, measured: DataFrame) -> DataFrame:
     """The ``doc_id`` of all but one text of each language in each group of confirmed near duplicates."""
     groups = minhash.near_duplicates(distinct).select("doc_id", "component_id")
-    members = distinct.select("doc_id", "lang").join(groups, "doc_id")
+    members = measured.select(F.col("content").alias("doc_id"), "lang").distinct().join(groups, "doc_id")
     firsts = members.groupBy("component_id", "lang").agg(F.min("doc_id").alias("doc_id"))
     return groups.select("doc_id").join(firsts, "doc_id", "left_anti")
 
