@@ -41,7 +41,7 @@ from hoistway.llm.arrays import (
     slices,
 )
 from hoistway.llm.frames import freeing_shuffles, total_bytes, utf8
-from hoistway.llm.integers import compress, expand, stable_order
+from hoistway.llm.integers import compress, compress_counts, expand, expand_counts, stable_order
 from hoistway.llm.kneser_ney import discounts_of, perplexities, recited, spelt_words
 from hoistway.llm.words import word_ranges
 from hoistway.storage.folders import WorkFolder, stage
@@ -176,7 +176,7 @@ def _encode(batch: pa.RecordBatch, order: int) -> Block:
         "vocabulary": compress(spoken[at], lengths[at]),
         "spellings": compress(gather(data, starts[at], lengths[at]).values),
         "symbols": compress(ranks[numbers]),
-        "owned": compress(np.repeat(batch["counted"].to_numpy(), texts.lengths) * texts.values),
+        "owned": compress_counts(np.repeat(batch["counted"].to_numpy(), texts.lengths) * texts.values),
         "figures": [],
         "tallies": [],
     }
@@ -204,7 +204,7 @@ def _as_table(block: Block) -> pa.Table:
 
 
 def _expand_all(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([expand(part) for part in column.to_pylist()], axis=1)
+    return np.concatenate([expand_counts(part) for part in column.to_pylist()], axis=1)
 
 
 def _word_hashes(block: Block) -> np.ndarray:
@@ -230,7 +230,7 @@ def _ask_grams(size: int, are_contexts: bool, block: Block, wanted: Callable) ->
     The first figure is the count. A context also has the number of words that follow it once, twice and more often,
     and what the latter have beyond three.
     """
-    hashes, (owned,) = _gram_hashes(_word_hashes(block), size), expand(block["owned"])
+    hashes, (owned,) = _gram_hashes(_word_hashes(block), size), expand_counts(block["owned"])
     places = wanted(hashes)
     places = places[stable_order(hashes[places])]
     figures = [owned[places] > 0]
@@ -262,7 +262,7 @@ def _questions(ask: Ask, own: range, shards: int, batches: Iterator[pa.RecordBat
                 "shard": int(shard[start]),
                 "block": block["block"],
                 "keys": keys[start:stop].tobytes(),
-                "figures": compress(*(figure[start:stop] for figure in figures)),
+                "figures": compress_counts(*(figure[start:stop] for figure in figures)),
             }
             for start, stop in pairwise(run_offsets(shard).tolist())
         ]
@@ -280,7 +280,7 @@ def _answer(questions: pa.Table) -> pa.Table:
     numbers[ascending], owns[ascending] = np.cumsum(is_first) - 1, is_first
     totals = [np.add.reduceat(figure[ascending], starts)[numbers] for figure in _expand_all(questions["figures"])]
     spans = pairwise((asked.offsets // keys.itemsize).tolist())
-    answers = [compress(*(figure[start:stop] for figure in (owns, *totals))) for start, stop in spans]
+    answers = [compress_counts(*(figure[start:stop] for figure in (owns, *totals))) for start, stop in spans]
     return questions.select(["shard", "block"]).append_column("figures", pa.array(answers, pa.binary()))
 
 
@@ -295,9 +295,9 @@ def _store_answers(size: int, block: Block, answers: np.ndarray) -> pa.Table:
     tallies = np.zeros((len(per_place), language.max() + 1), np.int64)
     for tally, values in zip(tallies, per_place, strict=True):
         np.add.at(tally, language, Ragged(values, offsets_of(lengths)).sums())
-    added = {"figures": compress(count, *of_context), "tallies": compress(*tallies)}
+    added = {"figures": compress_counts(count, *of_context), "tallies": compress(*tallies)}
     # Nothing shorter than a word is counted from the owned n-grams.
-    carried = {"owned": compress(owned) if size > 1 else b""}
+    carried = {"owned": compress_counts(owned) if size > 1 else b""}
     return _as_table(block | carried | {name: [*block[name], value] for name, value in added.items()})
 
 
@@ -319,7 +319,7 @@ def _level(block: Block, words: np.ndarray, owners: np.ndarray, size: int) -> _L
     new_entry = new_key | run_starts(owners[ascending])
     entries = np.empty(len(hashes), np.int64)
     entries[ascending] = np.cumsum(new_entry) - 1
-    figures = expand(block["figures"][-size]).take(np.cumsum(new_key[new_entry]) - 1, axis=1)
+    figures = expand_counts(block["figures"][-size]).take(np.cumsum(new_key[new_entry]) - 1, axis=1)
     return _Level(entries, ascending[new_entry], figures)
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 _CODEC = "zstd"
+_ROWS_TO_GUESS_FROM = 255
 
 
 def compress(*columns: np.ndarray) -> bytes:
@@ -34,6 +35,27 @@ def expand(data: bytes, dtype: type = np.int64) -> np.ndarray:
     return columns
 
 
+def compress_counts(*columns: np.ndarray) -> bytes:
+    """Like ``compress``, for columns in which most rows are the same. That row is stored once, and a bit marks it."""
+    heads = (np.sort(column[:_ROWS_TO_GUESS_FROM]) for column in columns)
+    usual = [head[len(head) // 2 :][:1] for head in heads]
+    differs = np.logical_or.reduce([column != value for column, value in zip(columns, usual, strict=True)])
+    marks, others = compress(np.packbits(differs)), np.flatnonzero(differs)
+    rows = compress(*(np.append(value, column[others]) for column, value in zip(columns, usual, strict=True)))
+    return len(differs).to_bytes(6, "little") + len(marks).to_bytes(6, "little") + marks + rows
+
+
+def expand_counts(data: bytes) -> np.ndarray:
+    """What ``compress_counts`` was given, as the rows of a matrix."""
+    length, rows_at = int.from_bytes(data[:6], "little"), 12 + int.from_bytes(data[6:12], "little")
+    differs = np.unpackbits(expand(data[12:rows_at], np.uint8)[0], count=length).view(bool)
+    rows, others = expand(data[rows_at:]), np.flatnonzero(differs)
+    columns = np.repeat(rows[:, :1], length, axis=1)
+    for column, values in zip(columns, rows, strict=True):
+        column[others] = values[1:]
+    return columns
+
+
 def stable_order(hashes: np.ndarray) -> np.ndarray:
     """The positions of unsigned hashes in ascending order, and those of equal ones in their own.
 

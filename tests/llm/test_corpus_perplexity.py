@@ -1,17 +1,20 @@
+import math
 import random
+import statistics
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from hoistway.llm import kneser_ney
+from hoistway.llm import kneser_ney, quality
 from hoistway.llm.corpus_perplexity import Portions, leave_one_out
-from hoistway.llm.integers import compress, expand, stable_order
+from hoistway.llm.integers import compress, compress_counts, expand, expand_counts, stable_order
 from hoistway.storage import folders
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
-from tests.llm.test_quality import textbook_model
+from tests.llm.test_quality import gibberish, judged, plain_counts, textbook_model
 
 
 def documents(spark, rows):
@@ -27,6 +30,7 @@ def perplexities(scored):
 def test_columns_come_back_as_they_were(rows):
     columns = np.array(rows, np.int64).reshape(-1, 3).T
     assert np.array_equal(expand(compress(*columns)), columns)
+    assert np.array_equal(expand_counts(compress_counts(*columns.repeat(3, axis=1))), columns.repeat(3, axis=1))
 
 
 @settings(deadline=None, database=None)
@@ -56,5 +60,66 @@ def test_many_blocks_and_passes_give_the_scores_of_the_stored_model(spark):
     assert not folders.find(spark, f"{folders.shared_folder(spark)}/hoistway/perplexity-*")
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from([0.0, 0.5, 0.75, 1.0, 1.0]), min_size=1, max_size=30), min_size=1, max_size=4))
+def test_recited_runs_equal_plain_python(texts):
+    def is_recited(shares, place):
+        runs = (shares[first : first + 8] for first in range(max(place - 7, 0), place + 1))
+        return any(len(run) == 8 and all(run) and sum(share >= 0.75 for share in run) > 4 for run in runs)
+
+    found = kneser_ney.recited(np.concatenate(texts), np.repeat(np.arange(len(texts)), list(map(len, texts))))
+    assert found.tolist() == [is_recited(shares, place) for shares in texts for place in range(len(shares))]
+
+
+def test_every_verdict_and_the_band_equal_plain_python(spark):
+    rng = random.Random(1)
+    texts = [" ".join(f"w{rng.randrange(60)}" for _ in range(80)) for _ in range(30)]
+    texts += [gibberish(rng, 80), gibberish(rng, 49), "ka lo mi " * 30, *ODD_TEXTS[4:]]
+    scores = {text: textbook_model(texts, 3, without=at)(text) for at, text in enumerate(texts)}
+    passing = [text for text in texts if (counts := plain_counts(text))[0] >= 50 and 2 * counts[-1] <= counts[0]]
+    levels = sorted(round(math.log(scores[text]), 3) for text in passing)
+    spread = math.exp(3 * min(high - low for low, high in zip(levels, levels[len(levels) // 2 :])) / 1.349)
+    median = math.exp(statistics.median(levels))
+    lowest, highest = median / min(max(spread, 2), 3), median * min(max(spread, 3), 4.5)
+
+    with_copies = texts + texts[28:32] * 5
+    verdicts = judged(spark, [("xx", text) for text in with_copies])
+    assert [row.perplexity for row in verdicts] == pytest.approx([scores[text] for text in with_copies])
+    assert (verdicts[0].lowest, verdicts[0].highest) == pytest.approx((lowest, highest))
+    kept = {text for text in passing if lowest <= scores[text] <= highest}
+    assert [row.kept for row in verdicts] == [text in kept for text in with_copies]
+    assert len(kept) == len(passing) - 1
+
+
+def test_losing_the_first_attempt_of_each_task_changes_nothing(spark, monkeypatch, tmp_path):
+    rng = random.Random(1)
+    texts = [prose(rng, 60) for _ in range(8)]
+    table = documents(spark, [(key, "xx", text, True) for key, text in enumerate(texts)]).coalesce(2)
+
+    def lose_once(step):
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / step).touch()
+            raise OSError("A loss made up for the test")
+
+    def mapping(function):
+        def work(batches):
+            yield from function(batches)
+            lose_once("map")
+
+        return work
+
+    def disturb(owner, method, wrap):
+        original = getattr(type(owner), method)
+        monkeypatch.setattr(type(owner), method, lambda rows, function, schema: original(rows, wrap(function), schema))
+
+    groups = table.groupBy("lang")
+    disturb(table, "mapInArrow", mapping)
+    disturb(groups, "applyInArrow", lambda work: lambda rows: lose_once("group") or work(rows))
+    disturb(groups.cogroup(groups), "applyInArrow", lambda work: lambda one, two: lose_once("pair") or work(one, two))
+    expected = [textbook_model(texts, 2, without=at)(text) for at, text in enumerate(texts)]
+    assert perplexities(leave_one_out(table, 2)) == pytest.approx(expected)
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def test_empty_table(spark):
     assert leave_one_out(documents(spark, [])).count() == 0
