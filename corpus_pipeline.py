@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.llm import minhash, quality, queries, repeated_spans
-from hoistway.llm.frames import broadcast_if_small, identified, limit_batches
+from hoistway.llm.frames import broadcast_if_small, freeing_shuffles, identified, limit_batches
 from hoistway.storage.folders import WorkFolder, freeing_stages, stage
 
 
@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     work, docs, previous = WorkFolder(spark, "corpus"), queries.read_table(spark, sf_dir, "documents"), None
     for name, function in STAGES:
         options = {"output_dir": output_dir} if function is pack_sequences else {}
-        with freeing_stages():
+        with freeing_shuffles(spark), freeing_stages():
             function(spark, docs, sf_dir, **options).write.parquet(f"{work.path}/{name}")
         if previous:
             work.remove(previous)
