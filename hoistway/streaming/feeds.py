@@ -2,6 +2,8 @@
 
 The two statistics feeds share a table and take turns at it; the others never wait for each other. A listener records
 each feed's batches in ``feed_batches``, from metrics that Spark gathers on the way, and failures in ``feed_failures``.
+
+Every batch adds files, so each feed compacts its own tables now and then, between two of its batches.
 """
 
 import logging
@@ -9,6 +11,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, fields
 from datetime import datetime, timedelta
 from functools import partial, reduce
+from itertools import count
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
@@ -30,6 +33,8 @@ log = logging.getLogger(__name__)
 
 SERVICE = "all_feeds"
 
+COMPACT_EVERY = 60
+
 _ERROR_LENGTH = 2000
 _LISTENER_PATIENCE_S = 60
 
@@ -49,6 +54,28 @@ class Cadences:
 
 FEEDS = tuple(field.name for field in fields(Cadences))
 
+# The tables that each feed's batches add files to.
+_OWN_TABLES = {
+    "floor": (
+        tables.EVENTS,
+        tables.TAKEN_FLOOR_POLLS,
+        tables.DEAD_LETTERS,
+        tables.REJECTED_FLOORS,
+        tables.REFUSED_POLLS,
+    ),
+    "availability": (tables.AVAILABILITY, tables.TAKEN_AVAILABILITY_POLLS),
+    "faults": (tables.FAULTS, tables.TAKEN_FAULT_POLLS),
+    "doors": (tables.DOOR_STATS,),
+    "counts": (tables.HOURLY_STATS,),
+    "durations": (tables.HOURLY_STATS,),
+    "weather": (
+        tables.DAILY_WEATHER,
+        tables.HOURLY_WEATHER,
+        tables.REJECTED_WEATHER_DAYS,
+        tables.REJECTED_WEATHER_HOURS,
+    ),
+}
+
 
 class FeedLog(StreamingQueryListener):
     """Stores the progress and the failures of some feeds of one store, and leaves when all of them have ended."""
@@ -122,16 +149,21 @@ def start_feeds(
     cadences: Cadences = Cadences(),
     catch_up: bool = False,
     feeds: Collection[str] = FEEDS,
+    compact_every: int = COMPACT_EVERY,
 ) -> Feeds:
     """Start the ``feeds`` and return while they run. Each resumes where it stopped, so this also restarts one.
 
     With ``catch_up`` they take all that has landed, without waiting for their cadences, and then end.
+    After every ``compact_every`` batches, a feed merges the chunks that have more small files than that.
     """
+    if compact_every < 1:
+        raise ValueError("There must be a batch between two compactions")
     listener, queries = FeedLog(store, feeds), {}
     store.spark.streams.addListener(listener)
     try:
         for feed in feeds:
-            queries[feed] = _start_feed(store, landing_dir, feed, Cadence(None if catch_up else vars(cadences)[feed]))
+            cadence = Cadence(None if catch_up else vars(cadences)[feed])
+            queries[feed] = _start_feed(store, landing_dir, feed, cadence, compact_every)
     except BaseException:
         Feeds(queries, listener).stop()
         store.spark.streams.removeListener(listener)
@@ -164,7 +196,14 @@ def live_all_feeds(
     return ingest.count_own(reduce(DataFrame.union, labelled), SERVICE, "target", clock.utc_day("ts").alias("day"))
 
 
-def _start_feed(store: Store, landing_dir: str, feed: str, cadence: Cadence) -> StreamingQuery:
+def _start_feed(store: Store, landing_dir: str, feed: str, cadence: Cadence, compact_every: int) -> StreamingQuery:
+    def take_and_compact(batch: DataFrame) -> None:
+        take(batch)
+        if next(taken) % compact_every == 0:
+            for table in filter(store.holds, (*_OWN_TABLES[feed], FEED_BATCHES)):
+                store.compact(table, max_files=compact_every)
+
+    taken = count(1)
     own_steps = {FLOOR_FEED: loads.store_floor_polls, WEATHER_FEED: loads.store_weather_polls}
     take = partial(own_steps.get(feed, partial(loads.store_controller_polls, feeds=[feed])), store, service=SERVICE)
     polls = runner.landed(store.spark, landing_dir, POLLS, cadence).where(F.col("feed") == feed)
@@ -174,7 +213,7 @@ def _start_feed(store: Store, landing_dir: str, feed: str, cadence: Cadence) ->
         F.count_if(succeeded()).alias("answered"),
         F.max(F.unix_micros("fetched_at")).alias("newest_micros"),
     )
-    return ingest.start_taking(store, _service(feed), observed, take, cadence)
+    return ingest.start_taking(store, _service(feed), observed, take_and_compact, cadence)
 
 
 def _service(feed: str) -> str:

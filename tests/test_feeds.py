@@ -12,7 +12,7 @@ from hoistway.storage.store import Store
 from hoistway.storage.tables import EVENTS, FAULTS, LIFTS, POLLS
 from hoistway.streaming import feeds, feeds_sql
 from hoistway.streaming.feeds import Cadences
-from tests.building import floor_poll, lift, poll, rows_of, stop, wait_until
+from tests.building import data_files, floor_poll, lift, poll, rows_of, stop, wait_until
 from tests.comparing import assert_same, run_sql
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
@@ -71,3 +71,18 @@ def test_feeds_run_at_their_own_cadences_and_stop_alone(spark, snapshot, store_d
     finally:
         running.stop()
     assert running.wait() == {} and running.listener.finished.is_set()
+
+
+def test_a_running_feed_merges_the_files_of_its_batches(spark, snapshot, store_dir):
+    snapshot.add(LIFTS, lift(1))
+    snapshot.add(POLLS, floor_poll(1, 1, AS_OF + SECOND))
+    store = Store(spark, store_dir, snapshot.folder)
+    running = feeds.start_feeds(store, snapshot.folder, Cadences(floor=SECOND), feeds=["floor"], compact_every=1)
+    try:
+        running.queries["floor"].processAllAvailable()
+        snapshot.add(POLLS, *(floor_poll(no, no, AS_OF + no * SECOND) for no in (1, 2)))
+        running.queries["floor"].processAllAvailable()
+    finally:
+        running.stop()
+    assert running.wait() == {} and rows_of(store.read(EVENTS), "floor_no") == [1, 2]
+    assert [len(data_files(store_dir, table.name)) for table in (EVENTS, tables.TAKEN_FLOOR_POLLS)] == [1, 1]
