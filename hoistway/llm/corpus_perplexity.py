@@ -64,10 +64,11 @@ Ask = Callable[[Block, Callable[[np.ndarray], np.ndarray]], tuple[np.ndarray, li
 class Portions:
     """How the work is cut up. None of these changes a score; more passes need less space and more time."""
 
-    max_passes: int = 6
-    least_pass_bytes: int = 64 << 20
+    max_passes: int = 3
+    least_pass_bytes: int = 32 << 20
     block_bytes: int = 6 << 20
     shard_words: int = 1 << 20
+    stretch_words: int = 1 << 15
 
 
 def leave_one_out(documents: DataFrame, order: int = 3, portions: Portions = Portions()) -> DataFrame:
@@ -88,12 +89,12 @@ def leave_one_out(documents: DataFrame, order: int = 3, portions: Portions = Por
             if not blocks.groups:
                 return spark.createDataFrame([], _SCORE_SCHEMA)
             for size in range(order, 0, -1):
-                # Words are few, and the longest n-grams are counted while the blocks are still small.
-                passes = blocks.passes if 1 < size < order else (blocks.passes + 1) // 2
+                # A block has about a quarter as many distinct words as longer n-grams.
+                passes = blocks.passes if size > 1 else (blocks.passes + 3) // 4
                 blocks.exchange(partial(_ask_grams, size, size < order), passes, blocks.words)
                 blocks.update(partial(_store_answers, size), _BLOCK_SCHEMA, _BLOCK_FILES)
             blocks.exchange(_ask_languages, 1, 0)
-            blocks.update(_score, _SCORE_SCHEMA, {})
+            blocks.update(partial(_score, portions.stretch_words), _SCORE_SCHEMA, {})
             return stage(blocks.read(_SCORE_SCHEMA))
     finally:
         work.remove()
@@ -233,12 +234,14 @@ def _ask_grams(size: int, are_contexts: bool, block: Block, wanted: Callable) ->
     hashes, (owned,) = _gram_hashes(_word_hashes(block), size), expand_counts(block["owned"])
     places = wanted(hashes)
     places = places[stable_order(hashes[places])]
+    hashes = hashes[places]
+    is_first = run_starts(hashes)
+    keys, numbers = hashes[is_first], np.cumsum(is_first) - 1
     figures = [owned[places] > 0]
     if are_contexts:
         following = owned.take(places + 1, mode="wrap")
         figures += [following == 1, following == 2, following > 2, np.maximum(following - 3, 0)]
-    runs = run_offsets(hashes[places])
-    return hashes[places[runs[:-1]]], [Ragged(figure, runs).sums() for figure in figures]
+    return keys, [np.bincount(numbers, figure).astype(np.int64) for figure in figures]
 
 
 def _ask_languages(block: Block, wanted: Callable) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -302,62 +305,76 @@ def _store_answers(size: int, block: Block, answers: np.ndarray) -> pa.Table:
 
 
 class _Level(NamedTuple):
-    """The n-grams of one size, with an entry for each distinct one of each text."""
+    """The n-grams of one size that end at each place of some texts."""
 
-    entries: np.ndarray
-    """The entry that ends at each place."""
-    places: np.ndarray
-    """The first place of each entry."""
+    firsts: np.ndarray
+    """The place at which the same n-gram first ends in the same text."""
+    keys: np.ndarray
+    """Its column of ``figures``."""
     figures: np.ndarray
-    """The model's figures, with a column for each entry."""
+    """The model's figures for the block's distinct n-grams."""
+
+    def between(self, start: int, stop: int) -> "_Level":
+        return _Level(self.firsts[start:stop] - start, self.keys[start:stop], self.figures)
 
 
 def _level(block: Block, words: np.ndarray, owners: np.ndarray, size: int) -> _Level:
     hashes = _gram_hashes(words, size)
     ascending = stable_order(hashes)
     new_key = run_starts(hashes[ascending])
-    new_entry = new_key | run_starts(owners[ascending])
-    entries = np.empty(len(hashes), np.int64)
-    entries[ascending] = np.cumsum(new_entry) - 1
-    figures = expand_counts(block["figures"][-size]).take(np.cumsum(new_key[new_entry]) - 1, axis=1)
-    return _Level(entries, ascending[new_entry], figures)
+    new_text = new_key | run_starts(owners[ascending])
+    firsts, keys = np.empty((2, len(hashes)), np.int32)
+    firsts[ascending] = ascending[new_text][np.cumsum(new_text, dtype=np.int32) - 1]
+    keys[ascending] = np.cumsum(new_key, dtype=np.int32) - 1
+    return _Level(firsts, keys, expand_counts(block["figures"][-size]))
 
 
-def _score(block: Block, answers: np.ndarray) -> pa.Table:
-    """Interpolate from the longest n-grams down, taking each text's own counts out of every figure."""
+def _score(stretch_words: int, block: Block, answers: np.ndarray) -> pa.Table:
+    """Score a block in stretches of whole texts, whose arrays fit the processor's cache."""
     doc_ids, language, lengths, predictions, spelt = expand(block["texts"])
-    order, owners = len(block["figures"]), np.repeat(np.arange(len(lengths)), lengths)
-    predicted = np.arange(len(owners)) >= (np.cumsum(lengths) - predictions)[owners]
-    tallies = answers[1:].reshape(order, -1, answers.shape[1])
-    once, twice, _, _, alphabet, total = tallies[-1][:, language]
+    order, owners = len(block["figures"]), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    tallies, words, offsets = answers[1:].reshape(order, -1, answers.shape[1]), _word_hashes(block), offsets_of(lengths)
+    levels, costs = [_level(block, words, owners, size) for size in range(order, 0, -1)], []
+    for first, stop in pairwise(run_offsets(offsets[:-1] // stretch_words)):
+        texts = (column[first:stop] for column in (language, lengths, predictions))
+        costs.append(_costs([level.between(offsets[first], offsets[stop]) for level in levels], tallies, *texts))
+    return pa.table({"doc_id": doc_ids, "perplexity": perplexities(np.concatenate(costs), spelt)})
+
+
+def _costs(
+    levels: list[_Level], tallies: np.ndarray, language: np.ndarray, lengths: np.ndarray, predictions: np.ndarray
+) -> np.ndarray:
+    """Interpolate from the longest n-grams down, taking each text's own counts out of every figure."""
+    owners, offsets = np.repeat(np.arange(len(lengths)), lengths), offsets_of(lengths)
+    places, spoken = np.arange(len(owners)), language[owners]
+    predicted = places >= (offsets[1:] - predictions)[owners]
+    once, twice, _, _, alphabet, total = tallies[-1]
     often = alphabet - once - twice
-    no_context = _Level(owners, None, np.stack([total, once, twice, often, total - once - 2 * twice - 3 * often]))
-
-    level = partial(_level, block, _word_hashes(block), owners)
-    grams, left_out, chance, weight = level(order), predicted, 0.0, 1.0
-    for size, tally in zip(range(order, 0, -1), tallies, strict=True):
-        contexts = level(size - 1) if size > 1 else no_context
-        whole, context = grams.figures[0], contexts.entries[grams.places - 1]
-        count = np.maximum(whole - np.bincount(grams.entries[left_out], minlength=len(whole)), 0)
+    of_languages = np.stack([total, once, twice, often, total - once - 2 * twice - 3 * often])
+    no_context = _Level(offsets[owners], spoken, of_languages)
+
+    whole, left_out, chance, weight = levels[0].figures[0][levels[0].keys], predicted, 0.0, 1.0
+    for (grams, contexts), tally in zip(pairwise([*levels, no_context]), tallies, strict=True):
+        # A text's n-gram is accounted for at its first place alone.
+        whole, context = whole * (grams.firsts == places), np.roll(contexts.firsts, 1)
+        count = np.maximum(whole - np.bincount(grams.firsts[left_out], minlength=len(places)), 0)
         discounts = discounts_of(*tally[:4])
-        row = language[owners[grams.places]] * discounts.shape[1]
+        row = spoken * discounts.shape[1]
         whole_discount, discount = (discounts.take(row + np.minimum(times, 3)) for times in (whole, count))
-        _, once, twice, often, beyond = contexts.figures
-        spoken = language[owners[contexts.places]] if size > 1 else language
-        reserved = sum(discounts[spoken, times] * words for times, words in enumerate((once, twice, often), 1))
-        reserved -= np.bincount(context, whole_discount - discount, len(once))
-        total = once + 2 * twice + 3 * often + beyond - np.bincount(context, whole - count, len(once))
-        scale = np.divide(1, total, np.zeros(len(total)), where=total > 0)
-        entry = grams.entries[predicted]
-        direct = ((count - discount) * scale[context])[entry]
-        passed_on = np.where(total > 0, reserved * scale, 1)[context[entry]]
-        if size == order:
-            quoted = recited((count / np.maximum(total[context], 1))[entry], owners[predicted])
+        shorter, once, twice, often, beyond = contexts.figures.take(contexts.keys, axis=1)
+        reserved = sum(discounts.take(row + times) * words for times, words in enumerate((once, twice, often), 1))
+        reserved -= np.bincount(context, whole_discount - discount, len(places))
+        total = once + 2 * twice + 3 * often + beyond - np.bincount(context, whole - count, len(places))
+        total, reserved = total[context], reserved[context]
+        scale = np.divide(1, total, np.zeros(len(places)), where=total > 0)
+        entry = grams.firsts[predicted]
+        direct, passed_on = ((count - discount) * scale)[entry], np.where(total > 0, reserved * scale, 1)[entry]
+        if grams is levels[0]:
+            quoted = recited((count / np.maximum(total, 1))[entry], owners[predicted])
         chance, weight = chance + weight * direct, weight * passed_on
         # An n-gram that is left out altogether is one word fewer before its ending.
-        grams, left_out = contexts, grams.places[(whole > 0) & (count == 0)]
+        whole, left_out = shorter, (whole > 0) & (count == 0)
 
-    uniform = np.repeat(1 / (alphabet + 1), predictions)
+    uniform = np.repeat(1 / (alphabet[language] + 1), predictions)
     chance = np.where(quoted, direct + passed_on * uniform, chance + weight * uniform)
-    costs = -Ragged(np.log(chance), offsets_of(predictions)).sums(np.float64)
-    return pa.table({"doc_id": doc_ids, "perplexity": perplexities(costs, spelt)})
+    return -Ragged(np.log(chance), offsets_of(predictions)).sums(np.float64)

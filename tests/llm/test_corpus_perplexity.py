@@ -55,7 +55,7 @@ def test_many_blocks_and_passes_give_the_scores_of_the_stored_model(spark):
     rows = [(key, rng.choice(["xx", "yy", None]), text, key % 10 != 0) for key, text in enumerate(texts)]
     table = documents(spark, [*rows, rows[1], (900, "uncounted", quotation, None), (901, *rows[3][1:3], False)])
     expected = perplexities(kneser_ney.score(table, kneser_ney.fit(table.where("counted")), leave_out=True))
-    portions = Portions(max_passes=2, least_pass_bytes=1, block_bytes=8000, shard_words=500)
+    portions = Portions(max_passes=2, least_pass_bytes=1, block_bytes=8000, shard_words=500, stretch_words=300)
     assert perplexities(leave_one_out(table, portions=portions)) == pytest.approx(expected, rel=1e-9)
     assert not folders.find(spark, f"{folders.shared_folder(spark)}/hoistway/perplexity-*")
 
