@@ -188,7 +188,8 @@ def _remaining_tiles(
             own = _shingle_sets(batch)
             yield batch.drop_columns("shingles").take(own.owners()).append_column("shingle", own.values.view(np.int64))
 
-    unsettled = members.select("doc_id", "component_id").distinct().join(sets.drop("signature"), "doc_id")
+    labels = broadcast_if_small(keep(members.select("doc_id", "component_id").distinct()))
+    unsettled = labels.join(sets.drop("signature"), "doc_id")
     shingles = unsettled.mapInArrow(explode_sets, "doc_id long, component_id long, shingle long")
     foreign = with_totals(shingles, ["shingle"], "doc_id", *ends, having=mixed).groupBy("doc_id").count()
     hopeful = minhash.reached(F.col("count"), F.col("n_shingles"), F.greatest("count", "smallest"))
