@@ -93,6 +93,34 @@ def verify_copy(
     return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
 
+def audit_copy(copy: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Hold a copy against a stored ``manifest`` and a trusted ``root``, without the original documents.
+
+    Each ``doc_id`` of either table gives one row, null being one id, with the number of its rows that are ``listed``
+    and ``found``. Its ``status`` is the first that applies: ``unproven`` if an entry's proof does not lead to the root,
+    ``added``, ``missing``, ``changed`` if its rows or their number differ, or else ``intact``.
+
+    A proof shows only that its own entry belongs to the root. To learn whether a document has left both tables, or is
+    repeated in both, compare the root with that of ``build_manifest(copy)``. Only digests are shuffled. Long texts are
+    hashed whole, other columns are ignored, and two empty tables give no row.
+    """
+    is_proven = fold("leaf", "proof").eqNullSafe(root).alias("proven")
+    entries = manifest.select("doc_id", "leaf", is_proven, F.lit(True).alias("is_listed"))
+    rows = copy.select("doc_id", leaf_hash(fields), F.lit(True), F.lit(False))
+    is_listed, listed, found = F.col("is_listed"), F.col("listed"), F.col("found")
+    counts = F.count_if(is_listed).alias("listed"), F.count_if(~is_listed).alias("found")
+    leaves = entries.union(rows).groupBy("doc_id", "leaf").agg(F.bool_and("proven").alias("proven"), *counts)
+    status = (
+        F.when(~F.bool_and("proven"), "unproven")
+        .when(F.sum(listed) == 0, "added")
+        .when(F.sum(found) == 0, "missing")
+        .when(F.bool_or(listed != found), "changed")
+        .otherwise("intact")
+    )
+    totals = (F.sum(name).alias(name) for name in ("listed", "found"))
+    return leaves.groupBy("doc_id").agg(status.alias("status"), *totals)
+
+
 def _with_proofs(leaves: DataFrame, shape: Shape) -> DataFrame:
     """Rows of ``doc_id``, ``lang``, ``leaf`` and more, with their roots and proof in place of the language."""
     # In a struct, a null language joins like any other.
