@@ -256,3 +256,26 @@ def test_rows_are_numbered_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     numbered = number_rows(spark.range(500).select((-F.col("id")).alias("value")), ["value"], "no", first=10)
     assert rows_of(numbered, "no", "value") == [(10 + i, i - 499) for i in range(500)]
+
+
+def test_a_larger_fleet_makes_no_more_event_files(spark, snapshot, tmp_path):
+    def files_with(lifts):
+        snapshot.add(EVENTS, *(event(no, JANUARY) for no in lifts))
+        store = Store(spark, str(tmp_path / str(lifts.stop)), snapshot.folder)
+        store.create(EVENTS)
+        assert store.read(EVENTS).count() == lifts.stop // lifts.step
+        return len(files_in(store, EVENTS))
+
+    assert files_with(range(0, 10_000, 500)) == files_with(range(10_000, 100_000, 500))
+
+
+def test_a_store_with_finer_groups_of_lifts_is_read_and_rewritten_in_those(spark, store_dir):
+    def events(*rows):
+        return spark.createDataFrame([event(no, JANUARY, floor) for no, floor in rows], EVENTS.schema)
+
+    stored = events((1500, 1), (9500, 1), (18_000, 1)).withColumns(EVENTS.partition(256))
+    stored.write.parquet(EVENTS.path(store_dir), partitionBy=list(EVENTS.partition_columns))
+    store = Store(spark, store_dir)
+    store.upsert(EVENTS, events((9500, 2), (18_000, 3), (30_000, 4)))
+    assert rows_of(store.read(EVENTS), "elevator_id", "floor_no") == [(1500, 1), (9500, 2), (18_000, 3), (30_000, 4)]
+    assert {path.parent.name for path in files_in(store, EVENTS)} == {f"lift_group={no}" for no in (1, 9, 17, 29)}
