@@ -91,7 +91,8 @@ def look_after_events(store: Store, as_of: datetime) -> None:
     """
     with store.turn(EVENTS):
         if store.has(CORRECTIONS):
-            upkeep.correct_events(store, store.read(CORRECTIONS))
+            followers = [partial(summary.catch_up, store) for summary in upkeep.kept_summaries(store, EVENTS)]
+            upkeep.correct_events(store, store.read(CORRECTIONS), followers=followers)
         upkeep.expire_events(store, as_of)
 
 
