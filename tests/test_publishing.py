@@ -2,12 +2,12 @@
 
 import pytest
 
-from hoistway.functions.clock import HOUR
+from hoistway.functions.clock import HOUR, WEEK
 from hoistway.plans import loads, publishing, publishing_sql, rollups, upkeep
 from hoistway.plans.defaults import AS_OF
 from hoistway.storage.store import Store
 from hoistway.storage.tables import CORRECTIONS, EVENTS, FORECASTS, LIFTS, POLLS
-from tests.building import at, correction, data_files, event, floor_poll, lift, rows_of
+from tests.building import at, correction, data_files, event, floor_poll, lift, rows_of, wait_until
 from tests.comparing import assert_same, run_sql
 
 
@@ -60,3 +60,21 @@ def test_names_follow_later_writes_and_publishing_again_changes_nothing(spark, s
     assert shown() == later and data_files(store_dir) == files
     with pytest.raises(ValueError, match="does not belong"):
         publishing.publish(Store(spark, str(tmp_path / "other")), "fleet")
+
+
+def test_a_scan_of_a_published_table_does_not_start_a_task_for_each_folder(spark, snapshot, store_dir, configure):
+    context, weeks = spark.sparkContext, 2 * max(spark.sparkContext.defaultParallelism, 8)
+    snapshot.add(EVENTS, *(event(1, AS_OF - back * WEEK) for back in range(weeks)))
+    store = Store(spark, store_dir, snapshot.folder)
+    store.create(EVENTS)
+    name = store.database().register(EVENTS)
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": 1})
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        assert spark.table(name).count() == weeks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    wait_until(lambda: len(status.getJobIdsForGroup(name)) > 1)
+    (listing,) = status.getJobInfo(min(status.getJobIdsForGroup(name))).stageIds
+    assert status.getStageInfo(listing).numTasks == weeks // 2
