@@ -14,9 +14,9 @@ from hoistway.operators import keyed
 from hoistway.operators.keyed import new, old
 from hoistway.operators.ranking import number_rows
 from hoistway.sources.dataset import Dataset, Scope
-from hoistway.storage import folders
+from hoistway.storage import folders, layout
 from hoistway.storage.store import Store
-from hoistway.storage.tables import EVENTS, LIFTS, Table
+from hoistway.storage.tables import EVENTS, HOURLY_ROLLUP, LIFTS, Table
 from tests.building import at, counting_rows_written, data_files, event, lift, rows_of, stop
 
 READINGS = Table("readings", {"id": "string", "ts": "timestamp", "a": "int", "b": "int"}, key=("id", "ts"))
@@ -279,3 +279,23 @@ def test_a_store_with_finer_groups_of_lifts_is_read_and_rewritten_in_those(spark
     store.upsert(EVENTS, events((9500, 2), (18_000, 3), (30_000, 4)))
     assert rows_of(store.read(EVENTS), "elevator_id", "floor_no") == [(1500, 1), (9500, 2), (18_000, 3), (30_000, 4)]
     assert {path.parent.name for path in files_in(store, EVENTS)} == {f"lift_group={no}" for no in (1, 9, 17, 29)}
+
+
+def test_a_rollup_read_shuffles_only_revised_chunks_and_in_tasks_of_bounded_size(spark, store_dir, monkeypatch, capsys):
+    def buckets(ts, lifts, trips):
+        return spark.createDataFrame([(no, ts, 1.0, 1, 1, trips) for no in range(lifts)], HOURLY_ROLLUP.schema)
+
+    def plan():
+        store.read(HOURLY_ROLLUP).explain()
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(layout, "_ROWS_PER_TASK", 10)
+    store = Store(spark, store_dir)
+    store.upsert(HOURLY_ROLLUP, buckets(JANUARY, 3, 1).union(buckets(MARCH, 400, 2)))
+    assert "Exchange" not in plan()
+    store.upsert(HOURLY_ROLLUP, buckets(MARCH, 5, 3))
+    _, before_the_shuffle = plan().split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
+    rows = store.read(HOURLY_ROLLUP)
+    assert rows_of(rows, "trip_count") == [1] * 3 + [2] * 395 + [3] * 5
+    assert max(rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")) <= 25
