@@ -8,16 +8,17 @@ The texts are written once, as *blocks* of word numbers. Then, from the longest
 1. Each block sends its distinct hashes and its counts to *shards*, in passes over the range of the hashes. A shard
    merges them into one sorted hash array and answers with the totals, in the order asked and without the hashes.
 2. Each block stores its answers. They fit its own sorted hash array, which it can make again from its words.
+   The answers for single words come last, when the work space is fullest, and are scored from where they lie.
 
 One block is told that it *owns* an n-gram. It alone counts that n-gram for its ending and for its context, which
 gives the continuation counts and the discounted mass of the next size. A last exchange adds up each language's
 counts of counts. A shard gets an n-gram once from each block, however frequent it is.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,34 +42,55 @@ from hoistway.llm.arrays import (
     slices,
 )
 from hoistway.llm.frames import freeing_shuffles, total_bytes, utf8
-from hoistway.llm.integers import compress, compress_counts, expand, expand_counts, stable_order
+from hoistway.llm.integers import (
+    compress,
+    compress_ascending,
+    compress_counts,
+    compress_graded,
+    expand,
+    expand_ascending,
+    expand_counts,
+    expand_graded,
+    stable_order,
+    stable_sort,
+)
 from hoistway.llm.kneser_ney import discounts_of, perplexities, recited, spelt_words
 from hoistway.llm.words import word_ranges
 from hoistway.storage.folders import WorkFolder, stage
 
 _BLOCK_SCHEMA = (
-    "block long, size long, texts binary, languages binary, vocabulary binary, spellings binary, symbols binary,"
-    " owned binary, figures array<binary>, tallies array<binary>"
+    "block long, size long, entries long, texts binary, languages binary, vocabulary binary, spellings binary,"
+    " singles binary, symbols binary, owned binary, figures array<binary>, tallies array<binary>"
 )
+_VOCABULARY_COLUMNS = ("block", "languages", "vocabulary", "spellings", "tallies")
+_TALLY_SCHEMA = "block long, languages binary, tallies array<binary>"
 _QUESTION_SCHEMA = "shard long, block long, keys binary, figures binary"
 _ANSWER_SCHEMA = "shard long, block long, figures binary"
 _SCORE_SCHEMA = "doc_id long, perplexity double"
 # A block takes megabytes and is compressed already. Parquet would hold a hundred of them before it checks their size.
 _BLOCK_FILES = {"maxRecordsPerFile": 2, "compression": "none", "parquet.enable.dictionary": "false"}
+_BLOCKS_PER_TASK = 6
+# A vocabulary and its answers are about a third of a block, so this many groups of them take the space of one.
+_GROUPS_PER_TALLY = 3
+# The answers of earlier passes take up space, so each pass asks for this share of what the one before it did.
+_PASS_DECAY = 0.75
+_SPELLING_LEVEL = 5
 
 Block = dict[str, object]
 Ask = Callable[[Block, Callable[[np.ndarray], np.ndarray]], tuple[np.ndarray, list[np.ndarray]]]
+Use = Callable[..., pa.Table]
 
 
 @dataclass(frozen=True)
 class Portions:
     """How the work is cut up. None of these changes a score; more passes need less space and more time."""
 
-    max_passes: int = 3
+    max_passes: int = 4
     least_pass_bytes: int = 32 << 20
     block_bytes: int = 6 << 20
     shard_words: int = 1 << 20
     stretch_words: int = 1 << 15
+    groups_per_pass: int = 3
 
 
 def leave_one_out(documents: DataFrame, order: int = 3, portions: Portions = Portions()) -> DataFrame:
@@ -89,11 +111,14 @@ def leave_one_out(documents: DataFrame, order: int = 3, portions: Portions = Por
             if not blocks.groups:
                 return spark.createDataFrame([], _SCORE_SCHEMA)
             for size in range(order, 0, -1):
-                # A block has about a quarter as many distinct words as longer n-grams.
-                passes = blocks.passes if size > 1 else (blocks.passes + 3) // 4
-                blocks.exchange(partial(_ask_grams, size, size < order), passes, blocks.words)
-                blocks.update(partial(_store_answers, size), _BLOCK_SCHEMA, _BLOCK_FILES)
-            blocks.exchange(_ask_languages, 1, 0)
+                # Words are fewer than longer n-grams, and the longest have no figures as contexts.
+                passes = blocks.passes if 1 < size < order else blocks.passes - blocks.passes // 4
+                ask = partial(_ask_grams, size, size < order)
+                most_keys = blocks.words if size > 1 else 2 * blocks.entries
+                blocks.exchange(blocks.read().drop("figures", "tallies"), ask, size, passes, most_keys)
+                if size > 1:
+                    blocks.update(partial(_store_answers, size), _BLOCK_SCHEMA, _BLOCK_FILES)
+            blocks.exchange(blocks.tallies(), _ask_languages, 0, 1, 0)
             blocks.update(partial(_score, portions.stretch_words), _SCORE_SCHEMA, {})
             return stage(blocks.read(_SCORE_SCHEMA))
     finally:
@@ -111,39 +136,60 @@ class _Blocks:
                 yield from _as_table({"block": number, **_encode(batch, order)}).to_batches()
 
         self._spark, self._work, self._shard_words, self._version = texts.sparkSession, work, portions.shard_words, 0
-        self.passes = min(total_bytes(texts, "text") // portions.least_pass_bytes + 1, portions.max_passes)
-        self._ways = ways = 2 * self.passes - 1
+        needed = total_bytes(texts, "text") // portions.least_pass_bytes + 1
+        self.passes = min(needed, portions.max_passes)
+        self._ways = ways = min(needed, self.passes * portions.groups_per_pass)
         self._append(texts.mapInArrow(encode, _BLOCK_SCHEMA), "blocks", _BLOCK_FILES)
-        written = self._spark.read.schema("size long, group long").parquet(self._path("blocks"))
-        sizes = dict(written.groupBy("group").sum("size").collect())
-        self.groups, self.words = sorted(sizes), sum(sizes.values())
+        written = self._spark.read.schema("size long, entries long, group long").parquet(self._path("blocks"))
+        sizes = written.groupBy("group").agg(F.count("*"), F.sum("size"), F.sum("entries")).collect()
+        self.groups = sorted(row.group for row in sizes)
+        self._count, self.words, self.entries = (sum(row[column] for row in sizes) for column in (1, 2, 3))
 
     def read(self, schema: str = _BLOCK_SCHEMA) -> DataFrame:
         return self._read("blocks", schema, *self.groups)
 
-    def exchange(self, ask: Ask, passes: int, most_keys: int) -> None:
-        """Add up the figures of each key that the blocks ``ask`` for, and write the answers beside the blocks."""
-        per_pass = max(most_keys // passes // self._shard_words + 1, self._spark.sparkContext.defaultParallelism)
-        for first in range(0, passes * per_pass, per_pass):
-            questions = partial(_questions, ask, range(first, first + per_pass), passes * per_pass)
-            shards = self.read().drop("figures").mapInArrow(questions, _QUESTION_SCHEMA).groupBy("shard")
-            self._append(shards.applyInArrow(_answer, _ANSWER_SCHEMA), "answers", {})
-
-    def update(self, change: Callable[[Block, np.ndarray], pa.Table], schema: str, options: dict) -> None:
+    def exchange(self, blocks: DataFrame, ask: Ask, size: int, passes: int, most_keys: int) -> None:
+        """Add up the figures of each key that ``blocks`` ``ask`` for, and write the answers beside the blocks.
+
+        They are filed under the ``size`` of the n-grams, which is 0 for languages.
+        """
+        cores, shares = self._spark.sparkContext.defaultParallelism, _PASS_DECAY ** np.arange(passes)
+        shards = max(most_keys / self._shard_words, cores * passes)
+        cuts = offsets_of(np.ceil(shares / shares.sum() * shards).astype(np.int64)).tolist()
+        blocks = blocks.coalesce((self._count // (_BLOCKS_PER_TASK * cores) + 1) * cores)
+        for first, stop in pairwise(cuts):
+            questions = blocks.mapInArrow(partial(_questions, ask, range(first, stop), cuts[-1]), _QUESTION_SCHEMA)
+            answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWER_SCHEMA)
+            self._append(answers.withColumn("size", F.lit(size)), "answers", {})
+
+    def tallies(self) -> DataFrame:
+        """Each block's ``languages`` and ``tallies``, with those of its words. The blocks and their answers stay."""
+        for groups in batched(self.groups, _GROUPS_PER_TALLY):
+            vocabularies = self._read("blocks", _BLOCK_SCHEMA, *groups).select(*_VOCABULARY_COLUMNS)
+            tallied = self._answered(vocabularies, groups, _tally_words, _TALLY_SCHEMA)
+            tallied.write.parquet(self._path("tallies"), "append")
+        return self._spark.read.schema(_TALLY_SCHEMA).parquet(self._path("tallies"))
+
+    def update(self, change: Use, schema: str, options: dict) -> None:
         """Replace each block by ``change`` of it and its answers."""
-
-        def changed(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return change(block.to_pylist()[0], _expand_all(answers.sort_by("shard")["figures"]))
-
         for group in self.groups:
-            blocks = self._read("blocks", _BLOCK_SCHEMA, group).groupBy("block")
-            answers = self._read("answers", _ANSWER_SCHEMA, group).groupBy("block")
-            writer = blocks.cogroup(answers).applyInArrow(changed, schema).write.options(**options)
-            writer.parquet(f"{self._work.path}/blocks-{self._version + 1}/group={group}")
+            changed = self._answered(self._read("blocks", _BLOCK_SCHEMA, group), [group], change, schema)
+            changed.write.options(**options).parquet(f"{self._work.path}/blocks-{self._version + 1}/group={group}")
             for kind in ("blocks", "answers"):
                 self._work.remove(f"{kind}-{self._version}", f"group={group}")
         self._version += 1
 
+    def _answered(self, blocks: DataFrame, groups: Sequence[int], use: Use, schema: str) -> DataFrame:
+        """``use`` of each of the ``blocks`` in ``groups`` and of its answers for each size, the longest first."""
+
+        def used(block: pa.Table, answers: pa.Table) -> pa.Table:
+            answers = answers.sort_by([("size", "descending"), ("shard", "ascending")])
+            sizes = pairwise(run_offsets(answers["size"].to_numpy()).tolist())
+            return use(block.to_pylist()[0], *(_expand_all(answers["figures"][start:stop]) for start, stop in sizes))
+
+        answers = self._read("answers", f"{_ANSWER_SCHEMA}, size int", *groups)
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(used, schema)
+
     def _path(self, kind: str) -> str:
         return f"{self._work.path}/{kind}-{self._version}"
 
@@ -159,24 +205,29 @@ def _encode(batch: pa.RecordBatch, order: int) -> Block:
     """The texts end to end, each between its marks, as numbers of the words in the block's vocabulary.
 
     That is sorted by falling frequency, language and spelling, which makes both it and the numbers compress well.
+    The *singles*, words that occur once, follow in the order of the texts, so a bit at their place finds them.
     """
     data, starts, lengths, texts = _marked_words(batch["text"], max(order - 1, 1))
     languages, language = np.unique(batch["language"].to_numpy().view(np.uint64), return_inverse=True)
     spoken = np.repeat(language, texts.lengths)
     numbers, at = factorize(hash_ranges(data, starts, lengths) + languages[spoken])
-    rarity = 255 - np.minimum(np.bincount(numbers), 255)
+    counts = np.bincount(numbers)
+    is_single, repeated = (counts == 1)[numbers], np.flatnonzero(counts > 1)
+    rarity, at = 255 - np.minimum(counts[repeated], 255), at[repeated]
     first_letters = octets(data)[starts[at]].byteswap() >> 16
     ranking = np.argsort((rarity << 56 | spoken[at] % 256 << 48).view(np.uint64) | first_letters)
-    ranks, at = np.empty(len(at), np.int64), at[ranking]
-    ranks[ranking] = np.arange(len(at))
+    ranks, at = np.empty(len(counts), np.int64), np.append(at[ranking], np.flatnonzero(is_single))
+    ranks[repeated[ranking]] = np.arange(len(repeated))
     doc_ids, spelt = batch["doc_id"].to_numpy(), spelt_words(batch["text"])
     return {
         "size": len(numbers),
+        "entries": len(at),
         "texts": compress(doc_ids, language, texts.lengths, texts.sums(), spelt),
         "languages": compress(languages),
         "vocabulary": compress(spoken[at], lengths[at]),
-        "spellings": compress(gather(data, starts[at], lengths[at]).values),
-        "symbols": compress(ranks[numbers]),
+        "spellings": compress(gather(data, starts[at], lengths[at]).values, level=_SPELLING_LEVEL),
+        "singles": compress(np.packbits(is_single)),
+        "symbols": compress(ranks[numbers[~is_single]]),
         "owned": compress_counts(np.repeat(batch["counted"].to_numpy(), texts.lengths) * texts.values),
         "figures": [],
         "tallies": [],
@@ -208,11 +259,20 @@ def _expand_all(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([expand_counts(part) for part in column.to_pylist()], axis=1)
 
 
-def _word_hashes(block: Block) -> np.ndarray:
-    """The hash of the language and the word at each place."""
+def _vocabulary_hashes(block: Block) -> np.ndarray:
+    """The hash of the language and the word of each entry."""
     (languages,), (language, lengths) = expand(block["languages"], np.uint64), expand(block["vocabulary"])
     spelt = hash_ranges(expand(block["spellings"], np.uint8)[0], offsets_of(lengths)[:-1], lengths)
-    return mix(spelt + languages[language]).take(expand(block["symbols"])[0])
+    return mix(spelt + languages[language])
+
+
+def _word_hashes(block: Block) -> np.ndarray:
+    """The hash of the language and the word at each place."""
+    is_single = np.unpackbits(expand(block["singles"], np.uint8)[0], count=block["size"]).view(bool)
+    entries, singles, words = _vocabulary_hashes(block), np.flatnonzero(is_single), np.empty(block["size"], np.uint64)
+    words[singles] = entries[len(entries) - len(singles) :]
+    words[np.flatnonzero(~is_single)] = entries.take(expand(block["symbols"], np.uint32)[0])
+    return words
 
 
 def _gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -233,9 +293,8 @@ def _ask_grams(size: int, are_contexts: bool, block: Block, wanted: Callable) ->
     """
     hashes, (owned,) = _gram_hashes(_word_hashes(block), size), expand_counts(block["owned"])
     places = wanted(hashes)
-    places = places[stable_order(hashes[places])]
-    hashes = hashes[places]
-    is_first = run_starts(hashes)
+    hashes, ascending = stable_sort(hashes[places])
+    places, is_first = places[ascending], run_starts(hashes)
     keys, numbers = hashes[is_first], np.cumsum(is_first) - 1
     figures = [owned[places] > 0]
     if are_contexts:
@@ -264,7 +323,7 @@ def _questions(ask: Ask, own: range, shards: int, batches: Iterator[pa.RecordBat
             {
                 "shard": int(shard[start]),
                 "block": block["block"],
-                "keys": keys[start:stop].tobytes(),
+                "keys": compress_ascending(keys[start:stop]),
                 "figures": compress_counts(*(figure[start:stop] for figure in figures)),
             }
             for start, stop in pairwise(run_offsets(shard).tolist())
@@ -275,14 +334,13 @@ def _questions(ask: Ask, own: range, shards: int, batches: Iterator[pa.RecordBat
 
 def _answer(questions: pa.Table) -> pa.Table:
     """For each key of each question: whether that block owns it, and the totals of its figures."""
-    asked = Ragged.of_bytes(questions["keys"])
-    keys = np.frombuffer(asked.values.tobytes(), np.uint64)
-    ascending = stable_order(keys)
-    is_first = run_starts(keys[ascending])
+    asked = [expand_ascending(part) for part in questions["keys"].to_pylist()]
+    spans = pairwise(offsets_of([len(part) for part in asked]).tolist())
+    keys, ascending = stable_sort(np.concatenate(asked))
+    is_first = run_starts(keys)
     starts, numbers, owns = np.flatnonzero(is_first), np.empty(len(keys), np.int64), np.empty(len(keys), bool)
     numbers[ascending], owns[ascending] = np.cumsum(is_first) - 1, is_first
     totals = [np.add.reduceat(figure[ascending], starts)[numbers] for figure in _expand_all(questions["figures"])]
-    spans = pairwise((asked.offsets // keys.itemsize).tolist())
     answers = [compress_counts(*(figure[start:stop] for figure in (owns, *totals))) for start, stop in spans]
     return questions.select(["shard", "block"]).append_column("figures", pa.array(answers, pa.binary()))
 
@@ -291,17 +349,31 @@ def _store_answers(size: int, block: Block, answers: np.ndarray) -> pa.Table:
     """Keep the totals, put the count of each owned n-gram at its first place, and tally those counts by language."""
     owns, count, *of_context = answers
     hashes, (_, language, lengths, _, _) = _gram_hashes(_word_hashes(block), size), expand(block["texts"])
+    hashes, ascending = stable_sort(hashes)
+    owned = np.zeros(len(hashes), np.int64)
+    owned[ascending[run_starts(hashes)]] = count * owns
+    tallies = _tallies(owned, np.repeat(language, lengths))
+    figures = compress_graded(count, *of_context) if of_context else compress_counts(count)
+    added = {"figures": figures, "tallies": tallies}
+    carried = {"owned": compress_counts(owned)}
+    return _as_table(block | carried | {name: [*block[name], value] for name, value in added.items()})
+
+
+def _tally_words(block: Block, answers: np.ndarray) -> pa.Table:
+    """Add the tallies of the owned words, for which the vocabulary is enough."""
+    (owns, count, *_), (language, _) = answers, expand(block["vocabulary"])
+    hashes = _vocabulary_hashes(block)
     ascending = stable_order(hashes)
     owned = np.zeros(len(hashes), np.int64)
     owned[ascending[run_starts(hashes[ascending])]] = count * owns
-    per_place = (owned == 1, owned == 2, owned == 3, owned == 4, owned > 0, owned)
-    tallies = np.zeros((len(per_place), language.max() + 1), np.int64)
-    for tally, values in zip(tallies, per_place, strict=True):
-        np.add.at(tally, language, Ragged(values, offsets_of(lengths)).sums())
-    added = {"figures": compress_counts(count, *of_context), "tallies": compress(*tallies)}
-    # Nothing shorter than a word is counted from the owned n-grams.
-    carried = {"owned": compress_counts(owned) if size > 1 else b""}
-    return _as_table(block | carried | {name: [*block[name], value] for name, value in added.items()})
+    tallies = [*block["tallies"], _tallies(owned, language)]
+    return _as_table({"block": block["block"], "languages": block["languages"], "tallies": tallies})
+
+
+def _tallies(counts: np.ndarray, language: np.ndarray) -> bytes:
+    """For each language: how many ``counts`` are 1, 2, 3, 4 and above 0, and their sum."""
+    histogram = np.bincount(language * 6 + np.minimum(counts, 5), minlength=6 * (language.max() + 1)).reshape(-1, 6).T
+    return compress(*histogram[1:5], histogram[1:].sum(axis=0), np.bincount(language, counts).astype(np.int64))
 
 
 class _Level(NamedTuple):
@@ -318,23 +390,24 @@ class _Level(NamedTuple):
         return _Level(self.firsts[start:stop] - start, self.keys[start:stop], self.figures)
 
 
-def _level(block: Block, words: np.ndarray, owners: np.ndarray, size: int) -> _Level:
-    hashes = _gram_hashes(words, size)
-    ascending = stable_order(hashes)
-    new_key = run_starts(hashes[ascending])
+def _level(words: np.ndarray, owners: np.ndarray, size: int, figures: np.ndarray) -> _Level:
+    hashes, ascending = stable_sort(_gram_hashes(words, size))
+    new_key = run_starts(hashes)
     new_text = new_key | run_starts(owners[ascending])
     firsts, keys = np.empty((2, len(hashes)), np.int32)
     firsts[ascending] = ascending[new_text][np.cumsum(new_text, dtype=np.int32) - 1]
     keys[ascending] = np.cumsum(new_key, dtype=np.int32) - 1
-    return _Level(firsts, keys, expand_counts(block["figures"][-size]))
+    return _Level(firsts, keys, figures)
 
 
-def _score(stretch_words: int, block: Block, answers: np.ndarray) -> pa.Table:
+def _score(stretch_words: int, block: Block, of_words: np.ndarray, of_languages: np.ndarray) -> pa.Table:
     """Score a block in stretches of whole texts, whose arrays fit the processor's cache."""
     doc_ids, language, lengths, predictions, spelt = expand(block["texts"])
-    order, owners = len(block["figures"]), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    tallies, words, offsets = answers[1:].reshape(order, -1, answers.shape[1]), _word_hashes(block), offsets_of(lengths)
-    levels, costs = [_level(block, words, owners, size) for size in range(order, 0, -1)], []
+    figures = [*map(expand_counts, block["figures"][:1]), *map(expand_graded, block["figures"][1:]), of_words[1:]]
+    order, owners = len(figures), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    tallies = of_languages[1:].reshape(order, -1, of_languages.shape[1])
+    words, offsets = _word_hashes(block), offsets_of(lengths)
+    levels, costs = [_level(words, owners, size, figures[-size]) for size in range(order, 0, -1)], []
     for first, stop in pairwise(run_offsets(offsets[:-1] // stretch_words)):
         texts = (column[first:stop] for column in (language, lengths, predictions))
         costs.append(_costs([level.between(offsets[first], offsets[stop]) for level in levels], tallies, *texts))

@@ -1,5 +1,7 @@
 """Columns of 64-bit integers: a compact form for shuffles and work files, and a quick stable sort of hashes."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,11 +9,11 @@ _CODEC = "zstd"
 _ROWS_TO_GUESS_FROM = 255
 
 
-def compress(*columns: np.ndarray) -> bytes:
+def compress(*columns: np.ndarray, level: int = 1) -> bytes:
     """Integer or boolean columns of one length as bytes.
 
     Each column is stored byte by byte, lowest first, and only as wide as its values need. Bytes of one rank are
-    alike, so small counts take a bit or two each.
+    alike, so small counts take a bit or two each. A higher ``level`` searches longer for repeats.
     """
     widths, planes = [], []
     for column in columns:
@@ -19,7 +21,7 @@ def compress(*columns: np.ndarray) -> bytes:
         widths.append((int(values.max(initial=0)).bit_length() + 7) // 8)
         planes += [values.view(np.uint8)[rank::8].copy() for rank in range(widths[-1])]
     header = len(columns[0]).to_bytes(6, "little") + len(widths).to_bytes(2, "little") + bytes(widths)
-    return header + pa.compress(b"".join(planes), _CODEC, asbytes=True)
+    return header + pa.Codec(_CODEC, level).compress(b"".join(planes), asbytes=True)
 
 
 def expand(data: bytes, dtype: type = np.int64) -> np.ndarray:
@@ -56,13 +58,56 @@ def expand_counts(data: bytes) -> np.ndarray:
     return columns
 
 
-def stable_order(hashes: np.ndarray) -> np.ndarray:
-    """The positions of unsigned hashes in ascending order, and those of equal ones in their own.
+def compress_graded(*columns: np.ndarray) -> bytes:
+    """Like ``compress_counts``, for long columns that grow with the first. Rows of one magnitude lie together."""
+    grades = np.frexp(columns[0].astype(np.float32))[1].astype(np.uint8)
+    order, stops = np.argsort(grades, kind="stable"), np.cumsum(np.bincount(grades, minlength=1))
+    graded = (compress_counts(*(column[rows] for column in columns)) for rows in np.split(order, stops[:-1]))
+    return b"".join(len(part).to_bytes(6, "little") + part for part in (compress(grades), *graded))
+
+
+def expand_graded(data: bytes) -> np.ndarray:
+    """What ``compress_graded`` was given, as the rows of a matrix."""
+    ends = [0]
+    while ends[-1] < len(data):
+        ends.append(ends[-1] + 6 + int.from_bytes(data[ends[-1] : ends[-1] + 6], "little"))
+    grades, *graded = (data[start + 6 : stop] for start, stop in pairwise(ends))
+    order = np.argsort(expand(grades, np.uint8)[0], kind="stable")
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return np.concatenate([expand_counts(part) for part in graded], axis=1).take(places, axis=1)
+
+
+def compress_ascending(hashes: np.ndarray) -> bytes:
+    """One or more sorted, unsigned hashes as the first of them and their gaps, which are shorter than hashes are."""
+    return int(hashes[0]).to_bytes(8, "little") + compress(np.diff(hashes))
+
 
-    Plain numbers sort much faster than positions do, so each position takes the place of its hash's low bits. The
-    second sort only mends the few hashes that differ in nothing else.
+def expand_ascending(data: bytes) -> np.ndarray:
+    """What ``compress_ascending`` was given."""
+    return np.cumsum(np.concatenate([np.frombuffer(data, "<u8", 1), expand(data[8:], np.uint64)[0]]))
+
+
+def stable_sort(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned hashes in ascending order, and their positions. Those of equal hashes are in their own order.
+
+    Plain numbers sort much faster than positions do, so each position takes the place of its hash's low bits. A
+    second sort is only needed for hashes that differ in nothing else.
     """
     bits = len(hashes).bit_length()
-    marked = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
-    positions = (marked & (1 << bits) - 1).view(np.int64)
-    return positions[np.argsort(hashes[positions], kind="stable")]
+    marked = hashes >> bits
+    marked <<= bits
+    marked |= np.arange(len(hashes), dtype=np.uint64)
+    marked.sort()
+    marked &= (1 << bits) - 1
+    positions = marked.view(np.int64)
+    ascending = hashes.take(positions)
+    if (ascending[1:] < ascending[:-1]).any():
+        mended = np.argsort(ascending, kind="stable")
+        return ascending.take(mended), positions.take(mended)
+    return ascending, positions
+
+
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """The positions that ``stable_sort`` gives."""
+    return stable_sort(hashes)[1]

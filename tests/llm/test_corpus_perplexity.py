@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
-from hoistway.llm import kneser_ney, quality
+from hoistway.llm import integers, kneser_ney, quality
 from hoistway.llm.corpus_perplexity import Portions, leave_one_out
 from hoistway.llm.integers import compress, compress_counts, expand, expand_counts, stable_order
 from hoistway.storage import folders
@@ -39,6 +39,19 @@ def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too(hashes):
     assert stable_order(np.array(hashes, np.uint64)).tolist() == sorted(range(len(hashes)), key=hashes.__getitem__)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 9) | st.integers(0, (1 << 63) - 1), st.integers(0, 300))))
+def test_graded_columns_come_back_as_they_were(rows):
+    columns = np.array(rows, np.int64).reshape(-1, 2).T
+    assert np.array_equal(integers.expand_graded(integers.compress_graded(*columns)), columns)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, (1 << 64) - 1), min_size=1).map(sorted))
+def test_ascending_hashes_come_back_as_they_were(hashes):
+    assert integers.expand_ascending(integers.compress_ascending(np.array(hashes, np.uint64))).tolist() == hashes
+
+
 @pytest.mark.parametrize("order", [1, 4])
 def test_each_text_equals_the_textbook_counted_without_it(spark, order):
     rng = random.Random(1)
@@ -60,6 +73,22 @@ def test_many_blocks_and_passes_give_the_scores_of_the_stored_model(spark):
     assert not folders.find(spark, f"{folders.shared_folder(spark)}/hoistway/perplexity-*")
 
 
+def test_work_files_take_less_than_half_the_space_of_the_texts(spark, monkeypatch):
+    # Words made up for the test, with the long tail of rare ones that prose has.
+    words = np.random.default_rng(1).zipf(1.15, (2400, 300)) * 2654435761 % (1 << 32)
+    texts = [" ".join(f"{word:x}" for word in text) for text in words.tolist()]
+    table = documents(spark, [(key, "xx", text, True) for key, text in enumerate(texts)]).coalesce(1)
+    sizes, remove = [], folders.WorkFolder.remove
+
+    def measure_and_remove(work, *names):
+        sizes.append(folders.measure(spark, work.path)[1])
+        remove(work, *names)
+
+    monkeypatch.setattr(folders.WorkFolder, "remove", measure_and_remove)
+    assert leave_one_out(table, portions=Portions(least_pass_bytes=1, block_bytes=1 << 19)).count() == len(texts)
+    assert max(sizes) / sum(map(len, texts)) < 0.5
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from([0.0, 0.5, 0.75, 1.0, 1.0]), min_size=1, max_size=30), min_size=1, max_size=4))
 def test_recited_runs_equal_plain_python(texts):
