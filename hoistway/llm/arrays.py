@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 GOLDEN = 0x9E3779B97F4A7C15
 _XXHASH_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+# A few arrays of so many numbers fit the processor's cache together.
+CACHED_VALUES = 1 << 14
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -136,11 +138,13 @@ def combine_counts(
 
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one scrambling of unsigned 64-bit numbers."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values ^= values >> 27
-    values *= 0x94D049BB133111EB
-    values ^= values >> 31
-    return values
+    mixed = values >> 30
+    mixed ^= values
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def xxhash64(*columns: np.ndarray) -> np.ndarray:
@@ -165,17 +169,35 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all the bytes in each range."""
-    source = octets(data)
-    hashes = mix(source[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * GOLDEN
+    source, hashes = octets(data), np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), CACHED_VALUES):
+        part = slice(first, first + CACHED_VALUES)
+        hashes[part] = _hash_octets(source, starts[part], lengths[part])
+    return hashes
+
+
+def _hash_octets(source: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def mixed(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mix(source[places] & _LOW_BYTES.take(left, mode="clip"))
+
+    hashes = mixed(starts, lengths) + lengths.astype(np.uint64) * GOLDEN
+    # Few words go on beyond their second octet, so that one is hashed without a loop over ranges.
     long = np.flatnonzero(lengths > 8)
-    counts = (lengths[long] - 1) // 8
-    skipped = ranges(1, counts) * 8
-    rest = source[np.repeat(starts[long], counts) + skipped]
-    rest &= _LOW_BYTES[np.minimum(np.repeat(lengths[long], counts) - skipped, 8)]
-    hashes[long] += Ragged(mix(mix(rest) + skipped.astype(np.uint64)), offsets_of(counts)).sums(np.uint64)
+    starts, lengths = starts[long], lengths[long]
+    added, longer = mix(mixed(starts + 8, lengths - 8) + 8), np.flatnonzero(lengths > 16)
+    counts = (lengths[longer] - 9) // 8
+    skipped = ranges(2, counts) * 8
+    rest = mixed(np.repeat(starts[longer], counts) + skipped, np.repeat(lengths[longer], counts) - skipped)
+    added[longer] += Ragged(mix(rest + skipped.astype(np.uint64)), offsets_of(counts)).sums(np.uint64)
+    hashes[long] += added
     return mix(hashes)
 
 
+def among(data: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+    """``is_wanted[data]`` for bytes, without first widening each of them to an index."""
+    return np.frombuffer(data.tobytes().translate(is_wanted.tobytes()), bool)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of ``column``. No row is cut."""
     for batch in batches:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoistway.llm.arrays import (
+    CACHED_VALUES,
     GOLDEN,
     Ragged,
     factorize,
@@ -54,7 +55,7 @@ from hoistway.llm.integers import (
     stable_order,
     stable_sort,
 )
-from hoistway.llm.kneser_ney import discounts_of, perplexities, recited, spelt_words
+from hoistway.llm.kneser_ney import are_spelt, discounts_of, perplexities, recited
 from hoistway.llm.words import word_ranges
 from hoistway.storage.folders import WorkFolder, stage
 
@@ -93,12 +94,15 @@ class Portions:
     groups_per_pass: int = 3
 
 
-def leave_one_out(documents: DataFrame, order: int = 3, portions: Portions = Portions()) -> DataFrame:
+def leave_one_out(
+    documents: DataFrame, order: int = 3, portions: Portions = Portions(), text_bytes: int | None = None
+) -> DataFrame:
     """``doc_id`` and ``perplexity`` of each row, from a model of the rows of its ``lang`` that are ``counted``.
 
     The scores are those of ``kneser_ney.score`` with ``leave_out``. Every row needs an id and gives one row, also a
     repeated one. A null text is empty, a long one is scored whole, a null language is one more language, and null
-    does not count. Other columns are ignored, and an empty table gives an empty one.
+    does not count. Other columns are ignored, and an empty table gives an empty one. A caller who knows the
+    ``text_bytes`` of all rows saves a pass; they only decide how the work is cut up.
     """
     spark = documents.sparkSession
     language = F.xxhash64(F.col("lang").cast("string")).alias("language")
@@ -107,13 +111,14 @@ def leave_one_out(documents: DataFrame, order: int = 3, portions: Portions = Por
     work = WorkFolder(spark, "perplexity")
     try:
         with freeing_shuffles(spark):
-            blocks = _Blocks(texts, order, portions, work)
+            text_bytes = total_bytes(texts, "text") if text_bytes is None else text_bytes
+            blocks = _Blocks(texts, text_bytes, order, portions, work)
             if not blocks.groups:
                 return spark.createDataFrame([], _SCORE_SCHEMA)
             for size in range(order, 0, -1):
                 # Words are fewer than longer n-grams, and the longest have no figures as contexts.
                 passes = blocks.passes if 1 < size < order else blocks.passes - blocks.passes // 4
-                ask = partial(_ask_grams, size, size < order)
+                ask = partial(_ask_grams, size, size < order) if size > 1 else partial(_ask_words, size < order)
                 most_keys = blocks.words if size > 1 else 2 * blocks.entries
                 blocks.exchange(blocks.read().drop("figures", "tallies"), ask, size, passes, most_keys)
                 if size > 1:
@@ -128,7 +133,7 @@ def leave_one_out(documents: DataFrame, order: int = 3, portions: Portions = Por
 class _Blocks:
     """The blocks in a work folder. They lie in groups, so that only one group exists twice while they are updated."""
 
-    def __init__(self, texts: DataFrame, order: int, portions: Portions, work: WorkFolder):
+    def __init__(self, texts: DataFrame, text_bytes: int, order: int, portions: Portions, work: WorkFolder):
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Each task begins one group further on, which fills the groups evenly.
             first = TaskContext.get().partitionId() * ((ways << 24) + 1)
@@ -136,7 +141,7 @@ class _Blocks:
                 yield from _as_table({"block": number, **_encode(batch, order)}).to_batches()
 
         self._spark, self._work, self._shard_words, self._version = texts.sparkSession, work, portions.shard_words, 0
-        needed = total_bytes(texts, "text") // portions.least_pass_bytes + 1
+        needed = text_bytes // portions.least_pass_bytes + 1
         self.passes = min(needed, portions.max_passes)
         self._ways = ways = min(needed, self.passes * portions.groups_per_pass)
         self._append(texts.mapInArrow(encode, _BLOCK_SCHEMA), "blocks", _BLOCK_FILES)
@@ -210,24 +215,26 @@ def _encode(batch: pa.RecordBatch, order: int) -> Block:
     data, starts, lengths, texts = _marked_words(batch["text"], max(order - 1, 1))
     languages, language = np.unique(batch["language"].to_numpy().view(np.uint64), return_inverse=True)
     spoken = np.repeat(language, texts.lengths)
-    numbers, at = factorize(hash_ranges(data, starts, lengths) + languages[spoken])
+    numbers, at = factorize(hash_ranges(data, starts, lengths) + np.repeat(languages[language], texts.lengths))
     counts = np.bincount(numbers)
-    is_single, repeated = (counts == 1)[numbers], np.flatnonzero(counts > 1)
+    is_single, repeated = (counts == 1).take(numbers), np.flatnonzero(counts > 1)
     rarity, at = 255 - np.minimum(counts[repeated], 255), at[repeated]
     first_letters = octets(data)[starts[at]].byteswap() >> 16
     ranking = np.argsort((rarity << 56 | spoken[at] % 256 << 48).view(np.uint64) | first_letters)
-    ranks, at = np.empty(len(counts), np.int64), np.append(at[ranking], np.flatnonzero(is_single))
+    ranks, at = np.empty(len(counts), np.uint32), np.append(at[ranking], np.flatnonzero(is_single))
     ranks[repeated[ranking]] = np.arange(len(repeated))
-    doc_ids, spelt = batch["doc_id"].to_numpy(), spelt_words(batch["text"])
+    spellings, is_spelt = gather(data, starts[at], lengths[at]), np.empty(len(counts), bool)
+    is_spelt[numbers[at]] = are_spelt(spellings.values, spellings.offsets[:-1])
+    doc_ids, spelt = batch["doc_id"].to_numpy(), Ragged(is_spelt.take(numbers), texts.offsets).sums()
     return {
         "size": len(numbers),
         "entries": len(at),
         "texts": compress(doc_ids, language, texts.lengths, texts.sums(), spelt),
         "languages": compress(languages),
         "vocabulary": compress(spoken[at], lengths[at]),
-        "spellings": compress(gather(data, starts[at], lengths[at]).values, level=_SPELLING_LEVEL),
+        "spellings": compress(spellings.values, level=_SPELLING_LEVEL),
         "singles": compress(np.packbits(is_single)),
-        "symbols": compress(ranks[numbers[~is_single]]),
+        "symbols": compress(ranks.take(numbers[~is_single])),
         "owned": compress_counts(np.repeat(batch["counted"].to_numpy(), texts.lengths) * texts.values),
         "figures": [],
         "tallies": [],
@@ -266,41 +273,67 @@ def _vocabulary_hashes(block: Block) -> np.ndarray:
     return mix(spelt + languages[language])
 
 
-def _word_hashes(block: Block) -> np.ndarray:
-    """The hash of the language and the word at each place."""
+def _entries(block: Block) -> np.ndarray:
+    """The entry of the vocabulary at each place."""
     is_single = np.unpackbits(expand(block["singles"], np.uint8)[0], count=block["size"]).view(bool)
-    entries, singles, words = _vocabulary_hashes(block), np.flatnonzero(is_single), np.empty(block["size"], np.uint64)
-    words[singles] = entries[len(entries) - len(singles) :]
-    words[np.flatnonzero(~is_single)] = entries.take(expand(block["symbols"], np.uint32)[0])
-    return words
+    singles, entries = np.flatnonzero(is_single), np.empty(block["size"], np.uint32)
+    entries[singles] = np.arange(block["entries"] - len(singles), block["entries"])
+    entries[~is_single] = expand(block["symbols"], np.uint32)[0]
+    return entries
 
 
-def _gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
+def _gram_hashes(vocabulary: np.ndarray, entries: np.ndarray, size: int) -> np.ndarray:
     """The hash of the n-gram that ends at each place. One that ends in a beginning mark is never counted."""
-    hashes = words
-    for _ in range(size - 1):
-        hashes = np.roll(hashes, 1)
-        hashes *= GOLDEN
-        hashes += words
+    entries = np.concatenate([entries.take(np.arange(1 - size, 0), mode="wrap"), entries])
+    hashes = np.empty(len(entries) + 1 - size, np.uint64)
+    for start in range(0, len(hashes), CACHED_VALUES):
+        own = hashes[start : start + CACHED_VALUES]
+        words = vocabulary.take(entries[start : start + len(own) + size - 1])
+        own[:] = words[: len(own)]
+        for skipped in range(1, size):
+            own *= GOLDEN
+            own += words[skipped : skipped + len(own)]
     return hashes
 
 
 def _ask_grams(size: int, are_contexts: bool, block: Block, wanted: Callable) -> tuple[np.ndarray, list[np.ndarray]]:
-    """What the owned n-grams of one word more add to those of ``size``.
+    """What the owned n-grams of one word more add to those of ``size``."""
+    hashes, (owned,) = _gram_hashes(_vocabulary_hashes(block), _entries(block), size), expand_counts(block["owned"])
+    places = wanted(hashes)
+    hashes, ascending = stable_sort(hashes.take(places))
+    is_first, numbers = run_starts(hashes), np.empty(len(places), np.int64)
+    keys, numbers[ascending] = hashes[is_first], np.cumsum(is_first) - 1
+    return keys, _added_figures(owned, places, numbers, len(keys), are_contexts)
+
+
+def _ask_words(are_contexts: bool, block: Block, wanted: Callable) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Like ``_ask_grams`` for single words, of which only the vocabulary needs to be sorted."""
+    hashes, entries, (owned,) = _vocabulary_hashes(block), _entries(block), expand_counts(block["owned"])
+    chosen, numbers = wanted(hashes), np.full(len(hashes), -1, np.int32)
+    keys, ascending = stable_sort(hashes.take(chosen))
+    numbers[chosen.take(ascending)] = np.arange(len(keys))
+    numbers = numbers.take(entries)
+    places = np.flatnonzero(numbers >= 0)
+    return keys, _added_figures(owned, places, numbers.take(places).astype(np.int64), len(keys), are_contexts)
+
+
+def _added_figures(
+    owned: np.ndarray, places: np.ndarray, numbers: np.ndarray, keys: int, are_contexts: bool
+) -> list[np.ndarray]:
+    """The figures of so many ``keys``, whose ``numbers`` stand at ``places``.
 
     The first figure is the count. A context also has the number of words that follow it once, twice and more often,
     and what the latter have beyond three.
     """
-    hashes, (owned,) = _gram_hashes(_word_hashes(block), size), expand_counts(block["owned"])
-    places = wanted(hashes)
-    hashes, ascending = stable_sort(hashes[places])
-    places, is_first = places[ascending], run_starts(hashes)
-    keys, numbers = hashes[is_first], np.cumsum(is_first) - 1
-    figures = [owned[places] > 0]
-    if are_contexts:
-        following = owned.take(places + 1, mode="wrap")
-        figures += [following == 1, following == 2, following > 2, np.maximum(following - 3, 0)]
-    return keys, [np.bincount(numbers, figure).astype(np.int64) for figure in figures]
+    count = np.zeros(keys, np.int64)
+    np.add.at(count, numbers, np.minimum(owned.take(places), 1))
+    if not are_contexts:
+        return [count]
+    following = owned.take(places + 1, mode="wrap")
+    by_times = np.bincount(np.minimum(following, 3) * keys + numbers, minlength=4 * keys).reshape(4, keys)
+    frequent, beyond = np.flatnonzero(following > 3), np.zeros(keys, np.int64)
+    np.add.at(beyond, numbers[frequent], following[frequent] - 3)
+    return [count, *by_times[1:], beyond]
 
 
 def _ask_languages(block: Block, wanted: Callable) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -318,15 +351,16 @@ def _questions(ask: Ask, own: range, shards: int, batches: Iterator[pa.RecordBat
 
     for block in (row for batch in batches for row in batch.to_pylist()):
         keys, figures = ask(block, wanted)
-        shard = (keys >> 1) // width
+        edges = [*np.searchsorted(keys, np.array(own, np.uint64)[1:] * 2 * width).tolist(), len(keys)]
         rows = [
             {
-                "shard": int(shard[start]),
+                "shard": shard,
                 "block": block["block"],
                 "keys": compress_ascending(keys[start:stop]),
                 "figures": compress_counts(*(figure[start:stop] for figure in figures)),
             }
-            for start, stop in pairwise(run_offsets(shard).tolist())
+            for shard, (start, stop) in zip(own, pairwise([0, *edges]), strict=True)
+            if start < stop
         ]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
@@ -337,19 +371,28 @@ def _answer(questions: pa.Table) -> pa.Table:
     asked = [expand_ascending(part) for part in questions["keys"].to_pylist()]
     spans = pairwise(offsets_of([len(part) for part in asked]).tolist())
     keys, ascending = stable_sort(np.concatenate(asked))
-    is_first = run_starts(keys)
-    starts, numbers, owns = np.flatnonzero(is_first), np.empty(len(keys), np.int64), np.empty(len(keys), bool)
-    numbers[ascending], owns[ascending] = np.cumsum(is_first) - 1, is_first
-    totals = [np.add.reduceat(figure[ascending], starts)[numbers] for figure in _expand_all(questions["figures"])]
+    again, owners = _repeats(run_starts(keys), ascending)
+    owns, totals = np.ones(len(keys), bool), _expand_all(questions["figures"])
+    owns[again] = False
+    for figure in totals:
+        np.add.at(figure, owners, figure.take(again))
+        figure[again] = figure.take(owners)
     answers = [compress_counts(*(figure[start:stop] for figure in (owns, *totals))) for start, stop in spans]
     return questions.select(["shard", "block"]).append_column("figures", pa.array(answers, pa.binary()))
 
 
+def _repeats(is_first: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places before a sort of all but the first member of each run, and for each of them that of the first."""
+    later = np.flatnonzero(~is_first)
+    firsts = np.maximum.accumulate((later - 1) * is_first.take(later - 1))
+    return ascending.take(later), ascending.take(firsts)
+
+
 def _store_answers(size: int, block: Block, answers: np.ndarray) -> pa.Table:
     """Keep the totals, put the count of each owned n-gram at its first place, and tally those counts by language."""
     owns, count, *of_context = answers
-    hashes, (_, language, lengths, _, _) = _gram_hashes(_word_hashes(block), size), expand(block["texts"])
-    hashes, ascending = stable_sort(hashes)
+    _, language, lengths, _, _ = expand(block["texts"])
+    hashes, ascending = stable_sort(_gram_hashes(_vocabulary_hashes(block), _entries(block), size))
     owned = np.zeros(len(hashes), np.int64)
     owned[ascending[run_starts(hashes)]] = count * owns
     tallies = _tallies(owned, np.repeat(language, lengths))
@@ -382,72 +425,114 @@ class _Level(NamedTuple):
     firsts: np.ndarray
     """The place at which the same n-gram first ends in the same text."""
     keys: np.ndarray
-    """Its column of ``figures``."""
+    """Its row of ``figures``."""
     figures: np.ndarray
-    """The model's figures for the block's distinct n-grams."""
+    """The model's count of each of the block's distinct n-grams; for a context also its total and reserved mass."""
 
     def between(self, start: int, stop: int) -> "_Level":
-        return _Level(self.firsts[start:stop] - start, self.keys[start:stop], self.figures)
+        return _Level(self.firsts[start:stop] - np.int64(start), self.keys[start:stop], self.figures)
 
 
-def _level(words: np.ndarray, owners: np.ndarray, size: int, figures: np.ndarray) -> _Level:
-    hashes, ascending = stable_sort(_gram_hashes(words, size))
-    new_key = run_starts(hashes)
-    new_text = new_key | run_starts(owners[ascending])
-    firsts, keys = np.empty((2, len(hashes)), np.int32)
-    firsts[ascending] = ascending[new_text][np.cumsum(new_text, dtype=np.int32) - 1]
+def _number_grams(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A ``_Level``'s ``firsts`` and ``keys``, and a text in which each distinct n-gram ends."""
+    hashes, ascending = stable_sort(hashes)
+    new_key, texts, keys = run_starts(hashes), owners.take(ascending), np.empty(len(hashes), np.int32)
     keys[ascending] = np.cumsum(new_key, dtype=np.int32) - 1
-    return _Level(firsts, keys, figures)
+    return _firsts(new_key | run_starts(texts), ascending), keys, texts[new_key]
+
+
+def _word_level(entries: np.ndarray, owners: np.ndarray, figures: np.ndarray) -> _Level:
+    """The level of a stretch of texts, whose words are numbered already."""
+    bits = len(entries).bit_length()
+    marked = np.sort(entries.astype(np.int64) << bits | np.arange(len(entries)))
+    ascending = marked & (1 << bits) - 1
+    is_first = run_starts(marked >> bits) | run_starts(owners.take(ascending))
+    return _Level(_firsts(is_first, ascending).astype(np.int64), entries, figures)
+
+
+def _firsts(is_first: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    firsts, (later, earliest) = np.arange(len(ascending), dtype=np.int32), _repeats(is_first, ascending)
+    firsts[later] = earliest
+    return firsts
+
+
+def _model_rows(figures: np.ndarray, language: np.ndarray, discounts: np.ndarray | None) -> np.ndarray:
+    """A ``_Level``'s figures, side by side for quick look-ups. Contexts need the ``discounts`` of the next size."""
+    if discounts is None:
+        return figures.T
+    rows = np.empty((figures.shape[1], 3))
+    for start in range(0, len(rows), CACHED_VALUES):
+        part = slice(start, start + CACHED_VALUES)
+        (count, once, twice, often, beyond), (_, *taken) = figures[:, part], discounts.T.take(language[part], axis=1)
+        rows[part, 0], rows[part, 1] = count, once + 2 * twice + 3 * often + beyond
+        rows[part, 2] = taken[0] * once + taken[1] * twice + taken[2] * often
+    return rows
 
 
 def _score(stretch_words: int, block: Block, of_words: np.ndarray, of_languages: np.ndarray) -> pa.Table:
     """Score a block in stretches of whole texts, whose arrays fit the processor's cache."""
     doc_ids, language, lengths, predictions, spelt = expand(block["texts"])
-    figures = [*map(expand_counts, block["figures"][:1]), *map(expand_graded, block["figures"][1:]), of_words[1:]]
-    order, owners = len(figures), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    order, owners = len(block["figures"]) + 1, np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     tallies = of_languages[1:].reshape(order, -1, of_languages.shape[1])
-    words, offsets = _word_hashes(block), offsets_of(lengths)
-    levels, costs = [_level(words, owners, size, figures[-size]) for size in range(order, 0, -1)], []
+    discounts = [None, *(discounts_of(*tally[:4]) for tally in tallies)]
+    vocabulary, entries, offsets = _vocabulary_hashes(block), _entries(block), offsets_of(lengths)
+
+    levels = []
+    for size, stored, of_longer in zip(range(order, 1, -1), block["figures"], discounts):
+        figures = expand_counts(stored) if size == order else expand_graded(stored)
+        firsts, keys, texts = _number_grams(_gram_hashes(vocabulary, entries, size), owners)
+        levels.append(_Level(firsts, keys, _model_rows(figures, language.take(texts), of_longer)))
+    ranks = np.empty(len(vocabulary), np.int64)
+    ranks[stable_order(vocabulary)] = np.arange(len(vocabulary))
+    word_rows = _model_rows(of_words[1:].take(ranks, axis=1), expand(block["vocabulary"])[0], discounts[-2])
+    once, twice, _, _, alphabet, total = tallies[-1]
+    often = alphabet - once - twice
+    of_languages = np.stack([total, once, twice, often, total - once - 2 * twice - 3 * often])
+    language_rows, costs = _model_rows(of_languages, np.arange(len(total)), discounts[-1]), []
+
     for first, stop in pairwise(run_offsets(offsets[:-1] // stretch_words)):
-        texts = (column[first:stop] for column in (language, lengths, predictions))
-        costs.append(_costs([level.between(offsets[first], offsets[stop]) for level in levels], tallies, *texts))
+        start, end, spoken = offsets[first], offsets[stop], np.repeat(language[first:stop], lengths[first:stop])
+        no_context = _Level(np.repeat(offsets[first:stop] - start, lengths[first:stop]), spoken, language_rows)
+        words = _word_level(entries[start:end], owners[start:end], word_rows)
+        texts = alphabet[language[first:stop]], lengths[first:stop], predictions[first:stop]
+        own_levels = [*(level.between(start, end) for level in levels), words, no_context]
+        costs.append(_costs(own_levels, discounts[1:], *texts))
     return pa.table({"doc_id": doc_ids, "perplexity": perplexities(np.concatenate(costs), spelt)})
 
 
 def _costs(
-    levels: list[_Level], tallies: np.ndarray, language: np.ndarray, lengths: np.ndarray, predictions: np.ndarray
+    levels: list[_Level],
+    discounts: list[np.ndarray],
+    alphabet: np.ndarray,
+    lengths: np.ndarray,
+    predictions: np.ndarray,
 ) -> np.ndarray:
-    """Interpolate from the longest n-grams down, taking each text's own counts out of every figure."""
-    owners, offsets = np.repeat(np.arange(len(lengths)), lengths), offsets_of(lengths)
-    places, spoken = np.arange(len(owners)), language[owners]
-    predicted = places >= (offsets[1:] - predictions)[owners]
-    once, twice, _, _, alphabet, total = tallies[-1]
-    often = alphabet - once - twice
-    of_languages = np.stack([total, once, twice, often, total - once - 2 * twice - 3 * often])
-    no_context = _Level(offsets[owners], spoken, of_languages)
+    """Interpolate from the longest n-grams down, taking each text's own counts out of every figure.
+
+    The last of the ``levels`` is the empty context, whose keys are the languages.
+    """
+    owners, places = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), np.arange(lengths.sum())
+    predicted = places >= np.repeat(np.cumsum(lengths) - predictions, lengths)
+    row = levels[-1].keys * discounts[0].shape[1]
 
-    whole, left_out, chance, weight = levels[0].figures[0][levels[0].keys], predicted, 0.0, 1.0
-    for (grams, contexts), tally in zip(pairwise([*levels, no_context]), tallies, strict=True):
+    whole, left_out, chance, weight = levels[0].figures.take(levels[0].keys, axis=0)[:, 0], predicted, 0.0, 1.0
+    for (grams, contexts), by_count in zip(pairwise(levels), discounts, strict=True):
         # A text's n-gram is accounted for at its first place alone.
         whole, context = whole * (grams.firsts == places), np.roll(contexts.firsts, 1)
-        count = np.maximum(whole - np.bincount(grams.firsts[left_out], minlength=len(places)), 0)
-        discounts = discounts_of(*tally[:4])
-        row = spoken * discounts.shape[1]
-        whole_discount, discount = (discounts.take(row + np.minimum(times, 3)) for times in (whole, count))
-        shorter, once, twice, often, beyond = contexts.figures.take(contexts.keys, axis=1)
-        reserved = sum(discounts.take(row + times) * words for times, words in enumerate((once, twice, often), 1))
-        reserved -= np.bincount(context, whole_discount - discount, len(places))
-        total = once + 2 * twice + 3 * often + beyond - np.bincount(context, whole - count, len(places))
-        total, reserved = total[context], reserved[context]
-        scale = np.divide(1, total, np.zeros(len(places)), where=total > 0)
-        entry = grams.firsts[predicted]
-        direct, passed_on = ((count - discount) * scale)[entry], np.where(total > 0, reserved * scale, 1)[entry]
+        count = np.maximum(whole - np.bincount(grams.firsts, left_out, len(places)), 0)
+        whole_discount, discount = (by_count.take(row + np.minimum(times, 3).astype(int)) for times in (whole, count))
+        shorter, total, reserved = contexts.figures.take(contexts.keys, axis=0).T
+        reserved = (reserved - np.bincount(context, whole_discount - discount, len(places))).take(context)
+        total = (total - np.bincount(context, whole - count, len(places))).take(context)
+        unseen, divisor = total <= 0, np.maximum(total, 1)
+        scale = ~unseen / divisor
+        direct, passed_on = ((count - discount) * scale).take(grams.firsts), reserved * scale + unseen
         if grams is levels[0]:
-            quoted = recited((count / np.maximum(total, 1))[entry], owners[predicted])
+            quoted = recited((count / divisor).take(grams.firsts)[predicted], owners[predicted])
         chance, weight = chance + weight * direct, weight * passed_on
         # An n-gram that is left out altogether is one word fewer before its ending.
         whole, left_out = shorter, (whole > 0) & (count == 0)
 
-    uniform = np.repeat(1 / (alphabet[language] + 1), predictions)
-    chance = np.where(quoted, direct + passed_on * uniform, chance + weight * uniform)
+    uniform = np.repeat(1 / (alphabet + 1), lengths)
+    chance = np.where(quoted, (direct + passed_on * uniform)[predicted], (chance + weight * uniform)[predicted])
     return -Ragged(np.log(chance), offsets_of(predictions)).sums(np.float64)

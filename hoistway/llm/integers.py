@@ -17,9 +17,9 @@ def compress(*columns: np.ndarray, level: int = 1) -> bytes:
     """
     widths, planes = [], []
     for column in columns:
-        values = np.ascontiguousarray(column, "<u8")
+        values = np.ascontiguousarray(column, column.dtype if column.dtype.kind in "ub" else "<u8")
         widths.append((int(values.max(initial=0)).bit_length() + 7) // 8)
-        planes += [values.view(np.uint8)[rank::8].copy() for rank in range(widths[-1])]
+        planes += [(values >> 8 * rank if rank else values).astype(np.uint8) for rank in range(widths[-1])]
     header = len(columns[0]).to_bytes(6, "little") + len(widths).to_bytes(2, "little") + bytes(widths)
     return header + pa.Codec(_CODEC, level).compress(b"".join(planes), asbytes=True)
 
@@ -30,10 +30,14 @@ def expand(data: bytes, dtype: type = np.int64) -> np.ndarray:
     widths = data[8 : 8 + count]
     stored = pa.decompress(memoryview(data)[8 + count :], length * sum(widths), _CODEC, asbytes=True)
     planes = iter(np.frombuffer(stored, np.uint8).reshape(sum(widths), length))
-    columns = np.zeros((count, length), np.dtype(dtype).newbyteorder("<"))
+    columns = np.empty((count, length), dtype)
     for column, width in zip(columns, widths, strict=True):
-        for rank in range(width):
-            column.view(np.uint8)[rank :: column.itemsize] = next(planes)
+        own = [next(planes) for _ in range(width)]
+        values = own.pop().astype(np.min_scalar_type((1 << 8 * width) - 1), copy=False) if own else 0
+        for plane in reversed(own):
+            values <<= 8
+            values |= plane
+        column[:] = values
     return columns
 
 
@@ -79,13 +83,17 @@ def expand_graded(data: bytes) -> np.ndarray:
 
 
 def compress_ascending(hashes: np.ndarray) -> bytes:
-    """One or more sorted, unsigned hashes as the first of them and their gaps, which are shorter than hashes are."""
-    return int(hashes[0]).to_bytes(8, "little") + compress(np.diff(hashes))
+    """One or more sorted, unsigned hashes. Their low halves are random and stay; the high halves become gaps."""
+    high = (hashes >> 32).astype(np.uint32)
+    header = len(hashes).to_bytes(6, "little") + int(high[0]).to_bytes(4, "little")
+    return header + hashes.astype("<u4").tobytes() + compress(np.diff(high))
 
 
 def expand_ascending(data: bytes) -> np.ndarray:
     """What ``compress_ascending`` was given."""
-    return np.cumsum(np.concatenate([np.frombuffer(data, "<u8", 1), expand(data[8:], np.uint64)[0]]))
+    length = int.from_bytes(data[:6], "little")
+    gaps = np.concatenate([np.frombuffer(data, "<u4", 1, 6), expand(data[10 + 4 * length :], np.uint64)[0]])
+    return np.cumsum(gaps) << 32 | np.frombuffer(data, "<u4", length, 10)
 
 
 def stable_sort(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

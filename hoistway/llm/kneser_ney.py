@@ -287,7 +287,7 @@ def recited(shares: np.ndarray, owners: np.ndarray) -> np.ndarray:
     def windows(values: np.ndarray, padding: int = _PASSAGE_GRAMS - 1) -> np.ndarray:
         return sliding_window_view(np.pad(values, padding), len(values) + 2 * padding - _PASSAGE_GRAMS + 1)
 
-    foreseen, within = windows(shares >= _FORESEEN_SHARE).sum(axis=0), windows(owners)
+    foreseen, within = windows(shares >= _FORESEEN_SHARE).sum(axis=0, dtype=np.uint8), windows(owners)
     runs = windows(shares > 0).all(axis=0) & (2 * foreseen > _PASSAGE_GRAMS) & (within[0] == within[-1])
     return windows(runs, 0).any(axis=0)
 
@@ -296,5 +296,9 @@ def spelt_words(column: pa.Array) -> np.ndarray:
     """The number of words of each text that hold a letter or a digit. Anything beyond ASCII counts as a letter."""
     texts = Ragged.of_bytes(column)
     starts, _ = word_ranges(texts)
-    spelt = np.logical_or.reduceat(_IS_LETTER_OR_DIGIT[texts.values], starts)
-    return Ragged(spelt, np.searchsorted(starts, texts.offsets)).sums()
+    return Ragged(are_spelt(texts.values, starts), np.searchsorted(starts, texts.offsets)).sums()
+
+
+def are_spelt(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether there is a letter or a digit between each of the ascending ``starts`` and the next."""
+    return np.logical_or.reduceat(_IS_LETTER_OR_DIGIT.take(data), starts)

@@ -26,12 +26,14 @@ from hoistway.llm.arrays import GOLDEN, Ragged, each_group, gather, mix, run_sta
 from hoistway.llm.calibration import least_successes
 from hoistway.llm.components import connected_components
 from hoistway.llm.frames import Keep, broadcast_if_small, identified, into_tiles, raw_bytes, salt, scratch, with_totals
+from hoistway.llm.shared_hashes import shared_hashes
 from hoistway.storage.folders import stage
 
 _TEXT_BYTES_PER_SKETCH = 1 << 18
 _SIGNATURE_MISS = 1e-6
 # A pivot's load counts a neighbour once for each band that they share, and so overstates it many times.
 _PIVOT_TILE_FACTOR = 8
+_TILES_PER_BLOCK = 2
 
 
 @dataclass(frozen=True)
@@ -80,19 +82,22 @@ class MinHash:
         return 100 * common >= self.percent * (one + other - common)
 
 
-def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), unique_ids: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles``, the least id that links reach as ``component_id``, and ``kept`` if it is its own.
 
     Words are compared with A-Z in lower case, and a similarity exactly on the threshold links. A null or wordless
     text has no shingles and no links, and a long one is compared whole. Rows without an id are left out, an id
-    that repeats counts once with its greatest text, and other columns are ignored.
+    that repeats counts once with its greatest text, and other columns are ignored. A caller who knows that every row
+    has an id of its own saves a pass with ``unique_ids``.
     """
-    texts = identified(documents.select(F.col("doc_id").cast("long"), raw_bytes("text")))
+    texts = documents.select(F.col("doc_id").cast("long"), raw_bytes("text"))
+    texts = texts if unique_ids else identified(texts)
     with scratch() as keep:
         sketches = keep(_sketches(texts, minhash))
         filled = sketches.where("n_shingles > 0")
         copies = keep(_copies(filled))
-        candidates = keep(_candidates(filled.join(broadcast_if_small(copies), "doc_id", "left_anti")))
+        originals = filled.join(broadcast_if_small(copies), "doc_id", "left_anti")
+        candidates = keep(_candidates(originals, _ways(filled.count() * minhash.bands, minhash), keep))
         wanted = broadcast_if_small(candidates.select("doc_id"))
         sets = keep(_full_sets(texts.join(wanted, "doc_id", "left_semi"), minhash))
 
@@ -116,11 +121,11 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "n_shingles": sets.lengths,
                     "fingerprint": Ragged(np.column_stack(halves).ravel(), rows * 2).to_binary(),
-                    "buckets": Ragged(buckets.ravel(), rows * minhash.bands).to_lists(),
+                    "buckets": Ragged(buckets.ravel(), rows * minhash.bands).to_binary(),
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, buckets array<long>")
+    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, buckets binary")
 
 
 def _full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -143,11 +148,15 @@ def _copies(sketches: DataFrame) -> DataFrame:
     return grouped.where("doc_id != first").select("doc_id", "first")
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
+def _ways(hashes: int, minhash: MinHash) -> int:
+    return hashes // (minhash.tile_shingles * _TILES_PER_BLOCK) + 1
+
+
+def _candidates(sketches: DataFrame, ways: int, keep: Keep) -> DataFrame:
     """The documents that share ``buckets``. Their ``load`` is the number of shingles in all of those."""
-    totals = F.count("*").alias("members"), F.sum("n_shingles").alias("load")
-    members = _members(sketches.drop("fingerprint"))
-    shared = with_totals(members, ["bucket"], "doc_id", *totals, having=F.expr("members > 1"))
+    own = sketches.selectExpr("doc_id", "n_shingles AS size", "doc_id AS label", "buckets AS hashes")
+    members = _members(keep(shared_hashes(own, ways).toDF("doc_id", "n_shingles", "buckets")))
+    shared = with_totals(members, ["bucket"], "doc_id", F.sum("n_shingles").alias("load"))
     buckets, load = F.collect_list("bucket").alias("buckets"), F.sum("load").alias("load")
     return shared.groupBy("doc_id", "n_shingles").agg(buckets, load)
 
@@ -183,15 +192,11 @@ def _remaining_tiles(
     members = _members(_with_components(candidates, components))
     members = keep(with_totals(members, ["bucket"], "doc_id", *ends, main, smallest, having=mixed))
 
-    def explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "shingles"):
-            own = _shingle_sets(batch)
-            yield batch.drop_columns("shingles").take(own.owners()).append_column("shingle", own.values.view(np.int64))
-
-    labels = broadcast_if_small(keep(members.select("doc_id", "component_id").distinct()))
-    unsettled = labels.join(sets.drop("signature"), "doc_id")
-    shingles = unsettled.mapInArrow(explode_sets, "doc_id long, component_id long, shingle long")
-    foreign = with_totals(shingles, ["shingle"], "doc_id", *ends, having=mixed).groupBy("doc_id").count()
+    labels = keep(members.select("doc_id", "component_id", "n_shingles").distinct())
+    ways = _ways(labels.agg(F.sum("n_shingles")).first()[0] or 0, minhash)
+    unsettled = broadcast_if_small(labels).join(sets, "doc_id")
+    own = unsettled.selectExpr("doc_id", "n_shingles AS size", "component_id AS label", "shingles AS hashes")
+    foreign = shared_hashes(own, ways).select("doc_id", F.size("shared").cast("long").alias("count"))
     hopeful = minhash.reached(F.col("count"), F.col("n_shingles"), F.greatest("count", "smallest"))
     members = keep(members.join(foreign, "doc_id").where(hopeful))
 

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoistway.llm import corpus_perplexity, minhash, words
-from hoistway.llm.arrays import Ragged, factorize, hash_ranges, mix, offsets_of, slices
+from hoistway.llm.arrays import Ragged, among, hash_ranges, mix, offsets_of, run_starts, slices
 from hoistway.llm.frames import broadcast_if_small, freeing_shuffles, identified, scratch, utf8, with_totals
+from hoistway.llm.integers import stable_sort
 from hoistway.storage.folders import freeing_stages, stage
 
 MIN_WORDS = 50
@@ -61,12 +62,15 @@ def judge_quality(documents: DataFrame, order: int = 3, bands: Bands = Bands())
     texts = texts.withColumn("content", F.xxhash64("lang", "text"))
     with freeing_shuffles(documents.sparkSession), scratch() as keep:
         measured = keep(_measured(texts))
-        distinct = identified(texts.select(F.col("content").alias("doc_id"), "lang", "text"))
+        contents = measured.select(F.col("content").alias("doc_id"), "n_bytes")
+        distinct = identified(texts.select(F.col("content").alias("doc_id"), "lang", "text"), ids=contents)
+        text_bytes = contents.distinct().agg(F.sum("n_bytes")).first()[0] or 0
         with freeing_stages():
             copies = broadcast_if_small(keep(_near_copies(distinct, measured)))
         marked = distinct.join(copies.withColumn("is_copy", F.lit(True)), "doc_id", "left")
-        perplexities = corpus_perplexity.leave_one_out(marked.withColumn("counted", F.isnull("is_copy")), order)
-        scored = stage(_with_perplexity(measured, perplexities).withColumn("base_failed", base_failed))
+        marked = marked.withColumn("counted", F.isnull("is_copy"))
+        perplexities = corpus_perplexity.leave_one_out(marked, order, text_bytes=text_bytes)
+        scored = stage(_with_perplexity(measured.drop("n_bytes"), perplexities).withColumn("base_failed", base_failed))
         passed = scored.where("NOT base_failed").select(F.col("content").alias("doc_id"), "lang", "perplexity")
         originals = passed.dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti")
         # A language whose passing texts are all copies of failing ones gets its band from those copies.
@@ -111,21 +115,22 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
     return {
         "n_words": hashes.lengths,
         "word_chars": pc.utf8_length(column).to_numpy() - spaces,
-        "n_symbols": np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL[texts.values]), texts.offsets)),
+        "n_symbols": np.diff(np.searchsorted(np.flatnonzero(among(texts.values, _IS_SYMBOL)), texts.offsets)),
         "n_dup_lines": _repeated_lines(texts, starts),
         "n_repeat_words": _repeated_words(hashes),
     }
 
 
 def _measured(texts: DataFrame) -> DataFrame:
-    """The rows with their ``text_counts`` in place of the text."""
+    """The rows with their ``n_bytes`` and ``text_counts`` in place of the text."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             carried = {name: batch[name] for name in ("doc_id", "lang", "content")}
-            yield pa.record_batch(carried | text_counts(batch["text"]))
+            size = {"n_bytes": pc.binary_length(batch["text"]).cast(pa.int64())}
+            yield pa.record_batch(carried | size | text_counts(batch["text"]))
 
-    counts = ", ".join(f"{name} long" for name in _COUNTS)
+    counts = ", ".join(f"{name} long" for name in ("n_bytes", *_COUNTS))
     return texts.mapInArrow(measure, f"doc_id long, lang string, content long, {counts}")
 
 
@@ -139,7 +144,7 @@ def _with_perplexity(rows: DataFrame, perplexities: DataFrame) -> DataFrame:
 
 def _near_copies(distinct: DataFrame, measured: DataFrame) -> DataFrame:
     """The ``doc_id`` of all but one text of each language in each group of confirmed near duplicates."""
-    groups = minhash.near_duplicates(distinct).select("doc_id", "component_id")
+    groups = minhash.near_duplicates(distinct, unique_ids=True).select("doc_id", "component_id")
     members = measured.select(F.col("content").alias("doc_id"), "lang").distinct().join(groups, "doc_id")
     firsts = members.groupBy("component_id", "lang").agg(F.min("doc_id").alias("doc_id"))
     return groups.select("doc_id").join(firsts, "doc_id", "left_anti")
@@ -151,15 +156,26 @@ def _repeated_lines(texts: Ragged, word_starts: np.ndarray) -> np.ndarray:
     worded = np.searchsorted(word_starts, starts) < np.searchsorted(word_starts, stops)
     starts, stops = starts[worded], stops[worded]
     owners = np.searchsorted(texts.offsets, starts, "right") - 1
-    _, distinct = factorize(hash_ranges(texts.values, starts, stops - starts) + mix(owners.astype(np.uint64)))
-    return np.bincount(np.delete(owners, distinct), minlength=len(texts))
+    # Only lines of one text with the same length and last byte need to be hashed.
+    lengths, text_keys = stops - starts, mix(owners.astype(np.uint64))
+    alike = np.flatnonzero(_repeats(mix(text_keys + (lengths << 8 | texts.values[stops - 1]).view(np.uint64))))
+    hashes, ascending = stable_sort(hash_ranges(texts.values, starts[alike], lengths[alike]) + text_keys[alike])
+    return np.bincount(owners[alike[ascending[~run_starts(hashes)]]], minlength=len(texts))
 
 
 def _repeated_words(hashes: Ragged) -> np.ndarray:
     owners, windows = hashes.owners(), words.window_hashes(hashes.values, _WINDOW_WORDS)
     whole = np.flatnonzero(owners[: len(windows)] == owners[_WINDOW_WORDS - 1 :])
-    numbers, _ = factorize(windows[whole] + mix(owners[whole].astype(np.uint64)))
-    repeated, covered = whole[np.bincount(numbers)[numbers] > 1], np.zeros(len(owners), bool)
+    windows += np.repeat(mix(np.arange(len(hashes), dtype=np.uint64)), hashes.lengths)[: len(windows)]
+    repeated, covered = whole[_repeats(windows[whole])], np.zeros(len(owners), bool)
     for place in range(_WINDOW_WORDS):
         covered[repeated + place] = True
     return Ragged(covered, hashes.offsets).sums()
+
+
+def _repeats(hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash occurs more than once."""
+    hashes, ascending = stable_sort(hashes)
+    again, found = np.flatnonzero(~run_starts(hashes)), np.zeros(len(hashes), bool)
+    found[ascending[again]] = found[ascending[again - 1]] = True
+    return found

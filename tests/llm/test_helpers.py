@@ -58,3 +58,13 @@ def test_totals_reach_every_row_without_gathering_a_hot_group(spark, configure):
     assert {task.size for task in tasks} == {3000}
     assert sum(task["count"] for task in tasks) == 3000
     assert max(task["count"] for task in tasks) < 900
+
+
+def test_a_range_has_one_hash_wherever_it_stands_and_every_byte_counts():
+    text = bytes(range(1, 42))
+    spellings = [text[:length] for length in range(42)]
+    spellings += [word[:at] + b"\0" + word[at + 1 :] for word in spellings for at in range(len(word))]
+    ranges = arrays.Ragged.of_bytes(pa.array(spellings * 40))
+    hashes = arrays.hash_ranges(ranges.values, ranges.offsets[:-1], ranges.lengths).reshape(40, -1)
+    assert (hashes == hashes[0]).all()
+    assert len(set(hashes[0].tolist())) == len(spellings)
